@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.text import normal_name
-from tallyvault.operators import linkage, similarity
+from tallyvault.operators import linkage, matching, similarity
 from tallyvault.operators.masters import MASTER_SOURCE
 from tallyvault.operators.versions import live_versions
 from tallyvault.plans.defaults import RUN_TIME
 from tallyvault.sources.raw import scan_table
+from tallyvault.sources.stored import publish, target_folder
 
 
 def master_chain_resolution(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -25,3 +26,20 @@ def similar_master_names(spark: SparkSession, source: str, run_time: datetime =
         F.col("counterparty_rk").alias("key"), normal_name("counterparty_name").alias("text")
     )
     return similarity.similar_keys(named.where("text != ''")).toDF("rk_a", "rk_b", "distance")
+
+
+def master_match_model(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Learn from the bridge to propose a master for the source-system parties that have none."""
+    tables = ("counterparty", "counterparty_contact", "counterparty_x_uniq_counterparty")
+    return matching.propose_masters(*(scan_table(spark, source, name) for name in tables), run_time)
+
+
+def golden_party_records(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Rebuild master data: store and return one record per person, and store who each party record is."""
+    target = target_folder(spark, target)
+    tables = ("counterparty", "dict_counterparty_type", "counterparty_contact", "counterparty_x_uniq_counterparty")
+    persons, members = matching.golden_records(*(scan_table(spark, source, name) for name in tables), run_time)
+    publish(members, target, "golden_party_members")
+    return publish(persons, target, "golden_parties")
