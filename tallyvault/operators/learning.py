@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.columns import exprs, packed
+from tallyvault.functions.columns import exprs, packed, quoted, text_literal
 from tallyvault.functions.dates import iso_weekday
 from tallyvault.functions.text import phone_digits, quality_flag
 from tallyvault.operators.changes import CHANGE_ORDER, distinct_changes
@@ -20,6 +19,12 @@ from tallyvault.sources.folders import materialize
 # The labels of one party in this many are kept out of training, to measure the model by.
 HELD_OUT_ONE_IN = 5
 
+# Categories rarer than the commonest so many share the model's baseline.
+MAX_CATEGORIES = 100
+
+# Weights are pulled towards zero as if by this many neutral examples.
+SHRINKAGE = 5
+
 CLOSURE_HORIZON = timedelta(days=14)
 TREND_WEEKS = 8
 
@@ -28,18 +33,32 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[st
     """Add the probability that the boolean ``label`` is true, by a logistic regression on ``examples``.
 
     Text and boolean features are categories. Numeric ones should be coarse, because examples are first
-    counted per combination of values, so that the solver's passes don't grow with the table.
+    counted per combination of values, so that the solver's passes don't grow with the table. The fitted
+    model is applied as a plain column expression.
     """
     counted = materialize(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
     total, positive = counted.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 12)
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, tol=1e-5, predictionCol="", rawPredictionCol=""
-    )
-    scored = regression.fit(hasher.transform(counted)).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    terms = _model_terms(counted, features)
+    vectors = counted.select("label", "count", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=SHRINKAGE / total)
+    model = regression.fit(vectors)
+    log_odds = " + ".join(f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms, strict=True))
+    return rows.withColumn(name, F.expr(f"1 / (1 + exp(-({model.intercept}D + {log_odds})))"))
+
+
+def _model_terms(counted: DataFrame, features: Sequence[str]) -> list[str]:
+    """SQL for the model's inputs: each numeric feature, and an indicator for each common category."""
+    types = dict(counted.dtypes)
+    categorical = [feature for feature in features if types[feature] in ("string", "boolean")]
+    terms = [f"coalesce(CAST({quoted(feature)} AS DOUBLE), 0)" for feature in features if feature not in categorical]
+    if categorical:
+        values = counted.unpivot("count", [F.col(name).cast("string") for name in categorical], "feature", "value")
+        uses = values.dropna().groupBy("feature", "value").agg(F.sum("count").alias("uses"))
+        for feature, value, _ in uses.orderBy(F.desc("uses"), "feature", "value").take(MAX_CATEGORIES):
+            terms.append(f"CAST(CAST({quoted(feature)} AS STRING) <=> {text_literal(value)} AS DOUBLE)")
+    return terms
 
 
 def rate_contacts(contacts: DataFrame, as_of: date | datetime) -> DataFrame:
