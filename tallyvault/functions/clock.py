@@ -52,15 +52,24 @@ def truncate_day(time: ColumnOrName) -> Column:
     return as_column(time).cast("date").cast("timestamp_ntz")
 
 
+def slot_number(time: ColumnOrName) -> Column:
+    """Which ten-minute slot of the clock holds a time, counted from the year 1."""
+    seconds = (as_column(time) - instant(datetime.min)).cast("bigint")
+    return F.call_function("div", seconds, F.lit(LOAD_MINUTES * 60))
+
+
+def _start_of_slot(number: Column) -> Column:
+    return instant(datetime.min) + number * F.expr(f"INTERVAL {LOAD_MINUTES} MINUTES")
+
+
 def slot_start(time: ColumnOrName) -> Column:
     """The last ten-minute clock mark at or before a time."""
-    time = as_column(time)
-    return time - F.make_dt_interval(mins=F.minute(time) % LOAD_MINUTES, secs=F.extract(F.lit("second"), time))
+    return _start_of_slot(slot_number(time))
 
 
 def load_mark(time: ColumnOrName) -> Column:
     """The scheduled load that first sees a row landed at ``time``: the next ten-minute clock mark."""
-    return slot_start(time) + F.expr(f"INTERVAL {LOAD_MINUTES} MINUTES")
+    return _start_of_slot(slot_number(time) + 1)
 
 
 def last_load_mark(run_time: datetime) -> datetime:

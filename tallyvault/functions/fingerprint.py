@@ -23,4 +23,6 @@ def hashed_text(field: StructField) -> Column:
 
 def row_fingerprint(schema: StructType, columns: Sequence[str]) -> Column:
     """Lower-case hex SHA-256 of the columns' texts, joined without a separator."""
-    return F.sha2(F.concat(*(hashed_text(schema[name]) for name in columns)), 256)
+    digest = F.sha2(F.concat(*(hashed_text(schema[name]) for name in columns)), 256)
+    # Unless Spark can see that the digest is never null, a join on it hashes every row once more to check.
+    return F.coalesce(digest, F.lit(""))

@@ -32,17 +32,19 @@ def parse_lines(feed: DataFrame, targets: dict[str, StructType] = FEED_TARGETS)
     Adds ``outcome`` (unknown_target, field_count, missing_value, bad_value or loaded), the ``bad_column``
     that is to blame, and one struct per target table that holds the typed row of a line meant for it.
     """
-    lines = feed.withColumn("fields", F.split("line_text", SEPARATOR))
+    # Coming out of a generator, fields and verdict are computed once, not again in every filter that uses them.
+    fields = f"transform(split(line_text, '{SEPARATOR}'), field -> nullif(trim(field), ''))"
+    lines = feed.selectExpr("*", f"explode(array({fields})) AS fields")
     verdict = F.expr("struct('unknown_target' AS outcome, CAST(NULL AS STRING) AS bad_column)")
     for name, schema in targets.items():
         is_target = F.col("target_table") == name
         lines = lines.withColumn(name, F.when(is_target, _typed_row(schema)))
         verdict = F.when(is_target, _verdict(name, schema)).otherwise(verdict)
-    return lines.withColumn("verdict", verdict).select(*feed.columns, "verdict.*", *targets)
+    return lines.select(*feed.columns, *targets, F.inline(F.array(verdict)))
 
 
 def _text(place: int) -> str:
-    return f"nullif(trim(get(fields, {place})), '')"
+    return f"get(fields, {place})"
 
 
 def _typed_row(schema: StructType) -> Column:

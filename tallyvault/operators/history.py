@@ -11,11 +11,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.clock import OPEN_END_TIME, instant, load_mark
+from tallyvault.functions.clock import OPEN_END_TIME, instant, load_mark, slot_number
 from tallyvault.functions.columns import exprs
 from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
-from tallyvault.operators.skew import HotKeys, anti_join, lookup_join
+from tallyvault.operators.skew import HotKeys, anti_join, lookup_join, semi_join
 from tallyvault.sources import schemas
+from tallyvault.sources.folders import materialize_counted
 
 # The columns of a change's fingerprint, in order. The id is not among them.
 HASHED_COLUMNS = ("status_nm", "create_dttm", "update_dttm", "operation_type", "updated_dttm")
@@ -42,14 +43,23 @@ def hot_ids_and_hashes(stage: DataFrame) -> HotKeys:
     return HotKeys.find(stage.select("id"), stage.select("hash"))
 
 
-def capture_date() -> Column:
-    """A day that rows with equal fingerprints always share, so that a lookup can skip all other days.
+def _capture_time() -> Column:
+    return F.coalesce("updated_dttm", instant(NULL_TIME))
 
-    The hashed text ends with the capture time. Where the operation code could run into that number, the
-    day cannot be trusted and is null.
-    """
-    runs_into_time = F.expr("coalesce(operation_type RLIKE '(^|[0-9.-])$', false)")
-    return F.when(~runs_into_time, F.coalesce("updated_dttm", instant(NULL_TIME)).cast("date"))
+
+def _hash_fixes_capture_time() -> Column:
+    """The hashed text ends with the capture time, unless the operation code could run into that number."""
+    return F.expr("contains('0123456789.-', right(operation_type, 1)) IS NOT TRUE")
+
+
+def _slots_since_capture(time: str) -> Column:
+    """Ten-minute slots from a row's capture to another of its times; -1 if the hash leaves that open."""
+    return F.when(_hash_fixes_capture_time(), slot_number(time) - slot_number(_capture_time())).otherwise(-1)
+
+
+def capture_date() -> Column:
+    """The day that rows with equal fingerprints share, so that a lookup can skip other days; else null."""
+    return F.when(_hash_fixes_capture_time(), _capture_time().cast("date"))
 
 
 def by_capture_date(rows: DataFrame) -> DataFrame:
@@ -91,27 +101,44 @@ def detect_new_changes(
     return delta.withColumn("load_dttm", instant(load_time)).selectExpr(*schemas.DELTA.names)
 
 
-def mark_new_rows(
-    stage: DataFrame, known_ids: DataFrame | None = None, known_hashes: DataFrame | None = None
-) -> DataFrame:
-    """Play any number of consecutive loads at once, with the outcome of running them one by one.
+def new_rows(stage: DataFrame, known_ids: DataFrame | None = None, known_versions: DataFrame | None = None) -> DataFrame:
+    """The delta of any number of consecutive loads, as if ``detect_new_changes`` ran for them one by one.
+
+    The first load that meets an id or a fingerprint always takes it, so a row is new exactly when its load
+    is the first for its id or for its hash. ``known_ids`` and ``known_versions`` come from earlier loads.
 
-    The first load that meets an id or a fingerprint always takes it. So a row ``is_new`` exactly when its
-    load is the first for its id or for its hash. ``id_seen`` tells whether an earlier load had the id.
+    Most rows land in time for the first load after their capture. No equal fingerprint can be loaded sooner,
+    so they are new without any lookup, and only the others are shuffled. If any row defies this reasoning,
+    for instance by landing before its capture, every row is looked up.
     """
-    hot = hot_ids_and_hashes(stage)
-    rows = marked = with_load(stage)
-    for key, known in (("id", known_ids), ("hash", known_hashes)):
-        firsts = rows.groupBy(key).agg(F.expr(f"min(load_dttm) AS first_{key}_load"))
+    rows = with_load(stage)
+    timed = rows.withColumns({"lateness": _slots_since_capture("landed_dttm"), "captured": _capture_time()})
+    late, counts = materialize_counted(timed.where("lateness != 0"), early="lateness < 0")
+    loaded_early = _slots_since_capture("load_dttm") < 1
+    if counts["early"] or (known_versions is not None and not known_versions.where(loaded_early).isEmpty()):
+        return _first_of_their_kind(rows, rows, rows, known_ids, known_versions, hot_ids_and_hashes(stage))
+
+    hot = HotKeys.find(timed.select("captured"), late.select("id"), late.select("hash"))
+    captured_alike = stage_changes(semi_join(timed.drop("hash"), late, ["captured"], hot=hot))
+    in_time = timed.where("lateness = 0").selectExpr(*schemas.DELTA.names)
+    return in_time.union(_first_of_their_kind(late, rows, captured_alike, known_ids, known_versions, hot))
+
+
+def _first_of_their_kind(
+    rows: DataFrame,
+    same_ids: DataFrame,
+    same_hashes: DataFrame,
+    known_ids: DataFrame | None,
+    known_hashes: DataFrame | None,
+    hot: HotKeys,
+) -> DataFrame:
+    """The rows whose id or hash is not known, and occurs in no earlier load among the given rivals."""
+    for key, rivals, known in (("id", same_ids, known_ids), ("hash", same_hashes, known_hashes)):
+        firsts = rivals.groupBy(key).agg(load_mark(F.min("landed_dttm")).alias(f"first_{key}_load"))
         if known is not None:
-            met_again = known.select(key).distinct().join(firsts, key, "left_semi")
-            firsts = firsts.join(met_again, key, "left_anti")
-        marked = lookup_join(marked, firsts, [key], hot=hot)
-    return marked.selectExpr(
-        *rows.columns,
-        "load_dttm <=> first_id_load OR load_dttm <=> first_hash_load AS is_new",
-        "NOT (load_dttm <=> first_id_load) AS id_seen",
-    )
+            firsts = firsts.join(known.select(key).distinct(), key, "left_anti")
+        rows = lookup_join(rows, firsts, [key], hot=hot)
+    return rows.where("load_dttm IN (first_id_load, first_hash_load)").selectExpr(*schemas.DELTA.names)
 
 
 def open_versions(delta: DataFrame) -> DataFrame:
@@ -125,20 +152,24 @@ def open_versions(delta: DataFrame) -> DataFrame:
     )
 
 
-def expire_versions(history: DataFrame, delta: DataFrame) -> DataFrame:
-    """End each version one second before the latest later load in which the delta changes its account.
+def ending_loads(delta: DataFrame) -> DataFrame:
+    """For each account, the latest load that updates or deletes it."""
+    return delta.where(ENDS_VERSIONS).groupBy("id").agg(F.expr("max(load_dttm) AS ending_load"))
+
+
+def expire_versions(history: DataFrame, endings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """End the versions that are older than their account's ``ending_loads``, one second before that load.
 
     Versions that had ended already are ended anew, so old periods overlap. ``changes.strict_history``
     gives periods that don't.
     """
-    endings = delta.where(ENDS_VERSIONS).groupBy("id").agg(F.expr("max(load_dttm) AS ending_load"))
     valid_to = F.expr("IF(ending_load > valid_from_dttm, ending_load - INTERVAL 1 SECOND, valid_to_dttm)")
-    return lookup_join(history, endings, ["id"]).withColumn("valid_to_dttm", valid_to).drop("ending_load")
+    return lookup_join(history, endings, ["id"], hot=hot).withColumn("valid_to_dttm", valid_to).drop("ending_load")
 
 
 def apply_history(history: DataFrame, delta: DataFrame) -> DataFrame:
     """History after the delta of one or more loads."""
-    return expire_versions(history.unionByName(open_versions(delta).select(*history.columns)), delta)
+    return expire_versions(history.unionByName(open_versions(delta).select(*history.columns)), ending_loads(delta))
 
 
 def as_open(versions: DataFrame) -> DataFrame:
@@ -148,7 +179,7 @@ def as_open(versions: DataFrame) -> DataFrame:
 
 def with_validity(versions: DataFrame) -> DataFrame:
     """History as its readers see it, from all stored versions."""
-    return expire_versions(as_open(versions), versions)
+    return expire_versions(as_open(versions), ending_loads(versions))
 
 
 def versions_per_account(history: DataFrame) -> DataFrame:
@@ -163,17 +194,22 @@ def versions_per_account(history: DataFrame) -> DataFrame:
     )
 
 
-def load_journal(stage: DataFrame, delta: DataFrame, staged_before: int = 0, loaded_before: int = 0) -> DataFrame:
+def load_journal(
+    stage: DataFrame, delta: DataFrame, known_ids: DataFrame, staged_before: int = 0, loaded_before: int = 0
+) -> DataFrame:
     """What each load did, with running totals that go on from the given ones.
 
-    ``delta`` holds the new rows of ``mark_new_rows``. The totals run over one row per ten-minute load.
+    An id's first load always gives it new rows, so an id is *expired* by any ending row that is not in its
+    first load. The windows hold at most one row per ten-minute load.
     """
     landed = with_load(stage).groupBy("load_dttm").agg(F.expr("count(*) AS landed_rows"))
     loaded = (
-        delta.groupBy("load_dttm", "id")
-        .agg(*exprs("count(*) AS new_rows", f"bool_or(id_seen AND {ENDS_VERSIONS}) AS expired"))
+        delta.groupBy("id", "load_dttm")
+        .agg(*exprs("count(*) AS new_rows", f"bool_or({ENDS_VERSIONS}) AS ends"))
+        .selectExpr("*", "load_dttm > min(load_dttm) OVER (PARTITION BY id) AS is_later")
+        .join(known_ids.selectExpr("id", "true AS is_known"), "id", "left")
         .groupBy("load_dttm")
-        .agg(*exprs("sum(new_rows) AS new_rows", "count_if(expired) AS expired_ids"))
+        .agg(*exprs("sum(new_rows) AS new_rows", "count_if(ends AND (is_later OR is_known)) AS expired_ids"))
     )
     return landed.join(loaded, "load_dttm", "left").selectExpr(
         "load_dttm",
@@ -186,7 +222,7 @@ def load_journal(stage: DataFrame, delta: DataFrame, staged_before: int = 0, loa
 
 
 def lost_changes(stage: DataFrame) -> DataFrame:
-    """The changes that ``mark_new_rows`` never admits, with the account whose fingerprint masks them."""
+    """The changes that ``new_rows`` never admits, with the account whose fingerprint masks them."""
     pairs = with_load(stage).groupBy("id", "hash").agg(*exprs("min(load_dttm) AS load_dttm", "count(*) AS log_rows"))
     by_id = with_load(stage).groupBy("id").agg(F.expr("min(load_dttm) AS id_load"))
     by_hash = (

@@ -38,11 +38,17 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _neighbour(shift: Callable[[ColumnOrName], Column], columns: Sequence[str], window: WindowSpec) -> Column:
+    """Shifts column by column and packs afterwards, since a struct would be shuffled beside its columns."""
+    values = F.struct(*(shift(name).over(window).alias(name) for name in columns))
+    return F.when(shift(F.lit(True)).over(window), values)
+
+
 def previous(*columns: str) -> Scan:
     """A struct of the preceding row's columns; null on a key's first row."""
     row = packed(columns)
     return Scan(
-        within=lambda window: F.lag(row).over(window),
+        within=lambda window: _neighbour(F.lag, columns, window),
         summary=lambda order: F.max_by(row, order),
         carry=lambda summary, slices: F.lag(summary).over(slices),
         combine=F.coalesce,
@@ -53,7 +59,7 @@ def following(*columns: str) -> Scan:
     """A struct of the next row's columns; null on a key's last row."""
     row = packed(columns)
     return Scan(
-        within=lambda window: F.lead(row).over(window),
+        within=lambda window: _neighbour(F.lead, columns, window),
         summary=lambda order: F.min_by(row, order),
         carry=lambda summary, slices: F.lead(summary).over(slices),
         combine=F.coalesce,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvault.functions.columns import as_text
 from tallyvault.operators import calendar, history, reports
 from tallyvault.operators.quality import require_primary_key
+from tallyvault.operators.skew import HotKeys
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
@@ -70,9 +71,13 @@ class Reports:
 
         The report requires an operation, so versions without one are set aside.
         """
+        endings, hot = side_by_side(
+            self.spark, lambda: materialize(history.ending_loads(versions)), lambda: HotKeys.find(versions.select("id"))
+        )
 
         def store(table: SnapshotTable, condition: str) -> DataFrame:
-            return table.replace(reports.current_records(history.expire_versions(versions.where(condition), versions)), run)
+            ended = history.expire_versions(versions.where(condition), endings, hot)
+            return table.replace(reports.current_records(ended), run)
 
         report, _ = side_by_side(
             self.spark,
@@ -85,7 +90,7 @@ class Reports:
 def _versions(spark: SparkSession, source: str) -> DataFrame:
     """The versions that loading the whole log into an empty warehouse gives, none of them ended yet."""
     stage = history.stage_changes(scan_table(spark, source, "account_data_changes"))
-    return history.open_versions(history.mark_new_rows(stage).where("is_new"))
+    return history.open_versions(history.new_rows(stage))
 
 
 def _reports(spark: SparkSession, target: str | None) -> Reports:

@@ -16,14 +16,20 @@ from tallyvault.functions.columns import as_text
 from tallyvault.operators import history
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
 from tallyvault.plans.reports import Reports
+from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
+from tallyvault.sources.folders import materialize
 from tallyvault.sources.lease import exclusive_run
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import AppendTable, SnapshotTable, publish, target_folder
 
 logger = logging.getLogger(__name__)
 
-STORED_DELTA = schemas.table(schemas.DELTA, schemas.required(id_seen=schemas.BOOLEAN))
+
+def _due_rows(log: DataFrame, last_load: datetime | None, run_time: datetime) -> DataFrame:
+    """The log rows of the loads after ``last_load`` that are due at ``run_time``."""
+    due = log.where(F.col("landed_dttm") < instant(last_load_mark(run_time)))
+    return due.where(F.col("landed_dttm") >= instant(last_load)) if last_load else due
 
 
 class Warehouse:
@@ -32,7 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.stage = AppendTable(spark, f"{folder}/stage/account_changes", schemas.STAGE)
-        self.delta = SnapshotTable(spark, f"{folder}/delta/account_changes", STORED_DELTA)
+        self.delta = SnapshotTable(spark, f"{folder}/delta/account_changes", schemas.DELTA)
         self.versions = AppendTable(spark, f"{folder}/history/account_versions", history.STORED_VERSIONS)
         self.journal = AppendTable(spark, f"{folder}/journal/loads", schemas.LOAD_JOURNAL)
         self.reports = Reports(spark, folder)
@@ -58,9 +64,7 @@ class Warehouse:
     def stage_due_rows(self, log: DataFrame, run_time: datetime) -> int:
         """Begin a run by adding the rows of its loads to the stage. Without such rows no run begins."""
         last_load, _, _ = self._progress()
-        due = log.where(F.col("landed_dttm") < instant(last_load_mark(run_time)))
-        if last_load:
-            due = due.where(F.col("landed_dttm") >= instant(last_load))
+        due = _due_rows(log, last_load, run_time)
         return 0 if due.isEmpty() else self.stage.write(history.stage_changes(due), self.journal.latest() + 1)
 
     def load_history(self) -> None:
@@ -70,16 +74,21 @@ class Warehouse:
             staged, known = self.stage.part(run), {}
             if run > 1:
                 known["known_ids"] = self.reports.account_tally.read(run - 1)
-                known["known_hashes"] = history.captured_with(self.versions.read(run - 1), staged)
-            self.delta.write(history.mark_new_rows(staged, **known).where("is_new"), run)
+                known["known_versions"] = history.captured_with(self.versions.read(run - 1), staged)
+            self.delta.write(history.new_rows(staged, **known), run)
         self.versions.write(history.by_capture_date(history.open_versions(self.delta.read(run))), run)
 
     def complete_run(self) -> None:
         """Replace calendar and reports, then record the run's loads, which shows the run to readers."""
         run = self.stage.latest()
-        self.reports.refresh(self.versions.part(run), run)
-        _, staged, loaded = self._progress()
-        self.journal.write(history.load_journal(self.stage.part(run), self.delta.read(run), staged, loaded), run)
+
+        def journal() -> DataFrame:
+            _, *totals = self._progress()
+            known_ids = self.reports.account_tally.read(run - 1)
+            return materialize(history.load_journal(self.stage.part(run), self.delta.read(run), known_ids, *totals))
+
+        _, loads = side_by_side(self.spark, lambda: self.reports.refresh(self.versions.part(run), run), journal)
+        self.journal.write(loads, run)
 
     def _progress(self) -> tuple[datetime | None, int, int]:
         """The last complete load, and the rows in stage and history after it."""
@@ -137,20 +146,23 @@ def detect_new_changes(
     return publish(history.detect_new_changes(later, loaded, load_time), target, "catch_up_delta", schemas.DELTA)
 
 
+def merge_into_history(versions: AppendTable, log: DataFrame, run_time: datetime) -> int:
+    """Add the due loads that come after the last stored one. Returns the number of new versions."""
+    stored = versions.read()
+    last_load = stored.agg(F.max("load_dttm")).first()[0] if versions.latest() else None
+    staged = history.stage_changes(_due_rows(log, last_load, run_time))
+    known = (stored, history.captured_with(stored, staged)) if last_load else ()
+    delta = history.new_rows(staged, *known)
+    return versions.write(history.by_capture_date(history.open_versions(delta)))
+
+
 def account_history_load(
     spark: SparkSession, source: str, target: str | None = None, initial_load: datetime = DUMP_TIME
 ) -> DataFrame:
-    """Keep history alone, without the other layers: store the initial load, then merge in the rest.
-
-    Rows that were merged before are recognised by id and fingerprint, so a replay adds nothing.
-    """
+    """Keep history alone, without the other layers: store the initial load, then merge in the rest."""
     versions = AppendTable(spark, f"{target_folder(spark, target)}/account_versions", history.STORED_VERSIONS)
-    stage = history.stage_changes(scan_table(spark, source, "account_data_changes"))
-    is_initial = F.col("landed_dttm") < instant(last_load_mark(initial_load))
-    for staged in (stage.where(is_initial), stage.where(~is_initial)):
-        known = (versions.read(), history.captured_with(versions.read(), staged)) if versions.latest() else ()
-        delta = history.mark_new_rows(staged, *known).where("is_new")
-        versions.write(history.by_capture_date(history.open_versions(delta)))
+    for run_time in (initial_load, END_OF_LOG):
+        merge_into_history(versions, scan_table(spark, source, "account_data_changes"), run_time)
     return as_text(history.with_validity(versions.read()), "valid_to_dttm")
 
 
