@@ -15,7 +15,8 @@ from tallyvault.operators.versions import business_day, live_versions, ranked_pe
 from tallyvault.sources.folders import materialize
 
 # The account status codes.
-OPEN, CLOSED, BLOCKED, ARRESTED, RESERVED = 1, 2, 3, 4, 5
+STATUS_NAMES = {1: "open", 2: "closed", 3: "blocked", 4: "arrested", 5: "reserved"}
+BLOCKED, ARRESTED = 3, 4
 IS_RESTRICTED = f"status_cd IN ({BLOCKED}, {ARRESTED})"
 
 ACCOUNT_KEY = ["account_num"]

@@ -14,6 +14,7 @@ from tallyvault.functions.text import normal_name, phone_digits, quality_flag
 from tallyvault.operators.graph import connected_components
 from tallyvault.operators.learning import HELD_OUT_ONE_IN, with_probability
 from tallyvault.operators.linkage import master_rows, source_rows
+from tallyvault.operators.masters import MasterData
 from tallyvault.operators.phones import HOUSEHOLD_HOLDERS
 from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join, semi_join
 from tallyvault.operators.survivorship import PHONE_TYPES, SOURCE_POINTS, TYPE_POINTS
@@ -152,9 +153,7 @@ def _same_person(records: DataFrame, values: DataFrame, links: DataFrame) -> Dat
     return proven.union(links.where("arrays_overlap(node_clues, other_clues)").select("node", "other"))
 
 
-def golden_records(
-    parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame, as_of: date | datetime
-) -> tuple[DataFrame, DataFrame]:
+def golden_records(master_data: MasterData, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cluster the records of all systems into persons. Returns the persons, and each record's ``golden_rk``.
 
     Two records are one person if they have a name clue in common and either a personal contact value or a
@@ -164,13 +163,13 @@ def golden_records(
     the newest. The surviving phone, e-mail and address are the best of each kind: personal before shared,
     then current, trusted, of good quality, and by source and type priority.
     """
-    type_key = ["counterparty_type_cd", "src_cd"]
-    labels = types.groupBy(*type_key).agg(F.expr("max(lower(counterparty_type_desc)) AS party_type"))
-    newest = dictionary_join(greatest_version(parties, [PARTY]), labels, type_key)
+    as_of, type_key = master_data.as_of, ["counterparty_type_cd", "src_cd"]
+    labels = master_data.types.groupBy(*type_key).agg(F.expr("max(lower(counterparty_type_desc)) AS party_type"))
+    newest = dictionary_join(greatest_version(master_data.parties, [PARTY]), labels, type_key)
     is_live = is_valid_at(as_of) & ~F.col("deleted_flg")
     records = materialize(spell_names(newest.withColumns({"is_live": is_live, "priority": value_for("src_cd", SOURCE_POINTS)})))
     values = materialize(_personal_values(contacts, records))
-    links = valid_at(bridge, as_of).selectExpr(f"{PARTY} AS node", "uniq_counterparty_rk AS other")
+    links = valid_at(master_data.bridge, as_of).selectExpr(f"{PARTY} AS node", "uniq_counterparty_rk AS other")
     clusters = connected_components(_same_person(records, values, links)).withColumnRenamed("node", PARTY)
     members = materialize(records.join(clusters, PARTY, "left").withColumn("golden_rk", F.coalesce("component", PARTY)))
 

@@ -151,7 +151,11 @@ def mart_versions(scored: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     # Slicing a hot customer reads its input several times, which a stored table makes cheap.
     settle = materialize if hot else lambda rows: rows
     versions = compress_versions(settle(indicator_flags(scored, "phone_type_cd", TYPE_FLAGS)), hot=hot)
-    return close_intervals(settle(versions), hot=hot).selectExpr(
+    return mart_columns(close_intervals(settle(versions), hot=hot))
+
+
+def mart_columns(versions: DataFrame) -> DataFrame:
+    return versions.selectExpr(
         CUSTOMER, "phone_type_cd", f"{START} AS business_start_dt", "business_end_dt", "phone_num", *MART_FLAGS
     )
 

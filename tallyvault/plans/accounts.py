@@ -8,14 +8,11 @@ from tallyvault.functions.columns import as_text
 from tallyvault.operators import accounts
 from tallyvault.operators.versions import business_day
 from tallyvault.plans.defaults import FIRST_REPORTING_YEAR, RUN_TIME
+from tallyvault.plans.inputs import read_accounts_and_links
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import publish
 
 
-def read_accounts_and_links(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    return scan_table(spark, source, "bank_account"), scan_table(spark, source, "counterparty_x_account")
-
-
 def account_snapshot(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

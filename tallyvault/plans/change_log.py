@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from tallyvault.functions.clock import instant, microsecond_text
 from tallyvault.operators import activity, changes
 from tallyvault.plans.defaults import DUMP_TIME, OUTAGE_TIME, YEAR_START
+from tallyvault.plans.inputs import read_log
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
-from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import SnapshotTable, publish, target_folder
 
 COMPACTED_LOG = schemas.table(schemas.CHANGE_LOG, schemas.required(change_date=schemas.DATE))
 
 
-def _log(spark: SparkSession, source: str) -> DataFrame:
-    return scan_table(spark, source, "account_data_changes")
-
-
 def set_aside_non_changes(log: DataFrame, target: str) -> DataFrame:
     return publish(changes.non_changes(log), target, "set_aside/log_rows")
 
@@ -28,7 +24,7 @@ def strict_account_history(
     spark: SparkSession, source: str, target: str | None = None, initial_load: datetime = DUMP_TIME
 ) -> DataFrame:
     """Keep a history without overlaps: store the initial load, then merge later rows in where they belong."""
-    log, target = _log(spark, source), target_folder(spark, target)
+    log, target = read_log(spark, source), target_folder(spark, target)
     is_initial = F.col("landed_dttm") < instant(initial_load)
     stored, _ = side_by_side(
         spark,
@@ -41,14 +37,14 @@ def strict_account_history(
 
 def account_state_as_of(spark: SparkSession, source: str, as_of: datetime = OUTAGE_TIME) -> DataFrame:
     """Reconstruct the accounts at a past instant, and show which states had not landed by then."""
-    return changes.state_as_of(_log(spark, source), as_of)
+    return changes.state_as_of(read_log(spark, source), as_of)
 
 
 def compact_change_log(
     spark: SparkSession, source: str, target: str | None = None, horizon: datetime = YEAR_START
 ) -> DataFrame:
     """Write a copy of the log, in folders by day, without redeliveries and superseded old changes."""
-    log, target = _log(spark, source), target_folder(spark, target)
+    log, target = read_log(spark, source), target_folder(spark, target)
     compacted = changes.compact_log(log, horizon).withColumn("change_date", F.to_date("updated_dttm"))
     table = SnapshotTable(spark, f"{target}/compacted_log", COMPACTED_LOG, partition_by=["change_date"])
     # Rebalancing gives few files per day and, unlike a repartition, still splits a very busy day.
@@ -62,29 +58,29 @@ def compact_change_log(
 
 def daily_activity_report(spark: SparkSession, source: str) -> DataFrame:
     """Count changes on the day they happened, with a moving average over a week."""
-    return activity.daily_activity(_log(spark, source))
+    return activity.daily_activity(read_log(spark, source))
 
 
 def status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Measure how often and how fast accounts move from each status to each other."""
-    return activity.status_transitions(_log(spark, source))
+    return activity.status_transitions(read_log(spark, source))
 
 
 def status_spells(spark: SparkSession, source: str) -> DataFrame:
     """List each account's unbroken stays in one status."""
-    return activity.status_spells(_log(spark, source))
+    return activity.status_spells(read_log(spark, source))
 
 
 def daily_status_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the accounts that stand in each status at the end of every day."""
-    return activity.daily_status_counts(_log(spark, source))
+    return activity.daily_status_counts(read_log(spark, source))
 
 
 def reopened_accounts_in_order(spark: SparkSession, source: str) -> DataFrame:
     """List the accounts that were opened again after having been closed."""
-    return activity.reopenings(_log(spark, source))
+    return activity.reopenings(read_log(spark, source))
 
 
 def account_cohort_closures(spark: SparkSession, source: str) -> DataFrame:
     """Follow each week's new accounts and count how many have been closed or deleted as weeks pass."""
-    return activity.cohort_closures(_log(spark, source))
+    return activity.cohort_closures(read_log(spark, source))

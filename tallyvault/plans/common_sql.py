@@ -49,7 +49,7 @@ def percent(part: str, whole: str) -> str:
     return f"(({thousandths})::DECIMAL(18, 0) * 0.001)::DECIMAL(18, 3)"
 
 
-def _epoch(column: str) -> str:
+def epoch(column: str) -> str:
     micros = f"epoch_us(coalesce({column}, TIMESTAMP '1990-01-01'))"
     return f"rtrim(rtrim(({micros}::DECIMAL(30, 0) * 0.000001)::VARCHAR, '0'), '.')"
 
@@ -58,8 +58,8 @@ STAGED = f"""
 staged AS (
     SELECT *,
         sha256(
-            coalesce(status_nm, '#$%^&') || {_epoch("create_dttm")} || {_epoch("update_dttm")}
-            || coalesce(operation_type, '#$%^&') || {_epoch("updated_dttm")}
+            coalesce(status_nm, '#$%^&') || {epoch("create_dttm")} || {epoch("update_dttm")}
+            || coalesce(operation_type, '#$%^&') || {epoch("updated_dttm")}
         ) AS hash,
         time_bucket(INTERVAL 10 MINUTES, landed_dttm) + INTERVAL 10 MINUTES AS load_dttm
     FROM account_data_changes

@@ -10,9 +10,9 @@ from tallyvault.operators import accounts, masters, phones
 from tallyvault.operators.masters import CUSTOMER
 from tallyvault.operators.periods import subtract_periods
 from tallyvault.operators.versions import business_day
-from tallyvault.plans.accounts import read_accounts_and_links
 from tallyvault.plans.defaults import RUN_TIME
-from tallyvault.plans.phone_mart import customer_main_phone, read_contacts, read_master_data
+from tallyvault.plans.inputs import read_accounts_and_links, read_contacts, read_master_data
+from tallyvault.plans.phone_mart import customer_main_phone
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import publish
 

@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.operators import estimates
-from tallyvault.sources.raw import scan_table
+from tallyvault.plans.inputs import read_contacts, read_log
 from tallyvault.sources.stored import publish
 
 
 def approx_active_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a sketch of each day's changed accounts, and estimate days, weeks and months from those."""
-    sketches = estimates.daily_account_sketches(scan_table(spark, source, "account_data_changes"))
+    sketches = estimates.daily_account_sketches(read_log(spark, source))
     return estimates.active_accounts(publish(sketches, target, "daily_account_sketches"))
 
 
 def approx_landing_delays(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how long captured changes take to reach the warehouse, per day."""
-    return estimates.landing_delays(scan_table(spark, source, "account_data_changes"))
+    return estimates.landing_delays(read_log(spark, source))
 
 
 def frequent_contact_values(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
     """Find the placeholder and switchboard values that crowd the contact table."""
-    return estimates.frequent_values(scan_table(spark, source, "counterparty_contact"), "contact_desc", share)
+    return estimates.frequent_values(read_contacts(spark, source), "contact_desc", share)
 
 
 def approx_source_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each source system's contacts: volume, trust, quality, and distinct owners and values."""
-    return estimates.source_profile(scan_table(spark, source, "counterparty_contact"))
+    return estimates.source_profile(read_contacts(spark, source))

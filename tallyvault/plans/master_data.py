@@ -10,13 +10,14 @@ from tallyvault.operators import linkage, matching, similarity
 from tallyvault.operators.masters import MASTER_SOURCE
 from tallyvault.operators.versions import live_versions
 from tallyvault.plans.defaults import RUN_TIME
+from tallyvault.plans.inputs import read_bridge, read_contacts, read_master_data
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import publish, target_folder
 
 
 def master_chain_resolution(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Follow merged master records to the surviving one, which the mart's single hop misses."""
-    return linkage.resolve_chains(scan_table(spark, source, "counterparty_x_uniq_counterparty"), run_time)
+    return linkage.resolve_chains(read_bridge(spark, source), run_time)
 
 
 def similar_master_names(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -34,12 +35,21 @@ def master_match_model(spark: SparkSession, source: str, run_time: datetime = RU
     return matching.propose_masters(*(scan_table(spark, source, name) for name in tables), run_time)
 
 
+def _golden_records(spark: SparkSession, source: str, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+    return matching.golden_records(read_master_data(spark, source, run_time), read_contacts(spark, source))
+
+
 def golden_party_records(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild master data: store and return one record per person, and store who each party record is."""
     target = target_folder(spark, target)
-    tables = ("counterparty", "dict_counterparty_type", "counterparty_contact", "counterparty_x_uniq_counterparty")
-    persons, members = matching.golden_records(*(scan_table(spark, source, name) for name in tables), run_time)
+    persons, members = _golden_records(spark, source, run_time)
     publish(members, target, "golden_party_members")
     return publish(persons, target, "golden_parties")
+
+
+def golden_party_members(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Tell for each party record of every system which person of the golden records it stands for."""
+    _, members = _golden_records(spark, source, run_time)
+    return members

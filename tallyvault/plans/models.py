@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.operators import learning
 from tallyvault.plans.defaults import DUMP_TIME, FORECAST_START, RUN_TIME
-from tallyvault.sources.raw import scan_table
+from tallyvault.plans.inputs import read_contacts, read_log
 
 
 def contact_quality_model(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Learn from checked contacts how likely a contact is good, to rate those never checked."""
-    rated = learning.rate_contacts(scan_table(spark, source, "counterparty_contact"), run_time)
+    rated = learning.rate_contacts(read_contacts(spark, source), run_time)
     return rated.select("counterparty_rk", "contact_desc", "effective_from_date", "row_role", "is_good", "good_probability")
 
 
 def account_closure_model(spark: SparkSession, source: str, cutoff: datetime = DUMP_TIME) -> DataFrame:
     """Predict from their changes which accounts will be closed in the two weeks after the cutoff."""
-    return learning.predict_closures(scan_table(spark, source, "account_data_changes"), cutoff)
+    return learning.predict_closures(read_log(spark, source), cutoff)
 
 
 def daily_operations_forecast(spark: SparkSession, source: str, start: datetime = FORECAST_START) -> DataFrame:
     """Forecast two weeks of daily inserts, updates and deletes."""
-    return learning.forecast_operations(scan_table(spark, source, "account_data_changes"), start.date())
+    return learning.forecast_operations(read_log(spark, source), start.date())

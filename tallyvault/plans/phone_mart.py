@@ -12,21 +12,13 @@ from tallyvault.operators import masters, phones, survivorship
 from tallyvault.operators.masters import CUSTOMER, MasterData
 from tallyvault.operators.skew import HotKeys, anti_join, semi_join
 from tallyvault.plans.defaults import RUN_TIME, YEAR_START
+from tallyvault.plans.inputs import read_contacts, read_master_data
 from tallyvault.session import side_by_side
 from tallyvault.sources.folders import materialize
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import SnapshotTable, publish, target_folder
 
 
-def read_master_data(spark: SparkSession, source: str, run_time: datetime) -> MasterData:
-    tables = ("counterparty", "dict_counterparty_type", "counterparty_x_uniq_counterparty")
-    return MasterData(*(scan_table(spark, source, name) for name in tables), run_time)
-
-
-def read_contacts(spark: SparkSession, source: str) -> DataFrame:
-    return scan_table(spark, source, "counterparty_contact")
-
-
 def weighted_contacts(contacts: DataFrame, master_data: MasterData) -> DataFrame:
     """Master contacts with their weights, stored because every later step reads them more than once."""
     return materialize(survivorship.priority_weight(masters.master_contacts(contacts, master_data), master_data.as_of))

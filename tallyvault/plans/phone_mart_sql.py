@@ -16,13 +16,12 @@ individuals AS (
 customers AS (SELECT DISTINCT counterparty_rk AS mdm_customer_rk FROM individuals WHERE {CURRENT}),
 bridge AS (SELECT counterparty_rk, uniq_counterparty_rk FROM counterparty_x_uniq_counterparty WHERE {CURRENT})"""
 
-_ORDER = ", ".join(
-    f"{column} NULLS LAST"
-    for column in "effective_from_date phone_num effective_to_date src_cd phone_type_cd contact_quality_code trust_system_flg".split()
-)
+ROW_ORDER = """
+    effective_from_date NULLS LAST, phone_num NULLS LAST, effective_to_date NULLS LAST, src_cd NULLS LAST,
+    phone_type_cd NULLS LAST, contact_quality_code NULLS LAST, trust_system_flg NULLS LAST"""
 
 
-def mart_steps(contacts: str = "counterparty_contact") -> str:
+def mart_steps(contacts: str = "counterparty_contact", chained_by: str = "mdm_customer_rk") -> str:
     """The steps from a table of contacts to the mart."""
     return f"""{CUSTOMERS},
 taken AS (
@@ -60,23 +59,23 @@ tracked AS (
 ),
 compressed AS (
     SELECT * FROM tracked
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY mdm_customer_rk, phone_num ORDER BY {_ORDER})
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY mdm_customer_rk, phone_num ORDER BY {ROW_ORDER})
 ),
 mart AS (
     SELECT mdm_customer_rk, phone_type_cd, effective_from_date AS business_start_dt,
         coalesce(
-            lead(effective_from_date) OVER (PARTITION BY mdm_customer_rk ORDER BY {_ORDER}), DATE '2999-12-31'
+            lead(effective_from_date) OVER (PARTITION BY {chained_by} ORDER BY {ROW_ORDER}), DATE '2999-12-31'
         )::VARCHAR AS business_end_dt,
         phone_num, notification_flg, atm_flg, trust_system_flg, duplication_flg, main_dup_flg, main_phone_flg
     FROM compressed
 )"""
 
 
-_END_AS_TEXT = "* REPLACE (effective_to_date::VARCHAR AS effective_to_date)"
+END_AS_TEXT = "* REPLACE (effective_to_date::VARCHAR AS effective_to_date)"
 
-MASTER_INDIVIDUALS_SQL = f"WITH {CUSTOMERS} SELECT {_END_AS_TEXT} FROM individuals"
-MASTER_CONTACTS_SQL = f"WITH {mart_steps()} SELECT {_END_AS_TEXT} FROM master_contacts"
-CONTACT_SCORES_SQL = f"WITH {mart_steps()} SELECT {_END_AS_TEXT} FROM scored"
+MASTER_INDIVIDUALS_SQL = f"WITH {CUSTOMERS} SELECT {END_AS_TEXT} FROM individuals"
+MASTER_CONTACTS_SQL = f"WITH {mart_steps()} SELECT {END_AS_TEXT} FROM master_contacts"
+CONTACT_SCORES_SQL = f"WITH {mart_steps()} SELECT {END_AS_TEXT} FROM scored"
 PHONE_MART_SQL = f"WITH {mart_steps()} SELECT * FROM mart"
 
 _EARLIER_CONTACTS = "(SELECT * FROM counterparty_contact WHERE processed_dttm < TIMESTAMP '2025-01-01')"

@@ -12,6 +12,7 @@ from tallyvault.functions.columns import as_text
 from tallyvault.operators import activity, changes, linkage, quality
 from tallyvault.operators.versions import END, START
 from tallyvault.plans.defaults import DUMP_TIME, RUN_TIME
+from tallyvault.plans.inputs import read_bridge, read_log
 from tallyvault.sources.raw import scan_table
 
 BRIDGE = "counterparty_x_uniq_counterparty"
@@ -80,15 +81,15 @@ def account_number_check(spark: SparkSession, source: str) -> DataFrame:
 
 def change_sequence_check(spark: SparkSession, source: str) -> DataFrame:
     """Find accounts whose captured changes come in an order that the source should not produce."""
-    return activity.sequence_faults(scan_table(spark, source, "account_data_changes"))
+    return activity.sequence_faults(read_log(spark, source))
 
 
 def source_log_reconciliation(spark: SparkSession, source: str, dump_time: datetime = DUMP_TIME) -> DataFrame:
     """Compare the operational dump with the state that the change log implies at the dump's time."""
-    log = scan_table(spark, source, "account_data_changes").where(F.col("updated_dttm") < instant(dump_time))
+    log = read_log(spark, source).where(F.col("updated_dttm") < instant(dump_time))
     return changes.reconcile(scan_table(spark, source, "account_data"), log)
 
 
 def master_link_check(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Find source-system parties that don't map to exactly one valid master."""
-    return linkage.check_links(scan_table(spark, source, "counterparty"), scan_table(spark, source, BRIDGE), run_time)
+    return linkage.check_links(scan_table(spark, source, "counterparty"), read_bridge(spark, source), run_time)

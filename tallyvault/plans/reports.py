@@ -10,10 +10,10 @@ from tallyvault.functions.columns import as_text
 from tallyvault.operators import calendar, history, reports
 from tallyvault.operators.quality import require_primary_key
 from tallyvault.operators.skew import HotKeys
+from tallyvault.plans.inputs import read_log
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
-from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import SnapshotTable, target_folder
 
 
@@ -89,7 +89,7 @@ class Reports:
 
 def _versions(spark: SparkSession, source: str) -> DataFrame:
     """The versions that loading the whole log into an empty warehouse gives, none of them ended yet."""
-    stage = history.stage_changes(scan_table(spark, source, "account_data_changes"))
+    stage = history.stage_changes(read_log(spark, source))
     return history.open_versions(history.new_rows(stage))
 
 

@@ -2,19 +2,35 @@
 
 from tallyvault.plans.common_sql import HISTORY, percent
 
-CALENDAR = """
+
+def _calendar(time: str) -> str:
+    return f"""
 calendar AS (
     SELECT strftime(day, '%Y%m%d')::INT AS date_key, day AS date_actual, year(day)::INT AS year,
         quarter(day)::INT AS quarter, month(day)::INT AS month, week(day)::INT AS week,
         dayofmonth(day)::INT AS day_of_month, isodow(day)::INT AS day_of_week,
         isodow(day) < 6 AS is_weekday, isodow(day) >= 6 AS is_holiday, year(day)::INT AS fiscal_year
     FROM (
-        SELECT unnest(generate_series(min(create_dttm)::DATE, max(create_dttm)::DATE, INTERVAL 1 DAY))::DATE AS day
+        SELECT unnest(generate_series(min({time})::DATE, max({time})::DATE, INTERVAL 1 DAY))::DATE AS day
         FROM history
     )
 )"""
 
-CALENDAR_SQL = f"WITH {HISTORY}, {CALENDAR} SELECT * FROM calendar"
+
+def daily_operations(time: str) -> str:
+    return f"""
+WITH {HISTORY}, {_calendar(time)}
+SELECT date_key, date_actual, is_holiday, is_weekday, day_of_month, day_of_week,
+    dayname(date_actual) AS day_of_week_nm, count(id) AS full_that_day_operations,
+    count(*) FILTER (operation_type = 'I') AS insert_that_day_counts,
+    count(*) FILTER (operation_type = 'U') AS update_that_day_counts,
+    count(*) FILTER (operation_type = 'D') AS delete_that_day_counts
+FROM calendar LEFT JOIN history ON {time}::DATE = date_actual
+GROUP BY ALL
+"""
+
+
+CALENDAR_SQL = f"WITH {HISTORY}, {_calendar('create_dttm')} SELECT * FROM calendar"
 
 CURRENT_RECORDS_SQL = f"""
 WITH {HISTORY}
@@ -30,16 +46,7 @@ SELECT count(*) FILTER (operation_type = 'I') AS insert_counts,
 FROM history
 """
 
-DAILY_OPERATIONS_SQL = f"""
-WITH {HISTORY}, {CALENDAR}
-SELECT date_key, date_actual, is_holiday, is_weekday, day_of_month, day_of_week,
-    dayname(date_actual) AS day_of_week_nm, count(id) AS full_that_day_operations,
-    count(*) FILTER (operation_type = 'I') AS insert_that_day_counts,
-    count(*) FILTER (operation_type = 'U') AS update_that_day_counts,
-    count(*) FILTER (operation_type = 'D') AS delete_that_day_counts
-FROM calendar LEFT JOIN history ON create_dttm::DATE = date_actual
-GROUP BY ALL
-"""
+DAILY_OPERATIONS_SQL = daily_operations("create_dttm")
 
 
 def _share(status: str) -> str:

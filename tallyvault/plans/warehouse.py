@@ -15,12 +15,12 @@ from tallyvault.functions.clock import instant, last_load_mark, load_mark, run_t
 from tallyvault.functions.columns import as_text
 from tallyvault.operators import history
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
+from tallyvault.plans.inputs import read_log
 from tallyvault.plans.reports import Reports
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 from tallyvault.sources.lease import exclusive_run
-from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import AppendTable, SnapshotTable, publish, target_folder
 
 logger = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ class Warehouse:
 def run_warehouse(spark: SparkSession, source: str, target: str, run_time: datetime | None = None) -> DataFrame:
     """Do the loads that are due, by default now, and return the journal. This is the job to schedule."""
     warehouse = Warehouse(spark, target)
-    warehouse.run(scan_table(spark, source, "account_data_changes"), run_time)
+    warehouse.run(read_log(spark, source), run_time)
     return warehouse.journal.read()
 
 
@@ -123,7 +123,7 @@ def warehouse_restart(
     run_warehouse(spark, source, target, initial_load)
     stopped = Warehouse(spark, target)
     with exclusive_run(spark, target):
-        if stopped.stage_due_rows(scan_table(spark, source, "account_data_changes"), END_OF_LOG):
+        if stopped.stage_due_rows(read_log(spark, source), END_OF_LOG):
             stopped.load_history()
     run_warehouse(spark, source, target, END_OF_LOG)
     return history.versions_per_account(Warehouse(spark, target).history())
@@ -131,7 +131,7 @@ def warehouse_restart(
 
 def stage_change_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reload a stage table with the whole change log and each row's fingerprint."""
-    stage = history.stage_changes(scan_table(spark, source, "account_data_changes"))
+    stage = history.stage_changes(read_log(spark, source))
     return publish(stage, target, "staged_log", schemas.STAGE)
 
 
@@ -139,7 +139,7 @@ def detect_new_changes(
     spark: SparkSession, source: str, target: str | None = None, loaded_until: datetime = DUMP_TIME
 ) -> DataFrame:
     """Store the delta of one catch-up load onto a history that holds what landed before ``loaded_until``."""
-    stage = history.stage_changes(scan_table(spark, source, "account_data_changes"))
+    stage = history.stage_changes(read_log(spark, source))
     load_time = stage.select(load_mark(F.max("landed_dttm"))).first()[0] or loaded_until
     loaded = stage.where(F.col("landed_dttm") < instant(loaded_until))
     later = stage.where(F.col("landed_dttm") >= instant(loaded_until))
@@ -162,10 +162,10 @@ def account_history_load(
     """Keep history alone, without the other layers: store the initial load, then merge in the rest."""
     versions = AppendTable(spark, f"{target_folder(spark, target)}/account_versions", history.STORED_VERSIONS)
     for run_time in (initial_load, END_OF_LOG):
-        merge_into_history(versions, scan_table(spark, source, "account_data_changes"), run_time)
+        merge_into_history(versions, read_log(spark, source), run_time)
     return as_text(history.with_validity(versions.read()), "valid_to_dttm")
 
 
 def lost_changes_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the changes that never reach history because another account loaded their fingerprint first."""
-    return history.lost_changes(history.stage_changes(scan_table(spark, source, "account_data_changes")))
+    return history.lost_changes(history.stage_changes(read_log(spark, source)))

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyvault.functions.columns import quoted, text_literal
 from tallyvault.sources import schemas
@@ -15,6 +16,12 @@ def create_layer(spark: SparkSession, layer: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {text_literal(location)}")
 
 
+def create_table(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Declare an empty table, unless one of that name exists."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, source="parquet", schema=schema)
+
+
 def create_table_as(rows: DataFrame, name: str) -> DataFrame:
     """Make the table from a query, schema included, in place of any table of that name."""
     rows.write.saveAsTable(name, format="parquet", mode="overwrite")

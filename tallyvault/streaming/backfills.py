@@ -1,6 +1,6 @@
 """Jobs that bring a streaming sink up to date with a whole stored table and return its result.
 
-To follow a live folder instead, give the same sink to ``start``.
+``live`` runs the same sinks on a folder into which files keep arriving.
 """
 
 from datetime import datetime
@@ -9,23 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.functions.columns import as_text
 from tallyvault.plans.defaults import RUN_TIME
-from tallyvault.plans.phone_mart import read_contacts, read_master_data
+from tallyvault.plans.inputs import read_contacts, read_log, read_master_data
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import target_folder
-from tallyvault.streaming.changes import (
-    BurstSink,
-    OperationWindowSink,
-    QuickClosureSink,
-    ReplicaSink,
-    StatusRatioSink,
-)
+from tallyvault.streaming.changes import BurstSink, OperationWindowSink, QuickClosureSink, ReplicaSink, StatusRatioSink
 from tallyvault.streaming.history import HistorySink
 from tallyvault.streaming.parties import ContactRegisterSink, ModelFeedSink
 from tallyvault.streaming.sink import StreamSink
 
 
 def _from_log(sink: type[StreamSink], spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    log = scan_table(spark, source, "account_data_changes")
+    log = read_log(spark, source)
     return sink(spark, target_folder(spark, target)).backfill(log, "landed_dttm")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyvault.functions.clock import LOAD_MINUTES
 from tallyvault.sources.folders import exists
+from tallyvault.sources.lease import exclusive_run
 
 BACKFILL_BATCHES = 3
 
@@ -40,6 +41,12 @@ class StreamSink(ABC):
         writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.merge(batch, batch_id + 1))
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger).start()
 
+    def follow(self, inbox: str, schema: StructType, continuously: bool = False) -> DataFrame:
+        """Stream a folder's files until the stream ends, as the only run on this sink, and return the result."""
+        with exclusive_run(self.spark, self.folder):
+            self.start(read_stream(self.spark, inbox, schema), continuously).awaitTermination()
+        return self.read()
+
     def backfill(self, rows: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Stream a stored table in about equal batches, in the order of its never-null ``arrival`` column.
 
