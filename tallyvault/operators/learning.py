@@ -1,10 +1,10 @@
 """Models learned from the warehouse's own tables: contact quality, account closure and daily volume."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ CLOSURE_HORIZON = timedelta(days=14)
 TREND_WEEKS = 8
 
 
-def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[str], label: str, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, examples: DataFrame, features: Collection[str], label: str, name: str) -> DataFrame:
     """Add the probability that the boolean ``label`` is true, by a logistic regression on ``examples``.
 
     Text and boolean features are categories. Numeric ones should be coarse, because examples are first
@@ -42,13 +42,12 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[st
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
     terms = _model_terms(counted, features)
     vectors = counted.select("label", "count", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=SHRINKAGE / total)
-    model = regression.fit(vectors)
+    model = LogisticRegression(weightCol="count", regParam=SHRINKAGE / total, standardization=False).fit(vectors)
     log_odds = " + ".join(f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms, strict=True))
     return rows.withColumn(name, F.expr(f"1 / (1 + exp(-({model.intercept}D + {log_odds})))"))
 
 
-def _model_terms(counted: DataFrame, features: Sequence[str]) -> list[str]:
+def _model_terms(counted: DataFrame, features: Collection[str]) -> list[str]:
     """SQL for the model's inputs: each numeric feature, and an indicator for each common category."""
     types = dict(counted.dtypes)
     categorical = [feature for feature in features if types[feature] in ("string", "boolean")]

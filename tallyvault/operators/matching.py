@@ -1,200 +1,98 @@
-"""Deciding from names and contacts which party records stand for the same person.
-
-Records are never compared all against all. Each gives off *clues*, hashed parts of its names and contacts
-that a typo, a swapped word or another layout leaves alone, and only records with a common clue meet.
-"""
-
-from datetime import date, datetime
+"""Learning from the bridge which master a source-system party belongs to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.columns import exprs, value_for
-from tallyvault.functions.text import normal_name, phone_digits, quality_flag
-from tallyvault.operators.graph import connected_components
+from tallyvault.functions.columns import exprs
+from tallyvault.operators.clues import PARTY, contact_values, name_clues, spell_names
 from tallyvault.operators.learning import HELD_OUT_ONE_IN, with_probability
 from tallyvault.operators.linkage import master_rows, source_rows
-from tallyvault.operators.masters import MasterData
-from tallyvault.operators.phones import HOUSEHOLD_HOLDERS
-from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join, semi_join
-from tallyvault.operators.survivorship import PHONE_TYPES, SOURCE_POINTS, TYPE_POINTS
-from tallyvault.operators.versions import START, greatest_version, is_valid_at, valid_at
+from tallyvault.operators.masters import CUSTOMER, MasterData
+from tallyvault.operators.skew import HotKeys, lookup_join, semi_join
+from tallyvault.operators.versions import START, greatest_version
 from tallyvault.sources.folders import materialize
 
-PARTY = "counterparty_rk"
-
 # Masters beyond this many on one clue are told apart by their other clues, and one stands for the rest.
-FEW_MASTERS = 12
+FEW_MASTERS = 32
 
 # Names that need more edits than this are simply different.
 NEAR_EDITS = 4
 
+CLUE_KINDS = ("name", "pair", "contact", "name_and_contact")
 
-def spell_names(parties: DataFrame) -> DataFrame:
-    """Add the forms of ``counterparty_name`` that survive the usual slips.
-
-    ``words`` ignores their order; ``letters`` also swapped letters and moved spaces; and one of the ``pairs``
-    of neighbouring words outlasts a mistyped or missing word.
-    """
-    normal = parties.withColumn("name", normal_name("counterparty_name"))
-    return normal.withColumn("parts", F.regexp_extract_all("name", F.lit(r"[\p{L}\p{N}]+"), 0)).selectExpr(
-        *parties.columns,
-        "array_join(sort_array(parts), ' ') AS words",
-        "xxhash64(sort_array(split(array_join(parts, ''), ''))) AS letters",
-        """array_distinct(transform(
-            parts, (part, place) -> xxhash64(sort_array(array(part, parts[(place + 1) % size(parts)])))
-        )) AS pairs""",
-    )
+# What the model knows about a party and a candidate master.
+FEATURES = {kind: f"round(least({kind}, 3) * 4) / 4" for kind in CLUE_KINDS} | {
+    "edits": f"CAST(levenshtein(words, master_words, {NEAR_EDITS}) AS STRING)",
+    "master_lead": "CAST(sign(days_after_master) * ceil(log(4, abs(days_after_master) + 1)) AS STRING)",
+}
 
 
-def contact_values(contacts: DataFrame) -> DataFrame:
-    """The contacts that say something, with their ``kind`` and with a ``value`` that ignores the layout."""
-    kind = F.when(F.col("contact_type_cd").isin(*PHONE_TYPES), "phone").otherwise(F.col("contact_type_cd"))
-    text = F.when(F.col("contact_desc").rlike(r"\p{L}.*[@\p{N},]"), F.lower(F.trim("contact_desc")))
-    value = F.when(F.col("kind") == "phone", phone_digits("contact_desc")).otherwise(text)
-    return contacts.withColumn("kind", kind).withColumn("value", value).where(f"value IS NOT NULL AND {PARTY} IS NOT NULL")
-
-
-def _name_clues(named: DataFrame) -> DataFrame:
-    clues = "concat(array(struct('name' AS kind, letters AS clue)), transform(pairs, pair -> struct('pair' AS kind, pair AS clue)))"
-    return named.where("words != ''").selectExpr(PARTY, f"inline({clues})")
-
-
-def _candidates(parties: DataFrame, records: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each source party's candidate masters, with the evidence of each kind of clue that they share.
-
-    A clue that n masters have is worth 1/n. If n is large, it cannot single one out: those that also share
-    a rarer clue, such as name and contact together, are found by that, and one stands for the others.
-    """
-    names = _name_clues(spell_names(parties.select(PARTY, "counterparty_name").distinct()))
-    values = contact_values(contacts).selectExpr(PARTY, "'contact' AS kind", "xxhash64(value) AS clue")
-    hot = HotKeys.find(contacts.select(PARTY), parties.select(PARTY))
-    clues = materialize(
-        lookup_join(names.union(values).distinct(), records.select(PARTY, "is_master", "letters"), [PARTY], "inner", hot=hot)
-        .selectExpr(
-            PARTY,
-            "is_master",
-            "stack(2, kind, clue, IF(kind = 'contact', 'both', NULL), xxhash64(clue, letters)) AS (kind, clue)",
-        )
-        .where("kind IS NOT NULL")
-    )
-    hot, of_masters = HotKeys.find(clues.select("clue")), clues.where("is_master").selectExpr("clue", f"{PARTY} AS master")
-    holders = of_masters.groupBy("clue").agg(*exprs("count(*) AS holders", "min(master) AS stand_in"))
-    nominees = lookup_join(
-        of_masters, holders, ["clue"], "inner", hot=hot, condition=f"holders <= {FEW_MASTERS} OR master = stand_in"
-    )
-    shared = lookup_join(clues.where("NOT is_master"), nominees, ["clue"], "inner", hot=hot)
-    evidence = (f"sum(IF(kind = '{kind}', 1 / holders, 0)) AS {kind}" for kind in ("name", "pair", "contact", "both"))
-    return shared.groupBy(PARTY, "master").agg(*exprs(*evidence))
-
-
-def propose_masters(parties: DataFrame, contacts: DataFrame, bridge: DataFrame, as_of: date | datetime) -> DataFrame:
+def propose_masters(master_data: MasterData, contacts: DataFrame) -> DataFrame:
     """Propose a master for each unlinked source party, and for the linked ones that are held out as a test.
 
     The other linked parties teach a model which candidate the bridge would choose.
     """
-    masters, sources = (
-        greatest_version(rows(parties, as_of), [PARTY]).selectExpr(PARTY, "counterparty_name", f"{flag} AS is_master")
-        for rows, flag in ((master_rows, "true"), (source_rows, "false"))
-    )
-    records = materialize(spell_names(masters.union(sources)).select(PARTY, "is_master", "words", "letters"))
-    masters = records.where("is_master").selectExpr(f"{PARTY} AS master", "words AS master_words")
-    pointers = valid_at(bridge, as_of).selectExpr(PARTY, "uniq_counterparty_rk AS master")
-    links = semi_join(pointers, masters, ["master"]).distinct().selectExpr("*", "true AS is_linked")
-    roles = materialize(
-        records.where("NOT is_master")
-        .join(links.select(PARTY, "is_linked").distinct(), PARTY, "left")
-        .selectExpr(
-            PARTY,
-            "words",
-            f"IF(is_linked, IF({PARTY} % {HELD_OUT_ONE_IN} = 0, 'test', 'train'), 'unlinked') AS row_role",
-        )
+    records = materialize(_current_records(master_data))
+    masters = records.where("is_master").selectExpr(
+        f"{PARTY} AS master", "words AS master_words", "known_since AS master_since"
     )
+    pointers = master_data.links().selectExpr(PARTY, f"{CUSTOMER} AS master", "true AS is_linked")
+    links = semi_join(pointers, masters, ["master"], hot=master_data.hot_keys())
+    role = f"IF(is_linked, IF({PARTY} % {HELD_OUT_ONE_IN} = 0, 'test', 'train'), 'unlinked') AS row_role"
+    sources = records.where("NOT is_master").join(links.drop("master").distinct(), PARTY, "left")
+    sources = materialize(sources.selectExpr(PARTY, "words", "known_since", role))
 
-    candidates = materialize(_candidates(parties, records, contacts))
+    candidates = materialize(_candidates(_clues(master_data.parties, contacts, records)))
     hot = HotKeys.find(candidates.select(PARTY), candidates.select("master"))
     candidates = lookup_join(candidates, masters, ["master"], "inner", hot=hot)
-    candidates = lookup_join(candidates, roles, [PARTY], "inner", hot=hot).join(links, [PARTY, "master"], "left")
-    features = {kind: f"round(least({kind}, 3) * 4) / 4" for kind in ("name", "pair", "contact", "both")}
-    features["edits"] = f"CAST(levenshtein(words, master_words, {NEAR_EDITS}) AS STRING)"
     described = materialize(
-        candidates.selectExpr(
-            PARTY, "master", "row_role", "is_linked IS TRUE AS is_linked", *(f"{sql} AS {name}" for name, sql in features.items())
-        )
+        lookup_join(candidates, sources, [PARTY], "inner", hot=hot)
+        .join(links, [PARTY, "master"], "left")
+        .withColumns({"days_after_master": F.datediff("known_since", "master_since"), "is_linked": F.isnotnull("is_linked")})
+        .selectExpr(PARTY, "master", "row_role", "is_linked", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
     )
 
     is_example = F.col("row_role") == "train"
-    scored = with_probability(described.where(~is_example), described.where(is_example), list(features), "is_linked", "score")
+    scored = with_probability(described.where(~is_example), described.where(is_example), FEATURES, "is_linked", "score")
     best = scored.groupBy(PARTY).agg(F.expr("max(struct(score, master)) AS best"))
-    proposals = roles.where(~is_example).join(best, PARTY, "left")
+    proposals = sources.where(~is_example).join(best, PARTY, "left")
     return proposals.selectExpr(PARTY, "row_role", "best.master AS proposed_rk", "best.score AS match_score")
 
 
-def _personal_values(contacts: DataFrame, records: DataFrame) -> DataFrame:
-    """The records' ``contact_values``; those that only a household's worth of names share are ``personal``."""
-    owned = materialize(lookup_join(contact_values(contacts), records.select(PARTY, "letters"), [PARTY], "inner"))
-    common = owned.groupBy("value").agg(F.expr("count(DISTINCT letters) AS names")).where(f"names > {HOUSEHOLD_HOLDERS}")
-    return lookup_join(owned, common, ["value"]).withColumn("personal", F.isnull("names")).drop("letters", "names")
-
-
-def _same_person(records: DataFrame, values: DataFrame, links: DataFrame) -> DataFrame:
-    """Edges between records of one person. Records with a common proof are all tied to the least of them."""
-    names = _name_clues(records)
-    personal = values.where("personal").select(PARTY, "value").distinct()
-    with_contact = lookup_join(personal, names, [PARTY], "inner", hot=HotKeys.find(values.select(PARTY)))
-    proofs = materialize(with_contact.selectExpr(f"{PARTY} AS node", "xxhash64(clue, value) AS proof"))
-    least = proofs.groupBy("proof").agg(*exprs("min(node) AS other", "count(*) AS records")).where("records > 1")
-    proven = lookup_join(proofs, least, ["proof"], "inner").select("node", "other")
+def _current_records(master_data: MasterData) -> DataFrame:
+    """One row per current master and per current source party, with its name and its first day."""
+    parties = master_data.parties
+    masters, sources = (
+        greatest_version(rows(parties, master_data.as_of), [PARTY]).withColumn("is_master", F.lit(rows is master_rows))
+        for rows in (master_rows, source_rows)
+    )
+    first_days = parties.groupBy(PARTY).agg(F.min(START).alias("known_since"))
+    named = masters.union(sources).select(PARTY, "is_master", "counterparty_name").join(first_days, PARTY)
+    return spell_names(named).drop("counterparty_name", "pairs")
 
-    hot = HotKeys.find(links.select("node"), links.select("other"))
-    for end in ("node", "other"):
-        clues = records.where("words != ''").selectExpr(f"{PARTY} AS {end}", f"array_append(pairs, letters) AS {end}_clues")
-        links = lookup_join(links, clues, [end], "inner", hot=hot)
-    return proven.union(links.where("arrays_overlap(node_clues, other_clues)").select("node", "other"))
 
+def _clues(parties: DataFrame, contacts: DataFrame, records: DataFrame) -> DataFrame:
+    """The clues in all names and contacts that the records ever had, and in each contact with the current name."""
+    names = name_clues(spell_names(parties.select(PARTY, "counterparty_name").distinct()))
+    values = contact_values(contacts).selectExpr(PARTY, "'contact' AS kind", "xxhash64(value) AS clue")
+    hot = HotKeys.find(contacts.select(PARTY), parties.select(PARTY))
+    owned = lookup_join(names.union(values).distinct(), records, [PARTY], "inner", hot=hot)
+    combined = "IF(kind = 'contact', 'name_and_contact', NULL), xxhash64(clue, letters)"
+    return owned.selectExpr(PARTY, "is_master", f"stack(2, kind, clue, {combined}) AS (kind, clue)").dropna()
 
-def golden_records(master_data: MasterData, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cluster the records of all systems into persons. Returns the persons, and each record's ``golden_rk``.
 
-    Two records are one person if they have a name clue in common and either a personal contact value or a
-    current link of the bridge. So neither namesakes, nor a household, nor all walk-ins become one.
+def _candidates(clues: DataFrame) -> DataFrame:
+    """Each source party's candidate masters, with the evidence of each kind of clue that they share.
 
-    The surviving name and type are those of the best record: live before not, then by source priority, then
-    the newest. The surviving phone, e-mail and address are the best of each kind: personal before shared,
-    then current, trusted, of good quality, and by source and type priority.
+    A clue that n masters have is worth 1/n. If n is large, it cannot single one out: those that also share
+    a rarer clue, such as name and contact together, are found by that, and one stands for the others.
     """
-    as_of, type_key = master_data.as_of, ["counterparty_type_cd", "src_cd"]
-    labels = master_data.types.groupBy(*type_key).agg(F.expr("max(lower(counterparty_type_desc)) AS party_type"))
-    newest = dictionary_join(greatest_version(master_data.parties, [PARTY]), labels, type_key)
-    is_live = is_valid_at(as_of) & ~F.col("deleted_flg")
-    records = materialize(spell_names(newest.withColumns({"is_live": is_live, "priority": value_for("src_cd", SOURCE_POINTS)})))
-    values = materialize(_personal_values(contacts, records))
-    links = valid_at(master_data.bridge, as_of).selectExpr(f"{PARTY} AS node", "uniq_counterparty_rk AS other")
-    clusters = connected_components(_same_person(records, values, links)).withColumnRenamed("node", PARTY)
-    members = materialize(records.join(clusters, PARTY, "left").withColumn("golden_rk", F.coalesce("component", PARTY)))
-
-    rank = f"is_live, priority, {START}, -{PARTY}"
-    persons = members.groupBy("golden_rk").agg(
-        *exprs(
-            f"trim(regexp_replace(max_by(counterparty_name, struct({rank})), ' +', ' ')) AS party_name",
-            f"max_by(party_type, struct(party_type IS NOT NULL, {rank})) AS party_type",
-            "bool_or(is_live) AS is_live",
-            "count(*) AS records",
-        )
-    )
-    merit = F.struct(
-        "personal",
-        is_valid_at(as_of),
-        "trust_system_flg",
-        quality_flag("contact_quality_code", "^GOOD"),
-        value_for("src_cd", SOURCE_POINTS) + value_for("contact_type_cd", TYPE_POINTS),
-        START,
-        "value",
-    )
-    kinds = {"phone": "phone", "email": "Email", "postal_address": "PostalAddress"}
-    reachable = (
-        lookup_join(values.withColumn("merit", merit), members.select(PARTY, "golden_rk"), [PARTY], "inner")
-        .groupBy("golden_rk")
-        .agg(*exprs(*(f"max(IF(kind = '{kind}', merit, NULL)).value AS {name}" for name, kind in kinds.items())))
-    )
-    return persons.join(reachable, "golden_rk", "left"), members.select(PARTY, "src_cd", "counterparty_name", "golden_rk")
+    clues = materialize(clues)
+    hot = HotKeys.find(clues.select("clue"))
+    of_masters = clues.where("is_master").selectExpr("clue", f"{PARTY} AS master")
+    holders = of_masters.groupBy("clue").agg(*exprs("count(*) AS holders", "min(master) AS stand_in"))
+    is_nominated = f"holders <= {FEW_MASTERS} OR master = stand_in"
+    nominees = lookup_join(of_masters, holders, ["clue"], "inner", hot=hot, condition=is_nominated)
+    shared = lookup_join(clues.where("NOT is_master"), nominees, ["clue"], "inner", hot=hot)
+    evidence = (f"sum(IF(kind = '{kind}', CAST(1 / holders AS DECIMAL(9, 8)), 0)) AS {kind}" for kind in CLUE_KINDS)
+    return shared.groupBy(PARTY, "master").agg(*exprs(*evidence))

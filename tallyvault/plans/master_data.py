@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.text import normal_name
-from tallyvault.operators import linkage, matching, similarity
+from tallyvault.operators import golden, linkage, matching, similarity
 from tallyvault.operators.masters import MASTER_SOURCE
 from tallyvault.operators.versions import live_versions
 from tallyvault.plans.defaults import RUN_TIME
@@ -31,12 +31,11 @@ def similar_master_names(spark: SparkSession, source: str, run_time: datetime =
 
 def master_match_model(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Learn from the bridge to propose a master for the source-system parties that have none."""
-    tables = ("counterparty", "counterparty_contact", "counterparty_x_uniq_counterparty")
-    return matching.propose_masters(*(scan_table(spark, source, name) for name in tables), run_time)
+    return matching.propose_masters(read_master_data(spark, source, run_time), read_contacts(spark, source))
 
 
 def _golden_records(spark: SparkSession, source: str, run_time: datetime) -> tuple[DataFrame, DataFrame]:
-    return matching.golden_records(read_master_data(spark, source, run_time), read_contacts(spark, source))
+    return golden.golden_records(read_master_data(spark, source, run_time), read_contacts(spark, source))
 
 
 def golden_party_records(
