@@ -29,6 +29,7 @@ from tallyvault.plans import (
     warehouse,
 )
 from tallyvault.session import build_session
+from tallyvault.sources.folders import temporary_steps
 from tallyvault.streaming import backfills, live
 
 JOB_MODULES = (
@@ -100,8 +101,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyvault").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with temporary_steps(spark):
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)

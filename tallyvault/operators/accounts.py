@@ -174,7 +174,7 @@ def portfolio_totals(
     placed = materialize(dictionary_join(live, chart, code).fillna({levels[0]: "unknown"}))
     holders = live_versions(links, LINK_KEY, as_of).select(*LINK_KEY)
     held = lookup_join(holders, placed, ACCOUNT_KEY, "inner", hot=HotKeys.find(links.select(*ACCOUNT_KEY)))
-    members = held.selectExpr(*levels, "0 AS accounts", "counterparty_rk").union(placed.selectExpr(*levels, "1", "NULL"))
+    members = held.selectExpr(*levels, "0 AS accounts", *PARTY_KEY).union(placed.selectExpr(*levels, "1", "NULL"))
 
     counts = exprs("coalesce(sum(accounts), 0) AS accounts", "count(DISTINCT counterparty_rk) AS holders")
     subtotals = members.groupingSets([levels[:3], levels[:2], levels[:1]], *levels).agg(

@@ -72,17 +72,14 @@ def status_transitions(log: DataFrame) -> DataFrame:
 
 def status_spells(log: DataFrame) -> DataFrame:
     """Each account's unbroken stays in one status. An insert starts a new stay and a delete ends one."""
-    order = change_order(log)
-    neighbours = order.scan(
-        distinct_changes(log),
-        prior=previous("operation_type", "status_nm"),
-        next=following("updated_dttm"),
-    )
     continues = "operation_type = 'U' AND prior.operation_type != 'D' AND prior.status_nm <=> status_nm"
-    numbered = order.scan(
-        neighbours.where("operation_type != 'D'"), spell_no=running_sum(F.expr(f"IF({continues}, 0, 1)"))
+    numbered = change_order(log).scan_in_steps(
+        distinct_changes(log),
+        {"prior": previous("operation_type", "status_nm"), "next": following("updated_dttm")},
+        {"spell_no": running_sum(F.expr(f"IF(operation_type = 'D' OR {continues}, 0, 1)"))},
     )
-    return numbered.groupBy("id", "spell_no", "status_nm").agg(
+    spells = numbered.where("operation_type != 'D'").groupBy("id", "spell_no", "status_nm")
+    return spells.agg(
         *exprs(
             "min(updated_dttm) AS started_dttm",
             "IF(bool_or(next IS NULL), NULL, max(next.updated_dttm)) AS ended_dttm",

@@ -58,15 +58,16 @@ def landing_delays(log: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, column: str, share: float = 0.001) -> DataFrame:
     """The values that fill at least a share of a column's non-null rows.
 
-    A first pass keeps a fixed number of counters, which every such value must win. A second counts those
-    candidates exactly, so the result has no false entries and its counts are right.
+    A first pass keeps ``2 / share`` counters, one of which every such value must win. A second counts these
+    few candidates exactly, so the result has no false entries and its counts are right.
     """
     name = quoted(column)
     values = rows.select(column).where(f"{name} IS NOT NULL")
     candidates = values.freqItems([column], share / 2).toDF("items").selectExpr(f"explode(items) AS {name}")
     total = values.count()
     counts = values.join(F.broadcast(candidates), column, "left_semi").groupBy(column).count()
-    return counts.where(f"count >= {total} * {share}BD").selectExpr(name, "count AS estimated_rows", f"{total}L AS total_rows")
+    frequent = counts.where(f"count >= {total} * {share}BD")
+    return frequent.selectExpr(name, "count AS estimated_rows", f"{total}L AS total_rows")
 
 
 def source_profile(contacts: DataFrame) -> DataFrame:

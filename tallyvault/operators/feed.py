@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyvault.functions.columns import text_literal
 from tallyvault.functions.parsing import parse_value
 from tallyvault.sources import schemas
 
@@ -55,19 +56,20 @@ def _typed_row(schema: StructType) -> Column:
 
 def _verdict(row: str, schema: StructType) -> Column:
     """The first fault of a line: any missing value is reported before any bad one."""
-    fields = list(enumerate(schema))
-    faults = [
-        (f"fields IS NULL OR size(fields) != {len(schema)}", "field_count", "NULL"),
-        *((f"{_text(i)} IS NULL", "missing_value", f"'{field.name}'") for i, field in fields if not field.nullable),
-        *(
-            (f"{_text(i)} IS NOT NULL AND {row}.{field.name} IS NULL", "bad_value", f"'{field.name}'")
-            for i, field in fields
-            if field.dataType != schemas.TEXT
-        ),
-        ("true", "loaded", "NULL"),
-    ]
-    branches = (f"WHEN {test} THEN struct('{outcome}' AS outcome, {column} AS bad_column)" for test, outcome, column in faults)
-    return F.expr(f"CASE {' '.join(branches)} END")
+
+    def outcome(name: str, column: str = "NULL") -> str:
+        return f"struct('{name}' AS outcome, {column} AS bad_column)"
+
+    missing, bad = [], []
+    for place, field in enumerate(schema):
+        column = text_literal(field.name)
+        if not field.nullable:
+            missing.append(f"WHEN {_text(place)} IS NULL THEN {outcome('missing_value', column)}")
+        if field.dataType != schemas.TEXT:
+            unparsed = f"{_text(place)} IS NOT NULL AND {row}.{field.name} IS NULL"
+            bad.append(f"WHEN {unparsed} THEN {outcome('bad_value', column)}")
+    miscounted = f"WHEN fields IS NULL OR size(fields) != {len(schema)} THEN {outcome('field_count')}"
+    return F.expr(f"CASE {miscounted} {' '.join(missing + bad)} ELSE {outcome('loaded')} END")
 
 
 def loaded_rows(parsed: DataFrame, target: str) -> DataFrame:

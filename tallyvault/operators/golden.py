@@ -75,7 +75,9 @@ def _proven_edges(records: DataFrame, values: DataFrame) -> DataFrame:
             with_contact.selectExpr(PARTY, "src_cd", "xxhash64(clue, value)", "true")
         )
     )
-    per_system = proofs.groupBy("proof", "has_contact", "src_cd").agg(*exprs("min(node) AS node", "count(*) AS bearers"))
+    per_system = proofs.groupBy("proof", "has_contact", "src_cd").agg(
+        *exprs("min(node) AS node", "count(*) AS bearers")
+    )
     conclusive = (
         per_system.groupBy("proof")
         .agg(*exprs("min(node) AS other", "sum(bearers) > 1 AND bool_and(has_contact OR bearers = 1) AS connects"))

@@ -15,8 +15,9 @@ from tallyvault.functions.clock import OPEN_END_TIME, instant, load_mark, slot_n
 from tallyvault.functions.columns import exprs
 from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
 from tallyvault.operators.skew import HotKeys, anti_join, lookup_join, semi_join
+from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
-from tallyvault.sources.folders import materialize_counted
+from tallyvault.sources.folders import materialize, materialize_counted
 
 # The columns of a change's fingerprint, in order. The id is not among them.
 HASHED_COLUMNS = ("status_nm", "create_dttm", "update_dttm", "operation_type", "updated_dttm")
@@ -39,7 +40,7 @@ def with_load(stage: DataFrame) -> DataFrame:
     return stage.withColumn("load_dttm", load_mark("landed_dttm"))
 
 
-def hot_ids_and_hashes(stage: DataFrame) -> HotKeys:
+def _hot_ids_and_hashes(stage: DataFrame) -> HotKeys:
     return HotKeys.find(stage.select("id"), stage.select("hash"))
 
 
@@ -93,7 +94,7 @@ def detect_new_changes(
     if match == "pair":
         delta = anti_join(stage, history, ["id", "hash"])
     else:
-        hot, delta = hot_ids_and_hashes(stage), stage
+        hot, delta = _hot_ids_and_hashes(stage), stage
         for key in ("id", "hash"):
             known = history.selectExpr(key, f"true AS known_{key}").distinct()
             delta = lookup_join(delta, known, [key], hot=hot)
@@ -101,7 +102,9 @@ def detect_new_changes(
     return delta.withColumn("load_dttm", instant(load_time)).selectExpr(*schemas.DELTA.names)
 
 
-def new_rows(stage: DataFrame, known_ids: DataFrame | None = None, known_versions: DataFrame | None = None) -> DataFrame:
+def new_rows(
+    stage: DataFrame, known_ids: DataFrame | None = None, known_versions: DataFrame | None = None
+) -> DataFrame:
     """The delta of any number of consecutive loads, as if ``detect_new_changes`` ran for them one by one.
 
     The first load that meets an id or a fingerprint always takes it, so a row is new exactly when its load
@@ -113,12 +116,16 @@ def new_rows(stage: DataFrame, known_ids: DataFrame | None = None, known_version
     """
     rows = with_load(stage)
     timed = rows.withColumns({"lateness": _slots_since_capture("landed_dttm"), "captured": _capture_time()})
-    late, counts = materialize_counted(timed.where("lateness != 0"), early="lateness < 0")
     loaded_early = _slots_since_capture("load_dttm") < 1
-    if counts["early"] or (known_versions is not None and not known_versions.where(loaded_early).isEmpty()):
-        return _first_of_their_kind(rows, rows, rows, known_ids, known_versions, hot_ids_and_hashes(stage))
+    (late, counts), known_early, hot = side_by_side(
+        stage.sparkSession,
+        lambda: materialize_counted(timed.where("lateness != 0"), early="lateness < 0"),
+        lambda: known_versions is not None and not known_versions.where(loaded_early).isEmpty(),
+        lambda: HotKeys.find(timed.select("captured"), timed.select("id"), timed.select("hash")),
+    )
+    if counts["early"] or known_early:
+        return _first_of_their_kind(rows, rows, rows, known_ids, known_versions, hot)
 
-    hot = HotKeys.find(timed.select("captured"), late.select("id"), late.select("hash"))
     captured_alike = stage_changes(semi_join(timed.drop("hash"), late, ["captured"], hot=hot))
     in_time = timed.where("lateness = 0").selectExpr(*schemas.DELTA.names)
     return in_time.union(_first_of_their_kind(late, rows, captured_alike, known_ids, known_versions, hot))
@@ -178,8 +185,11 @@ def as_open(versions: DataFrame) -> DataFrame:
 
 
 def with_validity(versions: DataFrame) -> DataFrame:
-    """History as its readers see it, from all stored versions."""
-    return expire_versions(as_open(versions), ending_loads(versions))
+    """History as its readers see it, from all stored versions.
+
+    The endings are stored first: knowing their size, Spark leaves the wide versions unshuffled if it can.
+    """
+    return expire_versions(as_open(versions), materialize(ending_loads(versions)))
 
 
 def versions_per_account(history: DataFrame) -> DataFrame:
@@ -230,7 +240,7 @@ def lost_changes(stage: DataFrame) -> DataFrame:
         .agg(*exprs("min(struct(load_dttm, id)) AS masking", "max(load_dttm) AS last_load"))
         .where("last_load > masking.load_dttm")
     )
-    hot = hot_ids_and_hashes(stage)
+    hot = _hot_ids_and_hashes(stage)
     masked = lookup_join(pairs, by_hash, ["hash"], "inner", hot=hot, condition="load_dttm > masking.load_dttm")
     lost = lookup_join(masked, by_id, ["id"], "inner", hot=hot, condition="load_dttm > id_load")
     return lost.selectExpr("id", "hash", "load_dttm", "log_rows", "masking.id AS masked_by_id")

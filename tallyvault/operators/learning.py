@@ -29,7 +29,9 @@ CLOSURE_HORIZON = timedelta(days=14)
 TREND_WEEKS = 8
 
 
-def with_probability(rows: DataFrame, examples: DataFrame, features: Collection[str], label: str, name: str) -> DataFrame:
+def with_probability(
+    rows: DataFrame, examples: DataFrame, features: Collection[str], label: str, name: str
+) -> DataFrame:
     """Add the probability that the boolean ``label`` is true, by a logistic regression on ``examples``.
 
     Text and boolean features are categories. Numeric ones should be coarse, because examples are first

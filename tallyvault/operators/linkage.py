@@ -25,7 +25,8 @@ def source_rows(parties: DataFrame, as_of: date | datetime) -> DataFrame:
 def check_links(parties: DataFrame, bridge: DataFrame, as_of: date | datetime) -> DataFrame:
     """The current source-system parties that don't point to exactly one current master."""
     valid = master_rows(parties, as_of).selectExpr("counterparty_rk AS master", "true AS is_valid").distinct()
-    pointers = bridge.select("counterparty_rk", F.when(is_valid_at(as_of), F.col("uniq_counterparty_rk")).alias("master"))
+    current_master = F.when(is_valid_at(as_of), F.col("uniq_counterparty_rk"))
+    pointers = bridge.select("counterparty_rk", current_master.alias("master"))
     linked = (
         lookup_join(pointers.distinct(), valid, ["master"], hot=HotKeys.find(pointers.select("master")))
         .groupBy("counterparty_rk")

@@ -86,7 +86,9 @@ def resolve_master_key(
     return lookup_join(contacts, routes, ["counterparty_rk"], how, hot=hot, condition=takes_route).drop("direct")
 
 
-def flag_latest(rows: DataFrame, among: DataFrame, key: str, time: str, flag: str, hot: HotKeys | None = None) -> DataFrame:
+def flag_latest(
+    rows: DataFrame, among: DataFrame, key: str, time: str, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Flag the rows whose time is the latest that ``among`` has for their key. Null is a key like any other."""
     latest = among.groupBy(key).agg(F.max(time).alias("_latest"))
     joined = lookup_join(rows, latest, [key], hot=hot, nulls_match=True)

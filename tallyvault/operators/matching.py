@@ -48,7 +48,8 @@ def propose_masters(master_data: MasterData, contacts: DataFrame) -> DataFrame:
     described = materialize(
         lookup_join(candidates, sources, [PARTY], "inner", hot=hot)
         .join(links, [PARTY, "master"], "left")
-        .withColumns({"days_after_master": F.datediff("known_since", "master_since"), "is_linked": F.isnotnull("is_linked")})
+        .withColumn("is_linked", F.isnotnull("is_linked"))
+        .withColumn("days_after_master", F.datediff("known_since", "master_since"))
         .selectExpr(PARTY, "master", "row_role", "is_linked", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
     )
 

@@ -129,17 +129,25 @@ class KeyedOrder:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan."""
+        return self.scan_in_steps(rows, scans)
+
+    def scan_in_steps(self, rows: DataFrame, *steps: dict[str, Scan]) -> DataFrame:
+        """Add the columns of several sets of scans with one shuffle. A step may use those of earlier ones."""
         if not self._cut_count:
-            window = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(*self.order)
-            return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            for scans in steps:
+                rows = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+            return rows
 
-        sliced = self._with_slice(rows)
+        rows = self._with_slice(rows)
         window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        scanned = sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        same_slice = " AND ".join(f"{quoted(key)} <=> _carried.{quoted(key)}" for key in [*self.keys, "_slice"])
-        joined = scanned.join(self._small(self._carries(sliced, scans)), F.expr(same_slice), "left")
-        final = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-        return joined.withColumns(final).drop("_slice", "_carried")
+        same_slice = F.expr(" AND ".join(f"{key} <=> _carried.{key}" for key in map(quoted, [*self.keys, "_slice"])))
+        for scans in steps:
+            scanned = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+            joined = scanned.join(self._small(self._carries(rows, scans)), same_slice, "left")
+            final = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+            rows = joined.withColumns(final).drop("_carried")
+        return rows.drop("_slice")
 
     def _sample_cuts(self, like: DataFrame) -> tuple[DataFrame, int]:
         """Each hot key's cut points as a sorted array, and how many there are in all."""
@@ -177,6 +185,6 @@ class KeyedOrder:
             .groupBy(*self.keys, "_slice")
             .agg(*(scan.summary(self._place).alias(name) for name, scan in scans.items()))
         )
-        slices = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy("_slice")
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return summaries.select(F.struct(*self.keys, "_slice", *carried).alias("_carried"))

@@ -86,8 +86,8 @@ def runs_of_state(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     by_day = Window.partitionBy(*keys).orderBy("day")
     changes = states.withColumn("prior", F.lag("state").over(by_day)).where("state IS DISTINCT FROM prior")
-    runs = changes.select(*keys, F.col("day").alias("start_date"), F.lead("day").over(by_day).alias("end_date"), "state")
-    return runs.where("state IS NOT NULL")
+    runs = changes.withColumn("end_date", F.lead("day").over(by_day)).where("state IS NOT NULL")
+    return runs.selectExpr(*keys, "day AS start_date", "end_date", "state")
 
 
 def timeline(periods: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
@@ -102,14 +102,16 @@ def timeline(periods: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
     return runs_of_state(winners.selectExpr(*keys, "day", f"IF(value IS NULL, NULL, {state}) AS state"), keys)
 
 
-def number_islands(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def number_islands(
+    periods: DataFrame, keys: Sequence[str], start: str = "start_date", end: str = "end_date"
+) -> DataFrame:
     """Add ``island``, which is equal for a key's periods that overlap or touch, directly or through others.
 
-    Expects at most one period per key and start.
+    Reduce the periods to about one per key and start first.
     """
-    by_start = Window.partitionBy(*keys).orderBy("start_date")
-    covered_to = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    apart = periods.withColumn("island", F.when(F.col("start_date") <= covered_to, 0).otherwise(1))
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    covered_to = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = periods.withColumn("island", F.when(F.col(start) <= covered_to, 0).otherwise(1))
     return apart.withColumn("island", F.sum("island").over(by_start))
 
 

@@ -146,7 +146,9 @@ def phone_groups(numbers: DataFrame, most_holders: int = HOUSEHOLD_HOLDERS) -> D
     sizes = members.groupBy("component").agg(F.expr("count(*) AS size"))
     groups = lookup_join(members, sizes, ["component"]).withColumnRenamed("node", CUSTOMER)
     customers = holdings.select(CUSTOMER).distinct().join(groups, CUSTOMER, "left")
-    return customers.selectExpr(CUSTOMER, f"coalesce(component, {CUSTOMER}) AS group_rk", "coalesce(size, 1) AS group_size")
+    return customers.selectExpr(
+        CUSTOMER, f"coalesce(component, {CUSTOMER}) AS group_rk", "coalesce(size, 1) AS group_size"
+    )
 
 
 def phone_when_linked(links: DataFrame, contacts: DataFrame) -> DataFrame:

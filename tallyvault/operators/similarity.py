@@ -23,6 +23,9 @@ SEGMENTS = MAX_EDITS + 2
 # A bucket with more texts than this is searched again instead of being compared.
 CROWDED = 32
 
+# The keys that share a text are paired about this many at a time.
+HAND = 200
+
 # By how many characters the first and the second damaged segment can be longer in the seeking text.
 _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 
@@ -86,16 +89,24 @@ def similar_texts(texts: DataFrame) -> DataFrame:
 def similar_keys(named: DataFrame) -> DataFrame:
     """The pairs of keys, ``key_a`` less than ``key_b``, whose ``text`` is equal or within two edits.
 
-    Each distinct text is searched for once, however many keys share it.
+    Each distinct text is searched for once, however many keys share it. Those keys all belong in the result
+    as pairs, so they are dealt into hands, and the pairs of each hand are listed by a task of its own.
     """
     named = materialize(named.select("key", "text"))
-    texts = materialize(named.select("text").distinct())
-    pairs = materialize(similar_texts(texts))
+    texts = materialize(named.groupBy("text").count().selectExpr("*", f"ceil(count / {HAND}) AS hands"))
+    # Near texts are listed both ways, so that every pair of keys is met with its lesser key first.
+    near = similar_texts(texts).selectExpr("stack(2, text, other, other, text) AS (text, other)", "distance")
+    equal = texts.where("count > 1").selectExpr("text", "text AS other", "0 AS distance", "hands")
+    partners = materialize(equal.unionByName(near.join(texts.selectExpr("text AS other", "hands"), "other")))
+
     hot = HotKeys.find(named.select("text"))
-    # Near pairs are listed both ways round, so that each pair of keys is met with its lesser key first.
-    partners = (
-        named.groupBy("text").count().where("count > 1").selectExpr("text", "text AS other", "0 AS distance")
-    ).union(pairs.selectExpr("stack(2, text, other, other, text)", "distance"))
-    halves = materialize(lookup_join(named, partners, ["text"], "inner", hot=hot).selectExpr("key AS key_a", "other", "distance"))
-    others = named.selectExpr("key AS key_b", "text AS other")
-    return lookup_join(others, halves, ["other"], "inner", hot=hot, condition="key_a < key_b").select("key_a", "key_b", "distance")
+    lesser = lookup_join(named, partners, ["text"], "inner", hot=hot).selectExpr(
+        "key AS key_a", "other", "distance", "explode(sequence(0, hands - 1)) AS hand"
+    )
+    greater = lookup_join(named, texts, ["text"], "inner", hot=hot).selectExpr(
+        "key AS key_b", "text AS other", "pmod(xxhash64(key), hands) AS hand"
+    )
+    # A stated number of partitions keeps Spark from gathering this small input, whose output is large, in one task.
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lesser, greater = (side.repartition(tasks, "other", "hand") for side in (lesser, greater))
+    return lesser.join(greater, ["other", "hand"]).where("key_a < key_b").select("key_a", "key_b", "distance")

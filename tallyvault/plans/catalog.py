@@ -31,9 +31,9 @@ def catalog_live_accounts(
     spark: SparkSession, source: str, target: str | None = None, layer: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Recreate ``<layer>.live_accounts`` with each account's live version of the day."""
-    live = live_versions(scan_table(spark, source, "bank_account"), ACCOUNT_KEY, run_time).select(
-        *ACCOUNT_KEY, "account_type", "account_open_date", "currency_cd", "second_order_account_num", "status_cd", "bank_cd"
-    )
+    live = live_versions(scan_table(spark, source, "bank_account"), ACCOUNT_KEY, run_time)
+    bookkeeping = [field.name for field in schemas.PERIOD + schemas.AUDIT]
+    live = live.drop("account_close_date", *bookkeeping)
     return catalog.create_table_as(live, f"{_open_layer(spark, target, layer)}.live_accounts")
 
 

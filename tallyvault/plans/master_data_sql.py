@@ -4,7 +4,8 @@ from tallyvault.plans.common_sql import CURRENT
 
 RESOLVED_CHAINS_SQL = f"""
 WITH RECURSIVE pointers AS (
-    SELECT counterparty_rk, first(uniq_counterparty_rk ORDER BY effective_from_date DESC, uniq_counterparty_rk) AS target
+    SELECT counterparty_rk,
+        first(uniq_counterparty_rk ORDER BY effective_from_date DESC, uniq_counterparty_rk) AS target
     FROM counterparty_x_uniq_counterparty WHERE {CURRENT} AND counterparty_rk <> uniq_counterparty_rk
     GROUP BY counterparty_rk
 ),

@@ -43,7 +43,9 @@ class ModelTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.tables = {name: AppendTable(spark, f"{folder}/{name}", schema) for name, schema in feed.FEED_TARGETS.items()}
+        self.tables = {
+            name: AppendTable(spark, f"{folder}/{name}", schema) for name, schema in feed.FEED_TARGETS.items()
+        }
         self.quarantine = AppendTable(spark, f"{folder}/feed/quarantine", feed.QUARANTINE)
         self.receipts = AppendTable(spark, f"{folder}/feed/receipts", feed.RECEIPTS)
         self.parsed = SnapshotTable(spark, f"{folder}/feed/parsed")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.operators import learning
+from tallyvault.operators.versions import START
 from tallyvault.plans.defaults import DUMP_TIME, FORECAST_START, RUN_TIME
 from tallyvault.plans.inputs import read_contacts, read_log
 
@@ -12,7 +13,7 @@ from tallyvault.plans.inputs import read_contacts, read_log
 def contact_quality_model(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Learn from checked contacts how likely a contact is good, to rate those never checked."""
     rated = learning.rate_contacts(read_contacts(spark, source), run_time)
-    return rated.select("counterparty_rk", "contact_desc", "effective_from_date", "row_role", "is_good", "good_probability")
+    return rated.select("counterparty_rk", "contact_desc", START, "row_role", "is_good", "good_probability")
 
 
 def account_closure_model(spark: SparkSession, source: str, cutoff: datetime = DUMP_TIME) -> DataFrame:

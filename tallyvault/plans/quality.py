@@ -44,13 +44,16 @@ def _by_table(findings: Iterable[tuple[str, DataFrame]]) -> DataFrame:
 
 def required_columns_check(spark: SparkSession, source: str) -> DataFrame:
     """Count missing values in every column of the raw tables that no constraint protects."""
-    return _by_table((table, quality.check_not_null(scan_table(spark, source, table))) for table in UNCONSTRAINED_TABLES)
+    return _by_table(
+        (table, quality.check_not_null(scan_table(spark, source, table))) for table in UNCONSTRAINED_TABLES
+    )
 
 
 def primary_key_check(spark: SparkSession, source: str) -> DataFrame:
     """Check that each table's intended key is filled and unique, telling repeats from conflicts."""
     return _by_table(
-        (table, quality.check_primary_key(scan_table(spark, source, table), keys)) for table, keys in PRIMARY_KEYS.items()
+        (table, quality.check_primary_key(scan_table(spark, source, table), keys))
+        for table, keys in PRIMARY_KEYS.items()
     )
 
 

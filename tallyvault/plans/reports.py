@@ -33,6 +33,9 @@ class Reports:
         self.day_tally = SnapshotTable(spark, f"{folder}/tally/days", reports.DAY_TALLY)
         self.account_tally = SnapshotTable(spark, f"{folder}/tally/accounts", reports.ACCOUNT_TALLY)
 
+    def tables(self) -> list[SnapshotTable]:
+        return [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
+
     def refresh(self, added: DataFrame, run: int, from_scratch: bool = False) -> None:
         """Bring all tables from the previous run to this one, given the versions that it added.
 

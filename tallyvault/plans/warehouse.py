@@ -19,7 +19,7 @@ from tallyvault.plans.inputs import read_log
 from tallyvault.plans.reports import Reports
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
-from tallyvault.sources.folders import materialize
+from tallyvault.sources.folders import materialize, temporary_steps
 from tallyvault.sources.lease import exclusive_run
 from tallyvault.sources.stored import AppendTable, SnapshotTable, publish, target_folder
 
@@ -52,7 +52,7 @@ class Warehouse:
 
     def run(self, log: DataFrame, run_time: datetime | None = None) -> None:
         """Finish a stopped run if there is one, then do the loads that are due at ``run_time``."""
-        with exclusive_run(self.spark, self.folder):
+        with exclusive_run(self.spark, self.folder), temporary_steps(self.spark):
             if self.stage.latest() > self.journal.latest():
                 logger.warning("Resuming run %d", self.stage.latest())
                 self.load_history()
@@ -106,6 +106,13 @@ def run_warehouse(spark: SparkSession, source: str, target: str, run_time: datet
     return warehouse.journal.read()
 
 
+def superseded_parts(spark: SparkSession, target: str, keep: int = 3) -> DataFrame:
+    """List a warehouse's old deltas and reports, which a retention job may take away."""
+    warehouse = Warehouse(spark, target)
+    tables = [warehouse.delta, *warehouse.reports.tables()]
+    return spark.createDataFrame([(folder,) for table in tables for folder in table.superseded(keep)], "folder string")
+
+
 def warehouse_cycle(
     spark: SparkSession, source: str, target: str | None = None, initial_load: datetime = DUMP_TIME
 ) -> DataFrame:

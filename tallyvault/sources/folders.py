@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a location, be it local, on HDFS or in an object store."""
@@ -39,6 +44,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tallyvault-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Put what is materialized within the block into a new scratch folder, and remove that afterwards.
+
+    Long-lived processes need this, or scratch tables would pile up. They must not be read after the block.
+    """
+    folder = scratch_folder(spark, "steps")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        files, made_here = open_path(spark, folder)
+        files.delete(made_here, True)
+
+
 def count_affected(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows while they are written. Afterwards the observation holds the count as ``rows``."""
     observation = Observation()
@@ -50,8 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, outlives lost executors, and gives later joins the table's true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    spark, folder = rows.sparkSession, _step_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

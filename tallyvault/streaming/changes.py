@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.functions.clock import LOAD_MINUTES, slot_start
+from tallyvault.functions.clock import LOAD_MINUTES, slot_number, slot_start
 from tallyvault.functions.columns import exprs
 from tallyvault.operators import changes, history, reports
 from tallyvault.operators.activity import OPERATION_COUNTS
 from tallyvault.operators.calendar import count_each
 from tallyvault.operators.changes import CHANGE_COLUMNS, IS_CHANGE
-from tallyvault.operators.ordered import KeyedOrder, max_before, running_sum
+from tallyvault.operators.periods import number_islands
 from tallyvault.operators.skew import lookup_join
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
@@ -46,7 +46,8 @@ class SeenRows(AppendTable):
         earliest = copies.groupBy(*CHANGE_COLUMNS).agg(
             *exprs("min(landed_dttm) AS landed_dttm", "min(known_landed_dttm) AS known_landed_dttm")
         )
-        return self.append(history.by_capture_date(earliest.where(f"{IS_NEW} OR landed_dttm < known_landed_dttm")), number)
+        news = earliest.where(f"{IS_NEW} OR landed_dttm < known_landed_dttm")
+        return self.append(history.by_capture_date(news), number)
 
 
 class ReplicaSink(StreamSink):
@@ -123,16 +124,14 @@ class BurstSink(StreamSink):
         reach = exprs(f"min(updated_dttm) - {ONE_LOAD} AS reach_from", f"max(updated_dttm) + {ONE_LOAD} AS reach_to")
         recent = self.runs.unmerged(number - 1).where(F.col("last_dttm") >= new.agg(reach[0]).scalar())
         in_reach = "last_dttm >= reach_from AND first_dttm <= reach_to"
-        reached = lookup_join(recent, new.groupBy("id").agg(*reach), ["id"], "left_semi", condition=in_reach)
-        pieces = materialize(
-            reached.selectExpr("*", "changes AS stored")
-            .union(new.selectExpr("id", "updated_dttm", "updated_dttm", "1", "0"))
-            .groupBy("id", "first_dttm", "last_dttm")
-            .agg(*exprs("sum(changes) AS changes", "sum(stored) AS stored"))
-            .where("changes > 0")
+        touched = lookup_join(recent, new.groupBy("id").agg(*reach), ["id"], "left_semi", condition=in_reach)
+        reached = materialize(_net_runs(touched))
+        # Changes within one slot of the clock are never more than ten minutes apart.
+        slots = new.groupBy("id", slot_number("updated_dttm")).agg(
+            *exprs("min(updated_dttm) AS first_dttm", "max(updated_dttm) AS last_dttm", "count(*) AS changes")
         )
-        taken_back = pieces.where("stored > 0").selectExpr("id", "first_dttm", "last_dttm", "-stored")
-        self.runs.upsert(_net_runs(_join_pieces(pieces).union(taken_back)), number)
+        grown = _join_runs(reached.union(slots.select(BURSTS.names)))
+        self.runs.upsert(grown.union(reached.withColumn("changes", -F.col("changes"))), number)
 
     def read(self) -> DataFrame:
         return self.runs.read().where("changes > 1")
@@ -142,14 +141,12 @@ def _net_runs(runs: DataFrame) -> DataFrame:
     return runs.groupBy("id", "first_dttm", "last_dttm").agg(F.expr("sum(changes) AS changes")).where("changes != 0")
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    order = KeyedOrder(pieces, ["id"], ["first_dttm", "last_dttm"])
-    starts_run = F.expr(f"IF(first_dttm <= covered_to + {ONE_LOAD}, 0, 1)")
-    numbered = order.scan(order.scan(pieces, covered_to=max_before("last_dttm")), run=running_sum(starts_run))
-    runs = numbered.groupBy("id", "run").agg(
-        *exprs("min(first_dttm) AS first_dttm", "max(last_dttm) AS last_dttm", "sum(changes) AS changes")
-    )
-    return runs.drop("run")
+def _join_runs(runs: DataFrame) -> DataFrame:
+    """Join runs that are at most ten minutes apart. An account has at most two for each slot of the clock."""
+    spans = runs.withColumn("reach", F.expr(f"last_dttm + {ONE_LOAD}"))
+    joined = number_islands(spans, ["id"], "first_dttm", "reach").groupBy("id", "island")
+    bounds = exprs("min(first_dttm) AS first_dttm", "max(last_dttm) AS last_dttm", "sum(changes) AS changes")
+    return joined.agg(*bounds).drop("island")
 
 
 class QuickClosureSink(StreamSink):

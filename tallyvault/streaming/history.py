@@ -15,6 +15,7 @@ STREAMED_VERSIONS = schemas.table(
     schemas.required(landed_dttm=schemas.TIME, batch_no=schemas.INT),
     schemas.optional(replaces_batch_no=schemas.INT),
 )
+IS_REPLACEMENT = "replaces_batch_no IS NOT NULL"
 
 
 class HistorySink(StreamSink):
@@ -32,7 +33,7 @@ class HistorySink(StreamSink):
 
     def merge(self, batch: DataFrame, number: int) -> None:
         added = self.versions.append(self._new_versions(batch, number), number)
-        if added.where("replaces_batch_no IS NOT NULL").isEmpty():
+        if added.where(IS_REPLACEMENT).isEmpty():
             self.reports.refresh(added, number)
         else:
             self.reports.refresh(self._standing_versions(number), number, from_scratch=True)
@@ -44,10 +45,11 @@ class HistorySink(StreamSink):
         copy = packed(["landed_dttm", *history.HASHED_COLUMNS]).alias("copy")
         stored = history.captured_with(self.versions.read(number - 1), batch).select("id", "hash", copy, "batch_no")
         arrived = history.stage_changes(batch).select("id", "hash", copy, F.lit(number))
+        replaced = f"max(nullif(batch_no, {number})) AS replaces_batch_no"
         earliest = (
             stored.union(arrived)
             .groupBy("id", "hash")
-            .agg(*exprs("min(struct(copy, batch_no)) AS first", f"max(nullif(batch_no, {number})) AS replaces_batch_no"))
+            .agg(*exprs("min(struct(copy, batch_no)) AS first", replaced))
             .where(f"first.batch_no = {number}")
             .select("id", "hash", "first.copy.*", "first.batch_no", "replaces_batch_no")
         )
@@ -55,5 +57,5 @@ class HistorySink(StreamSink):
 
     def _standing_versions(self, through: int | None = None) -> DataFrame:
         versions = self.versions.read(through)
-        replaced = versions.where("replaces_batch_no IS NOT NULL").selectExpr("id", "hash", "replaces_batch_no AS batch_no")
+        replaced = versions.where(IS_REPLACEMENT).selectExpr("id", "hash", "replaces_batch_no AS batch_no")
         return versions if replaced.isEmpty() else versions.join(replaced, replaced.columns, "left_anti")

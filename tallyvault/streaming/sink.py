@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyvault.functions.clock import LOAD_MINUTES
-from tallyvault.sources.folders import exists
+from tallyvault.sources.folders import exists, temporary_steps
 from tallyvault.sources.lease import exclusive_run
 
 BACKFILL_BATCHES = 3
@@ -37,8 +37,13 @@ class StreamSink(ABC):
 
     def start(self, stream: DataFrame, continuously: bool = False) -> StreamingQuery:
         """Go on from the checkpoint, either every ten minutes or until the backlog is done."""
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            with temporary_steps(self.spark):
+                self.merge(batch, batch_id + 1)
+
         trigger = {"processingTime": f"{LOAD_MINUTES} minutes"} if continuously else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.merge(batch, batch_id + 1))
+        writer = stream.writeStream.foreachBatch(merge_batch)
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger).start()
 
     def follow(self, inbox: str, schema: StructType, continuously: bool = False) -> DataFrame:

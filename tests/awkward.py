@@ -26,11 +26,13 @@ INSTANTS = [
     ).split()
 ]
 STORED_AT = [time(text) for text in "2020-01-09T23:59:59 2020-01-10 2023-01-10 2025-01-01 2025-01-20T03:00".split()]
-STATUSES = ["opened"] * 4 + ["closed"] * 3 + ["blocked", "arrested", "aressted", "reserved", "Closed", "", " ", "#$%^&", None]
+STATUSES = ["opened"] * 4 + ["closed"] * 3 + ["blocked", "arrested", "reserved"]
+STATUSES += ["aressted", "Closed", "", " ", "#$%^&", None]
 NUMBERS = ["+9990000000000"] * 5 + ["+999 (200) 000-0001", " +9992000000002 ", "200-0003", "", "ё\n\"", "😀", "￮", None]
 NAMES = ["Зорвант Лейн Микор", "зорвант  лейн микор ", "Zorvant Leyn", "Zorvan Leyn", "Артель «Тумо»", "A", " "]
 BAD_CELLS = ["", " ", "+1", "1.0", "١", "2147483648", "-0", "9" * 20, "yes", " T ", "FALSE", "2023-02-29", "2024-1-05"]
-BAD_CELLS += ["0000-01-01", "0001-01-01", "2024-01-05\n", "2024-01-05 24:00:00", "2024-01-05T10:00:00", "2024-03-10 02:30:00"]
+BAD_CELLS += ["0000-01-01", "0001-01-01", "2024-01-05\n"]
+BAD_CELLS += ["2024-01-05 24:00:00", "2024-01-05T10:00:00", "2024-03-10 02:30:00"]
 
 
 def awkward_log(seed: int, rows: int = 250, orderly: bool = False) -> list[tuple]:
@@ -42,7 +44,8 @@ def awkward_log(seed: int, rows: int = 250, orderly: bool = False) -> list[tuple
     while len(log) < rows:
         captured = pick(INSTANTS) + timedelta(seconds=pick([0, 0, -0.000001, 0.25, 600, 1200, 1800.5, 86_400]))
         created = pick([INSTANTS[1], INSTANTS[1], INSTANTS[0], time("2023-01-01T12:00:00.000100"), None])
-        change = (pick(STATUSES), created, pick([captured, created, None]), pick(operations), pick([captured] * 12 + [None]))
+        image = pick(STATUSES), created, pick([captured, created, None])
+        change = (*image, pick(operations), pick([captured] * 12 + [None]))
         account = pick([7, 7, 7, 7, *range(-1, 12)])
         for _ in range(pick([1, 1, 2, 3])):
             log.append((pick([account, account, pick(range(20))]), *change, captured + timedelta(seconds=pick(delays))))
@@ -78,7 +81,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         return pick([5] * 6 + list(range(30)))
 
     def account_num() -> str:
-        return pick([f"40817017{serial:012d}" for serial in [0] * 12 + list(range(25))] + ["4081701700", " 1", "1" * 20 + "\n"])
+        well_formed = [f"40817017{serial:012d}" for serial in [0] * 12 + list(range(25))]
+        return pick([*well_formed, "4081701700", " 1", "1" * 20 + "\n"])
 
     def source() -> str | None:
         return pick([*SOURCES, *SOURCES, *["MDMP"] * 8, "mdmp", "KOLX", None])
@@ -87,7 +91,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         return [row for row in (make() for _ in range(count)) for _ in range(pick([1, 1, 1, 2]))]
 
     def account() -> tuple:
-        codes = pick(["017", "023", "xxx"]), pick(["40817", "42301", "00000"]), pick([1] * 6 + [2, 3, 4, 9]), pick(["01", "02"])
+        status = pick([1] * 6 + [2, 3, 4, 9])
+        codes = pick(["017", "023", "xxx"]), pick(["40817", "42301", "00000"]), status, pick(["01", "02"])
         return account_num(), pick(["card", "loan"]), pick(DAYS), pick([None, pick(DAYS)]), *codes, *period(), *audit()
 
     def contact() -> tuple:

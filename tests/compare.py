@@ -40,7 +40,7 @@ def bag(rows: DataFrame | list[tuple], *columns: str) -> Counter:
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     actual, expected = bag(actual), bag(expected)
     surplus, missing = actual - expected, expected - actual
-    report = f"{surplus.total()} surplus, such as {list(surplus)[:3]}; {missing.total()} missing, such as {list(missing)[:3]}"
+    report = f"{surplus.total()} surplus: {list(surplus)[:3]}; {missing.total()} missing: {list(missing)[:3]}"
     assert surplus.total() + missing.total() == 0, report
 
 

@@ -24,7 +24,10 @@ def example(tmp_path_factory):
     """Account A is closed while its link stays open; B is opened later and has two holders."""
     return write_tables(
         tmp_path_factory.mktemp("model"),
-        counterparty=[(key, name, 1, OPENED, OPEN, "etl", False, STORED, "MDMP") for key, name in [(1, "Зорвант"), (2, "Leyn")]],
+        counterparty=[
+            (1, "Зорвант", 1, OPENED, OPEN, "etl", False, STORED, "MDMP"),
+            (2, "Leyn", 1, OPENED, OPEN, "etl", False, STORED, "MDMP"),
+        ],
         bank_account=[
             ("A", "loan", OPENED, None, "017", "45507", 1, "0101", OPENED, CLOSED, "etl", False, STORED),
             ("A", "loan", OPENED, CLOSED, "017", "45507", 2, "0101", CLOSED, OPEN, "etl", True, STORED),
@@ -35,7 +38,7 @@ def example(tmp_path_factory):
         model_feed=[
             (1, "counterparty", " 3 ;Mikor;1;2024-01-01;2999-12-31;clerk;F;2024-01-02;"),
             (2, "counterparty_x_account", "3;B;2024-02-30;2999-12-31;;f;2024-01-02"),
-            (3, "bank_account", "B;card;2019-07-23;;023;40817;1;0205;2024-01-01;2999-12-31;clerk;false;2024-01-02 10:00:00"),
+            (3, "bank_account", "B;card;2019-07-23;;023;40817;1;0205;2024-01-01;2999-12-31;etl;f;2024-01-02 10:00:00"),
             (4, "bank_accounts", None),
         ],
     )

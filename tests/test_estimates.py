@@ -53,7 +53,8 @@ def test_landing_delays(spark, source):
 def test_frequent_values(spark, source):
     exact = connect(source).execute(
         """SELECT contact_desc, count(*) AS uses, (sum(count(*)) OVER ())::BIGINT AS total
-           FROM counterparty_contact WHERE contact_desc IS NOT NULL GROUP BY contact_desc QUALIFY 1000 * uses >= total"""
+           FROM counterparty_contact WHERE contact_desc IS NOT NULL GROUP BY contact_desc
+           QUALIFY 1000 * uses >= total"""
     )
     assert_same_rows(estimates.frequent_contact_values(spark, source), exact.fetchall())
 

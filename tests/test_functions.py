@@ -78,7 +78,8 @@ def test_percentage_is_exact_and_halves_go_up(spark):
 
 def test_text_forms(spark):
     check(spark, "string", text.quality_flag, {"Good ": True, "NOT_GOOD": True, "BAD": False, None: False})
-    check(spark, "string", text.phone_digits, {"+999 (200) 123-4567": "9992001234567", "123-4567": None, "١" * 11: None})
+    digits = {"+999 (200) 123-4567": "9992001234567", "123-4567": None, "١" * 11: None}
+    check(spark, "string", text.phone_digits, digits)
     check(spark, "string", text.normal_name, {" ЛЕЙН   Zoë ": "лейн zoë", "a\tb": "a\tb", None: None})
     check(spark, "string", lambda code: value_for(code, {"it's": 2, "\\": 3}), {"it's": 2, "\\": 3, "x": 0, None: 0})
 

@@ -26,7 +26,8 @@ def test_proposed_masters_agree_with_held_out_links_without_using_them(spark, me
 
     is_held_out = F.col("counterparty_rk").isin([party for party, _ in proposals])
     any_master = master_rows(known.parties, RUN_TIME).first().counterparty_rk
-    misled = known.bridge.withColumn("uniq_counterparty_rk", F.when(is_held_out, any_master).otherwise(F.col("uniq_counterparty_rk")))
+    misleading = F.when(is_held_out, any_master).otherwise(F.col("uniq_counterparty_rk"))
+    misled = known.bridge.withColumn("uniq_counterparty_rk", misleading)
     again = propose_masters(replace(known, bridge=misled), read_contacts(spark, medium_source))
     assert_same_rows(again.where("row_role = 'test'").select("counterparty_rk", "proposed_rk"), proposals)
 
@@ -52,7 +53,8 @@ def test_clusters_recover_the_bridge_without_seeing_it(spark, medium_source):
     assert sum(person_of[party] == person_of[master] for party, master in links) >= 0.7 * len(links)
     joined = [masters for masters in masters_by_person(person_of, links) if len(masters) > 1]
     assert len(joined) <= 0.1 * len(set(person_of.values()))
-    assert persons.agg(F.sum("records")).first()[0] == len(person_of) == known.parties.select("counterparty_rk").distinct().count()
+    assert persons.agg(F.sum("records")).first()[0] == len(person_of)
+    assert len(person_of) == known.parties.select("counterparty_rk").distinct().count()
 
 
 def test_households_namesakes_and_walk_ins_stay_apart(spark, tmp_path, target):
@@ -70,8 +72,10 @@ def test_households_namesakes_and_walk_ins_stay_apart(spark, tmp_path, target):
         tmp_path / "source",
         counterparty=[(key, name, 1, since, OPEN, *audit, system) for key, name, system, _ in parties],
         dict_counterparty_type=[(1, "Person", "WAYN", *audit)],
-        counterparty_contact=[(key, since, OPEN, "HomePhone", phone, True, "GOOD", system, RUN_TIME) for key, _, system, phone in parties]
-        + [(3, since, OPEN, "Email", "Leyn@post.invalid", False, None, "RTLL", RUN_TIME)],
+        counterparty_contact=[
+            *((key, since, OPEN, "HomePhone", phone, True, "GOOD", src, RUN_TIME) for key, _, src, phone in parties),
+            (3, since, OPEN, "Email", "Leyn@post.invalid", False, None, "RTLL", RUN_TIME),
+        ],
         counterparty_x_uniq_counterparty=[(3, 2, since, OPEN), (6, 7, since, OPEN)],
     )
     persons = master_data.golden_party_records(spark, source, target)

@@ -27,7 +27,8 @@ def test_contact_quality(spark, medium_source):
     assert area_under_curve(held_out) >= 0.70
     assert abs(sum(label - score for label, score in held_out)) <= 0.05 * len(held_out)
 
-    relabelled = contacts.withColumn("contact_quality_code", F.expr("IF(counterparty_rk % 5 = 0, 'BAD', contact_quality_code)"))
+    spoilt_code = F.expr("IF(counterparty_rk % 5 = 0, 'BAD', contact_quality_code)")
+    relabelled = contacts.withColumn("contact_quality_code", spoilt_code)
     again = sorted(row.good_probability for row in learning.rate_contacts(relabelled, RUN_TIME).collect())
     assert again == pytest.approx(sorted(row.good_probability for row in rated), abs=1e-9)
 
@@ -44,7 +45,10 @@ def test_account_closures(spark, medium_source):
 def test_which_accounts_are_open_and_closed_soon(spark):
     changes = [(1, None, "I", -1), (1, "closed", "U", 0), (2, "opened", "I", -1), (2, "closed", "U", 14)]
     changes += [(3, "closed", "U", -1), (4, "opened", "D", -1), (5, "opened", "I", 0)]
-    log = [(key, status, None, None, code, DUMP_TIME + timedelta(days), RUN_TIME) for key, status, code, days in changes]
+    log = [
+        (key, status, None, None, operation, DUMP_TIME + timedelta(days), RUN_TIME)
+        for key, status, operation, days in changes
+    ]
     predicted = learning.predict_closures(frame(spark, log, schemas.CHANGE_LOG), DUMP_TIME)
     assert sorted(predicted.collect()) == [(1, None, True, 0.5), (2, "opened", False, 0.5)]
 

@@ -29,7 +29,7 @@ def test_successive_jobs_log_one_record_per_changed_row(spark, awkward_source, t
     remaining = operational.delete_accounts_by_keys(spark, awkward_source, target)
     assert_same_rows(operational.delete_accounts_by_keys(spark, awkward_source, target), remaining)
 
-    log = operational.AccountTable(spark, target).change_log()
+    log = operational.AccountTable(spark, target).records.read()
     images = {
         "I": inserted.where("account_num IS NOT NULL"),
         "U": updated.where("touched"),
@@ -77,7 +77,8 @@ def test_extracting_keeps_every_row_as_it_is(spark, readers):
     """The source is an in-memory database inside Spark's own process; no server runs."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     precise = time("2024-03-10T02:30:00.000001")
-    rows = [(None, "", precise, None), (-5, "Closed ", None, precise), (40, None, None, None), (900, "я", precise, precise)] * 2
+    rows = [(None, "", precise, None), (-5, "Closed ", None, precise), (40, None, None, None)] * 2
+    rows.append((900, "я", precise, precise))
     url = f"jdbc:derby:memory:source{readers};create=true"
     frame(spark, rows, schemas.ACCOUNT_DATA).write.jdbc(url, "accounts")
     assert_same_rows(operational.extract_accounts(spark, url, "accounts", split='"id"', readers=readers), rows)

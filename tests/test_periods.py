@@ -18,7 +18,8 @@ def random_periods(seed):
     rows = []
     for key in [0] * 2 * periods.FEW_PERIODS + [1, 2, 3] * 8:
         start = chance.choice(DAYS[5:300])
-        rows.append((key, start, start + timedelta(days=chance.choice([-2, 0, 1, 1, 2, 3, 5, 40])), chance.randrange(30)))
+        length = timedelta(days=chance.choice([-2, 0, 1, 1, 2, 3, 5, 40]))
+        rows.append((key, start, start + length, chance.randrange(30)))
     return rows
 
 
@@ -37,7 +38,8 @@ def runs(state_on):
 def test_best_covering_period(spark):
     rows = random_periods(1) + [(0, date.min, date.max, 99)]
     asked = [(key, day) for key in range(5) for day in (*DAYS, date.min, date.max)]
-    best = periods.best_covering(frame(spark, asked * 2, "key int, day date"), frame(spark, rows, SCHEMA), ["key"], "min")
+    days = frame(spark, asked * 2, "key int, day date")
+    best = periods.best_covering(days, frame(spark, rows, SCHEMA), ["key"], "min")
     assert_same_rows(best, [(key, day, min(values_on(rows, key, day), default=None)) for key, day in asked])
 
 

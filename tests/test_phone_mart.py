@@ -77,7 +77,8 @@ def test_a_refresh_gives_the_full_mart_and_can_be_repeated(spark, awkward_source
 
 
 def test_what_fails_a_check_is_stored(spark, awkward_source, target):
-    violations = {row.check_name: row.violations for row in phone_mart.phone_mart_checks(spark, awkward_source, target).collect()}
+    summary = phone_mart.phone_mart_checks(spark, awkward_source, target)
+    violations = dict(summary.select("check_name", "violations").collect())
     for unit, check in [("rows", "bad_period"), ("customers", "no_main_phone"), ("numbers", "shared_without_owner")]:
         failing = SnapshotTable(spark, f"{target}/phone_mart_checks/failing_{unit}").read()
         assert failing.where(check).count() == violations[check]

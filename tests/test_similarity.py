@@ -5,7 +5,7 @@ import re
 import unicodedata
 from itertools import combinations, product
 
-from tallyvault.operators.similarity import similar_keys
+from tallyvault.operators.similarity import HAND, similar_keys
 from tallyvault.plans.common_sql import live
 from tallyvault.plans.master_data import similar_master_names
 from tests.build import frame
@@ -53,7 +53,7 @@ def test_edited_copies_of_short_and_very_long_texts(spark):
 def test_texts_that_crowd_one_bucket(spark, hot_keys):
     chance = random.Random(2)
     tails = ["".join(chance.choices("abcdef", k=chance.choice([5, 6]))) for _ in range(300)]
-    check_texts(spark, [f"trading company {tail}" for tail in tails + tails[:1] * 20])
+    check_texts(spark, [f"trading company {tail}" for tail in tails + tails[:1] * 2 * HAND])
 
 
 def test_master_names(spark, small_source):

@@ -43,7 +43,8 @@ def test_a_salted_join_equals_a_plain_one(spark, hot_keys, how, nulls_match):
     lookup = frame(spark, [(1, 1), (1, 2), (None, 2), (3, 9), (5, 9)], "key bigint, found int")
     equal = rows.key.eqNullSafe(lookup.key) if nulls_match else rows.key == lookup.key
     expected = rows.join(lookup, equal & (rows.own < lookup.found), how).drop(lookup.key)
-    assert_same_rows(lookup_join(rows, lookup, ["key"], how, nulls_match=nulls_match, condition="own < found"), expected)
+    salted = lookup_join(rows, lookup, ["key"], how, nulls_match=nulls_match, condition="own < found")
+    assert_same_rows(salted, expected)
 
 
 def test_a_salted_join_spreads_identical_rows(spark, shuffles_as_on_a_cluster):
@@ -62,12 +63,10 @@ def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, shuffles_as_on_
 @pytest.mark.parametrize(("keys", "nulls_last"), [(["key"], False), (["key"], True), ([], False)])
 def test_sliced_scans_equal_plain_windows(spark, hot_keys, keys, nulls_last):
     pick = random.Random(3).choice
+    owners, mostly_null = [1, 1, 1, None, None, *range(2, 9)], [None] * 900 + list(range(100))
     rows = frame(
         spark,
-        [
-            (pick([1, 1, 1, None, None, *range(2, 9)]), pick([None, *"abc"]), serial, pick([None] * 9 + [pick(range(99))]))
-            for serial in range(400)
-        ],
+        [(pick(owners), pick([None, *"abc"]), serial, pick(mostly_null)) for serial in range(400)],
         "key int, first string, second int, value int",
     )
     scanned = ordered.KeyedOrder(rows, keys, ["first", "second"], nulls_last=nulls_last).scan(

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyvault.session import side_by_side
 from tallyvault.sources import catalog, schemas
 from tallyvault.sources.delimited import read_delimited, write_delimited
-from tallyvault.sources.folders import materialize_counted, scratch_folder
+from tallyvault.sources.folders import exists, materialize, materialize_counted, scratch_folder, temporary_steps
 from tallyvault.sources.lease import RunInProgress, exclusive_run
 from tallyvault.sources.raw import conform_schema
 from tallyvault.sources.stored import AppendTable, SnapshotTable, UpsertTable
@@ -70,6 +71,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "any").startswith(root)
 
 
+def test_temporary_steps_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_steps(spark):
+        [step] = side_by_side(spark, lambda: materialize(lasting))
+        assert step.count() == 3
+    assert not any(exists(spark, file) for file in step.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_only_one_run_holds_the_lease(spark, target):
     with exclusive_run(spark, target), pytest.raises(RunInProgress), exclusive_run(spark, target):
         pass

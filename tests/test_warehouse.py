@@ -13,7 +13,13 @@ from tallyvault.operators.calendar import conditional_counts
 from tallyvault.plans import reports_sql, warehouse_sql
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
 from tallyvault.plans.inputs import read_log
-from tallyvault.plans.warehouse import Warehouse, account_history_load, run_warehouse, stage_change_log
+from tallyvault.plans.warehouse import (
+    Warehouse,
+    account_history_load,
+    run_warehouse,
+    stage_change_log,
+    superseded_parts,
+)
 from tallyvault.sources import schemas
 from tallyvault.sources.lease import RunInProgress, exclusive_run
 from tallyvault.sources.stored import PartedTable
@@ -91,7 +97,11 @@ def test_report_options(example):
 
 
 def test_journal_of_the_example(example):
-    expected = [(time("2023-05-05T10:10"), 2, 2, 2, 2, 0), (time("2023-05-07T09:10"), 3, 5, 3, 5, 1), (LAST_LOAD, 2, 7, 2, 7, 2)]
+    expected = [
+        (time("2023-05-05T10:10"), 2, 2, 2, 2, 0),
+        (time("2023-05-07T09:10"), 3, 5, 3, 5, 1),
+        (LAST_LOAD, 2, 7, 2, 7, 2),
+    ]
     assert_same_rows(example.journal.read(), expected)
 
 
@@ -100,6 +110,12 @@ def test_a_run_with_nothing_new_changes_nothing(spark, example):
     assert example.stage.latest() == example.journal.latest() == example.reports.daily.latest() == 2
 
 
+def test_only_replaced_tables_have_superseded_parts(spark, example):
+    folders = [row.folder for row in superseded_parts(spark, example.folder, keep=1).collect()]
+    assert len(folders) == 1 + len(example.reports.tables())
+    assert all("/0000000001-" in folder for folder in folders)
+
+
 def test_a_second_run_is_refused_while_one_is_active(spark, example):
     with exclusive_run(spark, example.folder), pytest.raises(RunInProgress):
         example.run(frame(spark, EXAMPLE, schemas.CHANGE_LOG))
