@@ -13,6 +13,9 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2000
 
+# One task merges the summaries that all tasks make of the same group, so their number is limited.
+MAX_SUMMARIES = 8192
+
 
 def daily_account_sketches(log: DataFrame) -> DataFrame:
     """Per day of capture, the number of log rows and a theta sketch of their ids.
@@ -63,7 +66,8 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.001) -> DataF
     """
     name = quoted(column)
     values = rows.select(column).where(f"{name} IS NOT NULL")
-    candidates = values.freqItems([column], share / 2).toDF("items").selectExpr(f"explode(items) AS {name}")
+    counters = values.coalesce(MAX_SUMMARIES).freqItems([column], share / 2)
+    candidates = counters.toDF("items").selectExpr(f"explode(items) AS {name}")
     total = values.count()
     counts = values.join(F.broadcast(candidates), column, "left_semi").groupBy(column).count()
     frequent = counts.where(f"count >= {total} * {share}BD")
@@ -74,7 +78,7 @@ def source_profile(contacts: DataFrame) -> DataFrame:
     """Per source system: its contacts, how many are trusted and good, and about how many owners and values."""
     # The sketch passes over empty text, so it is given the value's hash.
     value = "IF(contact_desc IS NULL, NULL, xxhash64(contact_desc))"
-    return contacts.groupBy("src_cd").agg(
+    return contacts.coalesce(MAX_SUMMARIES).groupBy("src_cd").agg(
         *exprs("count(*) AS contact_rows", "count_if(trust_system_flg) AS trusted_rows"),
         F.count_if(quality_flag("contact_quality_code")).alias("good_rows"),
         *exprs(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.clock import OPEN_END_TIME, instant, load_mark, slot_number
 from tallyvault.functions.columns import exprs
 from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
+from tallyvault.operators.ordered import KeyedOrder, following
 from tallyvault.operators.skew import HotKeys, anti_join, lookup_join, semi_join
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
@@ -167,8 +168,7 @@ def ending_loads(delta: DataFrame) -> DataFrame:
 def expire_versions(history: DataFrame, endings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """End the versions that are older than their account's ``ending_loads``, one second before that load.
 
-    Versions that had ended already are ended anew, so old periods overlap. ``changes.strict_history``
-    gives periods that don't.
+    Versions that had ended already are ended anew, so old periods overlap; see ``without_overlaps``.
     """
     valid_to = F.expr("IF(ending_load > valid_from_dttm, ending_load - INTERVAL 1 SECOND, valid_to_dttm)")
     return lookup_join(history, endings, ["id"], hot=hot).withColumn("valid_to_dttm", valid_to).drop("ending_load")
@@ -192,6 +192,18 @@ def with_validity(versions: DataFrame) -> DataFrame:
     return expire_versions(as_open(versions), materialize(ending_loads(versions)))
 
 
+def without_overlaps(history: DataFrame) -> DataFrame:
+    """History in which each distinct version ends one second before its successor is loaded.
+
+    That leaves one open version per account. One superseded within its own load has an empty period.
+    """
+    versions = as_open(history)
+    order = KeyedOrder(versions, ["id"], ["load_dttm", "updated_dttm", "hash", *HASHED_COLUMNS[:-1]])
+    chained = order.scan(versions.distinct(), next=following("valid_from_dttm"))
+    valid_to = F.expr("coalesce(next.valid_from_dttm - INTERVAL 1 SECOND, valid_to_dttm)")
+    return chained.withColumn("valid_to_dttm", valid_to).drop("next")
+
+
 def versions_per_account(history: DataFrame) -> DataFrame:
     """How many versions, open versions and tombstones each account has, and when the last was loaded."""
     return history.groupBy("id").agg(

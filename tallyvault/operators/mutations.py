@@ -69,9 +69,9 @@ def delete_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def change_records(images: DataFrame, operation: str, as_of: datetime) -> DataFrame:
-    """Account rows as change records of one operation, captured at ``as_of``."""
-    stamped = images.withColumns({"operation_type": F.lit(operation), "updated_dttm": instant(as_of)})
-    return stamped.selectExpr(*schemas.CHANGE.names)
+    """Account rows as rows of a change log, all of one operation and captured and landed at ``as_of``."""
+    stamps = {"operation_type": F.lit(operation), "updated_dttm": instant(as_of), "landed_dttm": instant(as_of)}
+    return images.withColumns(stamps).selectExpr(*schemas.CHANGE_LOG.names)
 
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], as_of: datetime) -> DataFrame:

@@ -104,6 +104,12 @@ def catch_up_history(
     return as_text(history.apply_history(loaded, delta), "valid_to_dttm")
 
 
+def chained_history(spark: SparkSession, source: str) -> DataFrame:
+    """Show history as it would be if each version ended at its successor, so that periods don't overlap."""
+    versions = materialize(history.open_versions(history.new_rows(_staged(spark, source))))
+    return as_text(history.without_overlaps(versions), "valid_to_dttm")
+
+
 def recovery_delta(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Show the delta that would bring back the changes which other accounts' fingerprints have masked."""
     stage = _staged(spark, source)

@@ -66,6 +66,19 @@ entered AS (
 SELECT * FROM history
 """
 
+CHAINED_HISTORY_SQL = f"""
+WITH {HISTORY}
+SELECT * REPLACE (
+    coalesce((lead(load_dttm) OVER w - INTERVAL 1 SECOND)::VARCHAR, '2999-12-31 23:59:59') AS valid_to_dttm
+)
+FROM (SELECT DISTINCT * FROM history)
+WINDOW w AS (
+    PARTITION BY id
+    ORDER BY load_dttm, updated_dttm NULLS FIRST, hash, status_nm NULLS FIRST, create_dttm NULLS FIRST,
+        update_dttm NULLS FIRST, operation_type NULLS FIRST
+)
+"""
+
 RECOVERY_DELTA_SQL = f"""
 WITH {HISTORY}
 SELECT * EXCLUDE (landed_dttm) REPLACE ({NOON} AS load_dttm) FROM staged ANTI JOIN history USING (id, hash)

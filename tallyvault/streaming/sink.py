@@ -1,7 +1,6 @@
 """What all streaming jobs share: starting, resuming, and backfilling from a stored table."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,25 @@ from tallyvault.sources.lease import exclusive_run
 
 BACKFILL_BATCHES = 3
 
+# A long backlog is worked off in batches of this many files, so that a failure costs one batch at most.
+FILES_PER_BATCH = 10_000
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+
+def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder)
+
+
+def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
+    """All rows in about equal parts that follow each other in a never-null column."""
+    shares = [step / parts for step in range(1, parts)]
+    cuts = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] if shares else None
+    deliveries = []
+    for cut in cuts or []:
+        is_due = F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType)
+        deliveries.append(rows.where(is_due))
+        rows = rows.where(~is_due)
+    return [*deliveries, rows]
 
 
 class StreamSink(ABC):
@@ -53,20 +66,14 @@ class StreamSink(ABC):
         return self.read()
 
     def backfill(self, rows: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream a stored table in about equal batches, in the order of its never-null ``arrival`` column.
+        """Stream a stored table in the order of its ``arrival`` column, and return the result.
 
         Each batch is delivered to the sink's inbox, and the stream is resumed, drained and stopped.
         """
-        shares = [step / batches for step in range(1, batches)]
-        cuts = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] if shares else []
-        bounds = [None, *(F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or []), None]
-        for number, (low, high) in enumerate(pairwise(bounds), start=1):
-            delivery, folder = rows, f"{self.folder}/inbox/{number}"
-            if low is not None:
-                delivery = delivery.where(F.col(arrival) > low)
-            if high is not None:
-                delivery = delivery.where(F.col(arrival) <= high)
-            if not exists(self.spark, f"{folder}/_SUCCESS"):
-                delivery.hint("rebalance").write.mode("append").parquet(folder)
-            self.start(read_stream(self.spark, f"{self.folder}/inbox/*", rows.schema)).awaitTermination()
+        inbox = f"{self.folder}/inbox"
+        with exclusive_run(self.spark, self.folder):
+            for number, delivery in enumerate(split_by_arrival(rows, arrival, batches), start=1):
+                if not exists(self.spark, f"{inbox}/{number}/_SUCCESS"):
+                    delivery.hint("rebalance").write.mode("append").parquet(f"{inbox}/{number}")
+                self.start(read_stream(self.spark, f"{inbox}/*", rows.schema)).awaitTermination()
         return self.read()

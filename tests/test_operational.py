@@ -9,6 +9,7 @@ from tallyvault.plans import operational
 from tallyvault.plans.change_log import compact_change_log
 from tallyvault.plans.defaults import DUMP_TIME, RUN_TIME, YEAR_START
 from tallyvault.plans.inputs import read_log
+from tallyvault.plans.warehouse import Warehouse
 from tallyvault.sources import schemas
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import SnapshotTable
@@ -23,7 +24,7 @@ def test_ids_start_at_one_in_an_empty_table_however_the_rows_are_split(spark):
     assert_same_rows(table.select("id", "number"), list(enumerate(numbers, start=1)))
 
 
-def test_successive_jobs_log_one_record_per_changed_row(spark, awkward_source, target):
+def test_successive_jobs_log_each_changed_row_for_the_warehouse(spark, awkward_source, target):
     inserted = operational.insert_accounts_with_keys(spark, awkward_source, target)
     updated = operational.update_accounts_by_keys(spark, awkward_source, target)
     remaining = operational.delete_accounts_by_keys(spark, awkward_source, target)
@@ -40,6 +41,10 @@ def test_successive_jobs_log_one_record_per_changed_row(spark, awkward_source, t
         logged = log.where(F.col("operation_type") == operation)
         assert_same_rows(logged.select(remaining.columns), rows.select(remaining.columns))
 
+    warehouse = Warehouse(spark, f"{target}/warehouse")
+    warehouse.run(log)
+    assert warehouse.read(warehouse.reports.totals).collect() == [tuple(rows.count() for rows in images.values())]
+
 
 def test_captured_changes_turn_the_old_snapshot_into_the_new(spark, awkward_source):
     before = changes.one_row_per_account(scan_table(spark, awkward_source, "account_data"))

@@ -68,6 +68,20 @@ def test_a_change_ends_all_versions_of_earlier_loads(example):
     )
 
 
+def test_versions_can_end_at_their_successor_instead(example):
+    second_load = time("2023-05-07T09:10")
+    ended = history.without_overlaps(example.history()).where("year(valid_to_dttm) < 2999")
+    assert_same_rows(
+        ended.select("id", "status_nm", "valid_to_dttm"),
+        [
+            (1, "opened", second_load - SECOND),
+            (1, "blocked", LAST_LOAD - SECOND),
+            (2, "opened", LAST_LOAD - SECOND),
+            (3, "opened", second_load - SECOND),
+        ],
+    )
+
+
 def test_the_fingerprint_leaves_out_the_id(example):
     twins = example.read(example.stage).where("hash = sha2('opened16832808001683280800I1683280800', 256)")
     assert_same_rows(twins.select("id"), [(1,), (2,)])
