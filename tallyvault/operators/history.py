@@ -1,27 +1,20 @@
-"""From the change log to a type-2 history whose versions are dated by load.
+"""A type-2 history whose versions are dated by load.
 
-The log is *staged* with a fingerprint, the *delta* is what history doesn't hold yet, and each delta row
-becomes a version. An update or delete ends all versions that its account had before that load. Because
-this end follows from the versions themselves, they are stored append-only and it is derived on reading.
+Each delta row becomes a version. An update or delete ends all versions that its account had before that
+load. Because this end follows from the versions themselves, they are stored append-only and it is derived
+on reading.
 """
 
-from datetime import datetime
-from typing import Literal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.clock import OPEN_END_TIME, instant, load_mark, slot_number
+from tallyvault.functions.clock import OPEN_END_TIME, instant
 from tallyvault.functions.columns import exprs
-from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
+from tallyvault.operators.delta import HASHED_COLUMNS, with_load
 from tallyvault.operators.ordered import KeyedOrder, following
-from tallyvault.operators.skew import HotKeys, anti_join, lookup_join, semi_join
-from tallyvault.session import side_by_side
+from tallyvault.operators.skew import HotKeys, lookup_join
 from tallyvault.sources import schemas
-from tallyvault.sources.folders import materialize, materialize_counted
-
-# The columns of a change's fingerprint, in order. The id is not among them.
-HASHED_COLUMNS = ("status_nm", "create_dttm", "update_dttm", "operation_type", "updated_dttm")
+from tallyvault.sources.folders import materialize
 
 ENDS_VERSIONS = "operation_type IN ('U', 'D')"
 
@@ -31,124 +24,6 @@ STORED_VERSIONS = schemas.table(
 )
 
 
-def stage_changes(log: DataFrame) -> DataFrame:
-    """The log with each row's fingerprint as ``hash``."""
-    return log.withColumn("hash", row_fingerprint(schemas.CHANGE, HASHED_COLUMNS))
-
-
-def with_load(stage: DataFrame) -> DataFrame:
-    """Add ``load_dttm``, the scheduled load that first sees each row."""
-    return stage.withColumn("load_dttm", load_mark("landed_dttm"))
-
-
-def _hot_ids_and_hashes(stage: DataFrame) -> HotKeys:
-    return HotKeys.find(stage.select("id"), stage.select("hash"))
-
-
-def _capture_time() -> Column:
-    return F.coalesce("updated_dttm", instant(NULL_TIME))
-
-
-def _hash_fixes_capture_time() -> Column:
-    """The hashed text ends with the capture time, unless the operation code could run into that number."""
-    return F.expr("contains('0123456789.-', right(operation_type, 1)) IS NOT TRUE")
-
-
-def _slots_since_capture(time: str) -> Column:
-    """Ten-minute slots from a row's capture to another of its times; -1 if the hash leaves that open."""
-    return F.when(_hash_fixes_capture_time(), slot_number(time) - slot_number(_capture_time())).otherwise(-1)
-
-
-def capture_date() -> Column:
-    """The day that rows with equal fingerprints share, so that a lookup can skip other days; else null."""
-    return F.when(_hash_fixes_capture_time(), _capture_time().cast("date"))
-
-
-def by_capture_date(rows: DataFrame) -> DataFrame:
-    """Add ``capture_date`` and sort by it, so that Parquet's statistics let ``captured_with`` skip pages."""
-    return rows.withColumn("capture_date", capture_date()).sortWithinPartitions("capture_date")
-
-
-def captured_with(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose ``capture_date`` allows them to share a fingerprint with a row of the batch.
-
-    The days become a literal filter that reaches the Parquet scan; there is at most one per calendar day.
-    """
-    days = [row[0] for row in batch.select(capture_date().cast("string")).distinct().collect()]
-    if None in days:
-        return stored
-    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-    return stored.where(f"capture_date IN ({listed}) OR capture_date IS NULL")
-
-
-def detect_new_changes(
-    stage: DataFrame,
-    history: DataFrame,
-    load_time: datetime,
-    match: Literal["apart", "pair"] = "apart",
-) -> DataFrame:
-    """The delta of one load: the staged rows that history doesn't hold, stamped with the load time.
-
-    With ``apart``, id and hash are looked up separately, so a known account's change is taken for loaded
-    if any account has loaded the same fingerprint. With ``pair``, both must stand on one history row.
-    """
-    if match == "pair":
-        delta = anti_join(stage, history, ["id", "hash"])
-    else:
-        hot, delta = _hot_ids_and_hashes(stage), stage
-        for key in ("id", "hash"):
-            known = history.selectExpr(key, f"true AS known_{key}").distinct()
-            delta = lookup_join(delta, known, [key], hot=hot)
-        delta = delta.where("known_id IS NULL OR known_hash IS NULL")
-    return delta.withColumn("load_dttm", instant(load_time)).selectExpr(*schemas.DELTA.names)
-
-
-def new_rows(
-    stage: DataFrame, known_ids: DataFrame | None = None, known_versions: DataFrame | None = None
-) -> DataFrame:
-    """The delta of any number of consecutive loads, as if ``detect_new_changes`` ran for them one by one.
-
-    The first load that meets an id or a fingerprint always takes it, so a row is new exactly when its load
-    is the first for its id or for its hash. ``known_ids`` and ``known_versions`` come from earlier loads.
-
-    Most rows land in time for the first load after their capture. No equal fingerprint can be loaded sooner,
-    so they are new without any lookup, and only the others are shuffled. If any row defies this reasoning,
-    for instance by landing before its capture, every row is looked up.
-    """
-    rows = with_load(stage)
-    timed = rows.withColumns({"lateness": _slots_since_capture("landed_dttm"), "captured": _capture_time()})
-    loaded_early = _slots_since_capture("load_dttm") < 1
-    (late, counts), known_early, hot = side_by_side(
-        stage.sparkSession,
-        lambda: materialize_counted(timed.where("lateness != 0"), early="lateness < 0"),
-        lambda: known_versions is not None and not known_versions.where(loaded_early).isEmpty(),
-        lambda: HotKeys.find(timed.select("captured"), timed.select("id"), timed.select("hash")),
-    )
-    if counts["early"] or known_early:
-        return _first_of_their_kind(rows, rows, rows, known_ids, known_versions, hot)
-
-    captured_alike = stage_changes(semi_join(timed.drop("hash"), late, ["captured"], hot=hot))
-    in_time = timed.where("lateness = 0").selectExpr(*schemas.DELTA.names)
-    return in_time.union(_first_of_their_kind(late, rows, captured_alike, known_ids, known_versions, hot))
-
-
-def _first_of_their_kind(
-    rows: DataFrame,
-    same_ids: DataFrame,
-    same_hashes: DataFrame,
-    known_ids: DataFrame | None,
-    known_hashes: DataFrame | None,
-    hot: HotKeys,
-) -> DataFrame:
-    """The rows whose id or hash is not known, and occurs in no earlier load among the given rivals."""
-    for key, rivals, known in (("id", same_ids, known_ids), ("hash", same_hashes, known_hashes)):
-        firsts = rivals.groupBy(key).agg(load_mark(F.min("landed_dttm")).alias(f"first_{key}_load"))
-        if known is not None:
-            firsts = firsts.join(known.select(key).distinct(), key, "left_anti")
-        rows = lookup_join(rows, firsts, [key], hot=hot)
-    return rows.where("load_dttm IN (first_id_load, first_hash_load)").selectExpr(*schemas.DELTA.names)
-
-
 def open_versions(delta: DataFrame) -> DataFrame:
     """Make each delta row an open version that starts at its load. A delete becomes a tombstone."""
     return delta.selectExpr(
@@ -241,18 +116,3 @@ def load_journal(
         f"{loaded_before} + sum(coalesce(new_rows, 0)) OVER (ORDER BY load_dttm) AS history_rows",
         "coalesce(expired_ids, 0) AS expired_ids",
     )
-
-
-def lost_changes(stage: DataFrame) -> DataFrame:
-    """The changes that ``new_rows`` never admits, with the account whose fingerprint masks them."""
-    pairs = with_load(stage).groupBy("id", "hash").agg(*exprs("min(load_dttm) AS load_dttm", "count(*) AS log_rows"))
-    by_id = with_load(stage).groupBy("id").agg(F.expr("min(load_dttm) AS id_load"))
-    by_hash = (
-        pairs.groupBy("hash")
-        .agg(*exprs("min(struct(load_dttm, id)) AS masking", "max(load_dttm) AS last_load"))
-        .where("last_load > masking.load_dttm")
-    )
-    hot = _hot_ids_and_hashes(stage)
-    masked = lookup_join(pairs, by_hash, ["hash"], "inner", hot=hot, condition="load_dttm > masking.load_dttm")
-    lost = lookup_join(masked, by_id, ["id"], "inner", hot=hot, condition="load_dttm > id_load")
-    return lost.selectExpr("id", "hash", "load_dttm", "log_rows", "masking.id AS masked_by_id")

@@ -7,7 +7,7 @@ rebuild one table straight from the change log.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.functions.columns import as_text
-from tallyvault.operators import calendar, history, reports
+from tallyvault.operators import calendar, delta, history, reports
 from tallyvault.operators.quality import require_primary_key
 from tallyvault.operators.skew import HotKeys
 from tallyvault.plans.inputs import read_log
@@ -92,8 +92,8 @@ class Reports:
 
 def _versions(spark: SparkSession, source: str) -> DataFrame:
     """The versions that loading the whole log into an empty warehouse gives, none of them ended yet."""
-    stage = history.stage_changes(read_log(spark, source))
-    return history.open_versions(history.new_rows(stage))
+    stage = delta.stage_changes(read_log(spark, source))
+    return history.open_versions(delta.new_rows(stage))
 
 
 def _reports(spark: SparkSession, target: str | None) -> Reports:

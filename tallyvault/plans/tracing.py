@@ -13,7 +13,7 @@ from tallyvault.functions.clock import instant, truncate_day
 from tallyvault.functions.columns import as_text
 from tallyvault.functions.fingerprint import hashed_text
 from tallyvault.functions.text import quality_flag
-from tallyvault.operators import calendar, history, masters, reports, survivorship
+from tallyvault.operators import calendar, delta, history, masters, reports, survivorship
 from tallyvault.operators.masters import CUSTOMER
 from tallyvault.operators.ordered import KeyedOrder, position, previous
 from tallyvault.operators.versions import END, START, valid_at
@@ -79,18 +79,18 @@ def versions_by_number(spark: SparkSession, source: str, run_time: datetime = RU
 
 
 def _staged(spark: SparkSession, source: str) -> DataFrame:
-    return history.stage_changes(read_log(spark, source))
+    return delta.stage_changes(read_log(spark, source))
 
 
 def fingerprint_inputs(spark: SparkSession, source: str) -> DataFrame:
     """Show the texts behind each log row's fingerprint, for comparing it with one computed elsewhere."""
     stage = _staged(spark, source)
-    texts = (hashed_text(stage.schema[name]).alias(f"{name}_text") for name in history.HASHED_COLUMNS)
+    texts = (hashed_text(stage.schema[name]).alias(f"{name}_text") for name in delta.HASHED_COLUMNS)
     return stage.select("id", *texts, "hash")
 
 
 def _initial_history(stage: DataFrame, loaded_until: datetime) -> DataFrame:
-    versions = history.open_versions(history.new_rows(stage.where(F.col("landed_dttm") < instant(loaded_until))))
+    versions = history.open_versions(delta.new_rows(stage.where(F.col("landed_dttm") < instant(loaded_until))))
     return history.with_validity(materialize(versions))
 
 
@@ -100,25 +100,25 @@ def catch_up_history(
     """Show history as it would be if the schedule had paused and one load then took the whole backlog."""
     stage = _staged(spark, source).where(F.col("landed_dttm") < instant(run_time))
     loaded = _initial_history(stage, loaded_until)
-    delta = materialize(history.detect_new_changes(stage, loaded, run_time))
-    return as_text(history.apply_history(loaded, delta), "valid_to_dttm")
+    backlog = materialize(delta.detect_new_changes(stage, loaded, run_time))
+    return as_text(history.apply_history(loaded, backlog), "valid_to_dttm")
 
 
 def chained_history(spark: SparkSession, source: str) -> DataFrame:
     """Show history as it would be if each version ended at its successor, so that periods don't overlap."""
-    versions = materialize(history.open_versions(history.new_rows(_staged(spark, source))))
+    versions = materialize(history.open_versions(delta.new_rows(_staged(spark, source))))
     return as_text(history.without_overlaps(versions), "valid_to_dttm")
 
 
 def recovery_delta(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Show the delta that would bring back the changes which other accounts' fingerprints have masked."""
     stage = _staged(spark, source)
-    return history.detect_new_changes(stage, history.new_rows(stage), run_time, match="pair")
+    return delta.detect_new_changes(stage, delta.new_rows(stage), run_time, match="pair")
 
 
 def operations_by_capture_day(spark: SparkSession, source: str) -> DataFrame:
     """Show the daily report with each history row counted on the day it was captured."""
-    days = reports.day_tally(history.new_rows(_staged(spark, source)), "updated_dttm")
+    days = reports.day_tally(delta.new_rows(_staged(spark, source)), "updated_dttm")
     return reports.daily_operations(materialize(days))
 
 

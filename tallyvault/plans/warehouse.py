@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant, last_load_mark, load_mark, run_timestamp
 from tallyvault.functions.columns import as_text
-from tallyvault.operators import history
+from tallyvault.operators import delta, history
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
 from tallyvault.plans.inputs import read_log
 from tallyvault.plans.reports import Reports
@@ -65,18 +65,15 @@ class Warehouse:
         """Begin a run by adding the rows of its loads to the stage. Without such rows no run begins."""
         last_load, _, _ = self._progress()
         due = _due_rows(log, last_load, run_time)
-        return 0 if due.isEmpty() else self.stage.write(history.stage_changes(due), self.journal.latest() + 1)
+        return 0 if due.isEmpty() else self.stage.write(delta.stage_changes(due), self.journal.latest() + 1)
 
     def load_history(self) -> None:
         """Find the delta of the run under way and add it to history."""
         run = self.stage.latest()
         if not self.delta.has(run):
-            staged, known = self.stage.part(run), {}
-            if run > 1:
-                known["known_ids"] = self.reports.account_tally.read(run - 1)
-                known["known_versions"] = history.captured_with(self.versions.read(run - 1), staged)
-            self.delta.write(history.new_rows(staged, **known), run)
-        self.versions.write(history.by_capture_date(history.open_versions(self.delta.read(run))), run)
+            known = (self.reports.account_tally.read(run - 1), self.versions.read(run - 1)) if run > 1 else ()
+            self.delta.write(delta.new_rows(self.stage.part(run), *known), run)
+        self.versions.write(delta.by_capture_date(history.open_versions(self.delta.read(run))), run)
 
     def complete_run(self) -> None:
         """Replace calendar and reports, then record the run's loads, which shows the run to readers."""
@@ -138,7 +135,7 @@ def warehouse_restart(
 
 def stage_change_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reload a stage table with the whole change log and each row's fingerprint."""
-    stage = history.stage_changes(read_log(spark, source))
+    stage = delta.stage_changes(read_log(spark, source))
     return publish(stage, target, "staged_log", schemas.STAGE)
 
 
@@ -146,21 +143,20 @@ def detect_new_changes(
     spark: SparkSession, source: str, target: str | None = None, loaded_until: datetime = DUMP_TIME
 ) -> DataFrame:
     """Store the delta of one catch-up load onto a history that holds what landed before ``loaded_until``."""
-    stage = history.stage_changes(read_log(spark, source))
+    stage = delta.stage_changes(read_log(spark, source))
     load_time = stage.select(load_mark(F.max("landed_dttm"))).first()[0] or loaded_until
     loaded = stage.where(F.col("landed_dttm") < instant(loaded_until))
     later = stage.where(F.col("landed_dttm") >= instant(loaded_until))
-    return publish(history.detect_new_changes(later, loaded, load_time), target, "catch_up_delta", schemas.DELTA)
+    return publish(delta.detect_new_changes(later, loaded, load_time), target, "catch_up_delta", schemas.DELTA)
 
 
 def merge_into_history(versions: AppendTable, log: DataFrame, run_time: datetime) -> int:
     """Add the due loads that come after the last stored one. Returns the number of new versions."""
     stored = versions.read()
     last_load = stored.agg(F.max("load_dttm")).first()[0] if versions.latest() else None
-    staged = history.stage_changes(_due_rows(log, last_load, run_time))
-    known = (stored, history.captured_with(stored, staged)) if last_load else ()
-    delta = history.new_rows(staged, *known)
-    return versions.write(history.by_capture_date(history.open_versions(delta)))
+    staged = delta.stage_changes(_due_rows(log, last_load, run_time))
+    added = delta.new_rows(staged, stored, stored) if last_load else delta.new_rows(staged)
+    return versions.write(delta.by_capture_date(history.open_versions(added)))
 
 
 def account_history_load(
@@ -175,4 +171,4 @@ def account_history_load(
 
 def lost_changes_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the changes that never reach history because another account loaded their fingerprint first."""
-    return history.lost_changes(history.stage_changes(read_log(spark, source)))
+    return delta.lost_changes(delta.stage_changes(read_log(spark, source)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import LOAD_MINUTES, slot_number, slot_start
 from tallyvault.functions.columns import exprs
-from tallyvault.operators import changes, history, reports
+from tallyvault.operators import changes, delta, reports
 from tallyvault.operators.activity import OPERATION_COUNTS
 from tallyvault.operators.calendar import count_each
 from tallyvault.operators.changes import CHANGE_COLUMNS, IS_CHANGE
@@ -39,7 +39,7 @@ class SeenRows(AppendTable):
 
         ``known_landed_dttm`` is the earliest landing known before this batch, and null for a new row.
         """
-        known = history.captured_with(self.read(number - 1), batch)
+        known = delta.captured_with(self.read(number - 1), batch)
         copies = known.selectExpr(*CHANGE_COLUMNS, "landed_dttm", "landed_dttm AS known_landed_dttm").union(
             batch.selectExpr(*CHANGE_COLUMNS, "landed_dttm", "NULL")
         )
@@ -47,7 +47,7 @@ class SeenRows(AppendTable):
             *exprs("min(landed_dttm) AS landed_dttm", "min(known_landed_dttm) AS known_landed_dttm")
         )
         news = earliest.where(f"{IS_NEW} OR landed_dttm < known_landed_dttm")
-        return self.append(history.by_capture_date(news), number)
+        return self.append(delta.by_capture_date(news), number)
 
 
 class ReplicaSink(StreamSink):

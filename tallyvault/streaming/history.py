@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs, packed
-from tallyvault.operators import history
+from tallyvault.operators import delta, history
 from tallyvault.plans.reports import Reports
 from tallyvault.sources import schemas
 from tallyvault.sources.stored import AppendTable
@@ -42,9 +42,9 @@ class HistorySink(StreamSink):
         return history.with_validity(self._standing_versions())
 
     def _new_versions(self, batch: DataFrame, number: int) -> DataFrame:
-        copy = packed(["landed_dttm", *history.HASHED_COLUMNS]).alias("copy")
-        stored = history.captured_with(self.versions.read(number - 1), batch).select("id", "hash", copy, "batch_no")
-        arrived = history.stage_changes(batch).select("id", "hash", copy, F.lit(number))
+        copy = packed(["landed_dttm", *delta.HASHED_COLUMNS]).alias("copy")
+        stored = delta.captured_with(self.versions.read(number - 1), batch).select("id", "hash", copy, "batch_no")
+        arrived = delta.stage_changes(batch).select("id", "hash", copy, F.lit(number))
         replaced = f"max(nullif(batch_no, {number})) AS replaces_batch_no"
         earliest = (
             stored.union(arrived)
@@ -53,7 +53,7 @@ class HistorySink(StreamSink):
             .where(f"first.batch_no = {number}")
             .select("id", "hash", "first.copy.*", "first.batch_no", "replaces_batch_no")
         )
-        return history.by_capture_date(history.open_versions(history.with_load(earliest)))
+        return delta.by_capture_date(history.open_versions(delta.with_load(earliest)))
 
     def _standing_versions(self, through: int | None = None) -> DataFrame:
         versions = self.versions.read(through)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyvault.functions.clock import OPEN_END_TIME
 from tallyvault.functions.columns import as_text
-from tallyvault.operators import history, reports
+from tallyvault.operators import delta, history, reports
 from tallyvault.operators.calendar import conditional_counts
 from tallyvault.plans import reports_sql, warehouse_sql
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
@@ -149,7 +149,7 @@ LOOKALIKES = [
 )
 def test_loading_at_once_equals_loading_one_by_one(spark, tmp_path, log):
     source = write_tables(tmp_path, account_data_changes=log)
-    staged = history.with_load(history.stage_changes(read_log(spark, source))).select("load_dttm", "id", "hash")
+    staged = delta.with_load(delta.stage_changes(read_log(spark, source))).select("load_dttm", "id", "hash")
     expected = []
     for _, rows in groupby(sorted(staged.collect()), lambda row: row.load_dttm):
         ids, hashes = {row.id for row in expected}, {row.hash for row in expected}
@@ -198,10 +198,10 @@ def test_a_run_stopped_at_every_step_ends_like_an_undisturbed_one(spark, awkward
 
 
 def test_an_empty_log_gives_empty_history_and_zero_totals(spark, tmp_path):
-    delta = history.new_rows(history.stage_changes(read_log(spark, write_tables(tmp_path))))
-    assert reports.daily_operations(reports.day_tally(delta)).collect() == []
-    assert reports.operation_totals(reports.day_tally(delta)).collect() == [(0, 0, 0)]
-    assert reports.status_ratios(reports.account_tally(delta)).collect() == [(None, None, None, None, 0)]
+    versions = delta.new_rows(delta.stage_changes(read_log(spark, write_tables(tmp_path))))
+    assert reports.daily_operations(reports.day_tally(versions)).collect() == []
+    assert reports.operation_totals(reports.day_tally(versions)).collect() == [(0, 0, 0)]
+    assert reports.status_ratios(reports.account_tally(versions)).collect() == [(None, None, None, None, 0)]
 
 
 @pytest.mark.parametrize("job", [stage_change_log, account_history_load])
