@@ -15,7 +15,7 @@ FEED_TARGETS = {
 }
 SEPARATOR = ";"
 
-_VERDICT = schemas.table(schemas.required(outcome=schemas.TEXT), schemas.optional(bad_column=schemas.TEXT))
+_FINDING = schemas.table(schemas.required(outcome=schemas.TEXT), schemas.optional(bad_column=schemas.TEXT))
 _IDENTITY = schemas.optional(
     counterparty_rk=schemas.LONG,
     account_num=schemas.TEXT,
@@ -23,25 +23,25 @@ _IDENTITY = schemas.optional(
     deleted_flg=schemas.BOOLEAN,
     processed_dttm=schemas.TIME,
 )
-QUARANTINE = schemas.table(schemas.MODEL_FEED, _VERDICT)
-RECEIPTS = schemas.table(schemas.MODEL_FEED[:2], _VERDICT, _IDENTITY)
+QUARANTINE = schemas.table(schemas.MODEL_FEED, _FINDING)
+RECEIPTS = schemas.table(schemas.MODEL_FEED[:2], _FINDING, _IDENTITY)
 
 
 def parse_lines(feed: DataFrame, targets: dict[str, StructType] = FEED_TARGETS) -> DataFrame:
-    """Judge and convert every line in one pass.
+    """Check and convert every line in one pass.
 
     Adds ``outcome`` (unknown_target, field_count, missing_value, bad_value or loaded), the ``bad_column``
     that is to blame, and one struct per target table that holds the typed row of a line meant for it.
     """
-    # Coming out of a generator, fields and verdict are computed once, not again in every filter that uses them.
+    # Coming out of a generator, fields and finding are computed once, not again in every filter that uses them.
     fields = f"transform(split(line_text, '{SEPARATOR}'), field -> nullif(trim(field), ''))"
     lines = feed.selectExpr("*", f"explode(array({fields})) AS fields")
-    verdict = F.expr("struct('unknown_target' AS outcome, CAST(NULL AS STRING) AS bad_column)")
+    finding = F.expr("struct('unknown_target' AS outcome, CAST(NULL AS STRING) AS bad_column)")
     for name, schema in targets.items():
         is_target = F.col("target_table") == name
         lines = lines.withColumn(name, F.when(is_target, _typed_row(schema)))
-        verdict = F.when(is_target, _verdict(name, schema)).otherwise(verdict)
-    return lines.select(*feed.columns, *targets, F.inline(F.array(verdict)))
+        finding = F.when(is_target, _finding(name, schema)).otherwise(finding)
+    return lines.select(*feed.columns, *targets, F.inline(F.array(finding)))
 
 
 def _text(place: int) -> str:
@@ -54,7 +54,7 @@ def _typed_row(schema: StructType) -> Column:
     )
 
 
-def _verdict(row: str, schema: StructType) -> Column:
+def _finding(row: str, schema: StructType) -> Column:
     """The first fault of a line: any missing value is reported before any bad one."""
 
     def outcome(name: str, column: str = "NULL") -> str:
@@ -88,4 +88,4 @@ def receipts(parsed: DataFrame) -> DataFrame:
     for field in _IDENTITY:
         holders = [f"{name}.{field.name}" for name, schema in FEED_TARGETS.items() if field.name in schema.names]
         values.append(f"IF(outcome = 'loaded', coalesce({', '.join(holders)}), NULL) AS {field.name}")
-    return parsed.selectExpr("line_id", "target_table", *_VERDICT.names, *values)
+    return parsed.selectExpr("line_id", "target_table", *_FINDING.names, *values)

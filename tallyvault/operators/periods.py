@@ -5,6 +5,7 @@ the calendar, however many rows the key has.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -31,19 +32,26 @@ def best_covering(
     """
     keys = list(keys)
     days = days.select(*keys, "day").distinct()
-    periods = periods.where("start_date < end_date").select(*keys, "start_date", "end_date", "value")
-    crowded, found = materialize_counted(periods.groupBy(*keys).count().where(f"count > {FEW_PERIODS}").drop("count"))
-    if not found["rows"]:
-        return _best_by_comparison(days, periods, keys, best)
-
-    hot = HotKeys.find(periods.select(*keys))
-    few = lookup_join(periods, crowded, keys, "left_anti", hot=hot)
-    many = lookup_join(periods, crowded, keys, "left_semi", hot=hot)
+    few, many, crowded = _split_crowded(periods, keys)
+    if many is None:
+        return _best_by_comparison(days, few, keys, best)
     return _best_by_comparison(days.join(crowded, keys, "left_anti"), few, keys, best).unionByName(
         _best_by_blocks(days.join(crowded, keys, "left_semi"), many, keys, best)
     )
 
 
+def _split_crowded(periods: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """The real periods of the ordinary keys, those of the crowded keys if there are any, and the crowded keys."""
+    periods = periods.where("start_date < end_date").select(*keys, "start_date", "end_date", "value")
+    sizes = periods.groupBy(*keys).count()
+    crowded, found = materialize_counted(sizes.where(f"count > {FEW_PERIODS}").drop("count"))
+    if not found["rows"]:
+        return periods, None, crowded
+    hot = HotKeys.find(periods.select(*keys))
+    few, many = (lookup_join(periods, crowded, keys, how, hot=hot) for how in ("left_anti", "left_semi"))
+    return few, many, crowded
+
+
 def _best_by_comparison(days: DataFrame, periods: DataFrame, keys: list[str], best: str) -> DataFrame:
     winner = F.expr(f"{best}(IF(start_date <= day AND day < end_date, value, NULL)) AS value")
     return days.join(periods, keys, "left").groupBy(*keys, "day").agg(winner)
@@ -96,10 +104,19 @@ def timeline(periods: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
     On each day the period with the greatest ``value`` wins. ``state`` is SQL that picks from this value
     what a run keeps constant, or gives null for days that belong to no run.
     """
-    periods = periods.where("start_date < end_date")
-    turning_days = periods.selectExpr(*keys, "stack(2, start_date, end_date) AS day")
-    winners = best_covering(turning_days, periods, keys)
-    return runs_of_state(winners.selectExpr(*keys, "day", f"IF(value IS NULL, NULL, {state}) AS state"), keys)
+    keys = list(keys)
+
+    def turning_days(own: DataFrame) -> DataFrame:
+        return own.selectExpr(*keys, "stack(2, start_date, end_date) AS day").distinct()
+
+    few, many, _ = _split_crowded(periods, keys)
+    # These keys are known to be small, so one shuffle by key can serve all steps.
+    few = few.repartition(*keys)
+    parts = [_best_by_comparison(turning_days(few), few, keys, "max")]
+    if many is not None:
+        parts.append(_best_by_blocks(turning_days(many), many, keys, "max"))
+    states = (part.selectExpr(*keys, "day", f"IF(value IS NULL, NULL, {state}) AS state") for part in parts)
+    return reduce(DataFrame.union, (runs_of_state(part, keys) for part in states))
 
 
 def number_islands(

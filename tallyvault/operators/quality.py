@@ -93,7 +93,7 @@ def check_account_numbers(accounts: DataFrame) -> DataFrame:
     A number has 20 digits, of which 1 to 5 are the balance account and 6 to 8 the currency.
     """
     well_formed = F.col("account_num").rlike(r"\A[0-9]{20}\z")
-    verdicts = accounts.withColumn("well_formed", well_formed).selectExpr(
+    outcomes = accounts.withColumn("well_formed", well_formed).selectExpr(
         "account_num",
         START,
         """stack(4,
@@ -102,5 +102,5 @@ def check_account_numbers(accounts: DataFrame) -> DataFrame:
             'currency', well_formed AND substr(account_num, 6, 3) != currency_cd,
             'dates', account_close_date < account_open_date) AS (rule_name, broken)""",
     )
-    broken = verdicts.where("broken").groupBy("account_num", "rule_name")
+    broken = outcomes.where("broken").groupBy("account_num", "rule_name")
     return broken.agg(*exprs("count(*) AS failing_rows", f"min({START}) AS first_date"))

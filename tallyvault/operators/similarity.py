@@ -6,13 +6,15 @@ partners that are up to two characters shorter, trying each way in which the dam
 or shrunk. (This extends the partition filter of Li et al., "Pass-Join", 2011.)
 
 Texts with a long common part crowd one bucket. There they are known to agree outside the damaged segments,
-so the search is repeated on those segments alone, until all buckets are small. No pair is missed.
+so the search is repeated on those segments alone, for as long as that is cheaper than comparing.
+No pair is missed.
 """
 
 from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyvault.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
 from tallyvault.sources.folders import materialize, materialize_counted
@@ -20,8 +22,8 @@ from tallyvault.sources.folders import materialize, materialize_counted
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 2
 
-# A bucket with more texts than this is searched again instead of being compared.
-CROWDED = 32
+# Filing a text in one more bucket costs about as much as this many comparisons.
+FILING_COST = 8
 
 # The keys that share a text are paired about this many at a time.
 HAND = 200
@@ -33,19 +35,19 @@ _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 def _into_buckets(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> DataFrame:
     """Refine each row's ``bucket`` by the intact segments of its ``rest``, and keep the damaged ones as rest.
 
-    ``surplus`` is how much longer the rest is than that of the partners sought.
+    ``surplus`` is how much longer the rest is than that of the partners sought. The damaged segments run from
+    ``a`` to ``b`` and from ``c`` to ``d``.
     """
-    ways = ", ".join(
+    ways = [
         f"{first}, {second}, {first_grew}, {second_grew}"
         for first, second in combinations(range(SEGMENTS), 2)
         for first_grew, second_grew in growths
         # If one segment took both edits, any one choice of the other will do.
         if MAX_EDITS not in (first_grew, second_grew) or (first % 2, second) == (0, first + 1)
-    )
-    count = (ways.count(",") + 1) // 4
+    ]
     cut = f"CAST((char_length(rest) - surplus) * ({{}}) DIV {SEGMENTS} AS INT)"
     return (
-        texts.selectExpr("*", f"stack({count}, {ways}) AS (first, second, first_grew, second_grew)")
+        texts.selectExpr("*", f"stack({len(ways)}, {', '.join(ways)}) AS (first, second, first_grew, second_grew)")
         .where("first_grew + second_grew = surplus")
         .selectExpr(
             "*",
@@ -64,7 +66,17 @@ def _into_buckets(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> Dat
     )
 
 
-def similar_texts(texts: DataFrame) -> DataFrame:
+def _crowded_buckets(filed: DataFrame, filing_cost: float) -> DataFrame:
+    """The buckets that are cheaper to search again than to compare.
+
+    Each search halves the rest and may leave a text in three crowded buckets for every one it was in. With a
+    rest of two characters or fewer, a bucket's texts are all similar anyway.
+    """
+    sizes = filed.groupBy("bucket", F.char_length("rest").alias("length")).count()
+    return sizes.where(f"length > {MAX_EDITS} AND count > {filing_cost} * pow(3, log2(length))").select("bucket")
+
+
+def similar_texts(texts: DataFrame, filing_cost: float = FILING_COST) -> DataFrame:
     """Each pair of distinct values of ``text`` within two edits, once: ``text``, ``other``, ``distance``."""
     filed = texts.selectExpr("text", "0 AS surplus", "CAST(char_length(text) AS BIGINT) AS bucket", "text AS rest")
     seeking = texts.selectExpr("text", f"explode(sequence(0, least({MAX_EDITS}, char_length(text)))) AS surplus")
@@ -72,9 +84,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     found = []
     while True:
         filed, seeking = _into_buckets(filed, _GROWTHS[:1]), _into_buckets(seeking, _GROWTHS)
-        # With a rest of two characters or fewer, a bucket's texts are all similar anyway.
-        sizes = filed.where(f"char_length(rest) > {MAX_EDITS}").groupBy("bucket").count()
-        crowded, counts = materialize_counted(sizes.where(f"count > {CROWDED}").drop("count"))
+        crowded, counts = materialize_counted(_crowded_buckets(filed, filing_cost))
         hot = HotKeys.find(seeking.select("bucket")) if counts["rows"] else NO_HOT_KEYS
         partners = lookup_join(filed, crowded, ["bucket"], "left_anti", hot=hot).selectExpr("bucket", "text AS other")
         compared = lookup_join(seeking, partners, ["bucket"], "inner", hot=hot, condition="surplus > 0 OR text > other")
@@ -86,7 +96,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
         )
 
 
-def similar_keys(named: DataFrame) -> DataFrame:
+def similar_keys(named: DataFrame, filing_cost: float = FILING_COST) -> DataFrame:
     """The pairs of keys, ``key_a`` less than ``key_b``, whose ``text`` is equal or within two edits.
 
     Each distinct text is searched for once, however many keys share it. Those keys all belong in the result
@@ -94,8 +104,9 @@ def similar_keys(named: DataFrame) -> DataFrame:
     """
     named = materialize(named.select("key", "text"))
     texts = materialize(named.groupBy("text").count().selectExpr("*", f"ceil(count / {HAND}) AS hands"))
+    near = similar_texts(texts, filing_cost)
     # Near texts are listed both ways, so that every pair of keys is met with its lesser key first.
-    near = similar_texts(texts).selectExpr("stack(2, text, other, other, text) AS (text, other)", "distance")
+    near = near.selectExpr("stack(2, text, other, other, text) AS (text, other)", "distance")
     equal = texts.where("count > 1").selectExpr("text", "text AS other", "0 AS distance", "hands")
     partners = materialize(equal.unionByName(near.join(texts.selectExpr("text AS other", "hands"), "other")))
 

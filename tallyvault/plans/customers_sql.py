@@ -89,13 +89,13 @@ edges AS (
     SELECT DISTINCT mdm_customer_rk, unnest([start_date, end_date, {TODAY}]) AS day
     FROM spans SEMI JOIN customers USING (mdm_customer_rk)
 ),
-verdicts AS (
+states AS (
     SELECT e.mdm_customer_rk, day, coalesce(bool_and(is_account), false) AND day < {TODAY} AS unreachable
     FROM edges e LEFT JOIN spans s ON s.mdm_customer_rk = e.mdm_customer_rk AND start_date <= day AND day < end_date
     GROUP BY e.mdm_customer_rk, day
 ),
 flips AS (
-    SELECT * FROM verdicts
+    SELECT * FROM states
     QUALIFY unreachable IS DISTINCT FROM lag(unreachable) OVER (PARTITION BY mdm_customer_rk ORDER BY day)
 )
 SELECT mdm_customer_rk, day AS start_date, lead(day) OVER w AS end_date, (lead(day) OVER w - day)::INT AS day_count

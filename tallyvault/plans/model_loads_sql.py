@@ -9,7 +9,7 @@ _LAYOUT = ", ".join(
     for place, field in enumerate(schema, start=1)
 )
 
-JUDGED_LINES = f"""
+PARSED_LINES = f"""
 layout(target_table, place, name, kind) AS (VALUES {_LAYOUT}),
 cells AS (
     SELECT line_id, place, name, nullif(trim(string_split(line_text, ';')[place], ' '), '') AS cell,
@@ -29,7 +29,7 @@ faults AS (
         arg_min(name, place) FILTER (cell IS NOT NULL AND NOT is_good) AS bad
     FROM cells GROUP BY line_id
 ),
-judged AS (
+parsed AS (
     SELECT line_id, target_table,
         CASE WHEN width IS NULL THEN 'unknown_target'
              WHEN len(string_split(line_text, ';')) IS DISTINCT FROM width THEN 'field_count'
@@ -42,15 +42,15 @@ judged AS (
 )"""
 
 LINE_RECEIPTS_SQL = f"""
-WITH {JUDGED_LINES}
+WITH {PARSED_LINES}
 SELECT line_id, target_table, outcome, bad_column, cell['counterparty_rk']::BIGINT AS counterparty_rk,
     cell['account_num'] AS account_num, cell['effective_from_date']::DATE AS effective_from_date,
     cell['deleted_flg']::BOOLEAN AS deleted_flg, cell['processed_dttm']::TIMESTAMP AS processed_dttm
-FROM judged
+FROM parsed
 """
 
 MERGED_ACCOUNTS_SQL = f"""
-WITH {JUDGED_LINES},
+WITH {PARSED_LINES},
 candidates AS (
     SELECT *, NULL::BIGINT AS line_id FROM bank_account
     UNION ALL
@@ -58,7 +58,7 @@ candidates AS (
         cell['account_close_date']::DATE, cell['currency_cd'], cell['second_order_account_num'],
         cell['status_cd']::INT, cell['bank_cd'], cell['effective_from_date']::DATE, cell['effective_to_date']::DATE,
         cell['user_name'], cell['deleted_flg']::BOOLEAN, cell['processed_dttm']::TIMESTAMP, line_id
-    FROM judged WHERE outcome = 'loaded' AND target_table = 'bank_account'
+    FROM parsed WHERE outcome = 'loaded' AND target_table = 'bank_account'
 ),
 winners AS (
     SELECT * EXCLUDE (line_id), line_id IS NOT NULL AS from_feed FROM candidates

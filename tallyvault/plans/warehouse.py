@@ -3,6 +3,9 @@
 Loads are due every ten minutes. A *run* takes all loads that are due and not yet done, and stores one
 numbered part in every table. Its journal part comes last and is the record that it is complete: readers
 look no further than the journal does, and a restart continues with the first part that is missing.
+
+A run reads only the rows that landed since the last load, however long ago they were captured. It relies on
+``landed_dttm`` being the time at which a row became visible in the log.
 """
 
 import logging

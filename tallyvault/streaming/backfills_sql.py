@@ -1,7 +1,7 @@
 """What the streaming sinks hold once they have seen a whole table, in DuckDB SQL."""
 
 from tallyvault.plans.common_sql import CHANGES, LAST_OF_ID, STAGED, VERSIONS_OF_ENTERED
-from tallyvault.plans.model_loads_sql import JUDGED_LINES
+from tallyvault.plans.model_loads_sql import PARSED_LINES
 from tallyvault.plans.phone_mart_sql import CUSTOMERS, SOURCES
 from tallyvault.plans.reports_sql import RATIOS_OF_HISTORY
 
@@ -66,7 +66,7 @@ GROUP BY ALL
 """
 
 STORED_LINES_SQL = f"""
-WITH {JUDGED_LINES}
+WITH {PARSED_LINES}
 SELECT target_table, outcome, count(*) AS line_count, max(cell['effective_from_date']::DATE) AS latest_from_date
-FROM judged GROUP BY ALL
+FROM parsed GROUP BY ALL
 """

@@ -79,10 +79,10 @@ class OperationWindowSink(StreamSink):
 
     def merge(self, batch: DataFrame, number: int) -> None:
         arrivals = self.seen.record(batch.where(IS_CHANGE), number)
-        late = "count_if({} > updated_dttm + " + ONE_LOAD + ")"
+        due = f"updated_dttm + {ONE_LOAD}"
         corrections = arrivals.groupBy(slot_start("updated_dttm").alias("window_start")).agg(
             *count_each({name: f"{IS_NEW} AND {is_kind}" for name, is_kind in OPERATION_COUNTS.items()}),
-            F.expr(f"{late.format('landed_dttm')} - {late.format('known_landed_dttm')} AS late_changes"),
+            F.expr(f"count_if(landed_dttm > {due}) - count_if(known_landed_dttm > {due}) AS late_changes"),
         )
         self.windows.upsert(corrections, number)
 

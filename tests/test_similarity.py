@@ -5,7 +5,9 @@ import re
 import unicodedata
 from itertools import combinations, product
 
-from tallyvault.operators.similarity import HAND, similar_keys
+import pytest
+
+from tallyvault.operators.similarity import FILING_COST, HAND, similar_keys
 from tallyvault.plans.common_sql import live
 from tallyvault.plans.master_data import similar_master_names
 from tests.build import frame
@@ -28,9 +30,9 @@ def all_near_pairs(named):
     ]
 
 
-def check_texts(spark, texts):
+def check_texts(spark, texts, **options):
     named = list(enumerate(texts))
-    assert_same_rows(similar_keys(frame(spark, named, "key bigint, text string")), all_near_pairs(named))
+    assert_same_rows(similar_keys(frame(spark, named, "key bigint, text string"), **options), all_near_pairs(named))
 
 
 def test_all_short_texts(spark):
@@ -50,10 +52,11 @@ def test_edited_copies_of_short_and_very_long_texts(spark):
     check_texts(spark, [edited(text) for text in originals for _ in range(14)])
 
 
-def test_texts_that_crowd_one_bucket(spark, hot_keys):
+@pytest.mark.parametrize("filing_cost", [FILING_COST, 0.5], ids=["compared", "searched_again"])
+def test_texts_that_crowd_one_bucket(spark, hot_keys, filing_cost):
     chance = random.Random(2)
     tails = ["".join(chance.choices("abcdef", k=chance.choice([5, 6]))) for _ in range(300)]
-    check_texts(spark, [f"trading company {tail}" for tail in tails + tails[:1] * 2 * HAND])
+    check_texts(spark, [f"trading company {tail}" for tail in tails + tails[:1] * 2 * HAND], filing_cost=filing_cost)
 
 
 def test_master_names(spark, small_source):

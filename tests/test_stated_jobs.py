@@ -1,25 +1,41 @@
-"""Every job against its statement in SQL."""
+"""Every job against its statement in SQL.
+
+On tables this small a job mostly waits for Spark to plan, so the selected jobs run several at a time.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallyvault.operators.skew import HOT_ROWS_SETTING
 from tests.compare import assert_matches_sql
 from tests.stated_jobs import STATED_JOBS
 
-each_job = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-@each_job
-def test_on_the_sample_tables(spark, small_source, job, capsys):
-    result = job(spark, small_source)
-    assert_matches_sql(result, STATED_JOBS[job], small_source)
-    result.explain()
-    assert not SLOW_OPERATORS.search(capsys.readouterr().out)
+def check(spark, source, job):
+    result = job(spark, source)
+    assert_matches_sql(result, STATED_JOBS[job], source)
+    assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, small_source, awkward_source):
+    with_hot_keys = spark.newSession()
+    with_hot_keys.conf.set(HOT_ROWS_SETTING, "12")
+    inputs = {"samples": (spark, small_source), "awkward": (with_hot_keys, awkward_source)}
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.name: pool.submit(check, *inputs[item.callspec.params["tables"]], item.callspec.params["job"])
+        for item in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_awkward_rows_with_hot_keys(spark, awkward_source, hot_keys, job):
-    assert_matches_sql(job(spark, awkward_source), STATED_JOBS[job], awkward_source)
+@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["samples", "awkward"])
+def test_job_matches_its_statement(request, checks, tables, job):
+    checks[request.node.name].result()
