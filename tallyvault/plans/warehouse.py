@@ -24,15 +24,22 @@ from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize, temporary_steps
 from tallyvault.sources.lease import exclusive_run
+from tallyvault.sources.raw import scan_partitioned
 from tallyvault.sources.stored import AppendTable, SnapshotTable, publish, target_folder
 
 logger = logging.getLogger(__name__)
 
 
 def _due_rows(log: DataFrame, last_load: datetime | None, run_time: datetime) -> DataFrame:
-    """The log rows of the loads after ``last_load`` that are due at ``run_time``."""
-    due = log.where(F.col("landed_dttm") < instant(last_load_mark(run_time)))
-    return due.where(F.col("landed_dttm") >= instant(last_load)) if last_load else due
+    """The log rows of the loads after ``last_load`` that are due at ``run_time``.
+
+    Spark cannot skip Parquet data by a ``timestamp_ntz``, so a large log should be in folders by ``landed_date``.
+    """
+    start, end = last_load or datetime.min, last_load_mark(run_time)
+    if "landed_date" in log.columns:
+        log = log.where(f"landed_date BETWEEN DATE '{start.date()}' AND DATE '{end.date()}'")
+    landed = F.col("landed_dttm")
+    return log.where((landed >= instant(start)) & (landed < instant(end))).selectExpr(*schemas.CHANGE_LOG.names)
 
 
 class Warehouse:
@@ -102,7 +109,7 @@ class Warehouse:
 def run_warehouse(spark: SparkSession, source: str, target: str, run_time: datetime | None = None) -> DataFrame:
     """Do the loads that are due, by default now, and return the journal. This is the job to schedule."""
     warehouse = Warehouse(spark, target)
-    warehouse.run(read_log(spark, source), run_time)
+    warehouse.run(scan_partitioned(spark, source, "account_data_changes"), run_time)
     return warehouse.journal.read()
 
 
@@ -168,7 +175,7 @@ def account_history_load(
     """Keep history alone, without the other layers: store the initial load, then merge in the rest."""
     versions = AppendTable(spark, f"{target_folder(spark, target)}/account_versions", history.STORED_VERSIONS)
     for run_time in (initial_load, END_OF_LOG):
-        merge_into_history(versions, read_log(spark, source), run_time)
+        merge_into_history(versions, scan_partitioned(spark, source, "account_data_changes"), run_time)
     return as_text(history.with_validity(versions.read()), "valid_to_dttm")
 
 

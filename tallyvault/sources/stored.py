@@ -124,6 +124,7 @@ class UpsertTable:
 
     ``merge`` reduces any mix of stored rows and updates to one row per key. Updates are appended and merged
     when the table is read; after ``compact_every`` of them the merged table is stored as the new base.
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most of their pages.
     """
 
     def __init__(
@@ -133,10 +134,11 @@ class UpsertTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 24,
+        sort_by: Sequence[str] = (),
     ):
         self.base = SnapshotTable(spark, f"{path}/base", schema)
         self.updates = AppendTable(spark, f"{path}/updates", schema)
-        self.merge, self.compact_every = merge, compact_every
+        self.merge, self.compact_every, self.sort_by = merge, compact_every, list(sort_by)
 
     def unmerged(self, through: int | None = None) -> DataFrame:
         """Base and updates side by side, for callers that pick their keys before they merge."""
@@ -148,9 +150,12 @@ class UpsertTable:
         return self.merge(self.unmerged(through))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        self.updates.write(rows, number)
+        self.updates.write(self._sorted(rows), number)
         if number - self.base.latest() >= self.compact_every:
-            self.base.write(self.read(number), number)
+            self.base.write(self._sorted(self.read(number)), number)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:

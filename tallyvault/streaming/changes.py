@@ -1,6 +1,6 @@
 """A live replica, monitors and alerts on the stream of account changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import LOAD_MINUTES, slot_number, slot_start
@@ -21,8 +21,8 @@ from tallyvault.streaming.sink import StreamSink
 SEEN_ROWS = schemas.table(schemas.CHANGE_LOG, optional(known_landed_dttm=TIME, capture_date=DATE))
 NON_CHANGES = schemas.table(schemas.CHANGE_LOG, required(reason=TEXT))
 WINDOWS = schemas.table(required(window_start=TIME, inserts=LONG, updates=LONG, deletes=LONG, late_changes=LONG))
-BURSTS = schemas.table(required(id=LONG, first_dttm=TIME, last_dttm=TIME, changes=LONG))
-ALERTS = schemas.table(required(id=LONG, opened_dttm=TIME, closed_dttm=TIME))
+RUNS = schemas.table(required(id=LONG, first_dttm=TIME, last_dttm=TIME, last_date=DATE, changes=LONG))
+ALERTS = schemas.table(required(id=LONG, opened_dttm=TIME, closed_dttm=TIME, closed_date=DATE))
 
 IS_NEW = "known_landed_dttm IS NULL"
 ONE_LOAD = f"INTERVAL {LOAD_MINUTES} MINUTES"
@@ -107,6 +107,11 @@ class StatusRatioSink(StreamSink):
         return self.report.read()
 
 
+def _day_before(rows: DataFrame) -> Column:
+    """The day before the rows' first capture. A filter on a day, unlike one on a time, skips Parquet data."""
+    return rows.selectExpr("date_sub(min(to_date(updated_dttm)), 1)").scalar()
+
+
 class BurstSink(StreamSink):
     """Runs of an account's changes that follow each other within ten minutes.
 
@@ -117,36 +122,37 @@ class BurstSink(StreamSink):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = SeenRows(spark, folder)
-        self.runs = UpsertTable(spark, f"{folder}/change_runs", BURSTS, _net_runs)
+        self.runs = UpsertTable(spark, f"{folder}/change_runs", RUNS, _net_runs, sort_by=["last_date"])
 
     def merge(self, batch: DataFrame, number: int) -> None:
         new = self.seen.record(batch.where(IS_CHANGE), number).where(IS_NEW)
-        reach = exprs(f"min(updated_dttm) - {ONE_LOAD} AS reach_from", f"max(updated_dttm) + {ONE_LOAD} AS reach_to")
-        recent = self.runs.unmerged(number - 1).where(F.col("last_dttm") >= new.agg(reach[0]).scalar())
-        in_reach = "last_dttm >= reach_from AND first_dttm <= reach_to"
-        touched = lookup_join(recent, new.groupBy("id").agg(*reach), ["id"], "left_semi", condition=in_reach)
-        reached = materialize(_net_runs(touched))
+        recent = self.runs.unmerged(number - 1).where(F.col("last_date") >= _day_before(new))
+        spans = new.groupBy("id").agg(*exprs("min(updated_dttm) AS earliest", "max(updated_dttm) AS latest"))
+        in_reach = f"last_dttm >= earliest - {ONE_LOAD} AND first_dttm <= latest + {ONE_LOAD}"
+        reached = materialize(_net_runs(lookup_join(recent, spans, ["id"], "left_semi", condition=in_reach)))
         # Changes within one slot of the clock are never more than ten minutes apart.
-        slots = new.groupBy("id", slot_number("updated_dttm")).agg(
-            *exprs("min(updated_dttm) AS first_dttm", "max(updated_dttm) AS last_dttm", "count(*) AS changes")
-        )
-        grown = _join_runs(reached.union(slots.select(BURSTS.names)))
+        points = new.selectExpr("id", "updated_dttm AS first_dttm", "updated_dttm AS last_dttm", "1 AS changes")
+        slots = _fuse(points.withColumn("island", slot_number("first_dttm")))
+        # That leaves an account at most two runs per slot, so its window is bounded by the clock.
+        pieces = reached.union(slots).withColumn("reach", F.expr(f"last_dttm + {ONE_LOAD}"))
+        grown = _fuse(number_islands(pieces, ["id"], "first_dttm", "reach"))
         self.runs.upsert(grown.union(reached.withColumn("changes", -F.col("changes"))), number)
 
     def read(self) -> DataFrame:
-        return self.runs.read().where("changes > 1")
+        return self.runs.read().where("changes > 1").drop("last_date")
 
 
 def _net_runs(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("id", "first_dttm", "last_dttm").agg(F.expr("sum(changes) AS changes")).where("changes != 0")
+    identity = runs.drop("changes").columns
+    return runs.groupBy(*identity).agg(F.expr("sum(changes) AS changes")).where("changes != 0")
 
 
-def _join_runs(runs: DataFrame) -> DataFrame:
-    """Join runs that are at most ten minutes apart. An account has at most two for each slot of the clock."""
-    spans = runs.withColumn("reach", F.expr(f"last_dttm + {ONE_LOAD}"))
-    joined = number_islands(spans, ["id"], "first_dttm", "reach").groupBy("id", "island")
-    bounds = exprs("min(first_dttm) AS first_dttm", "max(last_dttm) AS last_dttm", "sum(changes) AS changes")
-    return joined.agg(*bounds).drop("island")
+def _fuse(runs: DataFrame) -> DataFrame:
+    """Make one run of each account's runs on one ``island``."""
+    fused = runs.groupBy("id", "island").agg(
+        *exprs("min(first_dttm) AS first_dttm", "max(last_dttm) AS last_dttm", "sum(changes) AS changes")
+    )
+    return fused.withColumn("last_date", F.to_date("last_dttm")).selectExpr(*RUNS.names)
 
 
 class QuickClosureSink(StreamSink):
@@ -161,25 +167,24 @@ class QuickClosureSink(StreamSink):
         matchable = batch.where("create_dttm IS NOT NULL AND updated_dttm IS NOT NULL")
         relevant = matchable.where("operation_type = 'I' OR operation_type = 'U' AND status_nm = 'closed'")
         new = self.seen.record(relevant, number).where(IS_NEW)
-        since = new.selectExpr("min(updated_dttm) - INTERVAL 24 HOURS").scalar()
-        earlier = self.seen.read(number - 1).where(IS_NEW).where(F.col("updated_dttm") >= since)
+        earlier = self.seen.read(number - 1).where(IS_NEW).where(F.col("capture_date") >= _day_before(new))
         events = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
-        raised = self.alerts.read(number - 1).where(F.col("opened_dttm") >= since)
+        raised = self.alerts.read(number - 1).where(F.col("closed_date") >= _day_before(new))
         self.alerts.write(_quick_closures(events).join(raised, ALERTS.names, "left_anti"), number)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("closed_date")
 
 
 def _quick_closures(events: DataFrame) -> DataFrame:
     """The matches that involve a new event. An opening meets only the closings of its own day and the next."""
-    keys = ["id", "create_dttm", "day"]
+    keys = ["id", "create_dttm", "closed_date"]
     closings = events.where("operation_type = 'U'").selectExpr(
-        *keys[:2], "to_date(updated_dttm) AS day", "updated_dttm AS closed_dttm", "is_new"
+        *keys[:2], "to_date(updated_dttm) AS closed_date", "updated_dttm AS closed_dttm", "is_new"
     )
     openings = events.where("operation_type = 'I'").selectExpr(
         *keys[:2],
-        "stack(2, to_date(updated_dttm), to_date(updated_dttm) + 1) AS day",
+        "stack(2, to_date(updated_dttm), to_date(updated_dttm) + 1) AS closed_date",
         "updated_dttm AS opened_dttm",
         "is_new AS newly_opened",
     )

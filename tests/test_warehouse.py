@@ -197,6 +197,16 @@ def test_a_run_stopped_at_every_step_ends_like_an_undisturbed_one(spark, awkward
     assert_same_rows(warehouse.read(warehouse.reports.set_aside), open_without_operation)
 
 
+def test_a_run_opens_only_the_days_of_a_partitioned_log_that_are_due(spark, tmp_path, target):
+    log = frame(spark, EXAMPLE, schemas.CHANGE_LOG).selectExpr("*", "to_date(landed_dttm) AS landed_date")
+    log.write.partitionBy("landed_date").parquet(str(tmp_path / "account_data_changes.parquet"))
+    assert read_log(spark, str(tmp_path)).columns == schemas.CHANGE_LOG.names
+    run_warehouse(spark, str(tmp_path), target, time("2023-05-07T12:00"))
+    for loaded in tmp_path.glob("*/landed_date=2023-05-05/*.parquet"):
+        loaded.write_text("made unreadable for this test")
+    assert max(run_warehouse(spark, str(tmp_path), target).collect()).history_rows == len(EXAMPLE)
+
+
 def test_an_empty_log_gives_empty_history_and_zero_totals(spark, tmp_path):
     versions = delta.new_rows(delta.stage_changes(read_log(spark, write_tables(tmp_path))))
     assert reports.daily_operations(reports.day_tally(versions)).collect() == []
