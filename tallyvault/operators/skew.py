@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.functions.columns import quoted
+from tallyvault.functions.columns import exprs, quoted
 
 HOT_ROWS_SETTING = "spark.tallyvault.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -41,9 +41,13 @@ def key_hash(keys: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The estimated number of rows of each hot key, by its hash."""
+    """The estimated number of rows of each hot key, by its hash.
+
+    They are ``bunched`` if one of them lies mostly in a single partition, as well-compressed copies do.
+    """
 
     rows: dict[int, int] = field(default_factory=dict)
+    bunched: bool = False
 
     @classmethod
     def find(cls, *key_frames: DataFrame) -> "HotKeys":
@@ -51,11 +55,22 @@ class HotKeys:
         threshold = hot_rows(key_frames[0].sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS / threshold)
         samples = [
-            frame.sample(fraction, seed=1).selectExpr(f"{key_hash(frame.columns)} AS key") for frame in key_frames
+            frame.sample(fraction, seed=1).selectExpr(
+                f"{number} AS frame", f"{key_hash(frame.columns)} AS key", "spark_partition_id() AS part"
+            )
+            for number, frame in enumerate(key_frames)
         ]
-        counts = reduce(DataFrame.union, samples).groupBy("key").count()
-        largest = counts.where(f"count >= {round(threshold * fraction)}").orderBy(F.desc("count"))
-        return cls({key: round(count / fraction) for key, count in largest.take(MAX_HOT_KEYS)})
+        largest = (
+            reduce(DataFrame.union, samples)
+            .groupBy("frame", "key", "part")
+            .count()
+            .groupBy("frame", "key")
+            .agg(*exprs(f"CAST(sum(count) / {fraction}D AS BIGINT) AS rows", "2 * max(count) > sum(count) AS bunched"))
+            .where(f"rows >= {threshold}")
+            .orderBy(F.desc("rows"))
+            .take(MAX_HOT_KEYS)
+        )
+        return cls({found.key: found.rows for found in reversed(largest)}, any(found.bunched for found in largest))
 
     def __bool__(self) -> bool:
         return bool(self.rows)
@@ -80,9 +95,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a lookup table with few rows per key.
 
-    Rows of a hot key are salted and that key's lookup rows are repeated for every salt. The salt is the
-    number of the row's input partition: it spreads even identical rows, and a retried task gets it again.
-
+    Rows of a hot key are salted, and that key's lookup rows are repeated for every salt.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and ``condition`` is SQL that a pair must
     also meet. Pass ``hot`` if the keys are cheaper to count in an earlier table than in ``rows``.
     """
@@ -100,15 +113,27 @@ def lookup_join(
         salts = min(MAX_SALTS, 4 * math.ceil(max(hot.rows.values()) / hot_rows(rows.sparkSession)))
         types = dict(rows.dtypes)
         same_types = ", ".join(f"try_cast({quoted(partners[key])} AS {types[key]})" for key in keys)
-        own_salt = F.when(hot.contain(key_hash(keys)), F.spark_partition_id() % salts).otherwise(0)
         last_salt = F.when(hot.contain(f"xxhash64({same_types})"), salts - 1).otherwise(0)
-        rows = rows.withColumn("_salt", own_salt)
+        rows = _with_salt(rows, keys, hot, salts)
         lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         terms.append("_salt = _lookup_salt")
     joined = rows.join(lookup, F.expr(" AND ".join(terms)), how)
     return joined.drop("_salt", "_lookup_salt", *partners.values())
 
 
+def _with_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salts: int) -> DataFrame:
+    """Add a salt that spreads even identical rows, and that a retried task gives out again just the same.
+
+    The number of the input partition does that for free. Bunched rows need their place within the
+    partition too, which is repeatable only after sorting it.
+    """
+    place = F.spark_partition_id()
+    if hot.bunched:
+        rows = rows.sortWithinPartitions(F.expr(key_hash(rows.columns)))
+        place += F.monotonically_increasing_id()
+    return rows.withColumn("_salt", F.when(hot.contain(key_hash(keys)), place % salts).otherwise(0).cast("int"))
+
+
 def dictionary_join(rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table of codes, which is broadcast if its size allows and salted otherwise."""
     if dictionary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_DICTIONARY_BYTES:

@@ -47,12 +47,20 @@ def test_a_salted_join_equals_a_plain_one(spark, hot_keys, how, nulls_match):
     assert_same_rows(salted, expected)
 
 
-def test_a_salted_join_spreads_identical_rows(spark, shuffles_as_on_a_cluster):
-    rows = spark.range(0, 400_000, numPartitions=32).selectExpr("IF(id % 10 = 0, id, 7) AS key")
+@pytest.mark.parametrize("filled_partitions", [1, 32])
+def test_a_salted_join_spreads_identical_rows(spark, shuffles_as_on_a_cluster, filled_partitions):
+    serials = spark.range(0, 400_000 * 32 // filled_partitions, numPartitions=32).where("id < 400000")
+    rows = serials.selectExpr("IF(id % 10 = 0, id, 7) AS key")
     assert largest_task_share(rows.join(rows.distinct(), "key")) > 0.9
     assert largest_task_share(lookup_join(rows, rows.distinct(), ["key"], "inner")) < 0.35
 
 
+def test_rows_are_sorted_before_their_place_is_used_as_a_salt(spark, capsys):
+    rows = spark.range(0, 200_000, numPartitions=1).selectExpr("id % 2 AS key", "id")
+    lookup_join(rows, rows.select("key").distinct(), ["key"]).groupBy("key").count().explain()
+    assert "Sort [xxhash64(key" in capsys.readouterr().out
+
+
 def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, shuffles_as_on_a_cluster, capsys):
     dictionary_join(spark.range(100), spark.range(10), ["id"]).explain()
     assert "Broadcast" in capsys.readouterr().out
