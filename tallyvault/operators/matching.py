@@ -12,9 +12,6 @@ from tallyvault.operators.skew import HotKeys, lookup_join, semi_join
 from tallyvault.operators.versions import START, greatest_version
 from tallyvault.sources.folders import materialize
 
-# Masters beyond this many on one clue are told apart by their other clues, and one stands for the rest.
-FEW_MASTERS = 32
-
 # Names that need more edits than this are simply different.
 NEAR_EDITS = 4
 
@@ -79,21 +76,35 @@ def _clues(parties: DataFrame, contacts: DataFrame, records: DataFrame) -> DataF
     hot = HotKeys.find(contacts.select(PARTY), parties.select(PARTY))
     owned = lookup_join(names.union(values).distinct(), records, [PARTY], "inner", hot=hot)
     combined = "IF(kind = 'contact', 'name_and_contact', NULL), xxhash64(clue, letters)"
-    return owned.selectExpr(PARTY, "is_master", f"stack(2, kind, clue, {combined}) AS (kind, clue)").dropna()
+    return owned.selectExpr(
+        PARTY, "is_master", "known_since", f"stack(2, kind, clue, {combined}) AS (kind, clue)"
+    ).where("kind IS NOT NULL")
 
 
 def _candidates(clues: DataFrame) -> DataFrame:
-    """Each source party's candidate masters, with the evidence of each kind of clue that they share.
+    """The masters that each source party's clues point to, with the evidence of each kind of clue.
 
-    A clue that n masters have is worth 1/n. If n is large, it cannot single one out: those that also share
-    a rarer clue, such as name and contact together, are found by that, and one stands for the others.
+    A source record is opened about when its master is. So, of all masters that have a clue, it points to the
+    one opened last before the party and to the one opened next after it. This as-of lookup takes every
+    master into account without pairing any, however common the clue. A clue of n masters is worth 1/n.
     """
     clues = materialize(clues)
-    hot = HotKeys.find(clues.select("clue"))
-    of_masters = clues.where("is_master").selectExpr("clue", f"{PARTY} AS master")
-    holders = of_masters.groupBy("clue").agg(*exprs("count(*) AS holders", "min(master) AS stand_in"))
-    is_nominated = f"holders <= {FEW_MASTERS} OR master = stand_in"
-    nominees = lookup_join(of_masters, holders, ["clue"], "inner", hot=hot, condition=is_nominated)
-    shared = lookup_join(clues.where("NOT is_master"), nominees, ["clue"], "inner", hot=hot)
+    days = clues.groupBy("clue", "known_since").agg(
+        *exprs(
+            f"max(IF(is_master, {PARTY}, NULL)) AS last_master",
+            f"min(IF(is_master, {PARTY}, NULL)) AS first_master",
+            "count_if(is_master) AS masters",
+        )
+    )
+    nearest = days.selectExpr(
+        "clue",
+        "known_since",
+        "last(last_master, true) OVER (PARTITION BY clue ORDER BY known_since) AS earlier",
+        "last(first_master, true) OVER (PARTITION BY clue ORDER BY known_since DESC) AS later",
+        "sum(masters) OVER (PARTITION BY clue) AS holders",
+    )
+    pointed = lookup_join(clues.where("NOT is_master"), nearest, ["clue", "known_since"], "inner").selectExpr(
+        PARTY, "kind", "holders", "stack(2, earlier, nullif(later, earlier)) AS master"
+    )
     evidence = (f"sum(IF(kind = '{kind}', CAST(1 / holders AS DECIMAL(9, 8)), 0)) AS {kind}" for kind in CLUE_KINDS)
-    return shared.groupBy(PARTY, "master").agg(*exprs(*evidence))
+    return pointed.where("master IS NOT NULL").groupBy(PARTY, "master").agg(*exprs(*evidence))

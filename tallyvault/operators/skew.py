@@ -43,7 +43,7 @@ def key_hash(keys: Sequence[str]) -> str:
 class HotKeys:
     """The estimated number of rows of each hot key, by its hash.
 
-    They are ``bunched`` if one of them lies mostly in a single partition, as well-compressed copies do.
+    They are ``bunched`` if one of the largest lies mostly in a single partition, as well-compressed copies do.
     """
 
     rows: dict[int, int] = field(default_factory=dict)
@@ -70,7 +70,8 @@ class HotKeys:
             .orderBy(F.desc("rows"))
             .take(MAX_HOT_KEYS)
         )
-        return cls({found.key: found.rows for found in reversed(largest)}, any(found.bunched for found in largest))
+        bunched = any(found.bunched for found in largest if 4 * found.rows >= largest[0].rows)
+        return cls({found.key: found.rows for found in reversed(largest)}, bunched)
 
     def __bool__(self) -> bool:
         return bool(self.rows)

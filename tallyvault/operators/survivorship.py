@@ -88,7 +88,8 @@ def flag_duplicates(weighted: DataFrame, hot: HotKeys | None = None) -> DataFram
     """Add ``duplication_flg`` and ``main_dup_flg``.
 
     Rows are duplicates if they share number and end date. A duplicate is a main one if no row of its
-    number, with whatever end date, weighs more; any other row is main by itself.
+    number, with whatever end date, weighs more; any other row is main by itself. The window sees a
+    number's rows only after they are reduced to one per end date.
     """
     shared = (
         weighted.where("phone_num IS NOT NULL")
@@ -119,9 +120,7 @@ def flag_winners(weighted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return flag_best(flag_duplicates(weighted, hot), weighted, hot)
 
 
-def compress_versions(
-    rows: DataFrame, tracked: Sequence[str] = TRACKED, hot: HotKeys | None = None
-) -> DataFrame:
+def compress_versions(rows: DataFrame, tracked: Sequence[str] = TRACKED, hot: HotKeys | None = None) -> DataFrame:
     """Drop each row that tells nothing new after the preceding row of its customer and number.
 
     Sorting a customer's rows by number, rather than grouping by it, lets ``close_intervals`` reuse the shuffle.

@@ -97,7 +97,8 @@ def _versions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _reports(spark: SparkSession, target: str | None) -> Reports:
-    return Reports(spark, target_folder(spark, target))
+    """Tables of their own, so that a rebuild never takes the part numbers of a warehouse in the same folder."""
+    return Reports(spark, f"{target_folder(spark, target)}/rebuilt")
 
 
 def date_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
