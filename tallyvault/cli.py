@@ -1,6 +1,6 @@
 """The command line: ``python -m tallyvault <job> --source <folder> [--target <folder>] ...``.
 
-Each job is a subcommand, and its options are the parameters of its function.
+Each job is a subcommand, and its options are the parameters of its function. The run time defaults to now.
 """
 
 import argparse
@@ -89,6 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
             flag, convert = "--" + option.name.replace("_", "-"), _converter(option)
             if convert is bool:
                 command.add_argument(flag, action="store_true")
+            elif option.name == "run_time":
+                command.add_argument(flag, type=convert, default=run_timestamp(), help="default: now")
             elif option.default is option.empty:
                 command.add_argument(flag, type=convert, required=True)
             else:

@@ -55,7 +55,8 @@ def by_capture_date(rows: DataFrame) -> DataFrame:
 def captured_with(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows whose ``capture_date`` allows them to share a fingerprint with a row of the batch.
 
-    The batch's days become a literal filter, which reaches the scan of a table stored ``by_capture_date``.
+    The batch's distinct days, few however large it is, become a literal filter. That reaches the scan of a
+    table stored ``by_capture_date``.
     """
     days = [row[0] for row in batch.select(capture_date()).distinct().collect()]
     if None in days:

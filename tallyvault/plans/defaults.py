@@ -9,7 +9,7 @@ RUN_TIME = datetime(2025, 2, 1, 12)
 DUMP_TIME = datetime(2025, 1, 15)
 
 # A run time by which every row has landed.
-END_OF_LOG = datetime(9999, 1, 1)
+END_OF_LOG = datetime.max
 
 # Where the closed year ends: older changes may be compacted, and the phone mart was last built in full.
 YEAR_START = datetime(2025, 1, 1)
