@@ -29,6 +29,8 @@ REPORTING_DAY = 10
 
 @dataclass(frozen=True)
 class Dictionaries:
+    """The tables that give names to an account's codes. Without ``statuses`` a status stays a number."""
+
     currencies: DataFrame
     balance_accounts: DataFrame
     branches: DataFrame

@@ -36,6 +36,7 @@ def non_changes(log: DataFrame) -> DataFrame:
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
+    """Each change once."""
     return change_rows(log).selectExpr(*CHANGE_COLUMNS, "operation_no").distinct()
 
 

@@ -33,6 +33,7 @@ def select_individuals(
 
 
 def from_known_sources(contacts: DataFrame) -> DataFrame:
+    """The rows of the five source systems that the mart takes."""
     return contacts.where(F.col("src_cd").isin(*SOURCES))
 
 

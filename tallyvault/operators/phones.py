@@ -29,9 +29,11 @@ class Checked(NamedTuple):
     checks: tuple[str, ...]
 
     def failures(self) -> DataFrame:
+        """The units that fail any of the checks."""
         return self.units.where(" OR ".join(self.checks))
 
     def summary(self) -> DataFrame:
+        """Per check, the number of units examined and of those that fail."""
         counts = self.units.selectExpr("count(*) AS checked", *(f"count_if({name}) AS {name}" for name in self.checks))
         return counts.unpivot("checked", None, "check_name", "violations").select("check_name", "checked", "violations")
 

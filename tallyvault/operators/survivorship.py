@@ -62,6 +62,7 @@ def indicator_flags(rows: DataFrame, column: str, flags: Mapping[str, str]) -> D
 
 
 def phones_only(contacts: DataFrame) -> DataFrame:
+    """The master contacts that have one of the five phone types and a value."""
     return contacts.where(F.col("phone_type_cd").isin(*PHONE_TYPES)).where("phone_num IS NOT NULL")
 
 
@@ -81,6 +82,7 @@ def priority_weight(contacts: DataFrame, as_of: date | datetime, rules: Priority
 
 
 def hot_numbers_and_customers(contacts: DataFrame) -> HotKeys:
+    """The hot keys of both ``flag_duplicates`` and ``flag_best``."""
     return HotKeys.find(contacts.select("phone_num", END), contacts.select(CUSTOMER))
 
 
@@ -154,6 +156,7 @@ def mart_versions(scored: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 
 
 def mart_columns(versions: DataFrame) -> DataFrame:
+    """The eleven columns that the mart publishes."""
     return versions.selectExpr(
         CUSTOMER, "phone_type_cd", f"{START} AS business_start_dt", "business_end_dt", "phone_num", *MART_FLAGS
     )

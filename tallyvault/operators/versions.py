@@ -24,6 +24,7 @@ def is_valid_at(as_of: date | datetime, start: str = START, end: str = END) -> C
 
 
 def valid_at(rows: DataFrame, as_of: date | datetime, start: str = START, end: str = END) -> DataFrame:
+    """All rows whose period holds a day or an instant, even several of one key."""
     return rows.where(is_valid_at(as_of, start, end))
 
 

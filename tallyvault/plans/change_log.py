@@ -17,6 +17,7 @@ COMPACTED_LOG = schemas.table(schemas.CHANGE_LOG, schemas.required(change_date=s
 
 
 def set_aside_non_changes(log: DataFrame, target: str) -> DataFrame:
+    """Store the log rows that a job passes over, each with its reason."""
     return publish(changes.non_changes(log), target, "set_aside/log_rows")
 
 

@@ -45,11 +45,13 @@ def live(table: str) -> str:
 
 
 def percent(part: str, whole: str) -> str:
+    """An exact percentage with three places."""
     thousandths = f"(200000 * ({part})::HUGEINT + ({whole})) // nullif(2 * ({whole}), 0)"
     return f"(({thousandths})::DECIMAL(18, 0) * 0.001)::DECIMAL(18, 3)"
 
 
 def epoch(column: str) -> str:
+    """A time as it is hashed."""
     micros = f"epoch_us(coalesce({column}, TIMESTAMP '1990-01-01'))"
     return f"rtrim(rtrim(({micros}::DECIMAL(30, 0) * 0.000001)::VARCHAR, '0'), '.')"
 

@@ -18,6 +18,7 @@ calendar AS (
 
 
 def daily_operations(time: str) -> str:
+    """The daily report with history rows counted on the day of the given column."""
     return f"""
 WITH {HISTORY}, {_calendar(time)}
 SELECT date_key, date_actual, is_holiday, is_weekday, day_of_month, day_of_week,

@@ -58,6 +58,7 @@ class Warehouse:
         return table.read(through=self.journal.latest())
 
     def history(self) -> DataFrame:
+        """The versions of all complete runs, with their ends."""
         return history.with_validity(self.read(self.versions))
 
     def run(self, log: DataFrame, run_time: datetime | None = None) -> None:

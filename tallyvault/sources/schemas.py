@@ -29,10 +29,6 @@ def table(*groups: list[StructField] | StructType) -> StructType:
     return StructType([field for group in groups for field in group])
 
 
-def required_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if not field.nullable]
-
-
 # A version is valid from its first day up to, not including, its second.
 PERIOD = required(effective_from_date=DATE, effective_to_date=DATE)
 AUDIT = required(user_name=TEXT, deleted_flg=BOOLEAN, processed_dttm=TIME)

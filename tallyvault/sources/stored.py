@@ -64,6 +64,7 @@ class PartedTable:
         return next((number for number, _ in self._parts(through)), 0)
 
     def has(self, number: int) -> bool:
+        """Whether the part with this number is complete."""
         return self.latest(through=number) == number
 
     def write(self, rows: DataFrame, number: int | None = None) -> int:
@@ -150,6 +151,7 @@ class UpsertTable:
         return self.merge(self.unmerged(through))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
+        """Store a numbered update, unless it is there already, and compact if that is due."""
         self.updates.write(self._sorted(rows), number)
         if number - self.base.latest() >= self.compact_every:
             self.base.write(self._sorted(self.read(number)), number)

@@ -17,6 +17,7 @@ from tallyvault.sources.raw import scan_table
 from tallyvault.streaming import backfills, backfills_sql, changes, live
 from tallyvault.streaming.history import HistorySink
 from tallyvault.streaming.parties import ContactRegisterSink, ModelFeedSink
+from tallyvault.streaming.sink import read_stream
 from tests.build import frame, time
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -95,6 +96,29 @@ def test_a_failed_stream_resumes_and_a_late_change_joins_two_bursts(spark, tmp_p
     assert_same_rows(live.follow_change_log(spark, inbox, target, "bursts"), joined)
 
 
+def test_a_continuous_stream_takes_the_backlog_and_then_waits(spark, awkward_source, tmp_path, target):
+    inbox, sink = str(tmp_path / "inbox"), changes.ReplicaSink(spark, target)
+    read_log(spark, awkward_source).write.parquet(inbox)
+    query = sink.start(read_stream(spark, inbox, schemas.CHANGE_LOG), continuously=True)
+    try:
+        while not query.lastProgress:
+            query.awaitTermination(1)
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(sink.read(), backfills_sql.REPLICA_SQL, awkward_source)
+
+
+def test_contacts_and_feed_lines_are_followed_in_their_folders(spark, awkward_source, tmp_path, target):
+    contacts, lines = str(tmp_path / "contacts"), str(tmp_path / "lines")
+    read_contacts(spark, awkward_source).write.parquet(contacts)
+    scan_table(spark, awkward_source, "model_feed").write.parquet(lines)
+    register = live.follow_contacts(spark, awkward_source, contacts, f"{target}/register", RUN_TIME)
+    stored = live.follow_model_feed(spark, lines, f"{target}/model")
+    assert_matches_sql(register, backfills_sql.CONTACT_REGISTER_SQL, awkward_source)
+    assert_matches_sql(stored, backfills_sql.STORED_LINES_SQL, awkward_source)
+
+
 def test_a_backfill_can_be_run_again(spark, awkward_source, target):
     backfills.stream_current_accounts(spark, awkward_source, target)
     replica = backfills.stream_current_accounts(spark, awkward_source, target)
