@@ -73,7 +73,7 @@ FROM linked LEFT JOIN (SELECT * FROM master_contacts WHERE {IS_PHONE})
     ON mdm_customer_rk = counterparty_rk AND effective_from_date <= linked_date AND linked_date < effective_to_date
 QUALIFY row_number() OVER (
     PARTITION BY counterparty_rk, account_num
-    ORDER BY list_position({PHONE_TYPES}, phone_type_cd) DESC, effective_from_date DESC, phone_num
+    ORDER BY list_position({PHONE_TYPES}, phone_type_cd), effective_from_date DESC, phone_num
 ) = 1
 """
 

@@ -2,9 +2,9 @@
 
 from tallyvault.plans.common_sql import CURRENT, TODAY
 
-# Sources and phone types from least to most preferred.
-SOURCES = "['CFTB', 'RTLS', 'RTLL', 'WAYN', 'MDMP']"
-PHONE_TYPES = "['HomePhone', 'MobileWorkNumber', 'MobilePersonalPhone', 'ATMPhone', 'NotificPhone']"
+# Sources and phone types from most to least preferred.
+SOURCES = "['MDMP', 'WAYN', 'RTLL', 'RTLS', 'CFTB']"
+PHONE_TYPES = "['NotificPhone', 'ATMPhone', 'MobilePersonalPhone', 'MobileWorkNumber', 'HomePhone']"
 IS_PHONE = f"phone_type_cd IN {PHONE_TYPES} AND phone_num IS NOT NULL"
 
 CUSTOMERS = f"""
@@ -38,8 +38,8 @@ master_contacts AS (
 weighted AS (
     SELECT *, (
         100000 * (effective_to_date > {TODAY})::INT + 10000 * trust_system_flg::INT
-        + if(contact_quality_code ILIKE '%good%', 1000, 0) + 100 * list_position({SOURCES}, src_cd)
-        + 10 * coalesce(list_position({PHONE_TYPES}, phone_type_cd), 0) + date_weight_flg::INT
+        + if(contact_quality_code ILIKE '%good%', 1000, 0) + 100 * (6 - list_position({SOURCES}, src_cd))
+        + 10 * coalesce(6 - list_position({PHONE_TYPES}, phone_type_cd), 0) + date_weight_flg::INT
     )::INT AS weight
     FROM master_contacts
 ),

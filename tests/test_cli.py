@@ -1,3 +1,5 @@
+"""The command line."""
+
 import pytest
 
 from tallyvault import cli

@@ -1,3 +1,5 @@
+"""Column expressions on boundary values. The names, numbers and malformed texts are made up."""
+
 from datetime import timedelta, timezone
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""Stored tables, leases, delimited files and catalog tables."""
+
 import os
 from datetime import timedelta
 from pathlib import Path
