@@ -95,6 +95,7 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     only the last two levels are needed to tell what is new.
     """
     hot = HotKeys.find(memberships.select("node"), memberships.select("grp"))
+    # A group of one leads nowhere, and most groups are such.
     shared = memberships.groupBy("grp").count().where("count > 1").drop("count")
     memberships = materialize(lookup_join(memberships, shared, ["grp"], "left_semi", hot=hot))
     frontier, counts = materialize_counted(seeds.selectExpr("node", "0 AS distance", "node AS seed").distinct())
