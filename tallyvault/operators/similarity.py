@@ -31,6 +31,8 @@ HAND = 200
 # By how many characters the first and the second damaged segment can be longer in the seeking text.
 _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 
+_EACH_PAIR_ONCE = "surplus > 0 OR text > other"
+
 
 def _into_buckets(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> DataFrame:
     """Refine each row's ``bucket`` by the intact segments of its ``rest``, and keep the damaged ones as rest.
@@ -87,7 +89,8 @@ def similar_texts(texts: DataFrame, filing_cost: float = FILING_COST) -> DataFra
         crowded, counts = materialize_counted(_crowded_buckets(filed, filing_cost))
         hot = HotKeys.find(seeking.select("bucket")) if counts["rows"] else NO_HOT_KEYS
         partners = lookup_join(filed, crowded, ["bucket"], "left_anti", hot=hot).selectExpr("bucket", "text AS other")
-        compared = lookup_join(seeking, partners, ["bucket"], "inner", hot=hot, condition="surplus > 0 OR text > other")
+        # Spark's size estimates miss that the texts were multiplied, so it must not choose to broadcast them.
+        compared = lookup_join(seeking, partners.hint("merge"), ["bucket"], "inner", hot=hot, condition=_EACH_PAIR_ONCE)
         found.append(compared.selectExpr("text", "other", f"levenshtein(text, other, {MAX_EDITS}) AS distance"))
         if not counts["rows"]:
             return reduce(DataFrame.union, found).where("distance > 0").distinct()
@@ -119,5 +122,5 @@ def similar_keys(named: DataFrame, filing_cost: float = FILING_COST) -> DataFram
     )
     # A stated number of partitions keeps Spark from gathering this small input, whose output is large, in one task.
     tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lesser, greater = (side.repartition(tasks, "other", "hand") for side in (lesser, greater))
+    lesser, greater = (side.repartition(tasks, "other", "hand").hint("merge") for side in (lesser, greater))
     return lesser.join(greater, ["other", "hand"]).where("key_a < key_b").select("key_a", "key_b", "distance")
