@@ -178,11 +178,16 @@ def _probabilities(scores: np.ndarray, temperature: float) -> np.ndarray:
 
 
 def _calibrate(scores: np.ndarray, labels: np.ndarray, false_alarms: float) -> tuple[float, float, float]:
-    """The most likely temperature, the threshold of the unknown class, and the accuracy that they give."""
+    """The most likely temperature, the threshold of the unknown class, and the accuracy that they give.
+
+    Labels are softened as in Platt scaling, or a held-out set without errors would make every prediction certain.
+    """
     unknown = scores.shape[1] - 1
+    doubt = 1 / (np.bincount(labels)[labels, None] + 2)
+    targets = np.where(labels[:, None] == np.arange(unknown + 1), 1 - doubt, doubt / unknown)
 
     def surprise(temperature: float) -> float:
-        return -np.log(_probabilities(scores, temperature)[np.arange(len(labels)), labels] + 1e-12).sum()
+        return -(targets * np.log(_probabilities(scores, temperature) + 1e-300)).sum()
 
     temperature = min(np.geomspace(0.25, 4, 33), key=surprise)
     notice = 1 - _probabilities(scores, temperature)[:, unknown]
