@@ -39,7 +39,7 @@ class Dictionaries:
 
 
 def _hot_links(links: DataFrame) -> HotKeys:
-    return HotKeys.find(links.select(*ACCOUNT_KEY), links.select(*PARTY_KEY))
+    return HotKeys.find_in(links, ACCOUNT_KEY, PARTY_KEY)
 
 
 def live_holdings(

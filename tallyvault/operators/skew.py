@@ -7,7 +7,8 @@ The sample decides only how rows are spread over tasks; results are the same wha
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,8 +20,8 @@ from tallyvault.functions.columns import exprs, quoted
 HOT_ROWS_SETTING = "spark.tallyvault.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-# Only the largest keys are split. Any other holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# The list of hot keys travels with the tasks. One that doesn't fit holds less than this fraction of the rows.
+MAX_HOT_KEYS = 100_000
 MAX_SALTS = 4096
 
 MAX_DICTIONARY_BYTES = 16 * 1024 * 1024
@@ -52,14 +53,16 @@ class HotKeys:
     @classmethod
     def find(cls, *key_frames: DataFrame) -> "HotKeys":
         """Look for hot keys in several frames with one job. All columns of a frame make up its key."""
-        threshold = hot_rows(key_frames[0].sparkSession)
-        fraction = min(1.0, _SAMPLED_ROWS / threshold)
-        samples = [
-            frame.sample(fraction, seed=1).selectExpr(
-                f"{number} AS frame", f"{key_hash(frame.columns)} AS key", "spark_partition_id() AS part"
-            )
-            for number, frame in enumerate(key_frames)
-        ]
+        return cls._count([_sampled_keys(frame, [frame.columns], number) for number, frame in enumerate(key_frames)])
+
+    @classmethod
+    def find_in(cls, rows: DataFrame, *keys: Sequence[str]) -> "HotKeys":
+        """Look for hot values of several keys of one table, in one pass over it."""
+        return cls._count([_sampled_keys(rows, keys)])
+
+    @classmethod
+    def _count(cls, samples: list[DataFrame]) -> "HotKeys":
+        threshold, fraction = hot_rows(samples[0].sparkSession), _sampled_share(samples[0].sparkSession)
         largest = (
             reduce(DataFrame.union, samples)
             .groupBy("frame", "key", "part")
@@ -78,12 +81,34 @@ class HotKeys:
 
     def contain(self, hashed: str) -> Column:
         """Whether a ``key_hash`` expression belongs to a hot key."""
-        return F.expr(f"{hashed} IN ({', '.join(f'{key}L' for key in self.rows)})")
+        return F.expr(_among(hashed, self.rows))
+
+    def salts(self, hashed: str, rows_per_task: int) -> Column:
+        """Over how many tasks to spread the key of a ``key_hash`` expression: a power of two that suits its size."""
+        by_salts = defaultdict(list)
+        for key, rows in self.rows.items():
+            by_salts[min(MAX_SALTS, 4 << (math.ceil(rows / rows_per_task) - 1).bit_length())].append(key)
+        branches = " ".join(f"WHEN {_among(hashed, keys)} THEN {salts}" for salts, keys in by_salts.items())
+        return F.expr(f"CASE {branches} ELSE 1 END")
 
 
 NO_HOT_KEYS = HotKeys()
 
 
+def _among(hashed: str, keys: Iterable[int]) -> str:
+    return f"{hashed} IN ({', '.join(f'{key}L' for key in keys)})"
+
+
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS / hot_rows(spark))
+
+
+def _sampled_keys(rows: DataFrame, keys: Sequence[Sequence[str]], first_number: int = 0) -> DataFrame:
+    hashes = ", ".join(f"{number}, {key_hash(key)}" for number, key in enumerate(keys, first_number))
+    sample = rows.sample(_sampled_share(rows.sparkSession), seed=1)
+    return sample.selectExpr(f"stack({len(keys)}, {hashes}) AS (frame, key)", "spark_partition_id() AS part")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -111,28 +136,28 @@ def lookup_join(
     if condition:
         terms.append(f"({condition})")
     if hot:
-        salts = min(MAX_SALTS, 4 * math.ceil(max(hot.rows.values()) / hot_rows(rows.sparkSession)))
+        rows_per_task = hot_rows(rows.sparkSession)
         types = dict(rows.dtypes)
         same_types = ", ".join(f"try_cast({quoted(partners[key])} AS {types[key]})" for key in keys)
-        last_salt = F.when(hot.contain(f"xxhash64({same_types})"), salts - 1).otherwise(0)
-        rows = _with_salt(rows, keys, hot, salts)
+        last_salt = hot.salts(f"xxhash64({same_types})", rows_per_task) - 1
+        rows = _with_salt(rows, hot.salts(key_hash(keys), rows_per_task), hot.bunched)
         lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         terms.append("_salt = _lookup_salt")
     joined = rows.join(lookup, F.expr(" AND ".join(terms)), how)
     return joined.drop("_salt", "_lookup_salt", *partners.values())
 
 
-def _with_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salts: int) -> DataFrame:
+def _with_salt(rows: DataFrame, salts: Column, bunched: bool) -> DataFrame:
     """Add a salt that spreads even identical rows, and that a retried task gives out again just the same.
 
     The number of the input partition does that for free. Bunched rows need their place within the
     partition too, which is repeatable only after sorting it.
     """
     place = F.spark_partition_id()
-    if hot.bunched:
+    if bunched:
         rows = rows.sortWithinPartitions(F.expr(key_hash(rows.columns)))
         place += F.monotonically_increasing_id()
-    return rows.withColumn("_salt", F.when(hot.contain(key_hash(keys)), place % salts).otherwise(0).cast("int"))
+    return rows.withColumn("_salt", (place % salts).cast("int"))
 
 
 def dictionary_join(rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -83,7 +83,7 @@ def priority_weight(contacts: DataFrame, as_of: date | datetime, rules: Priority
 
 def hot_numbers_and_customers(contacts: DataFrame) -> HotKeys:
     """The hot keys of both ``flag_duplicates`` and ``flag_best``."""
-    return HotKeys.find(contacts.select("phone_num", END), contacts.select(CUSTOMER))
+    return HotKeys.find_in(contacts, ["phone_num", END], [CUSTOMER])
 
 
 def flag_duplicates(weighted: DataFrame, hot: HotKeys | None = None) -> DataFrame:
