@@ -13,6 +13,9 @@ from tallyvault.functions.columns import exprs
 from tallyvault.operators.skew import NO_HOT_KEYS, HotKeys, hot_rows, lookup_join
 from tallyvault.sources.folders import materialize, materialize_counted
 
+# In a step of a search, the membership of a node just reached in a group not yet entered.
+_IS_EXIT = "seed IS NOT NULL AND distance IS NULL"
+
 
 def _hot_keys(keys: DataFrame, row_count: int) -> HotKeys:
     """Skip the search for hot keys once a shrinking table is too small to have one."""
@@ -91,24 +94,22 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``memberships`` has distinct pairs of ``node`` and ``grp``. Each reachable node gets its ``distance`` and
     the least ``seed`` at that distance. A step goes from nodes to groups and on to nodes, so the members of
-    a group are never paired. A neighbour of one level can only lie in that level or in those next to it, so
-    only the last two levels are needed to tell what is new.
+    a group are never paired. Each step drops the memberships of the groups and nodes that it has visited,
+    so the table shrinks as the search advances, and whatever it meets is new.
     """
-    hot = HotKeys.find(memberships.select("node"), memberships.select("grp"))
+    hot = HotKeys.find_in(memberships, ["node"], ["grp"])
     # A group of one leads nowhere, and most groups are such.
     shared = memberships.groupBy("grp").count().where("count > 1").drop("count")
-    memberships = materialize(lookup_join(memberships, shared, ["grp"], "left_semi", hot=hot))
-    frontier, counts = materialize_counted(seeds.selectExpr("node", "0 AS distance", "node AS seed").distinct())
-    levels = [frontier]
-    while counts["rows"]:
-        entered = lookup_join(memberships, frontier, ["node"], "inner", hot=hot)
-        groups = entered.groupBy("grp").agg(F.expr("min(seed) AS seed"))
-        met = lookup_join(memberships, groups, ["grp"], "inner", hot=hot)
-        nearest = (
-            reduce(DataFrame.union, levels[-2:], met.selectExpr("node", f"{len(levels)} AS distance", "seed"))
-            .groupBy("node")
-            .agg(*exprs("min(distance) AS distance", "min(seed) AS seed"))
-        )
-        frontier, counts = materialize_counted(nearest.where(f"distance = {len(levels)}"))
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+    unvisited = lookup_join(memberships, shared, ["grp"], "left_semi", hot=hot)
+    frontier, levels = seeds.selectExpr("node", "node AS seed").distinct(), []
+    while True:
+        marked = lookup_join(unvisited, frontier, ["node"], hot=hot)
+        reached = frontier.withColumn("distance", F.lit(len(levels)))
+        step, counts = materialize_counted(marked.unionByName(reached, allowMissingColumns=True), exits=_IS_EXIT)
+        levels.append(step.where("distance IS NOT NULL").select("node", "distance", "seed"))
+        if not counts["exits"]:
+            return reduce(DataFrame.union, levels)
+        entered = step.where(_IS_EXIT).groupBy("grp").agg(F.expr("min(seed) AS seed"))
+        met = lookup_join(step.where("seed IS NULL").select("node", "grp"), entered, ["grp"], hot=hot)
+        unvisited = met.where("seed IS NULL").drop("seed")
+        frontier = met.where("seed IS NOT NULL").groupBy("node").agg(F.expr("min(seed) AS seed"))
