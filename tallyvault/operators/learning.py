@@ -3,12 +3,13 @@
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyvault.functions.columns import exprs, packed, quoted, text_literal
+from tallyvault.functions.columns import exprs, packed, quoted
 from tallyvault.functions.dates import iso_weekday
 from tallyvault.functions.text import phone_digits, quality_flag
 from tallyvault.operators.changes import CHANGE_ORDER, distinct_changes
@@ -19,14 +20,20 @@ from tallyvault.sources.folders import materialize
 # The labels of one party in this many are kept out of training, to measure the model by.
 HELD_OUT_ONE_IN = 5
 
-# Categories rarer than the commonest so many share the model's baseline.
-MAX_CATEGORIES = 100
-
 # Weights are pulled towards zero as if by this many neutral examples.
 SHRINKAGE = 5
 
 CLOSURE_HORIZON = timedelta(days=14)
-TREND_WEEKS = 8
+
+# In the trend of daily volume, a day counts half as much as one that is this many weeks more recent.
+TREND_HALF_LIFE = 4
+
+
+def fit_regression(regression: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
+    """A model without its training summary, which refers to the session and so may not be sent to executors."""
+    model = regression.fit(examples)
+    model._java_obj.setSummary(getattr(examples.sparkSession._jvm, "scala.Option").empty())
+    return model
 
 
 def with_probability(
@@ -34,32 +41,18 @@ def with_probability(
 ) -> DataFrame:
     """Add the probability that the boolean ``label`` is true, by a logistic regression on ``examples``.
 
-    Text and boolean features are categories. Numeric ones should be coarse, because examples are first
-    counted per combination of values, so that the solver's passes don't grow with the table. The fitted
-    model is applied as a plain column expression.
+    Text and boolean features are categories, all of which are hashed into the model's inputs. Numeric ones
+    should be coarse, because examples are first counted per combination of values, so that the solver's
+    passes don't grow with the table.
     """
     counted = materialize(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
     total, positive = counted.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    terms = _model_terms(counted, features)
-    vectors = counted.select("label", "count", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
-    model = LogisticRegression(weightCol="count", regParam=SHRINKAGE / total, standardization=False).fit(vectors)
-    log_odds = " + ".join(f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms, strict=True))
-    return rows.withColumn(name, F.expr(f"1 / (1 + exp(-({model.intercept}D + {log_odds})))"))
-
-
-def _model_terms(counted: DataFrame, features: Collection[str]) -> list[str]:
-    """SQL for the model's inputs: each numeric feature, and an indicator for each common category."""
-    types = dict(counted.dtypes)
-    categorical = [feature for feature in features if types[feature] in ("string", "boolean")]
-    terms = [f"coalesce(CAST({quoted(feature)} AS DOUBLE), 0)" for feature in features if feature not in categorical]
-    if categorical:
-        values = counted.unpivot("count", [F.col(name).cast("string") for name in categorical], "feature", "value")
-        uses = values.dropna().groupBy("feature", "value").agg(F.sum("count").alias("uses"))
-        for feature, value, _ in uses.orderBy(F.desc("uses"), "feature", "value").take(MAX_CATEGORIES):
-            terms.append(f"CAST(CAST({quoted(feature)} AS STRING) <=> {text_literal(value)} AS DOUBLE)")
-    return terms
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=SHRINKAGE / total, standardization=False)
+    scored = fit_regression(regression, hasher.transform(counted)).transform(hasher.transform(rows))
+    return scored.select(*map(quoted, rows.columns), vector_to_array("probability")[1].alias(name))
 
 
 def rate_contacts(contacts: DataFrame, as_of: date | datetime) -> DataFrame:
@@ -133,15 +126,15 @@ def predict_closures(log: DataFrame, cutoff: datetime, horizon: timedelta = CLOS
 def forecast_operations(log: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Predict the daily number of inserts, updates and deletes, beside the actual ones.
 
-    Each operation's volume is a straight trend through the totals of the latest whole weeks, times the
-    weekday's share of a week. The share is a median, so a holiday doesn't distort it.
+    Each operation's volume is a straight weekly trend, times the weekday's share of a week. The share is a median
+    over the whole weeks, so a holiday doesn't distort it. The trend is fitted to all earlier days by least
+    squares, in which recent days weigh more.
     """
     changes = distinct_changes(log).groupBy(F.expr("to_date(updated_dttm) AS day"), "operation_type")
     counts = materialize(changes.agg(F.expr("count(*) AS changes")))
     log_start = counts.agg(F.min("day")).first()[0] or first_day
-    weeks = max(1, min(TREND_WEEKS, (first_day - log_start).days // 7))
     grid = (
-        log.sparkSession.range(-7 * weeks, days, numPartitions=1)
+        log.sparkSession.range(min((log_start - first_day).days, -7), days, numPartitions=1)
         .selectExpr(
             f"date_add(DATE '{first_day}', CAST(id AS INT)) AS day",
             "floor(id / 7) AS week",
@@ -151,14 +144,17 @@ def forecast_operations(log: DataFrame, first_day: date, days: int = 14) -> Data
         .fillna(0, "changes")
         .withColumn("weekday", iso_weekday("day"))
     )
-    past = grid.where("week < 0").selectExpr("*", "sum(changes) OVER (PARTITION BY operation_type, week) AS weekly")
-    trend = past.groupBy("operation_type").agg(
-        *exprs(
-            "coalesce(regr_intercept(weekly, week), avg(weekly)) AS level",
-            "coalesce(regr_slope(weekly, week), 0) AS growth",
-        )
+    past = grid.where("week < 0")
+    of_week = "OVER (PARTITION BY operation_type, week)"
+    weekly = past.selectExpr("*", f"IF(count(*) {of_week} = 7, sum(changes) {of_week}, NULL) AS weekly")
+    shares = weekly.groupBy("operation_type", "weekday").agg(F.expr("median(try_divide(changes, weekly)) AS share"))
+    weight = f"pow(2, week / {TREND_HALF_LIFE})"
+    moments = {"x": "share * week", "xx": "share * week * week", "y": "changes", "xy": "changes * week"}
+    means = (f"try_divide(sum({weight} * {term}), sum({weight} * share)) AS {name}" for name, term in moments.items())
+    fitted = past.join(shares, ["operation_type", "weekday"]).groupBy("operation_type").agg(*exprs(*means))
+    trend = fitted.selectExpr(
+        "operation_type", "IF(xx - x * x > 1e-9, (xy - x * y) / (xx - x * x), 0) AS growth", "y - growth * x AS level"
     )
-    shares = past.groupBy("operation_type", "weekday").agg(F.expr("median(try_divide(changes, weekly)) AS share"))
     future = grid.where("week >= 0").join(trend, "operation_type").join(shares, ["operation_type", "weekday"])
     return future.selectExpr(
         "day AS forecast_date",

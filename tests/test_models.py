@@ -64,6 +64,23 @@ def test_forecast(spark, medium_source):
     assert [row.predicted_changes for row in again] == pytest.approx([row.predicted_changes for row in forecast])
 
 
+def test_every_category_is_learned(spark):
+    rows = spark.range(3000).selectExpr("CAST(id % 150 AS STRING) AS branch", "id % 2 = 0 AS is_good")
+    scored = learning.with_probability(rows.distinct(), rows, ["branch"], "is_good", "score").collect()
+    assert len(scored) == 150 and all(abs(row.score - row.is_good) < 0.4 for row in scored)
+
+
+def test_the_forecast_learns_from_the_oldest_days_too(spark):
+    def forecast(on_first_day):
+        days_back = [*range(1, 73), *[73] * on_first_day]
+        log = [(key, None, None, None, "I", FORECAST_START - timedelta(back), RUN_TIME) for key, back in enumerate(days_back)]
+        predicted = learning.forecast_operations(frame(spark, log, schemas.CHANGE_LOG), FORECAST_START.date())
+        return sum(row.predicted_changes for row in predicted.collect())
+
+    assert forecast(1) == pytest.approx(14)
+    assert forecast(20) < 13
+
+
 @pytest.mark.parametrize("job", [models.contact_quality_model, models.account_closure_model])
 def test_probabilities_are_filled_on_awkward_rows(spark, awkward_source, hot_keys, job):
     assert all(0 <= row[-1] <= 1 for row in job(spark, awkward_source).collect())
