@@ -12,6 +12,9 @@ from tallyvault.operators.survivorship import PHONE_TYPES
 
 PARTY = "counterparty_rk"
 
+# What is entered when there is no value: one digit over and over, counting digits, or a mailbox that says so.
+PLACEHOLDER = r"([0-9])\1{6}$|(123456789|987654321)0?$|^(no-?(reply|e?mail)|none|unknown|test)@"
+
 
 def spell_names(parties: DataFrame) -> DataFrame:
     """Add the forms of ``counterparty_name`` that survive the usual slips.
@@ -36,6 +39,22 @@ def name_clues(spelled: DataFrame, *kept: str) -> DataFrame:
     return clues.selectExpr(PARTY, *kept, "IF(pos = 0, 'name', 'pair') AS kind", "col AS clue")
 
 
+def names_agree(words: str, other_words: str, allow_missing: str) -> str:
+    """SQL for whether two ``words`` of ``spell_names`` differ by one slip at most.
+
+    That is a single letter of a word that is more than an initial or, where the SQL ``allow_missing`` holds, one
+    word left out of three or more.
+    """
+    one, other = f"split({words}, ' ')", f"split({other_words}, ' ')"
+    own, others = f"array_except({one}, {other})", f"array_except({other}, {one})"
+    own_word, other_word = f"get({own}, 0)", f"get({others}, 0)"
+    return f"""CASE size({own}) + size({others})
+        WHEN 0 THEN true
+        WHEN 1 THEN ({allow_missing}) AND abs(size({one}) - size({other})) = 1 AND least(size({one}), size({other})) > 1
+        WHEN 2 THEN levenshtein({own_word}, {other_word}, 1) = 1 AND length({own_word} || {other_word}) > 4
+    END IS TRUE"""
+
+
 def contact_values(contacts: DataFrame) -> DataFrame:
     """The full phone numbers, and the texts that look like an address, with their ``kind`` and plain ``value``."""
     is_phone = F.col("contact_type_cd").isin(*PHONE_TYPES)

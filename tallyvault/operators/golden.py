@@ -1,5 +1,6 @@
 """Golden records: the party records of all systems clustered into persons, each with what survives of them."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs, value_for
 from tallyvault.functions.text import quality_flag
-from tallyvault.operators.clues import PARTY, contact_values, name_clues, spell_names
+from tallyvault.operators.clues import PARTY, PLACEHOLDER, contact_values, name_clues, names_agree, spell_names
 from tallyvault.operators.graph import connected_components
 from tallyvault.operators.masters import MasterData
-from tallyvault.operators.phones import HOUSEHOLD_HOLDERS
 from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join
 from tallyvault.operators.survivorship import SOURCE_POINTS, TYPE_POINTS
 from tallyvault.operators.versions import START, greatest_version, is_valid_at
@@ -19,16 +19,21 @@ from tallyvault.sources.folders import materialize
 # The columns of a golden record's contacts, and the kind of contact that each is chosen from.
 SURVIVING_CONTACTS = {"phone": "phone", "email": "Email", "postal_address": "PostalAddress"}
 
+_NAMED = f"struct(words, letters, {PARTY} AS node)"
 
-def golden_records(master_data: MasterData, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+def golden_records(
+    master_data: MasterData, contacts: DataFrame, placeholders: Collection[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The persons, and for each party record the ``golden_rk`` of its person, which is the least record key.
 
-    Records are one person if they have a name clue in common and something rules out that they are
-    namesakes: no system knows two bearers of that clue, or they share a personal contact value, or the
+    Records are one person if their whole names agree but for a slip, and something rules out that they are
+    namesakes: no system knows two bearers of a clue in those names, or they share a contact value, or the
     bridge links them. So a household stays apart, and so do the parties linked to the walk-in customer.
+    A value proves nothing if it has the form of a placeholder or is among ``placeholders``, in its plain form.
     """
     records = materialize(_newest_records(master_data))
-    values = materialize(_rated_values(contacts, records, master_data.as_of))
+    values = materialize(_rated_values(contacts, master_data.as_of, placeholders))
     edges = _proven_edges(records, values).union(_linked_edges(records, master_data.links()))
     clusters = connected_components(edges).withColumnRenamed("node", PARTY)
     members = materialize(records.join(clusters, PARTY, "left").withColumn("golden_rk", F.coalesce("component", PARTY)))
@@ -45,10 +50,10 @@ def _newest_records(master_data: MasterData) -> DataFrame:
     return spell_names(newest.select(PARTY, "src_cd", "counterparty_name", "party_type", merit))
 
 
-def _rated_values(contacts: DataFrame, records: DataFrame, as_of: date | datetime) -> DataFrame:
-    """The records' contact values. One is personal unless more names than a household's share it.
+def _rated_values(contacts: DataFrame, as_of: date | datetime, placeholders: Collection[str]) -> DataFrame:
+    """The records' contact values. One is personal unless it is a placeholder.
 
-    Their ``merit`` puts personal before shared, then current, trusted, good, and source and type priority.
+    Their ``merit`` puts current before expired, then trusted, good, and source and type priority.
     """
     merit = F.struct(
         is_valid_at(as_of),
@@ -57,43 +62,53 @@ def _rated_values(contacts: DataFrame, records: DataFrame, as_of: date | datetim
         value_for("src_cd", SOURCE_POINTS) + value_for("contact_type_cd", TYPE_POINTS),
         START,
     )
-    values = contact_values(contacts).select(PARTY, "kind", "value", merit.alias("merit"))
-    hot = HotKeys.find(contacts.select(PARTY))
-    owned = materialize(lookup_join(values, records.select(PARTY, "letters"), [PARTY], "inner", hot=hot))
-    bearers = owned.groupBy("value").agg(F.expr("count(DISTINCT letters) AS names"))
-    rated = lookup_join(owned, bearers.where(f"names > {HOUSEHOLD_HOLDERS}"), ["value"])
-    return rated.selectExpr(PARTY, "kind", "value", "names IS NULL AS is_personal", "merit")
+    is_personal = ~F.col("value").rlike(PLACEHOLDER) & ~F.col("value").isin(*placeholders)
+    return contact_values(contacts).select(PARTY, "kind", "value", is_personal.alias("is_personal"), merit.alias("merit"))
+
+
+def _same_name(allow_missing: str) -> str:
+    return f"one.letters = other.letters OR {names_agree('one.words', 'other.words', allow_missing)}"
 
 
 def _proven_edges(records: DataFrame, values: DataFrame) -> DataFrame:
-    """Ties the records with a common proof, a name clue alone or with a contact, to the least of them."""
-    names = name_clues(records, "src_cd")
+    """Ties the records with a common proof, a name clue alone or with a contact, if their whole names agree.
+
+    Each is compared with the first and the last name that has the proof, never with all. A word may be missing
+    only if a contact is shared and there is no third spelling, which might be that of a relative.
+    """
+    names = name_clues(records.withColumn("one", F.expr(_NAMED)), "src_cd", "one")
     personal = values.where("is_personal").select(PARTY, "value").distinct()
     with_contact = lookup_join(personal, names, [PARTY], "inner", hot=HotKeys.find(values.select(PARTY)))
     proofs = materialize(
-        names.selectExpr(f"{PARTY} AS node", "src_cd", "clue AS proof", "false AS has_contact").union(
-            with_contact.selectExpr(PARTY, "src_cd", "xxhash64(clue, value)", "true")
+        names.selectExpr("one", "src_cd", "clue AS proof", "false AS has_contact").union(
+            with_contact.selectExpr("one", "src_cd", "xxhash64(clue, value)", "true")
         )
     )
     per_system = proofs.groupBy("proof", "has_contact", "src_cd").agg(
-        *exprs("min(node) AS node", "count(*) AS bearers")
+        *exprs("min(one) AS first", "max(one) AS last", "count(*) AS bearers")
     )
     conclusive = (
         per_system.groupBy("proof")
-        .agg(*exprs("min(node) AS other", "sum(bearers) > 1 AND bool_and(has_contact OR bearers = 1) AS connects"))
+        .agg(
+            *exprs("min(first) AS first", "max(last) AS last"),
+            F.expr("sum(bearers) > 1 AND bool_and(has_contact OR bearers = 1) AS connects"),
+        )
         .where("connects")
     )
-    return lookup_join(proofs, conclusive, ["proof"], "inner").select("node", "other")
+    met = materialize(lookup_join(proofs, conclusive, ["proof"], "inner"))
+    contested = met.where("one.words NOT IN (first.words, last.words)").selectExpr("proof", "true AS contested")
+    pairs = lookup_join(met, contested.distinct(), ["proof"]).selectExpr("*", "stack(2, first, last) AS other")
+    return pairs.where(_same_name("has_contact AND contested IS NULL")).selectExpr("one.node", "other.node AS other")
 
 
 def _linked_edges(records: DataFrame, links: DataFrame) -> DataFrame:
-    """The links of the bridge whose two ends have a name clue in common."""
-    links = links.toDF("node", "other")
-    hot = HotKeys.find(links.select("node"), links.select("other"))
-    clues = records.where("words != ''").selectExpr(PARTY, "array_append(pairs, letters)")
-    for end in ("node", "other"):
-        links = lookup_join(links, clues.toDF(end, f"{end}_clues"), [end], "inner", hot=hot)
-    return links.where("arrays_overlap(node_clues, other_clues)").select("node", "other")
+    """The links of the bridge at whose two ends the names agree."""
+    links = links.toDF("one_key", "other_key")
+    hot = HotKeys.find_in(links, ["one_key"], ["other_key"])
+    named = records.where("words != ''").selectExpr(PARTY, _NAMED)
+    for end in ("one", "other"):
+        links = lookup_join(links, named.toDF(f"{end}_key", end), [f"{end}_key"], "inner", hot=hot)
+    return links.where(_same_name("true")).selectExpr("one.node", "other.node AS other")
 
 
 def _survivors(members: DataFrame, values: DataFrame) -> DataFrame:

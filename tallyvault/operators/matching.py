@@ -8,13 +8,19 @@ from tallyvault.operators.clues import PARTY, contact_values, name_clues, spell_
 from tallyvault.operators.learning import HELD_OUT_ONE_IN, with_probability
 from tallyvault.operators.linkage import master_rows, source_rows
 from tallyvault.operators.masters import CUSTOMER, MasterData
-from tallyvault.operators.skew import HotKeys, lookup_join, semi_join
+from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join
 from tallyvault.operators.versions import START, greatest_version
 from tallyvault.sources.folders import materialize
 
 # Names that need more edits than this are simply different.
 NEAR_EDITS = 4
 
+# A block with more masters than this is split by the next attribute, until each master has a block that is small.
+SMALL_BLOCK = 16
+
+# The lengths in days of the ever shorter periods by which a block is split.
+PERIODS = (2048, 512, 128, 32, 8, 1)
+
 CLUE_KINDS = ("name", "pair", "contact", "name_and_contact")
 
 # What the model knows about a party and a candidate master.
@@ -27,32 +33,40 @@ FEATURES = {kind: f"round(least({kind}, 3) * 4) / 4" for kind in CLUE_KINDS} | {
 def propose_masters(master_data: MasterData, contacts: DataFrame) -> DataFrame:
     """Propose a master for each unlinked source party, and for the linked ones that are held out as a test.
 
-    The other linked parties teach a model which candidate the bridge would choose.
+    The other linked parties teach a model which candidate the bridge would choose. Masters are known to it only
+    by their ``profile``, a hash of all their attributes, so no key affects a score. Of masters that nothing
+    tells apart, the least key is proposed.
     """
     records = materialize(_current_records(master_data))
+    clues = materialize(_clues(master_data.parties, contacts, records))
+    digests = clues.groupBy(PARTY).agg(*exprs("bit_xor(clue) AS digest", "count(*) AS clues"))
+    records = materialize(
+        records.join(digests, PARTY, "left").withColumn("profile", F.xxhash64("words", "known_since", "digest"))
+    )
     masters = records.where("is_master").selectExpr(
-        f"{PARTY} AS master", "words AS master_words", "known_since AS master_since"
+        f"{PARTY} AS master", "profile", "words AS master_words", "known_since AS master_since", "clues AS master_clues"
+    )
+    profiles = materialize(
+        masters.groupBy(masters.drop("master").columns).agg(*exprs("min(master) AS master", "count(*) AS twins"))
     )
     pointers = master_data.links().selectExpr(PARTY, f"{CUSTOMER} AS master", "true AS is_linked")
-    links = semi_join(pointers, masters, ["master"], hot=master_data.hot_keys())
+    links = lookup_join(pointers, masters, ["master"], "inner", hot=master_data.hot_keys())
+    links = links.select(PARTY, "profile", "is_linked").distinct()
     role = f"IF(is_linked, IF({PARTY} % {HELD_OUT_ONE_IN} = 0, 'test', 'train'), 'unlinked') AS row_role"
-    sources = records.where("NOT is_master").join(links.drop("master").distinct(), PARTY, "left")
-    sources = materialize(sources.selectExpr(PARTY, "words", "known_since", role))
+    sources = records.where("NOT is_master").join(links.drop("profile").distinct(), PARTY, "left")
+    sources = materialize(sources.selectExpr(PARTY, "words", "known_since", "clues", "profile AS own_profile", role))
 
-    candidates = materialize(_candidates(_clues(master_data.parties, contacts, records)))
-    hot = HotKeys.find(candidates.select(PARTY), candidates.select("master"))
-    candidates = lookup_join(candidates, masters, ["master"], "inner", hot=hot)
     described = materialize(
-        lookup_join(candidates, sources, [PARTY], "inner", hot=hot)
-        .join(links, [PARTY, "master"], "left")
+        _compared_pairs(sources, profiles, clues)
+        .join(links, [PARTY, "profile"], "left")
         .withColumn("is_linked", F.isnotnull("is_linked"))
         .withColumn("days_after_master", F.datediff("known_since", "master_since"))
-        .selectExpr(PARTY, "master", "row_role", "is_linked", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
+        .withColumns({name: F.expr(sql) for name, sql in FEATURES.items()})
+        .select(PARTY, "master", "profile", "row_role", "is_linked", *FEATURES)
     )
-
     is_example = F.col("row_role") == "train"
     scored = with_probability(described.where(~is_example), described.where(is_example), FEATURES, "is_linked", "score")
-    best = scored.groupBy(PARTY).agg(F.expr("max(struct(score, master)) AS best"))
+    best = scored.groupBy(PARTY).agg(F.expr("max(struct(score, profile, master)) AS best"))
     proposals = sources.where(~is_example).join(best, PARTY, "left")
     return proposals.selectExpr(PARTY, "row_role", "best.master AS proposed_rk", "best.score AS match_score")
 
@@ -74,37 +88,62 @@ def _clues(parties: DataFrame, contacts: DataFrame, records: DataFrame) -> DataF
     names = name_clues(spell_names(parties.select(PARTY, "counterparty_name").distinct()))
     values = contact_values(contacts).selectExpr(PARTY, "'contact' AS kind", "xxhash64(value) AS clue")
     hot = HotKeys.find(contacts.select(PARTY), parties.select(PARTY))
-    owned = lookup_join(names.union(values).distinct(), records, [PARTY], "inner", hot=hot)
+    spellings = records.select(PARTY, "letters").distinct()
+    owned = lookup_join(names.union(values).distinct(), spellings, [PARTY], "inner", hot=hot)
     combined = "IF(kind = 'contact', 'name_and_contact', NULL), xxhash64(clue, letters)"
-    return owned.selectExpr(
-        PARTY, "is_master", "known_since", f"stack(2, kind, clue, {combined}) AS (kind, clue)"
-    ).where("kind IS NOT NULL")
+    stacked = owned.selectExpr(PARTY, f"stack(2, kind, clue, {combined}) AS (kind, clue)")
+    return stacked.where("kind IS NOT NULL").distinct()
 
 
-def _candidates(clues: DataFrame) -> DataFrame:
-    """The masters that each source party's clues point to, with the evidence of each kind of clue.
+def _compared_pairs(sources: DataFrame, profiles: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each source party beside each of its candidates, with the evidence of every clue that the two share.
 
-    A source record is opened about when its master is. So, of all masters that have a clue, it points to the
-    one opened last before the party and to the one opened next after it. This as-of lookup takes every
-    master into account without pairing any, however common the clue. A clue of n masters is worth 1/n.
+    A clue of n masters is worth 1/n. A pair's clues are looked up from the side that has fewer.
     """
-    clues = materialize(clues)
-    days = clues.groupBy("clue", "known_since").agg(
-        *exprs(
-            f"max(IF(is_master, {PARTY}, NULL)) AS last_master",
-            f"min(IF(is_master, {PARTY}, NULL)) AS first_master",
-            "count_if(is_master) AS masters",
-        )
-    )
-    nearest = days.selectExpr(
-        "clue",
-        "known_since",
-        "last(last_master, true) OVER (PARTITION BY clue ORDER BY known_since) AS earlier",
-        "last(first_master, true) OVER (PARTITION BY clue ORDER BY known_since DESC) AS later",
-        "sum(masters) OVER (PARTITION BY clue) AS holders",
-    )
-    pointed = lookup_join(clues.where("NOT is_master"), nearest, ["clue", "known_since"], "inner").selectExpr(
-        PARTY, "kind", "holders", "stack(2, earlier, nullif(later, earlier)) AS master"
+    hot = HotKeys.find_in(clues, [PARTY], ["clue"])
+    held = lookup_join(clues.withColumnRenamed(PARTY, "master"), profiles, ["master"], "inner", hot=hot)
+    holders = held.groupBy("clue").agg(F.expr("sum(twins) AS holders"))
+    held = materialize(lookup_join(held, holders, ["clue"], "inner", hot=hot))
+    holders = held.select("clue", "holders").distinct()
+    weighed = materialize(lookup_join(clues, holders, ["clue"], "inner", hot=hot))
+    candidates = materialize(_candidates(lookup_join(weighed, sources, [PARTY], "inner", hot=hot), held))
+
+    hot = HotKeys.find_in(candidates, [PARTY], ["master"])
+    pairs = lookup_join(candidates, profiles, ["master"], "inner", hot=hot)
+    pairs = materialize(lookup_join(pairs, sources, [PARTY], "inner", hot=hot))
+    sides = pairs.selectExpr(
+        PARTY,
+        "master",
+        f"IF(clues <= master_clues, {PARTY}, master) AS sparser",
+        f"IF(clues <= master_clues, master, {PARTY}) AS richer",
     )
+    offered = lookup_join(sides, weighed.withColumnRenamed(PARTY, "sparser"), ["sparser"], "inner", hot=hot)
+    shared = offered.join(weighed.withColumnRenamed(PARTY, "richer"), ["richer", "clue"], "left_semi")
     evidence = (f"sum(IF(kind = '{kind}', CAST(1 / holders AS DECIMAL(9, 8)), 0)) AS {kind}" for kind in CLUE_KINDS)
-    return pointed.where("master IS NOT NULL").groupBy(PARTY, "master").agg(*exprs(*evidence))
+    return pairs.join(shared.groupBy(PARTY, "master").agg(*exprs(*evidence)), [PARTY, "master"])
+
+
+def _candidates(sought: DataFrame, held: DataFrame) -> DataFrame:
+    """The pairs of a source party and a master that meet in a block.
+
+    A rare clue is one block. A common one is split by ever shorter periods of the record's first day, then by
+    name, and at last by profile, and each holder is filed under the first of its blocks that is small. A source
+    record is opened about when its master is or later, so it looks into its own periods and those before them.
+    """
+
+    def blocks(first_day: str, words: str, steps_back: int = 0) -> list[str]:
+        day = f"unix_date({first_day})"
+        by_time = [f"xxhash64(clue, {days}, floor({day} / {days}) - {steps_back})" for days in PERIODS]
+        return [*by_time, f"xxhash64({by_time[-1]}, {words})"]
+
+    def when_common(split: list[str]) -> str:
+        return f"IF(holders > {SMALL_BLOCK}, array({', '.join(split)}), array(clue))"
+
+    nested = when_common([*blocks("master_since", "master_words"), "profile"])
+    placed = held.selectExpr("master", "clue", f"posexplode({nested}) AS (depth, block)")
+    sizes = placed.groupBy("block").agg(F.expr("count(DISTINCT master) AS masters"))
+    small = dictionary_join(placed, materialize(sizes.where(f"masters > {SMALL_BLOCK}")), ["block"], "left_anti")
+    filed = small.groupBy("master", "clue").agg(F.expr("min_by(block, depth) AS block")).drop("clue").distinct()
+    searched = when_common([*blocks("known_since", "words"), *blocks("known_since", "words", 1), "own_profile"])
+    probes = sought.selectExpr(PARTY, f"explode({searched}) AS block")
+    return lookup_join(probes, filed, ["block"], "inner").select(PARTY, "master").distinct()

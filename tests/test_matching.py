@@ -2,9 +2,12 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyvault.operators import matching
 from tallyvault.operators.golden import golden_records
 from tallyvault.operators.linkage import master_rows
 from tallyvault.operators.matching import propose_masters
@@ -32,6 +35,19 @@ def test_proposed_masters_agree_with_held_out_links_without_using_them(spark, me
     assert_same_rows(again.where("row_role = 'test'").select("counterparty_rk", "proposed_rk"), proposals)
 
 
+def test_the_order_of_keys_changes_no_score(spark, small_source, monkeypatch):
+    monkeypatch.setattr(matching, "SMALL_BLOCK", 2)
+    known, contacts = read_master_data(spark, small_source, RUN_TIME), read_contacts(spark, small_source)
+
+    def mirrored(rows):
+        return rows.withColumns({name: 10**12 - F.col(name) for name in rows.columns if name.endswith("_rk")})
+
+    turned = replace(known, parties=mirrored(known.parties), bridge=mirrored(known.bridge))
+    proposals = propose_masters(known, contacts), mirrored(propose_masters(turned, mirrored(contacts)))
+    before, after = (dict(rows.select("counterparty_rk", "match_score").collect()) for rows in proposals)
+    assert after == pytest.approx(before, abs=1e-6)
+
+
 def test_proposals_are_well_formed_on_awkward_rows(spark, awkward_source, hot_keys):
     proposals = master_data.master_match_model(spark, awkward_source).collect()
     assert len({row.counterparty_rk for row in proposals}) == len(proposals) > 0
@@ -83,3 +99,34 @@ def test_households_namesakes_and_walk_ins_stay_apart(spark, tmp_path, target):
     assert dict(members.collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7}
     merged = (1, "Zorvant Leyn Mikor", "person", True, 3, "9992001112233", "leyn@post.invalid", None)
     assert_same_rows(persons.where("records > 1"), [merged])
+
+
+def test_members_are_paired_exactly_as_the_true_persons(spark, tmp_path):
+    since, audit = day("2020-01-01"), ("etl", False, RUN_TIME)
+    home, office, filler = "+9992001112233", "+9992004445566", "+9990000000000"
+    persons = [
+        [("Zorvant Leyn Mikor", "MDMP", home), ("Zorvant Lein Mikor", "WAYN", home)],
+        [("Zorvant Tavi Mikor", "MDMP", home), ("Tavi Mikor Zorvant", "RTLL", home)],
+        [("Hessil Dorn Belor", "MDMP", None)],
+        [("Quarn Dorn Belor", "WAYN", None)],
+        [("Ostrel Vika Danor", "MDMP", office), ("Ostrel Vika Danor", "MDMP", office), ("Ostrel Vika", "CFTB", office)],
+        *([(f"Clerk{letter * 3} Staff{letter * 3}", "MDMP", office)] for letter in "abcdefghijkl"),
+        [("Pell Arun Sivor", "MDMP", filler)],
+        [("Pell Arun Sivor", "MDMP", filler)],
+    ]
+    records = list(enumerate((person, *record) for person, own in enumerate(persons) for record in own))
+    source = write_tables(
+        tmp_path,
+        counterparty=[(key, name, 1, since, OPEN, *audit, system) for key, (_, name, system, _) in records],
+        counterparty_contact=[
+            (key, since, OPEN, "HomePhone", phone, True, "GOOD", system, RUN_TIME) for key, (*_, system, phone) in records
+        ],
+    )
+
+    def pairs(person_of):
+        return {pair for pair in combinations(sorted(person_of), 2) if person_of[pair[0]] == person_of[pair[1]]}
+
+    found = pairs(dict(master_data.golden_party_members(spark, source).select("counterparty_rk", "golden_rk").collect()))
+    true = pairs({key: person for key, (person, *_) in records})
+    assert not found - true, "different people were merged"
+    assert not true - found, "a person was split"
