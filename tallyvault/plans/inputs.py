@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.operators.masters import MasterData
+from tallyvault.sources.growing import GrowingTable
 from tallyvault.sources.raw import scan_table
 
 
@@ -12,6 +13,10 @@ def read_log(spark: SparkSession, source: str) -> DataFrame:
     return scan_table(spark, source, "account_data_changes")
 
 
+def growing_log(spark: SparkSession, source: str) -> GrowingTable:
+    return GrowingTable.raw(spark, source, "account_data_changes")
+
+
 def read_contacts(spark: SparkSession, source: str) -> DataFrame:
     return scan_table(spark, source, "counterparty_contact")
 

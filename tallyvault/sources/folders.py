@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +26,12 @@ def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     files, path = open_path(spark, folder)
-    return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+    if not files.exists(path):
+        return []
+    # The paths cross from the JVM as one text, since every single call takes a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -32,6 +39,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def read_bytes(spark: SparkSession, location: str, limit: int = 2**31 - 1) -> bytes:
+    """A small file, or the first ``limit`` bytes of any."""
+    files, path = open_path(spark, location)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readNBytes(limit))
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    files, path = open_path(spark, location)
+    with closing(files.create(path)) as stream:
+        stream.write(content)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in the shared place that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
@@ -60,6 +80,17 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         files.delete(made_here, True)
 
 
+def stores_result[**P](job: Callable[Concatenate[SparkSession, P], DataFrame]):
+    """Mark a job whose result is read from a table that it stores, so that its intermediate tables can go."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with temporary_steps(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy_job
+
+
 def count_affected(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows while they are written. Afterwards the observation holds the count as ``rows``."""
     observation = Observation()

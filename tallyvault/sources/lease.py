@@ -17,32 +17,57 @@ class RunInProgress(RuntimeError):
     """Another run holds the lease."""
 
 
-@contextmanager
-def exclusive_run(spark: SparkSession, folder: str, timeout: timedelta = LEASE_TIMEOUT) -> Iterator[None]:
-    """Hold the lease on a folder, or raise ``RunInProgress``.
+class LeaseLost(RuntimeError):
+    """This run's lease went stale, so another run may have taken over."""
+
+
+class Lease:
+    """A numbered file that its holder keeps touching.
 
-    A lease is a numbered file that its holder keeps touching and removes at the end. One left by a killed
-    run goes stale after ``timeout``, and the next run steps over it by creating the following number.
+    One left by a killed run goes stale after ``timeout``, and the next run steps over it by creating the
+    following number.
     """
-    leases = f"{folder}/_leases"
-    newest = max((int(name) for name in list_folder(spark, leases) if name.isdigit()), default=0)
-    files, held = open_path(spark, f"{leases}/{newest}")
-    _, own = open_path(spark, f"{leases}/{newest + 1}")
-    touched = files.getFileStatus(held).getModificationTime() / 1000 if newest else 0
-    if time.time() - touched < timeout.total_seconds() or not files.createNewFile(own):
-        raise RunInProgress(f"Another run is working on {folder}")
 
-    finished = threading.Event()
+    def __init__(self, spark: SparkSession, folder: str, timeout: timedelta):
+        self._spark, self._folder, self._timeout = spark, f"{folder}/_leases", timeout.total_seconds()
+        self._number = self._newest() + 1
+        self._files, self._own = open_path(spark, f"{self._folder}/{self._number}")
+        if self._is_fresh(self._number - 1) or not self._files.createNewFile(self._own):
+            raise RunInProgress(f"Another run is working on {folder}")
+
+    def confirm(self) -> None:
+        """Raise ``LeaseLost`` unless the lease has been held without a break. Call this before a commit."""
+        if not self._is_held():
+            raise LeaseLost(f"The lease in {self._folder} has run out")
+
+    def keep_fresh(self, until: threading.Event) -> None:
+        """Touch the file now and then. A lease that has gone stale is never revived."""
+        while not until.wait(self._timeout / 5) and self._is_held():
+            self._files.create(self._own, True).close()
 
-    def keep_fresh() -> None:
-        while not finished.wait(timeout.total_seconds() / 5):
-            files.create(own, True).close()
+    def release(self) -> None:
+        self._files.delete(self._own, False)
 
-    heartbeat = threading.Thread(target=keep_fresh, daemon=True)
+    def _newest(self) -> int:
+        return max((int(name) for name in list_folder(self._spark, self._folder) if name.isdigit()), default=0)
+
+    def _is_fresh(self, number: int) -> bool:
+        files, path = open_path(self._spark, f"{self._folder}/{number}")
+        return files.exists(path) and time.time() - files.getFileStatus(path).getModificationTime() / 1000 < self._timeout
+
+    def _is_held(self) -> bool:
+        return self._newest() == self._number and self._is_fresh(self._number)
+
+
+@contextmanager
+def exclusive_run(spark: SparkSession, folder: str, timeout: timedelta = LEASE_TIMEOUT) -> Iterator[Lease]:
+    """Hold the lease on a folder, or raise ``RunInProgress``."""
+    lease, finished = Lease(spark, folder, timeout), threading.Event()
+    heartbeat = threading.Thread(target=lease.keep_fresh, args=[finished], daemon=True)
     heartbeat.start()
     try:
-        yield
+        yield lease
     finally:
         finished.set()
         heartbeat.join()
-        files.delete(own, False)
+        lease.release()

@@ -5,24 +5,43 @@ rows when a job is retried. So each write goes to a numbered subfolder of its ow
 only once Spark has put ``_SUCCESS`` in it. Writing a number that is already complete does nothing. Readers
 therefore never see half a write, and a step may be run again after any failure.
 
+Parts lie on *shelves*, subfolders of a few dozen each, and small appended ones are merged from time to time. So
+a table that gets a part every ten minutes opens about as fast after a year as after an hour.
+
 Nothing is ever deleted; ``superseded`` names the folders that a retention job may take away.
 """
 
+import json
 import logging
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyvault.functions.columns import quoted
-from tallyvault.sources.folders import count_affected, exists, list_folder, scratch_folder
+from tallyvault.sources.folders import count_affected, exists, list_folder, read_bytes, scratch_folder, write_bytes
 from tallyvault.sources.raw import conform_schema
 
 logger = logging.getLogger(__name__)
 
-_PART_NAME = re.compile(r"(\d+)-[0-9a-f]{8}")
+PARTS_PER_SHELF = 64
+
+# How many consecutive parts of an append table are merged into one, widest first.
+MERGED_SPANS = (256, 16)
+
+_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]{8}")
+
+
+class Part(NamedTuple):
+    """A folder with the rows of the writes from ``first`` through ``number``; these differ once they are merged."""
+
+    number: int
+    first: int
+    folder: str
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,14 +61,25 @@ class PartedTable:
     ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
 
-    def _parts(self, through: int | None = None) -> Iterator[tuple[int, str]]:
-        """Number and folder of the complete parts, newest first."""
-        for name in reversed(list_folder(self.spark, self.path)):
-            match = _PART_NAME.fullmatch(name)
-            wanted = match and (through is None or int(match[1]) <= through)
-            if wanted and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield int(match[1]), f"{self.path}/{name}"
-                through = int(match[1]) - 1
+    def _folders(self, through: int) -> list[Part]:
+        """All parts up to a number, complete or not."""
+        shelves = filter(str.isdigit, list_folder(self.spark, self.path))
+        return [part for shelf in shelves for part in self._shelf(shelf) if part.number <= through]
+
+    def _shelf(self, shelf: str) -> list[Part]:
+        names = filter(None, map(_PART_NAME.fullmatch, list_folder(self.spark, f"{self.path}/{shelf}")))
+        parts = [Part(int(name[1]), int(name[2]), f"{self.path}/{shelf}/{name[0]}") for name in names]
+        return sorted(parts, key=lambda part: (-part.number, part.first))
+
+    def _parts(self, through: int | None = None, after: int = 0) -> Iterator[Part]:
+        """The fewest complete parts that hold the writes within the bounds, newest first."""
+        through = math.inf if through is None else through
+        for shelf in reversed(list_folder(self.spark, self.path)) if through > after else ():
+            if shelf.isdigit() and after - PARTS_PER_SHELF < int(shelf) <= through:
+                for part in self._shelf(shelf):
+                    if after < part.first and part.number <= through and exists(self.spark, f"{part.folder}/_SUCCESS"):
+                        yield part
+                        through = part.first - 1
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:
@@ -61,32 +91,45 @@ class PartedTable:
 
     def latest(self, through: int | None = None) -> int:
         """The highest complete part number, or 0 if there is none. Numbers start at 1."""
-        return next((number for number, _ in self._parts(through)), 0)
+        return next((part.number for part in self._parts(through)), 0)
 
     def has(self, number: int) -> bool:
         """Whether the part with this number is complete."""
         return self.latest(through=number) == number
 
-    def write(self, rows: DataFrame, number: int | None = None) -> int:
+    def note(self, number: int) -> dict:
+        """What the writer of a part noted beside its rows; empty if nothing, or if there is no such part."""
+        for part in self._parts(number, after=number - 1):
+            if exists(self.spark, location := f"{part.folder}/_note.json"):
+                return json.loads(read_bytes(self.spark, location))
+        return {}
+
+    def write(self, rows: DataFrame, number: int | None = None, note: dict | None = None) -> int:
         """Store rows as the given part, by default the next one. Returns how many rows this call wrote."""
         if number is None:
             number = self.latest() + 1
         elif self.has(number):
             return 0
         counted, observation = count_affected(conform_schema(rows, self.schema) if self.schema else rows)
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}", partitionBy=self.partition_by or None)
+        self._store(counted, number, number, note)
         written = observation.get["rows"]
         logger.info("%d rows written to %s as part %d", written, self.path, number)
         return written
 
+    def _store(self, rows: DataFrame, first: int, number: int, note: dict | None = None) -> None:
+        folder = f"{self.path}/{number - number % PARTS_PER_SHELF:010d}/{number:010d}-{first}-{uuid.uuid4().hex[:8]}"
+        if note:
+            write_bytes(self.spark, f"{folder}/_note.json", json.dumps(note).encode())
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=self.partition_by or None)
+
 
 class SnapshotTable(PartedTable):
     """A table whose every part replaces the one before."""
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is, or as it was after part ``through``."""
-        return self._read(next(([folder] for _, folder in self._parts(through)), []))
+        return self._read(next(([part.folder] for part in self._parts(through)), []))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the content with rows, which may be derived from it, and return what is stored."""
@@ -95,30 +138,62 @@ class SnapshotTable(PartedTable):
 
     def superseded(self, keep: int = 2) -> list[str]:
         """The complete parts that are older than the newest ``keep``."""
-        return [folder for _, folder in self._parts()][keep:]
+        return [part.folder for part in self._parts()][keep:]
 
 
 class AppendTable(PartedTable):
-    """A table made of all its parts."""
+    """A table made of all its parts.
+
+    A write that completes one of ``merged_spans`` also stores that span as a single part, sorted by ``sort_by``,
+    which readers take from then on. Part 1 is left alone, since it is often a large initial load.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        sort_by: Sequence[str] = (),
+        merged_spans: Sequence[int] = MERGED_SPANS,
+    ):
+        super().__init__(spark, path, schema)
+        self.sort_by, self.merged_spans = list(sort_by), merged_spans
+
+    def folders(self, through: int | None = None, after: int = 0) -> list[str]:
+        return [part.folder for part in self._parts(through, after)]
 
     def read(self, through: int | None = None, after: int = 0) -> DataFrame:
         """The rows of the parts numbered above ``after`` and up to ``through``."""
-        folders = []
-        for number, folder in self._parts(through):
-            if number <= after:
-                break
-            folders.append(folder)
-        return self._read(folders)
+        return self._read(self.folders(through, after))
 
     def part(self, number: int) -> DataFrame:
         return self.read(through=number, after=number - 1)
 
+    def write(self, rows: DataFrame, number: int | None = None, note: dict | None = None) -> int:
+        number = number or self.latest() + 1
+        written = super().write(rows, number, note)
+        if span := next((span for span in self.merged_spans if number % span == 0), None):
+            self._merge(max(number - span, 1), number)
+        return written
+
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows, unless that part is there already, and return the part as it is stored."""
         number = number or self.latest() + 1
         self.write(rows, number)
         return self.part(number)
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders that are no longer needed to read the whole table as of its newest ``keep`` parts."""
+        oldest = self.latest() - keep
+        needed = self.folders(oldest)
+        return [part.folder for part in self._folders(oldest) if part.folder not in needed]
+
+    def _merge(self, after: int, through: int) -> None:
+        if len(folders := self.folders(through, after)) > 1:
+            rows, order = self._read(folders), self.sort_by
+            packed = rows.repartitionByRange(*order).sortWithinPartitions(order) if order else rows.hint("rebalance")
+            self._store(packed, after + 1, through)
+
 
 class UpsertTable:
     """A keyed table that takes small updates without being rewritten for each.
@@ -138,7 +213,7 @@ class UpsertTable:
         sort_by: Sequence[str] = (),
     ):
         self.base = SnapshotTable(spark, f"{path}/base", schema)
-        self.updates = AppendTable(spark, f"{path}/updates", schema)
+        self.updates = AppendTable(spark, f"{path}/updates", schema, merged_spans=())
         self.merge, self.compact_every, self.sort_by = merge, compact_every, list(sort_by)
 
     def unmerged(self, through: int | None = None) -> DataFrame:
@@ -156,6 +231,11 @@ class UpsertTable:
         if number - self.base.latest() >= self.compact_every:
             self.base.write(self._sorted(self.read(number)), number)
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The bases and updates that are no longer needed to read the table as of its newest ``keep`` updates."""
+        base = self.base.latest(self.updates.latest() - keep)
+        return [part.folder for part in (*self.base._folders(base - 1), *self.updates._folders(base))]
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
 

@@ -13,6 +13,8 @@ DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTA
 
 
 def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
