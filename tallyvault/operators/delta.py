@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.clock import instant, load_mark, slot_number
 from tallyvault.functions.columns import exprs
 from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
-from tallyvault.operators.skew import HotKeys, anti_join, lookup_join, semi_join
+from tallyvault.operators.skew import HotKeys, anti_join, dictionary_join, lookup_join, semi_join
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize, materialize_counted
@@ -24,8 +24,8 @@ def stage_changes(log: DataFrame) -> DataFrame:
 
 
 def with_load(stage: DataFrame) -> DataFrame:
-    """Add ``load_dttm``, the scheduled load that first sees each row."""
-    return stage.withColumn("load_dttm", load_mark("landed_dttm"))
+    """Add ``load_dttm``, the scheduled load that first sees each row, unless the rows have their load already."""
+    return stage if "load_dttm" in stage.columns else stage.withColumn("load_dttm", load_mark("landed_dttm"))
 
 
 def _capture_time() -> Column:
@@ -56,13 +56,15 @@ def captured_with(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows whose ``capture_date`` allows them to share a fingerprint with a row of the batch.
 
     The batch's distinct days, few however large it is, become a literal filter. That reaches the scan of a
-    table stored ``by_capture_date``.
+    table stored ``by_capture_date``. Only the fingerprints that fix no day are searched for on all days.
     """
     days = [row[0] for row in batch.select(capture_date()).distinct().collect()]
-    if None in days:
-        return stored
     day = F.col("capture_date") if "capture_date" in stored.columns else capture_date()
-    return stored.where(day.isNull() | day.isin(exprs(*(f"DATE '{listed}'" for listed in days))))
+    is_near = day.isNull() | day.isin(exprs(*(f"DATE '{listed}'" for listed in days if listed)))
+    if None not in days or "hash" not in stored.columns:
+        return stored.where(is_near)
+    undated = materialize(stage_changes(batch.where(capture_date().isNull())).select("hash").distinct())
+    return stored.where(is_near).union(dictionary_join(stored.where(~is_near), undated, ["hash"], "left_semi"))
 
 
 def detect_new_changes(
@@ -76,7 +78,7 @@ def detect_new_changes(
     With ``apart``, id and hash are looked up separately, so a known account's change is taken for loaded
     if any account has loaded the same fingerprint. With ``pair``, both must stand on one history row.
     """
-    hot = HotKeys.find(stage.select("id"), stage.select("hash"), stage.select("id", "hash"))
+    hot = HotKeys.find_in(stage, ["id"], ["hash"], ["id", "hash"])
     same_days = captured_with(history, stage)
     if match == "pair":
         delta = anti_join(stage, same_days, ["id", "hash"], hot=hot)
@@ -102,20 +104,26 @@ def _triage(rows: DataFrame, known_versions: DataFrame | None = None) -> _Triage
     """Sort out the few rows whose fingerprint has to be looked up, so that only those are shuffled.
 
     Most rows land in time for the first load after their capture, and no equal fingerprint can be loaded
-    sooner than that. If any row defies this, for instance by landing before its capture, all are doubtful.
+    sooner than that. A row that defies this, for instance by landing before its capture, casts doubt on the
+    rows with its fingerprint and on no others.
     """
-    timed = rows.withColumns({"lateness": _slots_since_capture("landed_dttm"), "captured": _capture_time()})
-    loaded_early = _slots_since_capture("load_dttm") < 1
-    (late, counts), known_early, hot = side_by_side(
+    timed = rows.withColumns({"lateness": _slots_since_capture("load_dttm") - 1, "captured": _capture_time()})
+    known = rows.where("false") if known_versions is None else known_versions
+    known_early = known.where(_slots_since_capture("load_dttm") < 1).select("hash")
+    (late, counts), any_known_early, hot = side_by_side(
         rows.sparkSession,
         lambda: materialize_counted(timed.where("lateness != 0"), early="lateness < 0"),
-        lambda: known_versions is not None and not known_versions.where(loaded_early).isEmpty(),
-        lambda: HotKeys.find(timed.select("captured"), timed.select("id"), timed.select("hash")),
+        lambda: known_versions is not None and not known_early.isEmpty(),
+        lambda: HotKeys.find_in(timed, ["captured"], ["id"], ["hash"]),
     )
-    if counts["early"] or known_early:
-        return _Triage(rows.where("false"), rows, rows, hot)
+    in_time = timed.where("lateness = 0")
     rivals = stage_changes(semi_join(timed.drop("hash"), late, ["captured"], hot=hot))
-    return _Triage(timed.where("lateness = 0"), late, rivals, hot)
+    if not (counts["early"] or any_known_early):
+        return _Triage(in_time, late, rivals, hot)
+    early = materialize(late.where("lateness < 0").select("hash").union(known_early).distinct())
+    contested = materialize(dictionary_join(in_time, early, ["hash"], "left_semi"))
+    rivals = rivals.unionByName(anti_join(contested, late, ["captured"], hot=hot))
+    return _Triage(dictionary_join(in_time, early, ["hash"], "left_anti"), late.union(contested), rivals, hot)
 
 
 def new_rows(
@@ -125,6 +133,7 @@ def new_rows(
 
     The first load that meets an id or a fingerprint always takes it, so a row is new exactly when its load
     is the first for its id or for its hash. ``known_ids`` and ``known_versions`` come from earlier loads.
+    A column ``recovered`` is passed on.
     """
     rows = with_load(stage)
     if known_versions is not None:
@@ -136,11 +145,12 @@ def new_rows(
             firsts = firsts.join(known.select(key).distinct(), key, "left_anti")
         doubtful = lookup_join(doubtful, firsts, [key], hot=hot)
     admitted = doubtful.where("load_dttm IN (first_id_load, first_hash_load)")
-    return certain.selectExpr(*schemas.DELTA.names).union(admitted.selectExpr(*schemas.DELTA.names))
+    columns = [name for name in (*schemas.DELTA.names, "recovered") if name in rows.columns]
+    return certain.selectExpr(*columns).union(admitted.selectExpr(*columns))
 
 
 def _first_loads(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(load_mark(F.min("landed_dttm")).alias(f"first_{key}_load"))
+    return rows.groupBy(key).agg(F.expr(f"min(load_dttm) AS first_{key}_load"))
 
 
 def lost_changes(stage: DataFrame) -> DataFrame:

@@ -54,17 +54,18 @@ def apply_history(history: DataFrame, delta: DataFrame) -> DataFrame:
     return expire_versions(history.unionByName(open_versions(delta).select(*history.columns)), ending_loads(delta))
 
 
-def as_open(versions: DataFrame) -> DataFrame:
+def as_open(versions: DataFrame, *further_columns: str) -> DataFrame:
     """Stored versions in the shape of history, before any of them is ended."""
-    return versions.withColumn("valid_to_dttm", instant(OPEN_END_TIME)).selectExpr(*schemas.HISTORY.names)
+    opened = versions.withColumn("valid_to_dttm", instant(OPEN_END_TIME))
+    return opened.selectExpr(*schemas.HISTORY.names, *further_columns)
 
 
-def with_validity(versions: DataFrame) -> DataFrame:
+def with_validity(versions: DataFrame, *further_columns: str) -> DataFrame:
     """History as its readers see it, from all stored versions.
 
     The endings are stored first: knowing their size, Spark leaves the wide versions unshuffled if it can.
     """
-    return expire_versions(as_open(versions), materialize(ending_loads(versions)))
+    return expire_versions(as_open(versions, *further_columns), materialize(ending_loads(versions)))
 
 
 def without_overlaps(history: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def load_journal(
         delta.groupBy("id", "load_dttm")
         .agg(*exprs("count(*) AS new_rows", f"bool_or({ENDS_VERSIONS}) AS ends"))
         .selectExpr("*", "load_dttm > min(load_dttm) OVER (PARTITION BY id) AS is_later")
-        .join(known_ids.selectExpr("id", "true AS is_known"), "id", "left")
+        .join(known_ids.selectExpr("id", "true AS is_known").distinct(), "id", "left")
         .groupBy("load_dttm")
         .agg(*exprs("sum(new_rows) AS new_rows", "count_if(ends AND (is_later OR is_known)) AS expired_ids"))
     )

@@ -56,6 +56,20 @@ def add_up(tally: DataFrame) -> DataFrame:
     return tally.groupBy(key).agg(*(F.expr(f"sum({name}) AS {name}") for name in map(quoted, counts)))
 
 
+def taken_back(tally: DataFrame) -> DataFrame:
+    """The tally rows that cancel these when they are added up."""
+    key, *counts = map(quoted, tally.columns)
+    return tally.selectExpr(key, *(f"-{name} AS {name}" for name in counts))
+
+
+def by_closure(accounts: DataFrame) -> DataFrame:
+    """An ``account_tally`` with all accounts that were ever closed under id 1, and the others under id 0.
+
+    Added up, these two rows give the same ``status_ratios`` as all accounts do.
+    """
+    return accounts.withColumn("id", F.expr("IF(closed > 0, 1L, 0L)"))
+
+
 def current_records(history: DataFrame, as_of: datetime | None = None, include_deleted: bool = True) -> DataFrame:
     """The versions that end after ``as_of``, by default the open ones. Their start is not looked at."""
     end = F.col("valid_to_dttm")

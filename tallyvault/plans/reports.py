@@ -4,6 +4,9 @@
 rebuild one table straight from the change log.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.functions.columns import as_text
@@ -13,8 +16,39 @@ from tallyvault.operators.skew import HotKeys
 from tallyvault.plans.inputs import read_log
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
-from tallyvault.sources.folders import materialize
-from tallyvault.sources.stored import SnapshotTable, target_folder
+from tallyvault.sources.folders import materialize, stores_result
+from tallyvault.sources.stored import SnapshotTable, UpsertTable, target_folder
+
+
+class StatusTally:
+    """Each account's rows per status, and their totals. An update stores and sums only the accounts it touches."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.accounts = UpsertTable(spark, f"{folder}/accounts", reports.ACCOUNT_TALLY, reports.add_up)
+        self.totals = SnapshotTable(spark, f"{folder}/status_totals", reports.ACCOUNT_TALLY)
+
+    def of(self, rows: DataFrame, through: int) -> DataFrame:
+        """The stored tally rows of the ids among ``rows``, not yet added up."""
+        return self.accounts.unmerged(through).join(rows.select("id").distinct(), "id", "left_semi")
+
+    def add(self, changes: DataFrame, number: int) -> DataFrame:
+        """Take in a numbered ``account_tally``, unless it is there already; return the status ratios after it."""
+        self.accounts.upsert(changes, number)
+        changes = self.accounts.updates.part(number)
+        totals = reports.by_closure(changes)
+        if number > 1:
+            before = reports.add_up(self.of(changes, number - 1))
+            after = reports.by_closure(reports.add_up(before.union(changes)))
+            totals = self.totals.read(number - 1).union(after).union(reports.taken_back(reports.by_closure(before)))
+        return reports.status_ratios(self.totals.replace(reports.add_up(totals), number))
+
+
+class Revision(NamedTuple):
+    """Versions that a run takes back, and all the earlier versions of their accounts that still stand."""
+
+    withdrawn: DataFrame
+    standing: DataFrame
 
 
 class Reports:
@@ -31,21 +65,26 @@ class Reports:
             spark, f"{folder}/set_aside/current_records", schemas.CURRENT_RECORDS.toNullable()
         )
         self.day_tally = SnapshotTable(spark, f"{folder}/tally/days", reports.DAY_TALLY)
-        self.account_tally = SnapshotTable(spark, f"{folder}/tally/accounts", reports.ACCOUNT_TALLY)
+        self.status_tally = StatusTally(spark, f"{folder}/tally")
 
-    def tables(self) -> list[SnapshotTable]:
-        return [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
+    def tables(self) -> list[SnapshotTable | UpsertTable]:
+        own = [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
+        return [*own, self.status_tally.totals, self.status_tally.accounts]
 
-    def refresh(self, added: DataFrame, run: int, from_scratch: bool = False) -> None:
+    def refresh(self, added: DataFrame, run: int, revision: Revision | None = None) -> None:
         """Bring all tables from the previous run to this one, given the versions that it added.
 
-        History itself is not read. With ``from_scratch``, ``added`` must be all of its versions.
+        History itself is not read, and only the accounts that the run touches are worked out again.
         """
-        before = 0 if from_scratch else run - 1
+
+        def changes(tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            if revision is None:
+                return tally(added)
+            return reports.add_up(tally(added).union(reports.taken_back(tally(revision.withdrawn))))
 
         def by_day() -> None:
-            tally = self.day_tally.read(before).unionByName(reports.day_tally(added))
-            days = self.day_tally.replace(reports.add_up(tally), run)
+            tally = reports.add_up(self.day_tally.read(run - 1).unionByName(changes(reports.day_tally)))
+            days = self.day_tally.replace(tally.where("full_that_day_operations > 0"), run).coalesce(1)
             side_by_side(
                 self.spark,
                 lambda: self.store_calendar(days, run),
@@ -54,12 +93,19 @@ class Reports:
             )
 
         def by_account() -> None:
-            tally = self.account_tally.read(before).unionByName(reports.account_tally(added))
-            self.ratios.write(reports.status_ratios(self.account_tally.replace(reports.add_up(tally), run)), run)
+            self.ratios.write(self.status_tally.add(changes(reports.account_tally), run), run)
 
         def still_open() -> None:
-            was_open = self.current.read(before).union(self.set_aside.read(before))
-            self.store_current(was_open.union(reports.current_records(history.as_open(added))), run)
+            versions = reports.current_records(history.as_open(added))
+            if run == 1:
+                self.store_current(versions, run)
+                return
+            was_open, ids = self.current.read(run - 1).union(self.set_aside.read(run - 1)), added.select("id").distinct()
+            touched = was_open.join(ids, "id", "left_semi")
+            if revision is not None:
+                restated = reports.current_records(history.as_open(revision.standing))
+                touched = touched.join(revision.withdrawn.select("id").distinct(), "id", "left_anti").union(restated)
+            self.store_current(materialize(touched).union(versions), run, was_open.join(ids, "id", "left_anti"))
 
         side_by_side(self.spark, still_open, by_account, by_day)
 
@@ -69,8 +115,10 @@ class Reports:
         require_primary_key(spanning, ["date_key"], "the calendar")
         return self.calendar.replace(spanning, run)
 
-    def store_current(self, versions: DataFrame, run: int | None = None) -> DataFrame:
-        """Store those of the open versions that none of the others ends.
+    def store_current(
+        self, versions: DataFrame, run: int | None = None, untouched: DataFrame | None = None
+    ) -> DataFrame:
+        """Store those of the open versions that none of the others ends, beside those of ``untouched`` accounts.
 
         The report requires an operation, so versions without one are set aside.
         """
@@ -79,8 +127,8 @@ class Reports:
         )
 
         def store(table: SnapshotTable, condition: str) -> DataFrame:
-            ended = history.expire_versions(versions.where(condition), endings, hot)
-            return table.replace(reports.current_records(ended), run)
+            still_open = reports.current_records(history.expire_versions(versions.where(condition), endings, hot))
+            return table.replace(still_open if untouched is None else still_open.union(untouched.where(condition)), run)
 
         report, _ = side_by_side(
             self.spark,
@@ -101,30 +149,35 @@ def _reports(spark: SparkSession, target: str | None) -> Reports:
     return Reports(spark, f"{target_folder(spark, target)}/rebuilt")
 
 
+@stores_result
 def date_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the calendar from the first to the last day on which an account in history was created."""
     days = _versions(spark, source).selectExpr("to_date(create_dttm) AS date_actual").distinct()
     return _reports(spark, target).store_calendar(materialize(days))
 
 
+@stores_result
 def current_records_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the versions that are still open after the latest load, tombstones included."""
     versions = materialize(reports.current_records(_versions(spark, source)))
     return as_text(_reports(spark, target).store_current(versions), "valid_to_dttm")
 
 
+@stores_result
 def operation_totals_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the all-time numbers of inserts, updates and deletes in history."""
     days = reports.day_tally(_versions(spark, source))
     return _reports(spark, target).totals.replace(reports.operation_totals(days))
 
 
+@stores_result
 def daily_operations_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish, for each calendar day, the operations on the accounts that were created that day."""
     days = materialize(reports.day_tally(_versions(spark, source)))
     return _reports(spark, target).daily.replace(reports.daily_operations(days))
 
 
+@stores_result
 def status_ratios_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish history's rows in each status as percentages of its opened rows."""
     accounts = reports.account_tally(_versions(spark, source))

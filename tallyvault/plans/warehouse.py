@@ -4,42 +4,36 @@ Loads are due every ten minutes. A *run* takes all loads that are due and not ye
 numbered part in every table. Its journal part comes last and is the record that it is complete: readers
 look no further than the journal does, and a restart continues with the first part that is missing.
 
-A run reads only the rows that landed since the last load, however long ago they were captured. It relies on
-``landed_dttm`` being the time at which a row became visible in the log.
+A run reads only the files that hold rows it has to take, however long ago those were captured or stamped as
+landed; see ``intake``.
 """
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.functions.clock import instant, last_load_mark, load_mark, run_timestamp
+from tallyvault.functions.clock import instant, load_mark, run_timestamp
 from tallyvault.functions.columns import as_text
 from tallyvault.operators import delta, history
+from tallyvault.operators.calendar import count_each
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
-from tallyvault.plans.inputs import read_log
+from tallyvault.plans.inputs import growing_log, read_log
+from tallyvault.plans.intake import Log, due_rows
 from tallyvault.plans.reports import Reports
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
-from tallyvault.sources.folders import materialize, temporary_steps
-from tallyvault.sources.lease import exclusive_run
-from tallyvault.sources.raw import scan_partitioned
+from tallyvault.sources.folders import materialize, stores_result, temporary_steps
+from tallyvault.sources.lease import Lease, exclusive_run
 from tallyvault.sources.stored import AppendTable, SnapshotTable, publish, target_folder
 
 logger = logging.getLogger(__name__)
 
-
-def _due_rows(log: DataFrame, last_load: datetime | None, run_time: datetime) -> DataFrame:
-    """The log rows of the loads after ``last_load`` that are due at ``run_time``.
-
-    Spark cannot skip Parquet data by a ``timestamp_ntz``, so a large log should be in folders by ``landed_date``.
-    """
-    start, end = last_load or datetime.min, last_load_mark(run_time)
-    if "landed_date" in log.columns:
-        log = log.where(f"landed_date BETWEEN DATE '{start.date()}' AND DATE '{end.date()}'")
-    landed = F.col("landed_dttm")
-    return log.where((landed >= instant(start)) & (landed < instant(end))).selectExpr(*schemas.CHANGE_LOG.names)
+RECOVERED = schemas.required(recovered=schemas.BOOLEAN)
+STAGE = schemas.table(schemas.STAGE, schemas.required(load_dttm=schemas.TIME), RECOVERED)
+DELTA = schemas.table(schemas.DELTA, RECOVERED)
+VERSIONS = schemas.table(history.STORED_VERSIONS, RECOVERED)
 
 
 class Warehouse:
@@ -47,9 +41,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.stage = AppendTable(spark, f"{folder}/stage/account_changes", schemas.STAGE)
-        self.delta = SnapshotTable(spark, f"{folder}/delta/account_changes", schemas.DELTA)
-        self.versions = AppendTable(spark, f"{folder}/history/account_versions", history.STORED_VERSIONS)
+        self.stage = AppendTable(spark, f"{folder}/stage/account_changes", STAGE)
+        self.delta = SnapshotTable(spark, f"{folder}/delta/account_changes", DELTA)
+        self.versions = AppendTable(spark, f"{folder}/history/account_versions", VERSIONS, ["capture_date"])
         self.journal = AppendTable(spark, f"{folder}/journal/loads", schemas.LOAD_JOURNAL)
         self.reports = Reports(spark, folder)
 
@@ -57,67 +51,74 @@ class Warehouse:
         """One of the warehouse's tables as of the last complete run."""
         return table.read(through=self.journal.latest())
 
-    def history(self) -> DataFrame:
-        """The versions of all complete runs, with their ends."""
-        return history.with_validity(self.read(self.versions))
+    def history(self, *further_columns: str) -> DataFrame:
+        """The versions of all complete runs, with their ends, and with ``recovered`` if it is asked for."""
+        return history.with_validity(self.read(self.versions), *further_columns)
 
-    def run(self, log: DataFrame, run_time: datetime | None = None) -> None:
+    def run(self, log: Log, run_time: datetime | None = None) -> None:
         """Finish a stopped run if there is one, then do the loads that are due at ``run_time``."""
-        with exclusive_run(self.spark, self.folder), temporary_steps(self.spark):
+        with exclusive_run(self.spark, self.folder) as lease, temporary_steps(self.spark):
             if self.stage.latest() > self.journal.latest():
                 logger.warning("Resuming run %d", self.stage.latest())
                 self.load_history()
-                self.complete_run()
+                self.complete_run(lease)
             if self.stage_due_rows(log, run_timestamp(run_time)):
                 self.load_history()
-                self.complete_run()
+                self.complete_run(lease)
 
-    def stage_due_rows(self, log: DataFrame, run_time: datetime) -> int:
+    def stage_due_rows(self, log: Log, run_time: datetime) -> int:
         """Begin a run by adding the rows of its loads to the stage. Without such rows no run begins."""
-        last_load, _, _ = self._progress()
-        due = _due_rows(log, last_load, run_time)
-        return 0 if due.isEmpty() else self.stage.write(delta.stage_changes(due), self.journal.latest() + 1)
+        if not (due := due_rows(log, self.stage, run_time, self.stage.read)):
+            return 0
+        counts = Observation()
+        rows = delta.stage_changes(due.rows).observe(counts, F.expr("count_if(recovered) AS recovered"))
+        staged = self.stage.write(rows, None, due.note)
+        logger.info("%d rows staged, %d of them recovered after their load had passed", staged, counts.get["recovered"])
+        return staged
 
     def load_history(self) -> None:
         """Find the delta of the run under way and add it to history."""
         run = self.stage.latest()
         if not self.delta.has(run):
-            known = (self.reports.account_tally.read(run - 1), self.versions.read(run - 1)) if run > 1 else ()
-            self.delta.write(delta.new_rows(self.stage.part(run), *known), run)
+            staged = self.stage.part(run)
+            known = (self.reports.status_tally.of(staged, run - 1), self.versions.read(run - 1)) if run > 1 else ()
+            self.delta.write(delta.new_rows(staged, *known), run)
         self.versions.write(delta.by_capture_date(history.open_versions(self.delta.read(run))), run)
 
-    def complete_run(self) -> None:
+    def complete_run(self, lease: Lease) -> None:
         """Replace calendar and reports, then record the run's loads, which shows the run to readers."""
         run = self.stage.latest()
 
         def journal() -> DataFrame:
-            _, *totals = self._progress()
-            known_ids = self.reports.account_tally.read(run - 1)
-            return materialize(history.load_journal(self.stage.part(run), self.delta.read(run), known_ids, *totals))
+            totals = self.journal.part(run - 1).selectExpr("max(staged_rows)", "max(history_rows)")
+            added = self.delta.read(run)
+            known_ids = self.reports.status_tally.of(added, run - 1)
+            loads = history.load_journal(self.stage.part(run), added, known_ids, *(totals.first() if run > 1 else ()))
+            return materialize(loads)
 
         _, loads = side_by_side(self.spark, lambda: self.reports.refresh(self.versions.part(run), run), journal)
+        lease.confirm()
         self.journal.write(loads, run)
 
-    def _progress(self) -> tuple[datetime | None, int, int]:
-        """The last complete load, and the rows in stage and history after it."""
-        run = self.journal.latest()
-        if not run:
-            return None, 0, 0
-        last = self.journal.part(run).orderBy(F.desc("load_dttm")).first()
-        return last.load_dttm, last.staged_rows, last.history_rows
-
 
 def run_warehouse(spark: SparkSession, source: str, target: str, run_time: datetime | None = None) -> DataFrame:
     """Do the loads that are due, by default now, and return the journal. This is the job to schedule."""
     warehouse = Warehouse(spark, target)
-    warehouse.run(scan_partitioned(spark, source, "account_data_changes"), run_time)
+    warehouse.run(growing_log(spark, source), run_time)
     return warehouse.journal.read()
 
 
+def recovered_rows(spark: SparkSession, target: str) -> DataFrame:
+    """For each load of a warehouse that recovered rows which earlier runs could not see, count those rows."""
+    warehouse = Warehouse(spark, target)
+    counts = count_each({"landed_rows": "true", "recovered_rows": "recovered"})
+    return warehouse.read(warehouse.stage).groupBy("load_dttm").agg(*counts).where("recovered_rows > 0")
+
+
 def superseded_parts(spark: SparkSession, target: str, keep: int = 3) -> DataFrame:
-    """List a warehouse's old deltas and reports, which a retention job may take away."""
+    """List a warehouse's old deltas, reports and merged parts, which a retention job may take away."""
     warehouse = Warehouse(spark, target)
-    tables = [warehouse.delta, *warehouse.reports.tables()]
+    tables = [warehouse.stage, warehouse.delta, warehouse.versions, warehouse.journal, *warehouse.reports.tables()]
     return spark.createDataFrame([(folder,) for table in tables for folder in table.superseded(keep)], "folder string")
 
 
@@ -137,8 +138,8 @@ def warehouse_restart(
     target = target_folder(spark, target)
     run_warehouse(spark, source, target, initial_load)
     stopped = Warehouse(spark, target)
-    with exclusive_run(spark, target):
-        if stopped.stage_due_rows(read_log(spark, source), END_OF_LOG):
+    with exclusive_run(spark, target), temporary_steps(spark):
+        if stopped.stage_due_rows(growing_log(spark, source), END_OF_LOG):
             stopped.load_history()
     run_warehouse(spark, source, target, END_OF_LOG)
     return history.versions_per_account(Warehouse(spark, target).history())
@@ -150,6 +151,7 @@ def stage_change_log(spark: SparkSession, source: str, target: str | None = None
     return publish(stage, target, "staged_log", schemas.STAGE)
 
 
+@stores_result
 def detect_new_changes(
     spark: SparkSession, source: str, target: str | None = None, loaded_until: datetime = DUMP_TIME
 ) -> DataFrame:
@@ -161,23 +163,38 @@ def detect_new_changes(
     return publish(delta.detect_new_changes(later, loaded, load_time), target, "catch_up_delta", schemas.DELTA)
 
 
-def merge_into_history(versions: AppendTable, log: DataFrame, run_time: datetime) -> int:
-    """Add the due loads that come after the last stored one. Returns the number of new versions."""
-    stored = versions.read()
-    last_load = stored.agg(F.max("load_dttm")).first()[0] if versions.latest() else None
-    staged = delta.stage_changes(_due_rows(log, last_load, run_time))
-    added = delta.new_rows(staged, stored, stored) if last_load else delta.new_rows(staged)
-    return versions.write(delta.by_capture_date(history.open_versions(added)))
+class HistoryTable:
+    """History without the other layers. Its ids are kept beside it, so that a load needn't read it for them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.versions = AppendTable(spark, f"{folder}/account_versions", history.STORED_VERSIONS, ["capture_date"])
+        self.ids = AppendTable(spark, f"{folder}/account_ids", schemas.CHANGE[:1])
+
+    def merge(self, log: Log, run_time: datetime) -> int:
+        """Add the versions of the log rows that are due and were not taken yet. Returns how many there are."""
+        if not (due := due_rows(log, self.versions, run_time)):
+            return 0
+        with temporary_steps(self.spark):
+            known = (self._known_ids(), self.versions.read()) if self.versions.latest() else ()
+            added = history.open_versions(delta.new_rows(delta.stage_changes(due.rows), *known))
+            return self.versions.write(delta.by_capture_date(added), None, due.note)
+
+    def _known_ids(self) -> DataFrame:
+        """All ids in history, after listing those that its newest parts brought."""
+        recent = self.versions.read(after=self.ids.latest()).select("id").distinct()
+        self.ids.write(recent.join(self.ids.read(), "id", "left_anti"), self.versions.latest())
+        return self.ids.read()
 
 
 def account_history_load(
     spark: SparkSession, source: str, target: str | None = None, initial_load: datetime = DUMP_TIME
 ) -> DataFrame:
     """Keep history alone, without the other layers: store the initial load, then merge in the rest."""
-    versions = AppendTable(spark, f"{target_folder(spark, target)}/account_versions", history.STORED_VERSIONS)
+    table = HistoryTable(spark, target_folder(spark, target))
     for run_time in (initial_load, END_OF_LOG):
-        merge_into_history(versions, scan_partitioned(spark, source, "account_data_changes"), run_time)
-    return as_text(history.with_validity(versions.read()), "valid_to_dttm")
+        table.merge(growing_log(spark, source), run_time)
+    return as_text(history.with_validity(table.versions.read()), "valid_to_dttm")
 
 
 def lost_changes_audit(spark: SparkSession, source: str) -> DataFrame:

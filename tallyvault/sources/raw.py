@@ -7,14 +7,9 @@ from tallyvault.functions.columns import quoted
 from tallyvault.sources.schemas import RAW_TABLES
 
 
-def scan_partitioned(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table with its declared columns, followed by any that its subfolders are partitioned by."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(f"{folder}/{name}.parquet")
-
-
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The raw table ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    rows = scan_partitioned(spark, folder, name)
+    rows = spark.read.schema(RAW_TABLES[name]).parquet(f"{folder}/{name}.parquet")
     return rows if rows.columns == RAW_TABLES[name].names else rows.select(RAW_TABLES[name].names)
 
 

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyvault.plans.reports import operation_totals_report
 from tallyvault.session import side_by_side
-from tallyvault.sources import catalog, schemas
+from tallyvault.sources import catalog, schemas, stored
 from tallyvault.sources.delimited import read_delimited, write_delimited
 from tallyvault.sources.folders import exists, materialize, materialize_counted, scratch_folder, temporary_steps
 from tallyvault.sources.lease import RunInProgress, exclusive_run
@@ -49,12 +50,25 @@ def test_a_part_is_appended_once_and_only_when_complete(spark, target):
     table = AppendTable(spark, target, PAIRS)
     for number, row in [(1, (1, "a")), (2, (2, "b")), (2, (2, "retried")), (3, (3, "interrupted"))]:
         table.write(frame(spark, [row], PAIRS), number)
-    next(Path(target).glob("0000000003-*/_SUCCESS")).unlink()
+    next(Path(target).glob("*/0000000003-*/_SUCCESS")).unlink()
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
     assert_same_rows(table.append(frame(spark, [(3, "c")], PAIRS)), [(3, "c")])
     assert_same_rows(table.read(after=1), [(2, "b"), (3, "c")])
 
 
+def test_merged_parts_stand_in_for_the_small_ones(spark, target, monkeypatch):
+    monkeypatch.setattr(stored, "PARTS_PER_SHELF", 3)
+    table = AppendTable(spark, target, PAIRS, ["key"], merged_spans=(4, 2))
+    for number in range(1, 8):
+        table.write(frame(spark, [(number, None)], PAIRS), note={"mark": number})
+    assert len(table.folders()) == 4
+    for after, through in [(0, 7), (2, 7), (0, 3), (3, 6), (5, 5)]:
+        assert_same_rows(table.read(through, after), [(key, None) for key in range(after + 1, through + 1)])
+    assert table.note(4) == {"mark": 4}
+    assert not {*table.superseded(keep=2)} & {*table.folders(7), *table.folders(6)}
+    assert len(table.superseded(keep=2)) == 3
+
+
 def test_upserts_give_the_same_table_across_compactions(spark, target):
     schema = schemas.table(schemas.required(key=schemas.LONG, total=schemas.LONG))
     table = UpsertTable(spark, target, schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), 2)
@@ -66,10 +80,10 @@ def test_upserts_give_the_same_table_across_compactions(spark, target):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    stored, counts = materialize_counted(spark.range(10), odd="id % 2 = 1")
+    step, counts = materialize_counted(spark.range(10), odd="id % 2 = 1")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert counts == {"rows": 10, "odd": 5}
-    assert stored.count() == 10
+    assert step.count() == 10
     assert scratch_folder(spark, "any").startswith(root)
 
 
@@ -82,6 +96,13 @@ def test_temporary_steps_are_removed_and_others_stay(spark):
     assert lasting.count() == 3
 
 
+def test_a_job_that_stores_its_result_leaves_no_steps_behind(spark, awkward_source, tmp_path, target):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path / "shared"))
+    assert operation_totals_report(session, awkward_source, target).count() == 1
+    assert (tmp_path / "shared").exists() and not list((tmp_path / "shared").rglob("*.parquet"))
+
+
 def test_only_one_run_holds_the_lease(spark, target):
     with exclusive_run(spark, target), pytest.raises(RunInProgress), exclusive_run(spark, target):
         pass

@@ -1,8 +1,10 @@
 """The scheduled load: a worked example, a load-by-load model, and runs that are regrouped, repeated or stopped."""
 
+import os
 from datetime import timedelta
 from decimal import Decimal
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -12,17 +14,19 @@ from tallyvault.operators import delta, history, reports
 from tallyvault.operators.calendar import conditional_counts
 from tallyvault.plans import reports_sql, warehouse_sql
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
-from tallyvault.plans.inputs import read_log
+from tallyvault.plans.inputs import growing_log, read_log
 from tallyvault.plans.warehouse import (
+    HistoryTable,
     Warehouse,
     account_history_load,
+    recovered_rows,
     run_warehouse,
     stage_change_log,
     superseded_parts,
 )
 from tallyvault.sources import schemas
-from tallyvault.sources.lease import RunInProgress, exclusive_run
-from tallyvault.sources.stored import PartedTable
+from tallyvault.sources.lease import LeaseLost, RunInProgress, exclusive_run
+from tallyvault.sources.stored import PartedTable, SnapshotTable
 from tests.awkward import awkward_log
 from tests.build import day, frame, time, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, bag
@@ -126,7 +130,7 @@ def test_a_run_with_nothing_new_changes_nothing(spark, example):
 
 def test_only_replaced_tables_have_superseded_parts(spark, example):
     folders = [row.folder for row in superseded_parts(spark, example.folder, keep=1).collect()]
-    assert len(folders) == 1 + len(example.reports.tables())
+    assert len(folders) == 1 + sum(isinstance(table, SnapshotTable) for table in example.reports.tables())
     assert all("/0000000001-" in folder for folder in folders)
 
 
@@ -160,7 +164,7 @@ def test_loading_at_once_equals_loading_one_by_one(spark, tmp_path, log):
 
 def assert_complete(warehouse, source):
     stated = [
-        (warehouse.read(warehouse.stage), warehouse_sql.STAGED_LOG_SQL),
+        (warehouse.read(warehouse.stage).select(schemas.STAGE.names), warehouse_sql.STAGED_LOG_SQL),
         (warehouse.read(warehouse.journal), warehouse_sql.LOAD_JOURNAL_SQL),
         (as_text(warehouse.history(), "valid_to_dttm"), warehouse_sql.HISTORY_SQL),
         (as_text(warehouse.read(warehouse.reports.current), "valid_to_dttm"), reports_sql.CURRENT_RECORDS_SQL),
@@ -197,16 +201,62 @@ def test_a_run_stopped_at_every_step_ends_like_an_undisturbed_one(spark, awkward
     assert_same_rows(warehouse.read(warehouse.reports.set_aside), open_without_operation)
 
 
-def test_a_run_opens_only_the_days_of_a_partitioned_log_that_are_due(spark, tmp_path, target):
+def deliver(spark, source, rows, mode="append"):
+    frame(spark, rows, schemas.CHANGE_LOG).write.mode(mode).parquet(f"{source}/account_data_changes.parquet")
+
+
+def test_a_run_does_not_open_the_files_that_are_done(spark, tmp_path, target):
     log = frame(spark, EXAMPLE, schemas.CHANGE_LOG).selectExpr("*", "to_date(landed_dttm) AS landed_date")
     log.write.partitionBy("landed_date").parquet(str(tmp_path / "account_data_changes.parquet"))
     assert read_log(spark, str(tmp_path)).columns == schemas.CHANGE_LOG.names
     run_warehouse(spark, str(tmp_path), target, time("2023-05-07T12:00"))
     for loaded in tmp_path.glob("*/landed_date=2023-05-05/*.parquet"):
-        loaded.write_text("made unreadable for this test")
+        # Made unreadable for this test, though it looks unchanged.
+        status = loaded.stat()
+        loaded.write_bytes(bytes(status.st_size))
+        os.utime(loaded, ns=(status.st_atime_ns, status.st_mtime_ns))
     assert max(run_warehouse(spark, str(tmp_path), target).collect()).history_rows == len(EXAMPLE)
 
 
+@pytest.mark.parametrize("rewritten", [False, True], ids=["appended", "rewritten"])
+def test_rows_that_show_after_their_load_are_recovered_once(spark, tmp_path, target, rewritten):
+    source, warehouse, alone = str(tmp_path), Warehouse(spark, target), HistoryTable(spark, f"{target}/alone")
+    slow = [change(3, "closed", "U", "2023-05-08T09:09"), EXAMPLE[0]]
+
+    def run(clock):
+        run_warehouse(spark, source, target, time(f"2023-05-08T{clock}"))
+        alone.merge(growing_log(spark, source), time(f"2023-05-08T{clock}"))
+
+    deliver(spark, source, EXAMPLE)
+    run("09:10")
+    run("09:30")
+    deliver(spark, source, *((EXAMPLE + slow, "overwrite") if rewritten else (slow,)))
+    run("10:00")
+    run("10:10")
+
+    recovery = time("2023-05-08T09:40")
+    assert warehouse.journal.latest() == 2
+    assert_same_rows(recovered_rows(spark, target), [(recovery, 2, 2)])
+    assert bag(warehouse.history("recovered").where("recovered"), "id", "load_dttm") == bag([(3, recovery)])
+    assert warehouse.read(warehouse.reports.totals).collect() == [(3, 4, 1)]
+    assert_same_rows(alone.versions.read(), warehouse.versions.read().drop("recovered"))
+
+
+def test_a_run_that_has_lost_its_lease_writes_no_journal(spark, target, monkeypatch):
+    warehouse = Warehouse(spark, target)
+    monkeypatch.setattr(warehouse.reports, "refresh", lambda *_: Path(target, "_leases", "2").touch())
+    with pytest.raises(LeaseLost):
+        warehouse.run(frame(spark, EXAMPLE, schemas.CHANGE_LOG), LAST_LOAD)
+    assert warehouse.journal.latest() == 0
+
+
+def test_an_odd_row_casts_doubt_only_on_its_own_fingerprint(spark):
+    early = change(9, "closed", "U", "2023-05-08T09:00", landed="2023-05-08T08:59:59")
+    log = frame(spark, [*EXAMPLE, early, change(8, "opened", "", "2023-05-06T10:00")], schemas.CHANGE_LOG)
+    triage = delta._triage(delta.with_load(delta.stage_changes(log)))
+    assert bag(triage.doubtful, "id", "status_nm") == bag([(1, "closed"), (9, "closed"), (8, "opened")])
+
+
 def test_an_empty_log_gives_empty_history_and_zero_totals(spark, tmp_path):
     versions = delta.new_rows(delta.stage_changes(read_log(spark, write_tables(tmp_path))))
     assert reports.daily_operations(reports.day_tally(versions)).collect() == []
