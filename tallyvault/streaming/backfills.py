@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyvault.functions.columns import as_text
 from tallyvault.plans.defaults import RUN_TIME
-from tallyvault.plans.inputs import read_contacts, read_log, read_master_data
-from tallyvault.sources.raw import scan_table
+from tallyvault.plans.inputs import growing_log, read_master_data
+from tallyvault.sources.folders import stores_result
+from tallyvault.sources.growing import GrowingTable
 from tallyvault.sources.stored import target_folder
 from tallyvault.streaming.changes import BurstSink, OperationWindowSink, QuickClosureSink, ReplicaSink, StatusRatioSink
 from tallyvault.streaming.history import HistorySink
@@ -19,8 +20,7 @@ from tallyvault.streaming.sink import StreamSink
 
 
 def _from_log(sink: type[StreamSink], spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    log = read_log(spark, source)
-    return sink(spark, target_folder(spark, target)).backfill(log, "landed_dttm")
+    return sink(spark, target_folder(spark, target)).backfill(growing_log(spark, source), "landed_dttm")
 
 
 def stream_account_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -53,15 +53,16 @@ def stream_quick_closures(spark: SparkSession, source: str, target: str | None =
     return _from_log(QuickClosureSink, spark, source, target)
 
 
+@stores_result
 def stream_master_contacts(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Stream the contacts into a register of each customer's contact values."""
     sink = ContactRegisterSink(spark, target_folder(spark, target), read_master_data(spark, source, run_time))
-    return sink.backfill(read_contacts(spark, source), "processed_dttm")
+    return sink.backfill(GrowingTable.raw(spark, source, "counterparty_contact"), "processed_dttm")
 
 
 def stream_model_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the feed's lines into the party, account and link tables, and sum up what they hold."""
     sink = ModelFeedSink(spark, target_folder(spark, target))
-    return sink.backfill(scan_table(spark, source, "model_feed"), "line_id")
+    return sink.backfill(GrowingTable.raw(spark, source, "model_feed"), "line_id")

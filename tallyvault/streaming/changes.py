@@ -11,6 +11,7 @@ from tallyvault.operators.calendar import count_each
 from tallyvault.operators.changes import CHANGE_COLUMNS, IS_CHANGE
 from tallyvault.operators.periods import number_islands
 from tallyvault.operators.skew import lookup_join
+from tallyvault.plans.reports import StatusTally
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
@@ -32,7 +33,7 @@ class SeenRows(AppendTable):
     """The distinct log rows so far, landing time aside, by which redeliveries are recognised."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/seen_rows", SEEN_ROWS)
+        super().__init__(spark, f"{folder}/seen_rows", SEEN_ROWS, ["capture_date"])
 
     def record(self, batch: DataFrame, number: int) -> DataFrame:
         """Store and return the batch's rows that are new, or that landed before their known copies.
@@ -96,15 +97,15 @@ class StatusRatioSink(StreamSink):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = SeenRows(spark, folder)
-        self.tally = UpsertTable(spark, f"{folder}/account_tally", reports.ACCOUNT_TALLY, reports.add_up)
+        self.tally = StatusTally(spark, f"{folder}/tally")
         self.report = SnapshotTable(spark, f"{folder}/status_ratios", schemas.STATUS_RATIOS)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        self.tally.upsert(reports.account_tally(self.seen.record(batch, number).where(IS_NEW)), number)
-        self.report.write(reports.status_ratios(self.tally.read(number)), number)
+        added = reports.account_tally(self.seen.record(batch, number).where(IS_NEW))
+        self.report.write(self.tally.add(added, number), number)
 
     def read(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read() if self.report.latest() else reports.status_ratios(self.tally.totals.read(0))
 
 
 def _day_before(rows: DataFrame) -> Column:
@@ -161,7 +162,7 @@ class QuickClosureSink(StreamSink):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = SeenRows(spark, folder)
-        self.alerts = AppendTable(spark, f"{folder}/quick_closures", ALERTS)
+        self.alerts = AppendTable(spark, f"{folder}/quick_closures", ALERTS, ["closed_date"])
 
     def merge(self, batch: DataFrame, number: int) -> None:
         matchable = batch.where("create_dttm IS NOT NULL AND updated_dttm IS NOT NULL")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs, packed
 from tallyvault.operators import delta, history
-from tallyvault.plans.reports import Reports
+from tallyvault.operators.skew import dictionary_join
+from tallyvault.plans.reports import Reports, Revision
 from tallyvault.sources import schemas
+from tallyvault.sources.folders import materialize
 from tallyvault.sources.stored import AppendTable
 from tallyvault.streaming.sink import StreamSink
 
@@ -28,18 +30,16 @@ class HistorySink(StreamSink):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = AppendTable(spark, f"{folder}/history/account_versions", STREAMED_VERSIONS)
+        self.versions = AppendTable(spark, f"{folder}/history/account_versions", STREAMED_VERSIONS, ["capture_date"])
         self.reports = Reports(spark, folder)
 
     def merge(self, batch: DataFrame, number: int) -> None:
         added = self.versions.append(self._new_versions(batch, number), number)
-        if added.where(IS_REPLACEMENT).isEmpty():
-            self.reports.refresh(added, number)
-        else:
-            self.reports.refresh(self._standing_versions(number), number, from_scratch=True)
+        replacements = added.where(IS_REPLACEMENT)
+        self.reports.refresh(added, number, None if replacements.isEmpty() else self._revision(replacements, number))
 
     def read(self) -> DataFrame:
-        return history.with_validity(self._standing_versions())
+        return history.with_validity(_standing(self.versions.read()))
 
     def _new_versions(self, batch: DataFrame, number: int) -> DataFrame:
         copy = packed(["landed_dttm", *delta.HASHED_COLUMNS]).alias("copy")
@@ -55,7 +55,18 @@ class HistorySink(StreamSink):
         )
         return delta.by_capture_date(history.open_versions(delta.with_load(earliest)))
 
-    def _standing_versions(self, through: int | None = None) -> DataFrame:
-        versions = self.versions.read(through)
-        replaced = versions.where(IS_REPLACEMENT).selectExpr("id", "hash", "replaces_batch_no AS batch_no")
-        return versions if replaced.isEmpty() else versions.join(replaced, replaced.columns, "left_anti")
+    def _revision(self, replacements: DataFrame, number: int) -> Revision:
+        """What the replacements take back. Only the versions of their own accounts are looked at again."""
+        affected = materialize(replacements.select("id").distinct())
+        earlier = _standing(materialize(dictionary_join(self.versions.read(number - 1), affected, ["id"], "left_semi")))
+        replaced = _replaced_by(replacements)
+        return Revision(*(earlier.join(replaced, replaced.columns, how) for how in ("left_semi", "left_anti")))
+
+
+def _replaced_by(versions: DataFrame) -> DataFrame:
+    return versions.where(IS_REPLACEMENT).selectExpr("id", "hash", "replaces_batch_no AS batch_no")
+
+
+def _standing(versions: DataFrame) -> DataFrame:
+    replaced = _replaced_by(versions)
+    return versions if replaced.isEmpty() else versions.join(replaced, replaced.columns, "left_anti")

@@ -1,6 +1,8 @@
 """What all streaming jobs share: starting, resuming, and backfilling from a stored table."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,30 +10,57 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyvault.functions.clock import LOAD_MINUTES
-from tallyvault.sources.folders import exists, temporary_steps
-from tallyvault.sources.lease import exclusive_run
+from tallyvault.sources.folders import list_folder, open_path, temporary_steps
+from tallyvault.sources.growing import GrowingTable
+from tallyvault.sources.lease import Lease, exclusive_run
+from tallyvault.sources.stored import PartedTable
 
 BACKFILL_BATCHES = 3
 
-# A long backlog is worked off in batches of this many files, so that a failure costs one batch at most.
-FILES_PER_BATCH = 10_000
+# A long backlog is worked off in batches of so many files, so that a failure costs one batch at most. By default
+# Spark would pass over files that are a week older than the newest; here none is too old.
+FILE_SOURCE = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder)
+    """The Parquet files that arrive in a folder, at any depth, as a stream with a declared schema."""
+    return spark.readStream.schema(schema).options(**FILE_SOURCE).parquet(folder)
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """All rows in about equal parts that follow each other in a never-null column."""
-    shares = [step / parts for step in range(1, parts)]
-    cuts = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] if shares else None
-    deliveries = []
-    for cut in cuts or []:
-        is_due = F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType)
-        deliveries.append(rows.where(is_due))
-        rows = rows.where(~is_due)
-    return [*deliveries, rows]
+class Deliveries(PartedTable):
+    """Copies of a table's files, cut into batches that wait to be handed to a stream.
+
+    One write stores all batches of the files that are new, with the list of the files copied so far. So a row is
+    copied exactly once, wherever the cuts fall and whenever a run is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/deliveries", partition_by=["batch"])
+        self.inbox = f"{folder}/inbox"
+        files, inbox = open_path(spark, self.inbox)
+        files.mkdirs(inbox)
+
+    def prepare(self, table: GrowingTable, arrival: str, batches: int) -> None:
+        """Cut the rows of the table's new files into about equal batches that follow each other in ``arrival``."""
+        files = table.files()
+        if new_files := files - set(self.note(self.latest()).get("files", ())):
+            rows = table.read(new_files).drop("file")
+            shares = [step / batches for step in range(1, batches + 1)]
+            (cuts,) = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
+            passed = (F.col(arrival) > F.lit(cut).cast(table.schema[arrival].dataType) for cut in cuts or ())
+            batch = sum((is_past.cast("int") for is_past in passed), F.lit(0))
+            self.write(rows.withColumn("batch", batch).hint("rebalance", "batch"), None, {"files": sorted(files)})
+
+    def hand_over(self) -> Iterator[None]:
+        """Move the waiting batches to the inbox, pausing after each."""
+        for part in islice(self._parts(), 1):
+            for name in list_folder(self.spark, part.folder):
+                if name.startswith("batch="):
+                    files, waiting = open_path(self.spark, f"{part.folder}/{name}")
+                    _, delivered = open_path(self.spark, f"{self.inbox}/{part.number}-{name.removeprefix('batch=')}")
+                    if not files.rename(waiting, delivered):
+                        raise OSError(f"{waiting} could not be moved to {delivered}")
+                    yield
 
 
 class StreamSink(ABC):
@@ -48,10 +77,12 @@ class StreamSink(ABC):
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
 
-    def start(self, stream: DataFrame, continuously: bool = False) -> StreamingQuery:
+    def start(self, stream: DataFrame, continuously: bool = False, lease: Lease | None = None) -> StreamingQuery:
         """Go on from the checkpoint, either every ten minutes or until the backlog is done."""
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            if lease:
+                lease.confirm()
             with temporary_steps(self.spark):
                 self.merge(batch, batch_id + 1)
 
@@ -61,19 +92,26 @@ class StreamSink(ABC):
 
     def follow(self, inbox: str, schema: StructType, continuously: bool = False) -> DataFrame:
         """Stream a folder's files until the stream ends, as the only run on this sink, and return the result."""
-        with exclusive_run(self.spark, self.folder):
-            self.start(read_stream(self.spark, inbox, schema), continuously).awaitTermination()
+        with exclusive_run(self.spark, self.folder) as lease:
+            self.start(read_stream(self.spark, inbox, schema), continuously, lease).awaitTermination()
         return self.read()
 
-    def backfill(self, rows: DataFrame, arrival: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream a stored table in the order of its ``arrival`` column, and return the result.
+    def backfill(self, table: GrowingTable, arrival: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Stream a stored table's new files in the order of its ``arrival`` column, and return the result.
 
-        Each batch is delivered to the sink's inbox, and the stream is resumed, drained and stopped.
+        For each batch the stream is resumed, drained and stopped. What a stopped call left undone comes first.
         """
-        inbox = f"{self.folder}/inbox"
-        with exclusive_run(self.spark, self.folder):
-            for number, delivery in enumerate(split_by_arrival(rows, arrival, batches), start=1):
-                if not exists(self.spark, f"{inbox}/{number}/_SUCCESS"):
-                    delivery.hint("rebalance").write.mode("append").parquet(f"{inbox}/{number}")
-                self.start(read_stream(self.spark, f"{inbox}/*", rows.schema)).awaitTermination()
+        with exclusive_run(self.spark, self.folder) as lease:
+            deliveries = Deliveries(self.spark, self.folder)
+
+            def drain() -> None:
+                self.start(read_stream(self.spark, deliveries.inbox, table.schema), lease=lease).awaitTermination()
+
+            if deliveries.latest():
+                drain()
+                for _ in deliveries.hand_over():
+                    drain()
+            deliveries.prepare(table, arrival, batches)
+            for _ in deliveries.hand_over():
+                drain()
         return self.read()

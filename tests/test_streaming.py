@@ -10,7 +10,7 @@ from tallyvault.functions.columns import as_text
 from tallyvault.operators import reports
 from tallyvault.operators.calendar import date_dimension
 from tallyvault.plans.defaults import RUN_TIME
-from tallyvault.plans.inputs import read_contacts, read_log, read_master_data
+from tallyvault.plans.inputs import growing_log, read_contacts, read_log, read_master_data
 from tallyvault.plans.phone_mart import contact_drop_reasons
 from tallyvault.sources import schemas
 from tallyvault.sources.raw import scan_table
@@ -51,7 +51,7 @@ def test_arrival_order_and_retries_do_not_matter(spark, awkward_source, target,
 @pytest.mark.parametrize("in_order", [True, False])
 def test_history_and_its_reports_stay_in_step(spark, awkward_source, target, in_order):
     sink, log = HistorySink(spark, target), read_log(spark, awkward_source)
-    history = sink.backfill(log, "landed_dttm") if in_order else merge_shuffled(sink, log)
+    history = sink.backfill(growing_log(spark, awkward_source), "landed_dttm") if in_order else merge_shuffled(sink, log)
     assert_matches_sql(as_text(history, "valid_to_dttm"), backfills_sql.PAIRED_HISTORY_SQL, awkward_source)
     assert_same_rows(sink.reports.calendar.read(), date_dimension(history, "create_dttm"))
     assert_same_rows(sink.reports.daily.read(), reports.daily_operations(reports.day_tally(history)))
@@ -124,3 +124,22 @@ def test_a_backfill_can_be_run_again(spark, awkward_source, target):
     replica = backfills.stream_current_accounts(spark, awkward_source, target)
     assert_matches_sql(replica, backfills_sql.REPLICA_SQL, awkward_source)
     assert changes.ReplicaSink(spark, target).set_aside.latest() == 3
+
+
+def test_a_stopped_backfill_loses_nothing_under_other_splits_or_when_its_table_grows(
+    spark, awkward_source, tmp_path, target, monkeypatch
+):
+    source, log = str(tmp_path), read_log(spark, awkward_source)
+    log.where("id % 2 = 0").repartition(12).write.parquet(f"{source}/account_data_changes.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(changes.OperationWindowSink, "merge", lambda *_: 1 / 0)
+        backfills.stream_operation_windows(spark, source, target)
+
+    resized = spark.newSession()
+    resized.conf.set("spark.sql.files.minPartitionNum", "12")
+    resumed = backfills.stream_operation_windows(resized, source, target)
+    assert_matches_sql(resumed, backfills_sql.OPERATION_WINDOWS_SQL, source)
+
+    log.where("id % 2 != 0").write.mode("append").parquet(f"{source}/account_data_changes.parquet")
+    grown = backfills.stream_operation_windows(spark, source, target)
+    assert_matches_sql(grown, backfills_sql.OPERATION_WINDOWS_SQL, awkward_source)
