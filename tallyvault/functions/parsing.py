@@ -4,9 +4,13 @@ A plain cast forgives too much: it reads ``2024-1-5``, ``+7`` and ``yes``. Here
 the agreed layout, and the cast then rejects days that don't exist and numbers that don't fit.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
 
 from tallyvault.functions.columns import ColumnOrName, as_column
 
@@ -23,15 +27,47 @@ LAYOUTS = {
 }
 
 
-def parse_value(text: ColumnOrName, data_type: DataType) -> Column:
+@dataclass(frozen=True)
+class TimeFormats:
+    """Further layouts, in Spark's pattern letters, of a date and of the time that may follow it after a space."""
+
+    dates: Sequence[str] = ()
+    times: Sequence[str] = ("HH:mm:ss",)
+
+    def patterns(self, data_type: DataType) -> list[str]:
+        timed = [f"{day} {time}" for day in self.dates for time in self.times]
+        return {DateType(): [*self.dates], TimestampNTZType(): [*self.dates, *timed]}.get(data_type, [])
+
+
+def parse_value(text: ColumnOrName, data_type: DataType, formats: TimeFormats = TimeFormats()) -> Column:
     """The value that the text spells, or null if it is not a well-formed value of the type."""
     text = as_column(text)
     if isinstance(data_type, StringType):
         return text
     type_name = data_type.simpleString()
-    return F.when(text.rlike(rf"\A{LAYOUTS[type_name]}\z"), text.try_cast(type_name))
+    agreed = F.when(text.rlike(rf"\A{LAYOUTS[type_name]}\z"), text.try_cast(type_name))
+    return F.coalesce(agreed, *(parse_timestamp(text, pattern).cast(type_name) for pattern in formats.patterns(data_type)))
 
 
 def parse_timestamp(text: ColumnOrName, pattern: str = "yyyy/MM/dd HH:mm:ss") -> Column:
-    """Text in the given layout as a ``timestamp_ntz``."""
-    return F.to_timestamp_ntz(text, F.lit(pattern))
+    """Text as a ``timestamp_ntz``; null unless all of it has the layout and names a time that exists.
+
+    It is read as UTC, since Spark's tolerant parser would otherwise apply the session's zone.
+    """
+    text = as_column(text)
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    parsed = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(in_utc) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.when(text.rlike(rf"\A{_layout_of(pattern)}\z"), parsed)
+
+
+def _layout_of(pattern: str) -> str:
+    """A regular expression that holds each number of a pattern to its ASCII digits, and years to 1 and above."""
+
+    def field(letters: str) -> str:
+        if letters == "yyyy":
+            return "(?!0000)[0-9]{4}"
+        if letters[0] in "yMdHhms" and len(letters) <= 2:
+            return f"[0-9]{{{len(letters)},{4 if letters == 'y' else 2}}}"
+        return re.escape(letters) if letters in "-/.: " else ".*"
+
+    return ".*" if "[" in pattern else "".join(field(run[0]) for run in re.finditer(r"'[^']*'|(.)\1*", pattern))

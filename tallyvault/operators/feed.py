@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyvault.functions.columns import text_literal
-from tallyvault.functions.parsing import parse_value
+from tallyvault.functions.parsing import TimeFormats, parse_value
 from tallyvault.sources import schemas
 
 FEED_TARGETS = {
@@ -25,9 +25,25 @@ _IDENTITY = schemas.optional(
 )
 QUARANTINE = schemas.table(schemas.MODEL_FEED, _FINDING)
 RECEIPTS = schemas.table(schemas.MODEL_FEED[:2], _FINDING, _IDENTITY)
+RETRIES = schemas.table(
+    schemas.MODEL_FEED[:2],
+    schemas.required(first_outcome=schemas.TEXT),
+    _FINDING,
+    schemas.optional(
+        counterparty_rk=schemas.LONG,
+        account_num=schemas.TEXT,
+        account_open_date=schemas.DATE,
+        account_close_date=schemas.DATE,
+        effective_from_date=schemas.DATE,
+        effective_to_date=schemas.DATE,
+        processed_dttm=schemas.TIME,
+    ),
+)
 
 
-def parse_lines(feed: DataFrame, targets: dict[str, StructType] = FEED_TARGETS) -> DataFrame:
+def parse_lines(
+    feed: DataFrame, targets: dict[str, StructType] = FEED_TARGETS, formats: TimeFormats = TimeFormats()
+) -> DataFrame:
     """Check and convert every line in one pass.
 
     Adds ``outcome`` (unknown_target, field_count, missing_value, bad_value or loaded), the ``bad_column``
@@ -39,7 +55,7 @@ def parse_lines(feed: DataFrame, targets: dict[str, StructType] = FEED_TARGETS)
     finding = F.expr("struct('unknown_target' AS outcome, CAST(NULL AS STRING) AS bad_column)")
     for name, schema in targets.items():
         is_target = F.col("target_table") == name
-        lines = lines.withColumn(name, F.when(is_target, _typed_row(schema)))
+        lines = lines.withColumn(name, F.when(is_target, _typed_row(schema, formats)))
         finding = F.when(is_target, _finding(name, schema)).otherwise(finding)
     return lines.select(*feed.columns, *targets, F.inline(F.array(finding)))
 
@@ -48,10 +64,9 @@ def _text(place: int) -> str:
     return f"get(fields, {place})"
 
 
-def _typed_row(schema: StructType) -> Column:
-    return F.struct(
-        *(parse_value(F.expr(_text(place)), field.dataType).alias(field.name) for place, field in enumerate(schema))
-    )
+def _typed_row(schema: StructType, formats: TimeFormats) -> Column:
+    texts = (F.expr(_text(place)) for place in range(len(schema)))
+    return F.struct(*(parse_value(text, field.dataType, formats).alias(field.name) for text, field in zip(texts, schema)))
 
 
 def _finding(row: str, schema: StructType) -> Column:
@@ -82,10 +97,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("outcome != 'loaded'").selectExpr(*QUARANTINE.names)
 
 
-def receipts(parsed: DataFrame) -> DataFrame:
-    """What became of each line, with the values that identify the version which it loaded."""
-    values = []
-    for field in _IDENTITY:
-        holders = [f"{name}.{field.name}" for name, schema in FEED_TARGETS.items() if field.name in schema.names]
-        values.append(f"IF(outcome = 'loaded', coalesce({', '.join(holders)}), NULL) AS {field.name}")
-    return parsed.selectExpr("line_id", "target_table", *_FINDING.names, *values)
+def receipts(parsed: DataFrame, schema: StructType = RECEIPTS) -> DataFrame:
+    """What became of each line, with those values of the version it loaded that the schema asks for."""
+
+    def loaded_value(column: str) -> str:
+        holders = [f"{name}.{column}" for name, declared in FEED_TARGETS.items() if column in declared.names]
+        return f"IF(outcome = 'loaded', coalesce({', '.join(holders)}), NULL) AS {column}"
+
+    return parsed.selectExpr(*(name if name in parsed.columns else loaded_value(name) for name in schema.names))

@@ -58,6 +58,24 @@ def stamp_audit(rows: DataFrame, load_time: datetime, user: str) -> DataFrame:
     return rows.withColumns(period | audit)
 
 
+def refresh_versions(stored: DataFrame, records: DataFrame, key: str, load_time: datetime, user: str) -> DataFrame:
+    """All versions after a full export of ``records``, one per key, is loaded.
+
+    A new or changed key gets an open version, and a vanished one an open deletion with its old values. Either ends
+    the previous version on the day of the load, or replaces it if it began that day. Other keys are left alone.
+    """
+    values, is_open = packed(records.drop(key).columns), F.col(END) == F.lit(OPEN_END_DATE)
+    live = stored.where(is_open & ~F.col("deleted_flg")).select(key, values.alias("old"))
+    changed = live.join(records.select(key, values.alias("new")), key, "full").where("old IS DISTINCT FROM new")
+    images = changed.selectExpr(quoted(key), "inline(array(coalesce(new, old)))", "new IS NULL AS vanished")
+    opened = stamp_audit(images, load_time, user).withColumn("deleted_flg", F.col("vanished"))
+    marked = stored.join(opened.select(key, F.col(START).alias("ends_on")), key, "left")
+    ends = is_open & F.col("ends_on").isNotNull()
+    ended = marked.where(~ends | (F.col(START) < F.col("ends_on")))
+    ended = ended.withColumn(END, F.when(ends, F.col("ends_on")).otherwise(F.col(END)))
+    return ended.select(stored.columns).union(opened.select(stored.columns))
+
+
 def merge_versions(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Upsert versions by key and start, and chain the periods of the keys that got one.
 

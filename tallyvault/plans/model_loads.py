@@ -6,15 +6,20 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tallyvault.functions.columns import as_text, exprs
+from tallyvault.functions.clock import instant
+from tallyvault.functions.columns import as_text, exprs, packed
+from tallyvault.functions.parsing import TimeFormats
 from tallyvault.operators import feed
 from tallyvault.operators.accounts import ACCOUNT_KEY
-from tallyvault.operators.versions import merge_versions, stamp_audit
+from tallyvault.operators.quality import ConstraintViolation, require_primary_key
+from tallyvault.operators.versions import START, merge_versions, refresh_versions, stamp_audit
 from tallyvault.plans.defaults import LOAD_USER, RUN_TIME
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.delimited import read_delimited
+from tallyvault.sources.folders import materialize, stores_result
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import AppendTable, SnapshotTable, publish, target_folder
 
@@ -31,14 +36,18 @@ DICTIONARY_COLUMNS = {
     ),
     "dict_bank_branch": ("bank_cd", "bank_name", "bank_address", "bank_phone"),
     "dict_status": ("status_cd", "status_name"),
+    "dict_counterparty_type": ("counterparty_type_cd", "counterparty_type_desc", "src_cd"),
 }
 
+_NUMBERED_RETRIES = schemas.table(feed.RETRIES, schemas.required(load_no=schemas.INT))
+
 
 class ModelTables:
     """The stored party, account and link tables, the quarantine, and a receipt for every line of the feed.
 
     Part 1 of a table holds its initial rows and each load adds a further part. A load first stores its
     parsed lines and last their receipts, so a stopped load is invisible and is finished by the next one.
+    A replay is a load of the quarantined lines, and the quarantine starts afresh with those that fail again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,7 +56,8 @@ class ModelTables:
             name: AppendTable(spark, f"{folder}/{name}", schema) for name, schema in feed.FEED_TARGETS.items()
         }
         self.quarantine = AppendTable(spark, f"{folder}/feed/quarantine", feed.QUARANTINE)
-        self.receipts = AppendTable(spark, f"{folder}/feed/receipts", feed.RECEIPTS)
+        self.receipts = AppendTable(spark, f"{folder}/feed/receipts", feed.RECEIPTS, ["line_id"])
+        self.retries = AppendTable(spark, f"{folder}/feed/retries", _NUMBERED_RETRIES)
         self.parsed = SnapshotTable(spark, f"{folder}/feed/parsed")
 
     def _last_load(self) -> int:
@@ -55,7 +65,9 @@ class ModelTables:
 
     def read(self, table: AppendTable) -> DataFrame:
         """One of the tables as of the last complete load."""
-        return table.read(through=self._last_load())
+        load = self._last_load()
+        replay = self.quarantine.note(load).get("last_replay", 1) if table is self.quarantine else 1
+        return table.read(through=load, after=replay - 1)
 
     def create(self, initial_rows: Mapping[str, DataFrame]) -> None:
         """Give the tables their initial rows, unless they have them already."""
@@ -63,17 +75,36 @@ class ModelTables:
 
     def load(self, lines: DataFrame) -> None:
         """Append or quarantine the lines that have no receipt yet."""
-        if self.parsed.latest() > self._last_load():
-            self._distribute(self.parsed.latest())
+        self._finish_load()
         if self.receipts.latest():
             received = self.receipts.read()
             overlapping = received.where(received.line_id >= lines.selectExpr("min(line_id)").scalar())
             lines = lines.join(overlapping, "line_id", "left_anti")
         self.parsed.write(feed.parse_lines(lines), self._last_load() + 1)
-        self._distribute(self.parsed.latest())
-
-    def _distribute(self, load: int) -> None:
+        self._finish_load()
+
+    def replay(self, formats: TimeFormats) -> None:
+        """Judge the quarantined lines again with further date and time formats, and load those that now parse."""
+        self._finish_load()
+        lines = self.read(self.quarantine).selectExpr(*schemas.MODEL_FEED.names, "outcome AS first_outcome")
+        self.parsed.write(feed.parse_lines(lines, formats=formats), self._last_load() + 1)
+        self._finish_load()
+
+    def last_retries(self) -> DataFrame:
+        """For every line that was ever replayed, its outcome before the first replay and all about the last."""
+        latest = [name for name in feed.RETRIES.names if name not in ("line_id", "first_outcome")]
+        retried = self.read(self.retries).groupBy("line_id")
+        first, last = F.min_by("first_outcome", "load_no"), F.max_by(packed(latest), "load_no")
+        summed_up = retried.agg(first.alias("first_outcome"), last.alias("last"))
+        return summed_up.select("line_id", "first_outcome", "last.*").select(feed.RETRIES.names)
+
+    def _finish_load(self) -> None:
+        """Hand out the parsed lines of the load that is under way, if there is one."""
+        if (load := self.parsed.latest()) <= self._last_load():
+            return
         parsed = self.parsed.read(load)
+        is_replay = "first_outcome" in parsed.columns
+        note = {"last_replay": load} if is_replay else self.quarantine.note(load - 1)
 
         def report() -> None:
             known = parsed.where("outcome != 'unknown_target'").groupBy("target_table")
@@ -81,8 +112,12 @@ class ModelTables:
                 logger.info("%s: %d rows appended, %d rejected", *counts)
 
         appends = [partial(table.write, feed.loaded_rows(parsed, name), load) for name, table in self.tables.items()]
-        side_by_side(self.spark, *appends, partial(self.quarantine.write, feed.rejected_lines(parsed), load), report)
-        self.receipts.write(feed.receipts(parsed), load)
+        appends.append(partial(self.quarantine.write, feed.rejected_lines(parsed), load, note))
+        if is_replay:
+            retries = feed.receipts(parsed, feed.RETRIES).withColumn("load_no", F.lit(load))
+            appends.append(partial(self.retries.write, retries, load))
+        side_by_side(self.spark, *appends, report)
+        self.receipts.write(feed.receipts(parsed).where(F.lit(not is_replay)), load)
 
 
 def account_model_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -93,6 +128,20 @@ def account_model_load(spark: SparkSession, source: str, target: str | None = No
     return model.receipts.read()
 
 
+def feed_quarantine_replay(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    date_formats: str = "dd.MM.yyyy|yyyy/MM/dd|yyyy-M-d",
+    time_formats: str = "HH:mm:ss",
+) -> DataFrame:
+    """Load the feed, then retry its quarantined lines with more formats, separated by bars; report on each."""
+    model = ModelTables(spark, target_folder(spark, target))
+    model.load(scan_table(spark, source, "model_feed"))
+    model.replay(TimeFormats(date_formats.split("|"), time_formats.split("|")))
+    return as_text(model.last_retries(), *(field.name for field in feed.RETRIES if field.dataType == schemas.DATE))
+
+
 def account_versions_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the feed's new, backdated and corrected account versions and close the periods that they end."""
     target, name = target_folder(spark, target), "bank_account"
@@ -114,32 +163,64 @@ def account_versions_merge(spark: SparkSession, source: str, target: str | None
     return as_text(table, "account_close_date", "effective_to_date")
 
 
+def _read_export(spark: SparkSession, name: str, path: str, separator: str, encoding: str) -> DataFrame:
+    in_file = schemas.table([field for field in schemas.RAW_TABLES[name] if field.name in DICTIONARY_COLUMNS[name]])
+    return read_delimited(spark, path, in_file, encoding, sep=separator)
+
+
 def load_dictionary(
-    spark: SparkSession, name: str, path: str, target: str, load_time: datetime = RUN_TIME, user: str = LOAD_USER
+    spark: SparkSession,
+    name: str,
+    path: str,
+    target: str,
+    load_time: datetime = RUN_TIME,
+    user: str = LOAD_USER,
+    separator: str = ";",
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Replace a dictionary with the records of a delimited file that has its own columns in table order."""
-    declared = schemas.RAW_TABLES[name]
-    in_file = schemas.table([field for field in declared if field.name in DICTIONARY_COLUMNS[name]])
-    return publish(stamp_audit(read_delimited(spark, path, in_file), load_time, user), target, name, declared)
+    records = _read_export(spark, name, path, separator, encoding)
+    return publish(stamp_audit(records, load_time, user), target, name, schemas.RAW_TABLES[name])
 
 
-def load_dictionaries(
+@stores_result
+def refresh_dictionary(
     spark: SparkSession,
-    files: Mapping[str, str],
-    target: str | None = None,
+    name: str,
+    path: str,
+    target: str,
     load_time: datetime = RUN_TIME,
     user: str = LOAD_USER,
+    separator: str = ";",
+    encoding: str = "utf-8",
 ) -> DataFrame:
-    """Load each named dictionary from its file, and list all stored records in one common layout."""
-    target = target_folder(spark, target)
+    """Merge a full export into a versioned dictionary: new, changed and withdrawn codes each get a version."""
+    table, code = SnapshotTable(spark, f"{target}/{name}", schemas.RAW_TABLES[name]), DICTIONARY_COLUMNS[name][0]
+    if START not in table.schema.names:
+        raise ValueError(f"{name} has no versions; replace it with load_dictionary")
+    records, stored = materialize(_read_export(spark, name, path, separator, encoding)), table.read()
+    require_primary_key(records, [code], f"the export of {name}")
+    if not stored.where(F.col("processed_dttm") > instant(load_time)).isEmpty():
+        raise ConstraintViolation(f"{name} holds a load that is later than {load_time}")
+    return table.replace(refresh_versions(stored, records, code, load_time, user))
 
-    def load(name: str) -> DataFrame:
+
+def list_dictionaries(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The records of several named dictionaries in one common layout."""
+
+    def listing(name: str) -> DataFrame:
         own = zip(DICTIONARY_COLUMNS[name], ("code", "label", "detail_1", "detail_2"), strict=False)
-        return load_dictionary(spark, name, files[name], target, load_time, user).selectExpr(
+        return tables[name].selectExpr(
             f"'{name}' AS dictionary",
             *(f"CAST({column} AS STRING) AS {shown}" for column, shown in own),
-            *(field.name for field in schemas.PERIOD + schemas.AUDIT),
+            *tables[name].drop(*DICTIONARY_COLUMNS[name]).columns,
         )
 
-    listings = side_by_side(spark, *(partial(load, name) for name in files))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(listing, tables))
+
+
+def load_dictionaries(spark: SparkSession, files: Mapping[str, str], target: str | None = None, **options) -> DataFrame:
+    """Load each named dictionary from its file, with the options of ``load_dictionary``, and list them all."""
+    target = target_folder(spark, target)
+    loads = (partial(load_dictionary, spark, name, path, target, **options) for name, path in files.items())
+    return list_dictionaries(dict(zip(files, side_by_side(spark, *loads))))

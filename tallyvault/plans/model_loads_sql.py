@@ -9,10 +9,20 @@ _LAYOUT = ", ".join(
     for place, field in enumerate(schema, start=1)
 )
 
-PARSED_LINES = f"""
+# Rewrites a date with dots, with slashes or without leading zeros, and any time after it, in the agreed layout.
+_RESPELLED = r"""
+if(kind NOT IN ('date', 'timestamp_ntz'), field, regexp_replace(regexp_replace(regexp_replace(regexp_replace(field,
+    '^(\d\d)\.(\d\d)\.(\d{4})( |$)', '\3-\2-\1\4'),
+    '^(\d{4})/(\d\d)/(\d\d)', '\1-\2-\3'),
+    '^(\d{4})-(\d)-', '\1-0\2-'),
+    '^(\d{4}-\d\d)-(\d)( |$)', '\1-0\2\3'))"""
+
+
+def _parsed_lines(cell: str) -> str:
+    return f"""
 layout(target_table, place, name, kind) AS (VALUES {_LAYOUT}),
 cells AS (
-    SELECT line_id, place, name, nullif(trim(string_split(line_text, ';')[place], ' '), '') AS cell,
+    SELECT line_id, place, name, nullif(trim(string_split(line_text, ';')[place], ' '), '') AS field, {cell} AS cell,
         CASE kind
             WHEN 'int' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS INT) IS NOT NULL
             WHEN 'bigint' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
@@ -41,6 +51,19 @@ parsed AS (
     FROM model_feed LEFT JOIN faults USING (line_id)
 )"""
 
+
+PARSED_LINES = _parsed_lines("field")
+
+RETRIED_LINES_SQL = f"""
+SELECT line_id, target_table, first_outcome, outcome, bad_column,
+    cell['counterparty_rk']::BIGINT AS counterparty_rk, cell['account_num'] AS account_num,
+    cell['account_open_date'] AS account_open_date, cell['account_close_date'] AS account_close_date,
+    cell['effective_from_date'] AS effective_from_date, cell['effective_to_date'] AS effective_to_date,
+    cell['processed_dttm']::TIMESTAMP AS processed_dttm
+FROM (WITH {_parsed_lines(_RESPELLED)} FROM parsed)
+JOIN (WITH {PARSED_LINES} SELECT line_id, outcome AS first_outcome FROM parsed WHERE outcome <> 'loaded') USING (line_id)
+"""
+
 LINE_RECEIPTS_SQL = f"""
 WITH {PARSED_LINES}
 SELECT line_id, target_table, outcome, bad_column, cell['counterparty_rk']::BIGINT AS counterparty_rk,

@@ -3,10 +3,17 @@
 Quotes inside a value are doubled. An empty field is null, while a pair of quotes is empty text.
 """
 
+import codecs
+import sys
 import uuid
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from tallyvault.sources.folders import read_bytes
 
 DIALECT = {
     "header": "true",
@@ -17,12 +24,49 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's names for the encodings that Python calls otherwise.
+_CHARSETS = {
+    "ascii": "us-ascii",
+    "iso8859-1": "iso-8859-1",
+    "utf-8-sig": "utf-8",
+    "utf-16-be": "utf-16be",
+    "utf-16-le": "utf-16le",
+}
+_LATIN_1 = bytes(range(256)).decode("latin-1")
+_HEADER_BYTES = 1 << 16
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, encoding: str = "utf-8", **dialect: str
+) -> DataFrame:
+    """Read with a declared schema. A header that names other columns or a malformed record fails the job.
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, **dialect: str) -> DataFrame:
-    """Read with a declared schema. A header that names other columns or a malformed record fails the job."""
+    Each file's lines may end in LF or CRLF, as its header does, and line breaks within quotes stay as they are.
+    A byte order mark is skipped. Besides Spark's own encodings, any with one byte per character will do.
+    """
+    codec = codecs.lookup(encoding)
+    alphabet = getattr(sys.modules[codec.incrementaldecoder.__module__], "decoding_table", None)
+    charset = "iso-8859-1" if alphabet else _CHARSETS.get(codec.name, codec.name)
     # Spark turns every value that equals the null marker into null, so the marker must be text that never occurs.
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**DIALECT | strict | dialect).csv(path)
+
+    def read(line_end: str, files: list[str]) -> DataFrame:
+        options = DIALECT | strict | {"lineSep": line_end, "encoding": charset} | dialect
+        return spark.read.schema(schema).options(**options).csv(path).where(F.col("_metadata.file_path").isin(files))
+
+    by_line_end = _files_by_line_end(spark, path, encoding) or {"\n": []}
+    rows = reduce(DataFrame.union, (read(line_end, files) for line_end, files in by_line_end.items()))
+    texts = [field.name for field in schema if alphabet and field.dataType == StringType()]
+    return rows.withColumns({name: F.translate(name, _LATIN_1[1:], alphabet[1:]) for name in texts})
+
+
+def _files_by_line_end(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
+    """Spark could detect line ends itself, but it would then change those within quotes too."""
+    found = defaultdict(list)
+    for location, file in spark.read.format("binaryFile").load(path).select("path", "_metadata.file_path").collect():
+        header, *_ = read_bytes(spark, location, _HEADER_BYTES).decode(encoding, "ignore").partition("\n")
+        found["\r\n" if header.endswith("\r") else "\n"].append(file)
+    return found
 
 
 def write_delimited(rows: DataFrame, path: str, **dialect: str) -> None:
