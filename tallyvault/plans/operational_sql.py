@@ -1,6 +1,7 @@
 """What the jobs on the operational table return, in DuckDB SQL."""
 
 from tallyvault.plans.common_sql import CHANGES, DUMP, DUMPED, LAST_OF_ID, NOON
+from tallyvault.plans.reports_sql import CURRENT_RECORDS_SQL
 
 INSERTED_ACCOUNTS_SQL = f"""
 SELECT *, NULL::VARCHAR AS account_num FROM account_data
@@ -27,6 +28,22 @@ SELECT * FROM account_data
 ANTI JOIN (SELECT id FROM account_data_changes WHERE operation_type = 'D' AND updated_dttm >= {DUMPED}) USING (id)
 """
 
+RECORDS_AFTER_CYCLE_SQL = f"""
+WITH grown AS ({INSERTED_ACCOUNTS_SQL}),
+updated AS ({UPDATED_ACCOUNTS_SQL.replace("FROM account_data a", "FROM grown a")}),
+removed AS (
+    FROM updated
+    SEMI JOIN (SELECT id FROM account_data_changes WHERE operation_type = 'D' AND updated_dttm >= {DUMPED}) USING (id)
+),
+enlarged_log AS (
+    FROM account_data_changes WHERE landed_dttm < {DUMPED}
+    UNION ALL SELECT * EXCLUDE (account_num), 'I', {NOON}, {NOON} FROM grown WHERE account_num IS NOT NULL
+    UNION ALL SELECT * EXCLUDE (touched), 'U', {NOON}, {NOON} FROM updated WHERE touched
+    UNION ALL SELECT * EXCLUDE (touched), 'D', {NOON}, {NOON} FROM removed
+)
+FROM ({CURRENT_RECORDS_SQL.replace("account_data_changes", "enlarged_log")})
+"""
+
 PRESENT_ACCOUNTS_SQL = f"""
 WITH {CHANGES}, {DUMP}, deciding AS (SELECT * FROM changes WHERE updated_dttm >= {DUMPED} {LAST_OF_ID})
 SELECT *, 'dump' AS origin FROM dump ANTI JOIN deciding USING (id)

@@ -1,5 +1,7 @@
 """Changes to the operational table, and the log's round trips."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,13 @@ def test_successive_jobs_log_each_changed_row_for_the_warehouse(spark, awkward_s
     assert warehouse.read(warehouse.reports.totals).collect() == [tuple(rows.count() for rows in images.values())]
 
 
+def test_a_repeated_cycle_changes_neither_table_nor_log_nor_warehouse(spark, awkward_source, target):
+    first = operational.source_to_reports_cycle(spark, awkward_source, target).collect()
+    stored = set(Path(target).rglob("*.parquet"))
+    assert_same_rows(operational.source_to_reports_cycle(spark, awkward_source, target), first)
+    assert set(Path(target).rglob("*.parquet")) == stored
+
+
 def test_captured_changes_turn_the_old_snapshot_into_the_new(spark, awkward_source):
     before = changes.one_row_per_account(scan_table(spark, awkward_source, "account_data"))
     after = operational.apply_change_log(spark, awkward_source).drop("origin")
