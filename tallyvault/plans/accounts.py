@@ -9,10 +9,12 @@ from tallyvault.operators import accounts
 from tallyvault.operators.versions import business_day
 from tallyvault.plans.defaults import FIRST_REPORTING_YEAR, RUN_TIME
 from tallyvault.plans.inputs import read_accounts_and_links
+from tallyvault.sources.folders import stores_result
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import publish
 
 
+@stores_result
 def account_snapshot(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

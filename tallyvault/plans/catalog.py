@@ -1,6 +1,6 @@
 """Jobs that publish the account model in Spark's catalog, where analysts reach it by name in SQL."""
 
-import uuid
+import hashlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,10 @@ STATUS_COUNTS = schemas.table(
 )
 
 
-def _open_layer(spark: SparkSession, target: str | None, layer: str | None) -> str:
-    layer = layer or f"scratch_{uuid.uuid4().hex}"
+def _open_layer(spark: SparkSession, target: str | None, layer: str | None, *identity: str) -> str:
+    """Without a given layer, all calls of this application that have the same target and identity share one."""
+    identity = repr([spark.sparkContext.applicationId, target, *identity])
+    layer = layer or f"scratch_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
     catalog.create_layer(spark, layer, f"{target_folder(spark, target)}/{layer}")
     return layer
 
@@ -34,7 +36,7 @@ def catalog_live_accounts(
     live = live_versions(scan_table(spark, source, "bank_account"), ACCOUNT_KEY, run_time)
     bookkeeping = [field.name for field in schemas.PERIOD + schemas.AUDIT]
     live = live.drop("account_close_date", *bookkeeping)
-    return catalog.create_table_as(live, f"{_open_layer(spark, target, layer)}.live_accounts")
+    return catalog.create_table_as(live, f"{_open_layer(spark, target, layer, source, 'live')}.live_accounts")
 
 
 def account_status_report(
@@ -44,7 +46,7 @@ def account_status_report(
 
     No source system supplies the status dictionary, so the first run seeds it.
     """
-    layer, day = _open_layer(spark, target, layer), business_day(run_time)
+    layer, day = _open_layer(spark, target, layer, source, "status"), business_day(run_time)
     dictionary, report, archive = (f"{layer}.{name}" for name in ("dict_status", "status_counts", "status_archive"))
     for name, schema in ((dictionary, schemas.DICT_STATUS), (report, STATUS_COUNTS), (archive, STATUS_COUNTS)):
         catalog.create_table(spark, name, schema)

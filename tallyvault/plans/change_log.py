@@ -11,6 +11,7 @@ from tallyvault.plans.defaults import DUMP_TIME, OUTAGE_TIME, YEAR_START
 from tallyvault.plans.inputs import read_log
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
+from tallyvault.sources.folders import stores_result
 from tallyvault.sources.stored import SnapshotTable, publish, target_folder
 
 COMPACTED_LOG = schemas.table(schemas.CHANGE_LOG, schemas.required(change_date=schemas.DATE))
@@ -21,6 +22,7 @@ def set_aside_non_changes(log: DataFrame, target: str) -> DataFrame:
     return publish(changes.non_changes(log), target, "set_aside/log_rows")
 
 
+@stores_result
 def strict_account_history(
     spark: SparkSession, source: str, target: str | None = None, initial_load: datetime = DUMP_TIME
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def account_state_as_of(spark: SparkSession, source: str, as_of: datetime = OUTA
     return changes.state_as_of(read_log(spark, source), as_of)
 
 
+@stores_result
 def compact_change_log(
     spark: SparkSession, source: str, target: str | None = None, horizon: datetime = YEAR_START
 ) -> DataFrame:

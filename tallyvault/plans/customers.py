@@ -13,6 +13,7 @@ from tallyvault.operators.versions import business_day
 from tallyvault.plans.defaults import RUN_TIME
 from tallyvault.plans.inputs import read_accounts_and_links, read_contacts, read_master_data
 from tallyvault.plans.phone_mart import customer_main_phone
+from tallyvault.sources.folders import stores_result
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import publish
 
@@ -62,6 +63,7 @@ def unreachable_owner_periods(spark: SparkSession, source: str, run_time: dateti
     return of_customers.withColumn("day_count", F.datediff("end_date", "start_date"))
 
 
+@stores_result
 def customer_profile(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

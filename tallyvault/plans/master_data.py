@@ -11,6 +11,7 @@ from tallyvault.operators.masters import MASTER_SOURCE
 from tallyvault.operators.versions import live_versions
 from tallyvault.plans.defaults import RUN_TIME
 from tallyvault.plans.inputs import read_bridge, read_contacts, read_master_data
+from tallyvault.sources.folders import stores_result
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import publish, target_folder
 
@@ -38,6 +39,7 @@ def _golden_records(spark: SparkSession, source: str, run_time: datetime) -> tup
     return golden.golden_records(read_master_data(spark, source, run_time), read_contacts(spark, source))
 
 
+@stores_result
 def golden_party_records(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyvault.operators.skew import HotKeys, anti_join, semi_join
 from tallyvault.plans.defaults import RUN_TIME, YEAR_START
 from tallyvault.plans.inputs import read_contacts, read_master_data
 from tallyvault.session import side_by_side
-from tallyvault.sources.folders import materialize
+from tallyvault.sources.folders import materialize, stores_result
 from tallyvault.sources.raw import scan_table
 from tallyvault.sources.stored import SnapshotTable, publish, target_folder
 
@@ -93,11 +93,13 @@ def _build_mart(spark: SparkSession, source: str, target: str | None, run_time:
     return mart.build(read_contacts(spark, source), read_master_data(spark, source, run_time))
 
 
+@stores_result
 def phone_mart(spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the versioned phone mart from the raw tables and replace the stored one."""
     return as_text(_build_mart(spark, source, target, run_time), "business_end_dt")
 
 
+@stores_result
 def phone_mart_refresh(
     spark: SparkSession,
     source: str,
@@ -117,6 +119,7 @@ def phone_mart_refresh(
     return as_text(stored.refresh(contacts, contacts.where(is_new), master_data), "business_end_dt")
 
 
+@stores_result
 def phone_mart_checks(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

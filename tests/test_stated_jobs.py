@@ -7,18 +7,47 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyvault.operators import survivorship
 from tallyvault.operators.skew import HOT_ROWS_SETTING
+from tallyvault.plans.phone_mart import phone_mart
 from tests.compare import assert_matches_sql
 from tests.stated_jobs import STATED_JOBS
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
+def assert_sound_plan(rows):
+    slow = SLOW_OPERATORS.search(rows._jdf.queryExecution().sparkPlan().toString())
+    assert not slow, f"slow operator {slow[0]}"
+
+
 def check(spark, source, job):
     result = job(spark, source)
     assert_matches_sql(result, STATED_JOBS[job], source)
-    assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+    assert_sound_plan(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """Look at the plan of every table that a job writes, since what it returns may be a mere scan."""
+    make_writer = DataFrameWriter.__init__
+
+    def inspecting(writer, rows):
+        assert_sound_plan(rows)
+        make_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", inspecting)
+        yield
+
+
+def test_a_cross_join_inside_a_job_is_noticed(spark, small_source, monkeypatch):
+    weigh = survivorship.priority_weight
+    monkeypatch.setattr(survivorship, "priority_weight", lambda *given: weigh(*given).crossJoin(spark.range(2)))
+    with pytest.raises(AssertionError, match="slow operator"):
+        phone_mart(spark, small_source)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +55,7 @@ def checks(request, spark, small_source, awkward_source):
     with_hot_keys = spark.newSession()
     with_hot_keys.conf.set(HOT_ROWS_SETTING, "12")
     inputs = {"samples": (spark, small_source), "awkward": (with_hot_keys, awkward_source)}
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         item.name: pool.submit(check, *inputs[item.callspec.params["tables"]], item.callspec.params["job"])
