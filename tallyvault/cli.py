@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -65,11 +66,11 @@ def _converter(option: inspect.Parameter) -> Callable | None:
     return _CONVERTERS.get(plain_type)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and otherwise only plain values."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -79,10 +80,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyvault", description="Run a job of the bank's data warehouse.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyvault", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
@@ -99,8 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyvault").setLevel(logging.INFO)
