@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.columns import exprs
 from tallyvault.llm.documents import document_key, without
 from tallyvault.llm.text import TERM, let, shingles, words
-from tallyvault.operators.skew import NO_HOT_KEYS, lookup_join
+from tallyvault.operators.skew import NO_HOT_KEYS, dictionary_join, lookup_join
 from tallyvault.sources.folders import materialize
 
 # A benchmark with at most so many shingles is searched without shuffling those of the documents.
@@ -119,7 +119,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, index: DataFrame, search: L
     held = suspects.select("key", F.explode(search.shingles()).alias("shingle")).withColumn("hash", F.xxhash64("shingle"))
     listed = index.select(F.explode("shingles").alias("shingle")).select(F.xxhash64("shingle").alias("hash"))
     relevant = _join_hashes(held, listed.distinct(), "left_semi", small)
-    wanted = candidates.join(index.drop("signature"), "item").withColumn("shingle", F.explode("shingles"))
+    wanted = dictionary_join(candidates, index, ["item"], "inner").withColumn("shingle", F.explode("shingles"))
     shared = wanted.join(relevant, ["key", "shingle"], "left_semi").groupBy("key", "item", "n_shingles", "needed")
     return shared.agg(F.count("*").alias("n_shared")).where("n_shared >= needed")
 

@@ -27,6 +27,7 @@ from tallyvault.functions.columns import ColumnOrName, exprs
 from tallyvault.llm.documents import document_key
 from tallyvault.llm.license_notices import CUES, TEMPLATES, UNKNOWN, training_paragraphs
 from tallyvault.llm.text import TERM, WORD, let, shingles, words
+from tallyvault.operators.learning import fit_regression
 from tallyvault.sources.folders import materialize
 
 # Paragraphs are lines by default. Text with hard line breaks is better split at blank lines.
@@ -76,7 +77,7 @@ def train_license_model(
     vectorizer = CountVectorizerModel.from_vocabulary(grams, "grams", "features", binary=True)
     labelled = sample.withColumn("label", F.array_position(F.lit(classes), F.col("family")) - 1)
     regression = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False)
-    fitted = regression.fit(vectorizer.transform(labelled.where("NOT held_out")))
+    fitted = fit_regression(regression, vectorizer.transform(labelled.where("NOT held_out")))
     classifier = PipelineModel([vectorizer, fitted])
 
     tested = _scored(classifier, labelled.where("held_out")).select("scores", "label").collect()

@@ -15,7 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import tallyvault
-from tallyvault.sources.folders import open_path, scratch_folder
+from tallyvault.sources.folders import open_path, scratch_folder, write_bytes
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -37,10 +37,8 @@ def ship_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     files, path = open_path(spark, f"{scratch_folder(spark, 'library')}.zip")
-    stream = files.create(path)
-    stream.write(archive.getvalue())
-    stream.close()
     shipped.append(files.makeQualified(path).toString())
+    write_bytes(spark, shipped[0], archive.getvalue())
     spark.sparkContext.addPyFile(shipped[0])
 
 
