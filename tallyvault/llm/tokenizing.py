@@ -3,18 +3,21 @@
 import base64
 import json
 import os
+import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, chain, islice
+from functools import lru_cache, partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyvault.llm.tasks import Words, offsets_of
 
@@ -22,15 +25,22 @@ from tallyvault.llm.tasks import Words, offsets_of
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Steps of a tokenizer, as its file states them, that never look across white space.
-DROPS_WHITE_SPACE = {"type": "Split", "pattern": {"Regex": WORD_LEVEL_PATTERN}, "behavior": "Removed", "invert": True}
-WORDWISE_NORMALIZERS = (
+# The steps of a word-level tokenizer, as its file states them. None of them looks across white space.
+WORD_LEVEL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-)
+]
+WORD_LEVEL_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_LEVEL_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
-# A worker remembers the ids of at most so many words of at most such length, about 150 MB in all.
+# Printable Latin-1, which NFC leaves alone and whose case and classes are the same in every version of Unicode.
+_PLAIN_WORD = re.compile("[!-~¡-ÿ]*")
+_PIECE = regex.compile(WORD_LEVEL_PATTERN)
+
+# A worker remembers the ids of about so many words of at most such length, some 150 MB in all.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 
 
@@ -59,81 +69,88 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes whole texts, adding no special tokens.
+    """Encodes whole texts with a vocabulary of ``size`` ids, adding no special tokens."""
 
-    Where the vocabulary drops white space, a text's ids are those of its words in a row. Each distinct word is
-    then encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._remembered: dict[str, bytes] = {}
-        if vocabulary.content.lstrip().startswith("{"):
-            self._tokenizer = Tokenizer.from_str(vocabulary.content)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            self._tokenizer.encode_special_tokens = not vocabulary.parse_special
-            self.size, self.by_word = self._tokenizer.get_vocab_size(), _is_wordwise(json.loads(vocabulary.content))
-        else:
-            entries = map(str.split, vocabulary.content.splitlines())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-            self._tokenizer = tiktoken.Encoding(
-                "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-            self.size, self.by_word = self._tokenizer.n_vocab, False
+    def __init__(self, ids_of: Callable[[str], list[int]], size: int):
+        self._ids_of, self.size = ids_of, size
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's. A null text has none."""
-        if not self.by_word:
-            return _unpacked(pa.array(self._packed(texts.fill_null("").to_pylist()), pa.large_binary()))
-        words = Words.split(texts)
-        ids, offsets = _unpacked(pa.array(self._recalled(words.distinct()), pa.large_binary()).take(words.codes))
-        return ids, offsets[words.offsets]
+        return _unpacked(pa.array(map(self._packed, texts.fill_null("").to_pylist()), pa.large_binary()))
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each has with it."""
         ids, offsets = self.encode(texts)
         return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
-    def _recalled(self, words: list[str]) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
-        missing = [at for at, ids in enumerate(known) if ids is None]
-        if len(self._remembered) + len(missing) > REMEMBERED_WORDS:
+    def _packed(self, text: str) -> bytes:
+        return array("I", self._ids_of(text)).tobytes()
+
+
+class WordEncoder(Encoder):
+    """For a word-level tokenizer, where a text's ids are those of its words in a row.
+
+    Each distinct word is encoded once and remembered, which gives the same ids several times faster. Plain words
+    are remembered by their lower-cased pieces too, and these go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(partial(_ids_by, tokenizer), tokenizer.get_vocab_size())
+        self._model, self._byte_level = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        added = [re.escape(token.content.lower()) for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added_token = re.compile("|".join(added) or "(?!)")
+        self._remembered: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._remembered) > REMEMBERED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS // 2))
-        for at, ids in zip(missing, self._packed([words[at] for at in missing])):
-            known[at] = ids
-            if len(words[at]) <= REMEMBERED_LENGTH:
-                self._remembered[words[at]] = ids
-        return known
-
-    def _packed(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids as 32-bit integers."""
-        if isinstance(self._tokenizer, Tokenizer):
-            groups = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 256))
-            encoded = (encoding.ids for encoding in chain.from_iterable(groups))
-        else:
-            encoded = map(self._tokenizer.encode_ordinary, texts)
-        return [array("I", ids).tobytes() for ids in encoded]
+        words, recall = Words.split(texts), self._remembered.get
+        packed = pa.array([recall(word) or self._learn(word) for word in words.distinct()], pa.large_binary())
+        ids, offsets = _unpacked(packed.take(words.codes))
+        return ids, offsets[words.offsets]
+
+    def _learn(self, word: str) -> bytes:
+        lowered = word.lower()
+        if not _PLAIN_WORD.fullmatch(word) or self._added_token.search(lowered):
+            return self._remember(word, self._packed(word))
+        pieces = [lowered] if lowered.isalpha() else _PIECE.findall(lowered)
+        return self._remember(word, b"".join([self._remembered.get(piece) or self._merge(piece) for piece in pieces]))
+
+    def _merge(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else self._byte_level.pre_tokenize_str(piece)[0][0]
+        return self._remember(piece, array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes())
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= REMEMBERED_LENGTH:
+            self._remembered[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The encoder that all tasks of this worker process share."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(vocabulary)
+    if not vocabulary.content.lstrip().startswith("{"):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.content.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return Encoder(encoding.encode_ordinary, encoding.n_vocab)
+    tokenizer = Tokenizer.from_str(vocabulary.content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not vocabulary.parse_special
+    if _is_word_level(json.loads(vocabulary.content)):
+        return WordEncoder(tokenizer)
+    return Encoder(partial(_ids_by, tokenizer), tokenizer.get_vocab_size())
 
 
-def _is_wordwise(definition: dict) -> bool:
-    """Whether a tokenizer is known to encode each word between ASCII white space by itself."""
+def _ids_by(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def steps(stage: dict | None, plural: str) -> list[dict]:
-        return stage.get(plural, [stage]) if stage else []
 
-    first, *others = steps(definition["pre_tokenizer"], "pretokenizers") or [None]
+def _is_word_level(definition: dict) -> bool:
     return (
-        first == DROPS_WHITE_SPACE
-        and all(step["type"] == "ByteLevel" for step in others)
-        and all(step in WORDWISE_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
+        (definition["normalizer"] or {}).get("normalizers") == WORD_LEVEL_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORD_LEVEL_PRE_TOKENIZERS
         and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )

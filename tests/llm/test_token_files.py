@@ -59,18 +59,24 @@ def test_outliers_are_patched_instead_of_widening_the_block():
 
 
 PIECES = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0'sΣİJ̌́", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "12"])
+LATIN = st.text(st.characters(max_codepoint=255), max_size=6)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.lists(PIECES | st.text(max_size=4)).map("".join), max_size=5))
+@given(st.lists(st.none() | st.lists(PIECES | LATIN | st.text(max_size=4)).map("".join), max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, tokenizer, texts):
     encoder = encoder_for(vocabulary)
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert encoder.by_word
+    assert isinstance(encoder, tokenizing.WordEncoder)
     for text, start, stop in zip(texts, offsets[:-1], offsets[1:], strict=True):
         assert ids[start:stop].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_every_pair_of_latin_characters_is_encoded_as_the_tokenizer_does(vocabulary, tokenizer):
+    text = " ".join(f"{chr(one)}{chr(other)}" for one in range(256) for other in range(256))
+    assert encoder_for(vocabulary).encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_forgetting_words_changes_no_ids(vocabulary, tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     for text in (prose(seed, 40, 100) for seed in range(5)):
