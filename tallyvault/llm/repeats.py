@@ -1,21 +1,22 @@
 """Removing passages that an earlier document holds too, found by fixed-block anchors.
 
 Every document is indexed as non-overlapping blocks of half the shortest repeat, so any repeat contains a whole
-block of its source. Three steps follow, each on *chunks*: hash-assigned sets of a few megabytes of documents.
+block of its source. Each step works on *chunks*: hash-assigned sets of a few megabytes of documents.
 
 1. Probe. Every rolling window of a block's length is looked up in the index.
 2. Extend. Each hit is grown to the shortest repeat, in every way of dividing the missing words between left and
-   right, and is matched with the earliest document in which the block extends alike.
-3. Chain. Extensions that follow each other in both documents are joined into maximal repeats, which are cut out.
+   right, and is matched with the earliest document in which the block extends alike. Extensions that follow each
+   other in both documents are chained into maximal repeats.
+3. Verify. So far hashes have stood for words. Now each repeat is compared with its source's own words, and only
+   the exact ones are cut out.
 
 A chunk sends each distinct anchor or extension once, to the bucket of its hash. So a passage that millions of
 documents share costs one entry per chunk, and documents are never paired. Entries travel as arrays, one row per
-chunk and bucket. Anchors are short hashes, whose chance hits extend to nothing. Extensions are compared by 96
-bits within their bucket, which leaves less than a 1e-9 chance of any false match in 100 TB of text.
+sender and address.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -26,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyvault.llm.tasks import Words, lists, offsets_of, ship_library, shuffle_partitions
+from tallyvault.llm.tasks import Words, lists, offsets_of, ranges, ship_library, shuffle_partitions
+from tallyvault.operators.skew import lookup_join
 from tallyvault.sources.folders import materialize
 
 CHUNK_BYTES = 8 << 20
@@ -35,8 +37,12 @@ _TAG_BITS = 29
 _IS_BLOCK, _RECURS = 1, 2
 _NO_ID = np.iinfo(np.int64).max
 
-_TAGS = "address int, sender int, tag array<int>"
-_EXTENSIONS = "address int, sender int, high array<long>, low array<int>, doc_id array<long>, start array<int>"
+_POST = "address int, sender int"
+_TAGS = f"{_POST}, tag array<int>"
+_EXTENSIONS = f"{_POST}, high array<long>, low array<int>, doc_id array<long>, holder array<int>, at array<int>"
+_PASSAGE = "holder int, source_at int, n_words int"
+_CLAIMS = f"address int, at int, {_PASSAGE}, passage string"
+_FINDINGS = f"{_PASSAGE}, standing string, source_id long, source_start int"
 _REPEAT = "struct<start: int, n_words: int, source_id: long, source_start: int>"
 _RESULT = f"doc_id long, n_words long, n_removed long, repeats array<{_REPEAT}>, text string"
 
@@ -70,11 +76,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, chunk_bytes: int = CHUN
     probes = chunked.applyInArrow(send_probes, _TAGS)
     with _shuffles_freed(spark):
         hits = materialize(probes.groupBy("address").applyInArrow(_answer_probes, _TAGS))
-    extended = chunked.cogroup(hits.groupBy("address"))
-    extensions = extended.applyInArrow(partial(_send_extensions, min_words, count), _EXTENSIONS)
+
+    def with_mail(mail: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return chunked.cogroup(mail.groupBy("address")).applyInArrow(step, schema)
+
+    extensions = with_mail(hits, partial(_send_extensions, min_words, count), _EXTENSIONS)
     sources = extensions.groupBy("address").applyInArrow(_answer_extensions, _EXTENSIONS)
-    answers = hits.unionByName(sources, allowMissingColumns=True).groupBy("address")
-    return chunked.cogroup(answers).applyInArrow(partial(_cut_repeats, min_words, count), _RESULT)
+    answers = hits.unionByName(sources, allowMissingColumns=True)
+    with _shuffles_freed(spark):
+        claims = materialize(with_mail(answers, partial(_claim_repeats, min_words, count), _CLAIMS))
+    place = ["holder", "source_at", "n_words"]
+    wanted = claims.select(place).distinct().withColumn("address", F.col("holder"))
+    compared = lookup_join(claims, with_mail(wanted, _quote_sources, _FINDINGS), place, "inner")
+    return with_mail(compared.where("passage = standing").drop("passage", "standing"), _cut_repeats, _RESULT)
 
 
 @contextmanager
@@ -89,16 +103,30 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-class _Chunk:
-    """A chunk's words end to end, and the anchor of every rolling window that lies within one document."""
+class _Texts:
+    """A chunk's words end to end. Rows are sorted, so that a word is ``at`` the same index in every step."""
 
-    def __init__(self, docs: pa.Table, min_words: int, buckets: int):
-        self.number, self.min_words, self.buckets = docs["chunk"][0].as_py(), min_words, buckets
-        self.block = (min_words + 1) // 2
-        self.doc_ids = docs["doc_id"].fill_null(_NO_ID).to_numpy()
-        self.words = Words.split(docs["text"].combine_chunks())
+    def __init__(self, docs: pa.Table):
+        self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.number, self.doc_ids = docs["chunk"][0].as_py(), self.docs["doc_id"].fill_null(_NO_ID).to_numpy()
+        self.words = Words.split(self.docs["text"].combine_chunks())
         self.owners = self.words.owners()
-        self.places = (np.arange(len(self.owners)) - self.words.offsets[self.owners]).astype(np.int32)
+
+    def start_in_document(self, at: np.ndarray) -> np.ndarray:
+        return (at - self.words.offsets[self.owners[at]]).astype(np.int32)
+
+    def joined(self, at: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The words at these indexes, as texts of these lengths."""
+        return pc.binary_join(lists(self.words.vocabulary.take(self.words.codes[at]), offsets_of(lengths)), " ")
+
+
+class _Chunk(_Texts):
+    """With the anchor of every rolling window that lies within one document."""
+
+    def __init__(self, docs: pa.Table, min_words: int, buckets: int):
+        super().__init__(docs)
+        self.min_words, self.block, self.buckets = min_words, (min_words + 1) // 2, buckets
+        self.places = self.start_in_document(np.arange(len(self.owners)))
         self.remaining = self.words.counts[self.owners] - self.places
         digests = b"".join(map(xxhash.xxh3_128_digest, self.words.distinct()))
         self.word_hashes = [half[self.words.codes] for half in np.frombuffer(digests, np.uint64).reshape(-1, 2).T]
@@ -123,7 +151,8 @@ class _Chunk:
             "high": high.view(np.int64),
             "low": low.astype(np.int32),
             "doc_id": self.doc_ids[self.owners[starts]],
-            "start": self.places[starts],
+            "holder": np.full(len(starts), self.number, np.int32),
+            "at": starts.astype(np.int32),
         }
         return starts, self._bucket(low), entries
 
@@ -166,13 +195,14 @@ def _send_extensions(min_words: int, buckets: int, docs: pa.Table, answers: pa.T
 
 def _answer_extensions(mail: pa.Table) -> pa.Table:
     """Tell the earliest place of each extension to the chunks that know only later documents."""
-    senders, entries = _open(mail, "high", "low", "doc_id", "start")
+    senders, entries = _open(mail, "high", "low", "doc_id", "holder", "at")
     earliest = _earliest(entries)
     is_later = earliest != np.arange(len(senders))
     return _post(mail["address"][0].as_py(), senders[is_later], _take(entries, earliest[is_later]))
 
 
-def _cut_repeats(min_words: int, buckets: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _claim_repeats(min_words: int, buckets: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Chain extensions into repeats: one row for each, with its words and the place of its source."""
     chunk = _Chunk(docs, min_words, buckets)
     starts, _, own = chunk.extensions(answers)
     _, told = _open(answers, *own)
@@ -181,32 +211,60 @@ def _cut_repeats(min_words: int, buckets: int, docs: pa.Table, answers: pa.Table
     repeated = sources["doc_id"] < own["doc_id"]
     starts, sources = starts[repeated], _take(sources, repeated)
 
-    owners, diagonals = chunk.owners[starts], sources["start"] - starts
-    firsts, sizes = _groups(starts - np.arange(len(starts)), owners, sources["doc_id"], diagonals)
-    lengths = (sizes + min_words - 1).astype(np.int32)
+    owners, holders, diagonals = chunk.owners[starts], sources["holder"], sources["at"] - starts
+    firsts, sizes = _groups(starts - np.arange(len(starts)), owners, sources["doc_id"], holders, diagonals)
+    at, lengths = starts[firsts].astype(np.int32), (sizes + min_words - 1).astype(np.int32)
+    return pa.table(
+        {
+            "address": np.full(len(at), chunk.number, np.int32),
+            "at": at,
+            "holder": holders[firsts],
+            "source_at": sources["at"][firsts],
+            "n_words": lengths,
+            "passage": chunk.joined(ranges(at, lengths), lengths),
+        }
+    )
+
+
+def _quote_sources(docs: pa.Table, wanted: pa.Table) -> pa.Table:
+    """The words that stand at each wanted place, and the document that they belong to."""
+    texts, at, lengths = _Texts(docs), wanted["source_at"].to_numpy(), wanted["n_words"].to_numpy()
+    return pa.table(
+        {
+            "holder": wanted["holder"],
+            "source_at": at,
+            "n_words": lengths,
+            "standing": texts.joined(ranges(at, lengths), lengths),
+            "source_id": texts.doc_ids[texts.owners[at]],
+            "source_start": texts.start_in_document(at),
+        }
+    )
+
+
+def _cut_repeats(docs: pa.Table, verified: pa.Table) -> pa.Table:
+    texts, verified = _Texts(docs), verified.sort_by("at")
+    own = {name: verified[name].to_numpy() for name in verified.column_names}
     repeats = pa.StructArray.from_arrays(
-        [chunk.places[starts[firsts]], lengths, sources["doc_id"][firsts], sources["start"][firsts]],
+        [texts.start_in_document(own["at"]), own["n_words"], own["source_id"], own["source_start"]],
         ["start", "n_words", "source_id", "source_start"],
     )
-
-    kept = np.ones(len(chunk.owners), bool)
-    for place in range(min_words):
-        kept[starts + place] = False
-    kept_offsets = offsets_of(kept)[chunk.words.offsets]
+    kept = np.ones(len(texts.owners), bool)
+    kept[ranges(own["at"], own["n_words"])] = False
+    n_kept = np.diff(offsets_of(kept)[texts.words.offsets])
     return pa.table(
         {
-            "doc_id": docs["doc_id"],
-            "n_words": chunk.words.counts,
-            "n_removed": chunk.words.counts - np.diff(kept_offsets),
-            "repeats": lists(repeats, offsets_of(np.bincount(owners[firsts], minlength=len(docs)))),
-            "text": pc.binary_join(lists(chunk.words.vocabulary.take(chunk.words.codes[kept]), kept_offsets), " "),
+            "doc_id": texts.docs["doc_id"],
+            "n_words": texts.words.counts,
+            "n_removed": texts.words.counts - n_kept,
+            "repeats": lists(repeats, offsets_of(np.bincount(texts.owners[own["at"]], minlength=len(docs)))),
+            "text": texts.joined(np.flatnonzero(kept), n_kept),
         }
     )
 
 
 def _earliest(entries: Entries) -> np.ndarray:
-    """For each extension, the index of the equal one with the least id and start."""
-    order = np.lexsort([entries[name] for name in ("start", "doc_id", "low", "high")])
+    """For each extension, the index of the equal one with the least id and place."""
+    order = np.lexsort([entries[name] for name in ("at", "holder", "doc_id", "low", "high")])
     firsts, sizes = _groups(entries["high"][order], entries["low"][order])
     earliest = np.empty_like(order)
     earliest[order] = np.repeat(order[firsts], sizes)

@@ -4,8 +4,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyvault.llm import repeats
 from tallyvault.llm.repeats import remove_repeats
+from tallyvault.sources.folders import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, document, documents, prose, split
 
@@ -30,7 +33,8 @@ def patchwork():
         for piece in range(chance.randint(1, 4)):
             source = chance.choice(texts)
             start = chance.randrange(len(source))
-            words += prose(10 * number + piece, chance.randrange(9)).split() + source[start : start + chance.randint(5, 30)]
+            words += prose(10 * number + piece, chance.randrange(9)).split()
+            words += source[start : start + chance.randint(5, 30)]
         texts.append(words)
     texts += [prose(seed, 60, 2).split() for seed in range(40)]
     return [document(doc_id, " ".join(words)) for doc_id, words in zip(chance.sample(range(400), len(texts)), texts)]
@@ -63,5 +67,17 @@ def test_a_hit_is_extended_to_the_whole_repeat_at_any_alignment(spark):
     assert dict(cut.select("doc_id", "repeats").collect()) == expected | {0: []}
 
 
+def test_a_match_that_only_hashes_support_removes_nothing(spark, monkeypatch):
+    def with_collision(rows):
+        """Pretend that different words had hashed alike."""
+        altered = {"passage": F.translate("passage", "x", "y")} if "passage" in rows.columns else {}
+        return materialize(rows.withColumns(altered))
+
+    monkeypatch.setattr(repeats, "materialize", with_collision)
+    texts = [prose(1, 20), prose(1, 20), f"x {prose(2, 20)}", f"x {prose(2, 20)}"]
+    cut = remove_repeats(documents(spark, [document(*entry) for entry in enumerate(texts)]))
+    assert dict(cut.select("doc_id", "n_removed").collect()) == {0: 0, 1: 20, 2: 0, 3: 0}
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
