@@ -116,9 +116,9 @@ def _sketch(search: LeakSearch, ceilings: list[tuple[int, int]]) -> Column:
 def _verify(texts: DataFrame, candidates: DataFrame, index: DataFrame, search: LeakSearch, small: bool) -> DataFrame:
     """Count the shingles that each candidate pair shares. A document is shingled once for all its items."""
     suspects = texts.join(candidates, "key", "left_semi")
-    held = suspects.select("key", F.explode(search.shingles()).alias("shingle")).withColumn("hash", F.xxhash64("shingle"))
+    held = suspects.select("key", F.explode(search.shingles()).alias("shingle"))
     listed = index.select(F.explode("shingles").alias("shingle")).select(F.xxhash64("shingle").alias("hash"))
-    relevant = _join_hashes(held, listed.distinct(), "left_semi", small)
+    relevant = _join_hashes(held.withColumn("hash", F.xxhash64("shingle")), listed.distinct(), "left_semi", small)
     wanted = dictionary_join(candidates, index, ["item"], "inner").withColumn("shingle", F.explode("shingles"))
     shared = wanted.join(relevant, ["key", "shingle"], "left_semi").groupBy("key", "item", "n_shingles", "needed")
     return shared.agg(F.count("*").alias("n_shared")).where("n_shared >= needed")

@@ -204,7 +204,8 @@ def _verdict(scores: Column, model: LicenseModel) -> Column:
     count = len(model.families)
 
     def decide(odds: Column) -> Column:
-        total, best = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one), F.array_max(F.slice(odds, 1, count))
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one)
+        best = F.array_max(F.slice(odds, 1, count))
         family = F.element_at(F.lit(list(model.families)), F.array_position(odds, best).cast("int"))
         notice = F.struct(family.alias("family"), (best / total).alias("probability"))
         other = F.struct(F.lit(UNKNOWN).alias("family"), (odds[count] / total).alias("probability"))

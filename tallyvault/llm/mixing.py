@@ -84,9 +84,10 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     offsets = span_offsets(drawn, "size", ["source"], "range")
     ranges = lookup_join(offsets, targets, ["source"], hot=NO_HOT_KEYS, nulls_match=True)
     summed = prefix_sums(drawn, ranges, "size", ["source", "range"], ["draw", "key"])
-    return summed.withColumn("budget", F.round("target").cast("long")).withColumn(
-        "taken",
-        F.expr("IF(size = 0, 0, budget DIV source_size * size + least(size, greatest(0, budget % source_size - before)))"),
+    whole_epochs = "budget DIV source_size * size"
+    last_epoch = "least(size, greatest(0, budget % source_size - before))"
+    return summed.selectExpr(
+        "*", "CAST(round(target) AS BIGINT) AS budget", f"IF(size = 0, 0, {whole_epochs} + {last_epoch}) AS taken"
     )
 
 

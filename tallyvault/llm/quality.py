@@ -180,7 +180,8 @@ def _repeated_words(found: Column) -> Column:
 
 def _starts_of_twins(ordered: Column) -> Column:
     def has_twin(window: Column, rank: Column) -> Column:
-        return (window["text"] == F.get(ordered, rank - 1)["text"]) | (window["text"] == F.get(ordered, rank + 1)["text"])
+        before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
+        return (window["text"] == before["text"]) | (window["text"] == after["text"])
 
     return F.filter(ordered, has_twin)["at"]
 

@@ -129,7 +129,7 @@ def _vote(batches: Batches) -> Iterator[pa.RecordBatch]:
         votes = np.zeros((len(batch), 64), np.int64)
         for row, (start, stop) in enumerate(pairwise(offsets.tolist())):
             for first in range(start, stop, _HASHES_AT_ONCE):
-                bits = np.unpackbits(hashes[first : min(stop, first + _HASHES_AT_ONCE)].view(np.uint8), bitorder="little")
+                bits = np.unpackbits(hashes[first:stop][:_HASHES_AT_ONCE].view(np.uint8), bitorder="little")
                 votes[row] += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
         majority = np.packbits(2 * votes > counts[:, None], bitorder="little").view("<i8")
         yield pa.record_batch({"key": batch["key"], "fingerprint": majority})

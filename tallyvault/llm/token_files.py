@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyvault.llm import pfor
 from tallyvault.llm.documents import document_key

@@ -58,7 +58,8 @@ def formatted(turns, tokenizer):
 def expected(sides, tokenizer):
     chosen, rejected = ([(role or "", text or "") for role, text in side] for side in sides)
     common = len(list(takewhile(lambda both: both[0] == both[1], zip(chosen, rejected))))
-    prompt, *completions = (formatted(part, tokenizer) for part in (chosen[:common], chosen[common:], rejected[common:]))
+    parts = chosen[:common], chosen[common:], rejected[common:]
+    prompt, *completions = (formatted(part, tokenizer) for part in parts)
     return [*prompt[:2], *completions[0], *completions[1]]
 
 

@@ -71,7 +71,8 @@ def test_bit_slices_find_the_pairs_within_the_radius(radius):
     starts, stops = np.random.default_rng(radius).integers(0, len(values) + 1, (2, len(values)))
     found = [pair for some in near_pairs(np.array(values, np.uint64), starts, stops, radius) for pair in zip(*some)]
     compared = [(one, other) for one in range(len(values)) for other in range(starts[one], stops[one])]
-    assert sorted(found) == [(one, other) for one, other in compared if (values[one] ^ values[other]).bit_count() <= radius]
+    within = [(one, other) for one, other in compared if (values[one] ^ values[other]).bit_count() <= radius]
+    assert sorted(found) == within
 
 
 @pytest.mark.parametrize(("count", "tables"), [(10**3, 5), (10**9, 15), (10**11, 35)])
