@@ -46,7 +46,8 @@ def parse_value(text: ColumnOrName, data_type: DataType, formats: TimeFormats =
         return text
     type_name = data_type.simpleString()
     agreed = F.when(text.rlike(rf"\A{LAYOUTS[type_name]}\z"), text.try_cast(type_name))
-    return F.coalesce(agreed, *(parse_timestamp(text, pattern).cast(type_name) for pattern in formats.patterns(data_type)))
+    others = (parse_timestamp(text, pattern).cast(type_name) for pattern in formats.patterns(data_type))
+    return F.coalesce(agreed, *others)
 
 
 def parse_timestamp(text: ColumnOrName, pattern: str = "yyyy/MM/dd HH:mm:ss") -> Column:

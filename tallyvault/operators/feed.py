@@ -65,8 +65,8 @@ def _text(place: int) -> str:
 
 
 def _typed_row(schema: StructType, formats: TimeFormats) -> Column:
-    texts = (F.expr(_text(place)) for place in range(len(schema)))
-    return F.struct(*(parse_value(text, field.dataType, formats).alias(field.name) for text, field in zip(texts, schema)))
+    values = (parse_value(F.expr(_text(place)), field.dataType, formats) for place, field in enumerate(schema))
+    return F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
 
 
 def _finding(row: str, schema: StructType) -> Column:

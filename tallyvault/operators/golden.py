@@ -63,7 +63,8 @@ def _rated_values(contacts: DataFrame, as_of: date | datetime, placeholders: Col
         START,
     )
     is_personal = ~F.col("value").rlike(PLACEHOLDER) & ~F.col("value").isin(*placeholders)
-    return contact_values(contacts).select(PARTY, "kind", "value", is_personal.alias("is_personal"), merit.alias("merit"))
+    values = contact_values(contacts)
+    return values.select(PARTY, "kind", "value", is_personal.alias("is_personal"), merit.alias("merit"))
 
 
 def _same_name(allow_missing: str) -> str:

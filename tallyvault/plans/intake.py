@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tallyvault.functions.clock import LOAD_MINUTES, instant, last_load_mark, load_mark
 from tallyvault.plans.defaults import END_OF_LOG
 from tallyvault.sources import schemas
-from tallyvault.sources.folders import exists, read_bytes, write_bytes
+from tallyvault.sources.folders import exists, materialize, read_bytes, write_bytes
 from tallyvault.sources.growing import GrowingTable
 from tallyvault.sources.stored import AppendTable
 
 Log = GrowingTable | DataFrame
 
+ONE_LOAD = timedelta(minutes=LOAD_MINUTES)
+
 
 class DueRows(NamedTuple):
     rows: DataFrame
@@ -45,35 +47,42 @@ def due_rows(
     if until <= last_run:
         return None
 
-    seen, unfinished = set(note.get("files", ())), set(note.get("unfinished", ()))
-    if isinstance(log, GrowingTable):
-        files = log.files()
-        rows = log.read(files - seen)
-        if unfinished & files:
-            rows = rows.union(log.read(unfinished & files).where(~_landed_before(taken_until)))
-    else:
-        files, rows = set(), log.selectExpr(*schemas.CHANGE_LOG.names, "'' AS file")
+    files, rows = _unread_rows(log, note, taken_until)
     spans = rows.groupBy("file").agg(F.min("landed_dttm").alias("first"), F.max("landed_dttm").alias("last")).collect()
     earliest = min((span.first for span in spans), default=until)
-    rows = rows.where(_landed_before(until)).drop("file")
+    rows, is_idle = rows.where(_landed_before(until)).drop("file"), earliest >= until
 
-    only_grown = bool(seen) and seen <= files
-    if compared := staged is not None and earliest < taken_until and not only_grown:
-        whole_log = log.read(files) if isinstance(log, GrowingTable) else log
+    only_grown = bool(note.get("files")) and files.keys() >= set(note["files"])
+    if staged and earliest < taken_until and not only_grown:
+        whole_log = log.read(files.values()) if isinstance(log, GrowingTable) else log
         overdue = _landed_before(taken_until) & ~_landed_before(earliest)
         missed = whole_log.where(overdue).select(rows.columns).exceptAll(staged().where(overdue).select(rows.columns))
-        rows = rows.where(~_landed_before(taken_until)).union(missed)
-    if earliest >= until or (compared and rows.isEmpty()):
+        rows = rows.where(~_landed_before(taken_until)).union(materialize(missed))
+        is_idle = rows.isEmpty()
+    if is_idle:
         if run_time != END_OF_LOG:
             write_bytes(taker.spark, _idle_mark(taker), until.isoformat().encode())
         return None
 
-    first_load = last_run + timedelta(minutes=LOAD_MINUTES)
     if run_time == END_OF_LOG:
-        until = max(last_load_mark(max(span.last for span in spans)) + timedelta(minutes=LOAD_MINUTES), first_load)
-    loads = {"load_dttm": F.greatest(load_mark("landed_dttm"), instant(first_load)), "recovered": _landed_before(last_run)}
-    still_open = [span.file for span in spans if span.last >= until]
-    return DueRows(rows.withColumns(loads), {"until": until.isoformat(), "files": sorted(files), "unfinished": still_open})
+        until = last_load_mark(max(last_run, *(span.last for span in spans))) + ONE_LOAD
+    load = F.greatest(load_mark("landed_dttm"), instant(last_run + ONE_LOAD))
+    unfinished = [span.file for span in spans if span.last >= until]
+    return DueRows(
+        rows.withColumns({"load_dttm": load, "recovered": _landed_before(last_run)}),
+        {"until": until.isoformat(), "files": sorted(files), "unfinished": unfinished},
+    )
+
+
+def _unread_rows(log: Log, note: dict, taken_until: datetime) -> tuple[dict[int, str], DataFrame]:
+    """The log's files, and the rows that may not have been taken yet, each with its ``file``."""
+    if isinstance(log, DataFrame):
+        return {}, log.selectExpr(*schemas.CHANGE_LOG.names, "0L AS file")
+    files = log.files()
+    unread = log.read(map(files.get, files.keys() - note.get("files", ())))
+    if unfinished := files.keys() & note.get("unfinished", ()):
+        unread = unread.union(log.read(map(files.get, unfinished)).where(~_landed_before(taken_until)))
+    return files, unread
 
 
 def _landed_before(time: datetime) -> Column:

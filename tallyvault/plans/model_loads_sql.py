@@ -61,7 +61,8 @@ SELECT line_id, target_table, first_outcome, outcome, bad_column,
     cell['effective_from_date'] AS effective_from_date, cell['effective_to_date'] AS effective_to_date,
     cell['processed_dttm']::TIMESTAMP AS processed_dttm
 FROM (WITH {_parsed_lines(_RESPELLED)} FROM parsed)
-JOIN (WITH {PARSED_LINES} SELECT line_id, outcome AS first_outcome FROM parsed WHERE outcome <> 'loaded') USING (line_id)
+JOIN (WITH {PARSED_LINES} SELECT line_id, outcome AS first_outcome FROM parsed WHERE outcome <> 'loaded')
+    USING (line_id)
 """
 
 LINE_RECEIPTS_SQL = f"""

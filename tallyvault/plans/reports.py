@@ -100,7 +100,8 @@ class Reports:
             if run == 1:
                 self.store_current(versions, run)
                 return
-            was_open, ids = self.current.read(run - 1).union(self.set_aside.read(run - 1)), added.select("id").distinct()
+            was_open = self.current.read(run - 1).union(self.set_aside.read(run - 1))
+            ids = added.select("id").distinct()
             touched = was_open.join(ids, "id", "left_semi")
             if revision is not None:
                 restated = reports.current_records(history.as_open(revision.standing))

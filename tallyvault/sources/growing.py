@@ -1,6 +1,6 @@
 """Parquet tables to which other systems keep adding files, and reading just some of those files."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tallyvault.functions.columns import text_literal
 from tallyvault.sources.schemas import RAW_TABLES
 
 # SQL for what a file is known by. One that is written anew under its old name counts as another file.
-FILE_ID = "concat_ws(' ', _metadata.file_size, unix_millis(_metadata.file_modification_time), _metadata.file_path)"
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,13 @@ class GrowingTable:
     def raw(cls, spark: SparkSession, source: str, name: str) -> "GrowingTable":
         return cls(spark, [f"{source}/{name}.parquet"], RAW_TABLES[name])
 
-    def files(self) -> set[str]:
-        """The ids of the files that are there now. None of them is opened."""
+    def files(self) -> dict[int, str]:
+        """The path of each file that is there now, by its id. None of them is opened."""
         listing = self.spark.read.load(list(self.locations), "binaryFile", recursiveFileLookup=True)
-        return {file for (file,) in listing.selectExpr(FILE_ID).coalesce(1).collect()}
+        return dict(listing.selectExpr(FILE_ID, "_metadata.file_path").coalesce(1).collect())
 
-    def read(self, files: Collection[str]) -> DataFrame:
-        """The rows of the files with these ids, each with its ``file``. Other files are not opened."""
-        paths = ", ".join(text_literal(file.split(" ", 2)[2]) for file in files)
+    def read(self, paths: Iterable[str]) -> DataFrame:
+        """The rows of these files, each with the id of its ``file``. Other files are not opened."""
+        listed = ", ".join(map(text_literal, paths)) or "NULL"
         rows = self.spark.read.schema(self.schema).parquet(*self.locations, recursiveFileLookup=True)
-        return rows.where(f"_metadata.file_path IN ({paths})" if files else "false").selectExpr("*", f"{FILE_ID} AS file")
+        return rows.where(f"_metadata.file_path IN ({listed})").selectExpr("*", f"{FILE_ID} AS file")

@@ -53,7 +53,8 @@ class Lease:
 
     def _is_fresh(self, number: int) -> bool:
         files, path = open_path(self._spark, f"{self._folder}/{number}")
-        return files.exists(path) and time.time() - files.getFileStatus(path).getModificationTime() / 1000 < self._timeout
+        touched = files.getFileStatus(path).getModificationTime() / 1000 if files.exists(path) else 0
+        return time.time() - touched < self._timeout
 
     def _is_held(self) -> bool:
         return self._newest() == self._number and self._is_fresh(self._number)

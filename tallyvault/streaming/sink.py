@@ -43,8 +43,8 @@ class Deliveries(PartedTable):
     def prepare(self, table: GrowingTable, arrival: str, batches: int) -> None:
         """Cut the rows of the table's new files into about equal batches that follow each other in ``arrival``."""
         files = table.files()
-        if new_files := files - set(self.note(self.latest()).get("files", ())):
-            rows = table.read(new_files).drop("file")
+        if new_files := files.keys() - self.note(self.latest()).get("files", ()):
+            rows = table.read(map(files.get, new_files)).drop("file")
             shares = [step / batches for step in range(1, batches + 1)]
             (cuts,) = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
             passed = (F.col(arrival) > F.lit(cut).cast(table.schema[arrival].dataType) for cut in cuts or ())

@@ -36,8 +36,8 @@ def test_party_types_are_replaced_by_each_load(spark, tmp_path, target):
 def test_successive_exports_version_new_changed_and_withdrawn_codes(spark, tmp_path, target):
     def refresh(year, *records):
         (tmp_path / "export.csv").write_text("\n".join([BRANCH, *(f"{record};;" for record in records)]))
-        load_time = time(f"{year}-01-01T12:00")
-        return model_loads.refresh_dictionary(spark, "dict_bank_branch", str(tmp_path / "export.csv"), target, load_time)
+        path, load_time = str(tmp_path / "export.csv"), time(f"{year}-01-01T12:00")
+        return model_loads.refresh_dictionary(spark, "dict_bank_branch", path, target, load_time)
 
     refresh(2020, "1;same", "2;old", "3;gone")
     refresh(2021, "1;same", "2;mistake")

@@ -119,14 +119,16 @@ def test_members_are_paired_exactly_as_the_true_persons(spark, tmp_path):
         tmp_path,
         counterparty=[(key, name, 1, since, OPEN, *audit, system) for key, (_, name, system, _) in records],
         counterparty_contact=[
-            (key, since, OPEN, "HomePhone", phone, True, "GOOD", system, RUN_TIME) for key, (*_, system, phone) in records
+            (key, since, OPEN, "HomePhone", phone, True, "GOOD", system, RUN_TIME)
+            for key, (*_, system, phone) in records
         ],
     )
 
     def pairs(person_of):
         return {pair for pair in combinations(sorted(person_of), 2) if person_of[pair[0]] == person_of[pair[1]]}
 
-    found = pairs(dict(master_data.golden_party_members(spark, source).select("counterparty_rk", "golden_rk").collect()))
+    members = master_data.golden_party_members(spark, source)
+    found = pairs(dict(members.select("counterparty_rk", "golden_rk").collect()))
     true = pairs({key: person for key, (person, *_) in records})
     assert not found - true, "different people were merged"
     assert not true - found, "a person was split"

@@ -72,8 +72,8 @@ def test_every_category_is_learned(spark):
 
 def test_the_forecast_learns_from_the_oldest_days_too(spark):
     def forecast(on_first_day):
-        days_back = [*range(1, 73), *[73] * on_first_day]
-        log = [(key, None, None, None, "I", FORECAST_START - timedelta(back), RUN_TIME) for key, back in enumerate(days_back)]
+        times = [FORECAST_START - timedelta(back) for back in [*range(1, 73), *[73] * on_first_day]]
+        log = [(key, None, None, None, "I", captured, RUN_TIME) for key, captured in enumerate(times)]
         predicted = learning.forecast_operations(frame(spark, log, schemas.CHANGE_LOG), FORECAST_START.date())
         return sum(row.predicted_changes for row in predicted.collect())
 

@@ -51,7 +51,8 @@ def test_arrival_order_and_retries_do_not_matter(spark, awkward_source, target,
 @pytest.mark.parametrize("in_order", [True, False])
 def test_history_and_its_reports_stay_in_step(spark, awkward_source, target, in_order):
     sink, log = HistorySink(spark, target), read_log(spark, awkward_source)
-    history = sink.backfill(growing_log(spark, awkward_source), "landed_dttm") if in_order else merge_shuffled(sink, log)
+    files = growing_log(spark, awkward_source)
+    history = sink.backfill(files, "landed_dttm") if in_order else merge_shuffled(sink, log)
     assert_matches_sql(as_text(history, "valid_to_dttm"), backfills_sql.PAIRED_HISTORY_SQL, awkward_source)
     assert_same_rows(sink.reports.calendar.read(), date_dimension(history, "create_dttm"))
     assert_same_rows(sink.reports.daily.read(), reports.daily_operations(reports.day_tally(history)))
