@@ -155,7 +155,8 @@ def _first_loads(rows: DataFrame, key: str) -> DataFrame:
 
 def lost_changes(stage: DataFrame) -> DataFrame:
     """The changes that ``new_rows`` never admits, with the account whose fingerprint masks them."""
-    _, _, rivals, hot = _triage(with_load(stage))
+    stage = with_load(stage)
+    _, _, rivals, hot = _triage(stage)
     pairs = materialize(rivals.groupBy("id", "hash").agg(*exprs("min(load_dttm) AS load_dttm", "count(*) AS log_rows")))
     masks = pairs.groupBy("hash").agg(F.expr("min(struct(load_dttm, id)) AS mask"))
     masked = lookup_join(pairs, masks, ["hash"], "inner", hot=hot, condition="load_dttm > mask.load_dttm")

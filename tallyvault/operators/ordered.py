@@ -169,7 +169,10 @@ class KeyedOrder:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of the key's cut points below the row, found by bisection."""
-        rows = rows.join(self._small(self._cuts), F.expr(f"{key_hash(self.keys)} = _cut_key"), "left")
+        if self.keys:
+            rows = rows.join(self._small(self._cuts), F.expr(f"{key_hash(self.keys)} = _cut_key"), "left")
+        else:
+            rows = rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())
         rows = rows.withColumns({"_slice": F.lit(0), "_place": self._place})
         for bit in reversed(range(self._cut_count.bit_length())):
             step = 1 << bit
