@@ -93,7 +93,8 @@ def near_links(distinct: DataFrame, count: int, settings: SimHash) -> DataFrame:
         "CAST(sign(own - partner) AS TINYINT) AS side",
         "fingerprint",
     )
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "side")
+    # With a total order, a task that is run again after a lost executor emits the very same forest.
+    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "side", "fingerprint")
     return map_batches(ordered, partial(_link_tiles, settings.radius), "node long, other long")
 
 

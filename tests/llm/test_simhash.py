@@ -88,7 +88,11 @@ def test_any_near_pair_shares_a_bucket(count, tables):
 def test_tiles_lose_no_link(spark, tile_rows):
     values = drifting(4, 700)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    links = near_links(frame(spark, zip(signed), "fingerprint bigint"), len(values), SimHash(tile_rows=tile_rows))
+    links, reordered = (
+        near_links(frame(spark, zip(given), "fingerprint bigint"), len(values), SimHash(tile_rows=tile_rows))
+        for given in (signed, reversed(signed))
+    )
+    assert_same_rows(reordered, links)
     edges = [(one % 2**64, other % 2**64) for one, other in links.collect()]
     assert groups_of(values, edges) == groups_of(values, near(values, 4))
 
