@@ -167,8 +167,8 @@ def current_records_report(spark: SparkSession, source: str, target: str | None
 @stores_result
 def operation_totals_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the all-time numbers of inserts, updates and deletes in history."""
-    days = reports.day_tally(_versions(spark, source))
-    return _reports(spark, target).totals.replace(reports.operation_totals(days))
+    counted = {f"{name}_counts": predicate for name, predicate in reports.OPERATIONS.items()}
+    return _reports(spark, target).totals.replace(calendar.conditional_counts(_versions(spark, source), counted))
 
 
 @stores_result
