@@ -22,6 +22,7 @@ from tallyvault.sources.folders import materialize
 from tallyvault.sources.stored import SnapshotTable
 
 VIRTUAL_SLOTS = 4096
+STRETCHES_PER_SHARD = 1021
 UNASSIGNED = -1
 
 
@@ -115,9 +116,9 @@ def assign_shards(
     current = _balanced(sized, start, shards, tolerance)
     if current != stored:
         maps.save(current)
-    located = current.locate(sized).withColumn("one", F.lit(1))
-    offsets = span_offsets(located, "one", ["shard"], "virtual_slot")
-    return prefix_sums(located, offsets, "one", ["shard", "virtual_slot"], ["key"]).selectExpr(
+    located = current.locate(sized).withColumns({"one": F.lit(1), "stretch": _stretch()})
+    offsets = span_offsets(located, "one", ["shard"], "stretch")
+    return prefix_sums(located, offsets, "one", ["shard", "stretch"], ["key"]).selectExpr(
         "key.doc_id",
         "size",
         "text_crc32",
@@ -130,8 +131,8 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, shard_map: ShardMap, folder: str) -> None:
     """Write the rows as Parquet to a new folder, in a subfolder per ``shard``, which replaces a column so named."""
-    ranged = shard_map.locate(keyed(docs)).repartitionByRange("shard", "virtual_slot", "key")
-    ordered = ranged.sortWithinPartitions("shard", "virtual_slot", "key")
+    order = ["shard", _stretch(), "key"]
+    ordered = shard_map.locate(keyed(docs)).repartitionByRange(*order).sortWithinPartitions(*order)
     rows = ordered.withColumn("row", F.col("row").dropFields("shard")).select("row.*", "shard")
     rows.write.parquet(folder, partitionBy="shard")
 
@@ -158,5 +159,10 @@ def _balanced(sized: DataFrame, start: ShardMap, shards: int, tolerance: float)
         start = replace(start, spread=start.spread | heavy)
 
 
+def _stretch() -> Column:
+    """The part of its shard in which a record lies. Unlike a virtual slot, it doesn't gather copies in one task."""
+    return F.pmod(F.xxhash64("key"), STRETCHES_PER_SHARD)
+
+
 def _array(numbers: Sequence[int]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)")
