@@ -7,10 +7,13 @@ if they repeat or are null: a document is known by its id together with a hash o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The type that a key has once it is stored. With any other, a join would cast it and so shuffle once more.
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def document_key() -> Column:
     """The column ``key``. As a struct, it matches in joins even where the id is null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def _row_key() -> Column:
     """The document's key, extended to tell apart rows that differ in any column."""
     others = F.struct("*").dropFields("text").cast("string")
-    return document_key().withField("others", F.xxhash64(others, "source")).alias("key")
+    extended = document_key().withField("others", F.xxhash64(others, "source"))
+    return extended.cast("struct<doc_id: long, text_hash: long, others: long>").alias("key")
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:

@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.llm.bit_slices import near_pairs
-from tallyvault.llm.documents import document_key, keyed, one_row_per_key
+from tallyvault.llm.documents import KEY_TYPE, document_key, keyed, one_row_per_key
 from tallyvault.llm.tasks import Batches, map_batches, offsets_of
 from tallyvault.llm.text import shingles, words
 from tallyvault.operators.graph import connected_components
 from tallyvault.operators.skew import dictionary_join, lookup_join
 from tallyvault.sources.folders import materialize, materialize_counted
 
-_KEY = "key struct<doc_id: long, text_hash: long>"
 _HASHES_AT_ONCE = 1 << 16
 _ROWS_AT_ONCE = 1 << 16
 _MAX_TABLES = 256
@@ -76,7 +75,7 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     hashed = docs.select(document_key(), shingles(words(lowered), width, F.xxhash64).alias("hashes"))
-    return map_batches(hashed, _vote, f"{_KEY}, fingerprint long")
+    return map_batches(hashed, _vote, f"key {KEY_TYPE}, fingerprint long")
 
 
 def near_links(distinct: DataFrame, count: int, settings: SimHash) -> DataFrame:
