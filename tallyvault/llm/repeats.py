@@ -12,7 +12,8 @@ block of its source. Each step works on *chunks*: hash-assigned sets of a few me
 
 A chunk sends each distinct anchor or extension once, to the bucket of its hash. So a passage that millions of
 documents share costs one entry per chunk, and documents are never paired. Entries travel as arrays, one row per
-sender and address.
+sender and address. Rows that repeat both id and text would share a chunk; if they are too many for it, only
+distinct rows are searched, and their results are joined back.
 """
 
 import math
@@ -27,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyvault.llm.documents import document_key
 from tallyvault.llm.tasks import Words, lists, offsets_of, ranges, ship_library, shuffle_partitions
 from tallyvault.operators.skew import lookup_join
 from tallyvault.sources.folders import materialize
@@ -44,7 +46,7 @@ _PASSAGE = "holder int, source_at int, n_words int"
 _CLAIMS = f"address int, at int, {_PASSAGE}, passage string"
 _FINDINGS = f"{_PASSAGE}, standing string, source_id long, source_start int"
 _REPEAT = "struct<start: int, n_words: int, source_id: long, source_start: int>"
-_RESULT = f"doc_id long, n_words long, n_removed long, repeats array<{_REPEAT}>, text string"
+_RESULT = f"doc_id long, text_hash long, n_words long, n_removed long, repeats array<{_REPEAT}>, text string"
 
 Entries = dict[str, np.ndarray]
 
@@ -62,13 +64,22 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, chunk_bytes: int = CHUN
     """
     if min_words < 1:
         raise ValueError("A repeat has at least one word")
-    spark = docs.sparkSession
+    texts, key = docs.select(document_key(), "text").select("key.*", "text"), ["doc_id", "text_hash"]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    sizes = texts.groupBy(key).agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    total, distinct, surplus = sizes.selectExpr("sum(total)", "sum(once)", "max(total - once)").fillna(0).first()
+    if surplus <= chunk_bytes:
+        return _search(texts, min_words, math.ceil(total / chunk_bytes)).drop("text_hash")
+    cut = materialize(_search(materialize(texts.distinct()), min_words, math.ceil(distinct / chunk_bytes)))
+    return lookup_join(materialize(texts.select(key)), cut, key, "inner", nulls_match=True).drop("text_hash")
+
+
+def _search(texts: DataFrame, min_words: int, min_chunks: int) -> DataFrame:
+    """Probe, extend, verify and cut."""
+    spark = texts.sparkSession
     ship_library(spark)
-    (text_bytes,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
-    count = max(math.ceil((text_bytes or 0) / chunk_bytes), shuffle_partitions(spark))
-    chunked = docs.selectExpr(
-        "CAST(doc_id AS BIGINT)", "text", f"CAST(pmod(xxhash64(doc_id, text), {count}) AS INT) AS chunk"
-    ).groupBy("chunk")
+    count = max(min_chunks, shuffle_partitions(spark))
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")).groupBy("chunk")
 
     def send_probes(chunk: pa.Table) -> pa.Table:
         return _send_probes(min_words, count, chunk)
@@ -254,6 +265,7 @@ def _cut_repeats(docs: pa.Table, verified: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": texts.docs["doc_id"],
+            "text_hash": texts.docs["text_hash"],
             "n_words": texts.words.counts,
             "n_removed": texts.words.counts - n_kept,
             "repeats": lists(repeats, offsets_of(np.bincount(texts.owners[own["at"]], minlength=len(docs)))),

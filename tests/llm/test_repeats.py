@@ -79,5 +79,20 @@ def test_a_match_that_only_hashes_support_removes_nothing(spark, monkeypatch):
     assert dict(cut.select("doc_id", "n_removed").collect()) == {0: 0, 1: 20, 2: 0, 3: 0}
 
 
+def test_a_crowd_of_repeated_rows_is_searched_once(spark, monkeypatch, hot_keys):
+    searched, search = [], repeats._search
+
+    def counting(texts, *settings):
+        searched.append(texts.count())
+        return search(texts, *settings)
+
+    monkeypatch.setattr(repeats, "_search", counting)
+    crowds = [document(2, f"x {prose(1, 40)}"), document(None, f"{prose(1, 20)} y"), document(None, None)] * 200
+    rows = [document(1, prose(1, 30)), *crowds]
+    cut = remove_repeats(documents(spark, rows), chunk_bytes=8000)
+    assert_same_rows(cut.drop("repeats"), list(by_all_windows(rows, 13)))
+    assert searched == [4]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
