@@ -5,7 +5,8 @@ order: whole epochs first, then documents up to the very word at which the budge
 into ranges of the hash, so the prefix sums of even the largest source are spread over the cluster.
 
 Sizes are counted in words. A null or empty text has none and is never taken. A null source is a source like any
-other, and a null id an id. Rows that tie in the order are ranked by id and text, and repeated rows each count.
+other, and a null id an id. Rows that tie in the order are ranked by id and text. Repeated rows each count, and
+each draws a place of its own, so that no range gathers them.
 """
 
 from collections.abc import Sequence
@@ -55,13 +56,25 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     follows if there is such a column.
     """
     taken = _plan(docs, mixture).where("taken > 0").groupBy("key")
-    copies = taken.agg(*exprs("sum(taken DIV size) AS whole", "max(taken % size) AS rest"))
+    epochs = taken.agg(*exprs("sum(taken DIV size) AS whole", "max(taken % size) AS rest"))
+    copies = materialize(epochs.selectExpr("*", "whole + IF(rest > 0, 1, 0) AS count"))
+    (most,) = copies.selectExpr("coalesce(max(count), 0)").first()
     rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"]).join(copies, "key")
     cut = F.col("row").withField("text", first_words("row.text", F.col("rest")))
     if kind := dict(docs.dtypes).get("n_chars"):
         cut = cut.withField("n_chars", F.length(cut["text"]).cast(kind))
-    repeated = rows.withColumn("copy", F.expr("explode(sequence(IF(rest > 0, 0, 1), whole))"))
-    return repeated.select(F.when(F.col("copy") == 0, cut).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.col("copy") == F.col("whole"), cut).otherwise(F.col("row"))
+    return _repeated(rows, most).select(row.alias("row")).select("row.*")
+
+
+def _repeated(rows: DataFrame, most: int) -> DataFrame:
+    """Each row ``count`` times, numbered by ``copy`` from 0. Tasks share the copies if the ``most`` are a hot key."""
+    spark = rows.sparkSession
+    per_task = hot_rows(spark)
+    runs = rows.withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {per_task}L))"))
+    if most > per_task:
+        runs = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "first")
+    return runs.withColumn("copy", F.expr(f"explode(sequence(first, least(first + {per_task}, count) - 1))"))
 
 
 def _row_key() -> Column:
@@ -74,17 +87,18 @@ def _row_key() -> Column:
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     if mixture.share < 0 or mixture.max_epochs < 1:
         raise ValueError("The share cannot be negative, and there must be at least one epoch")
-    sized, counts = materialize_counted(
-        docs.select(_row_key(), "source", F.size(words("text")).cast("long").alias("size"))
-    )
-    range_bits = max(MIN_RANGE_BITS, (counts["rows"] // ROWS_PER_RANGE).bit_length())
-    draw = F.xxhash64(F.lit(mixture.seed), "key.doc_id", "key.text_hash")
-    drawn = sized.withColumns({"draw": draw, "range": F.shiftright(draw, 64 - range_bits)})
-
-    targets = _targets(_weighted(sized.groupBy("source").agg(F.sum("size").alias("source_size")), mixture), mixture)
+    sized = docs.select(_row_key(), "source", F.size(words("text")).cast("long").alias("size"))
+    distinct = materialize(sized.groupBy(sized.columns).count())
+    total, most = distinct.selectExpr("sum(count)", "max(count)").fillna(0).first()
+    range_bits = max(MIN_RANGE_BITS, (total // ROWS_PER_RANGE).bit_length())
+    draw = F.xxhash64(F.lit(mixture.seed), "key.doc_id", "key.text_hash", F.nullifzero("copy"))
+    drawn = _repeated(distinct, most).withColumns({"draw": draw, "range": F.shiftright(draw, 64 - range_bits)})
+
+    sources = distinct.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
+    targets = _targets(_weighted(sources, mixture), mixture)
     offsets = span_offsets(drawn, "size", ["source"], "range")
     ranges = lookup_join(offsets, targets, ["source"], hot=NO_HOT_KEYS, nulls_match=True)
-    summed = prefix_sums(drawn, ranges, "size", ["source", "range"], ["draw", "key"])
+    summed = prefix_sums(drawn, ranges, "size", ["source", "range"], ["draw", "key", "copy"])
     whole_epochs = "budget DIV source_size * size"
     last_epoch = "least(size, greatest(0, budget % source_size - before))"
     return summed.selectExpr(

@@ -37,7 +37,8 @@ def in_turn(rows):
 
 def walk(docs, target_of, size_of):
     """Take each source's documents round and round in the order of their draws, until its budget is spent."""
-    ordered = docs.orderBy(F.xxhash64(F.lit(0), "doc_id", F.xxhash64("text"))).collect()
+    copy = F.expr("nullif(row_number() OVER (PARTITION BY doc_id, text, lang, source ORDER BY doc_id) - 1L, 0)")
+    ordered = docs.withColumn("copy", copy).orderBy(F.expr("xxhash64(0, doc_id, xxhash64(text), copy)")).collect()
     for source, target in target_of.items():
         own = [(row.doc_id, len(split(row.text))) for row in ordered if row.source == source]
         taken, left = [0] * len(own), int(target + Fraction(1, 2))
@@ -76,6 +77,18 @@ def test_the_rows_of_the_mix_hold_the_planned_words(spark):
     assert all(any(row[0] == copy[0] and (row[1] or "").startswith(copy[1]) for row in rows) for copy in cut)
 
 
+def test_a_crowd_of_repeated_rows_is_shared_by_tasks(spark, hot_keys):
+    crowd = document(None, prose(1, 9), source="books")
+    rows = ROWS + [crowd] * 300
+    docs, (target_of, size_of) = documents(spark, rows), targets(rows, in_turn(rows))
+    planned = list(walk(docs, target_of, size_of))
+    assert_same_rows(plan_mix(docs, Mixture((1, 2, 3))), planned)
+    mixed = mix_sources(docs, Mixture((1, 2, 3))).select("doc_id", "text", F.spark_partition_id()).collect()
+    copies = [(text, task) for doc_id, text, task in mixed if doc_id is None]
+    assert sum(len(split(text)) for text, _ in copies) == sum(row[4] for row in planned if row[0] is None)
+    assert max(Counter(task for _, task in copies).values()) < len(copies) / 2
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, None), document(2, "")]], ids=["empty", "wordless"])
 def test_without_words_nothing_is_taken(spark, rows):
     planned = plan_mix(documents(spark, rows), Mixture((1,)))
