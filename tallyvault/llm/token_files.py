@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyvault.llm import pfor
 from tallyvault.llm.documents import document_key
@@ -68,8 +69,9 @@ def write_token_files(
         raise ValueError("The percentile must lie between 0 and 100")
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
-    texts = docs.select(document_key(), "text")
-    ranged = texts.repartitionByRange(files, "key") if files else texts.repartitionByRange("key")
+    # Rows with one key are alike, so any order of them will do. Their input partition lets a range end among them.
+    texts, order = docs.select(document_key(), "text", F.spark_partition_id().alias("origin")), ["key", "origin"]
+    ranged = texts.repartitionByRange(files, *order) if files else texts.repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions("key").select("key.doc_id", "text")
     write = partial(_write_partition, folder, spark.sparkContext.broadcast(vocabulary), end_id, percentile)
     written = map_batches(ordered, write, FILE_SCHEMA)

@@ -109,6 +109,13 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, vocabulary, tokenize
             assert TokenFile(source).ids(127, 260).tolist() == stream[entry.start + 127 : entry.start + 260]
 
 
+def test_a_crowd_of_repeated_rows_is_shared_by_files(spark, target, vocabulary):
+    crowd = spark.range(800, numPartitions=8).selectExpr("7L AS doc_id", "'some words' AS text")
+    manifest = write_token_files(crowd, target, vocabulary, 1, files=4).collect()
+    assert max(entry.n_documents for entry in manifest) <= 300
+    assert sorted(row.start for row in read_token_files(spark, target).collect()) == list(range(0, 2400, 3))
+
+
 def test_no_documents_give_no_files_and_no_folder_is_overwritten(spark, target, vocabulary):
     assert write_token_files(documents(spark, []), target, vocabulary, 1).isEmpty()
     assert read_token_files(spark, target).isEmpty()
