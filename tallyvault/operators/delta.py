@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.clock import instant, load_mark, slot_number
 from tallyvault.functions.columns import exprs
 from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
-from tallyvault.operators.skew import HotKeys, anti_join, dictionary_join, lookup_join, semi_join
+from tallyvault.operators.skew import NO_HOT_KEYS, HotKeys, anti_join, dictionary_join, hot_rows, lookup_join
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize, materialize_counted
@@ -97,7 +97,7 @@ class _Triage(NamedTuple):
     """All other rows."""
     rivals: DataFrame
     """Every row that may share a fingerprint with a doubtful one."""
-    hot: HotKeys
+    n_doubtful: int
 
 
 def _triage(rows: DataFrame, known_versions: DataFrame | None = None) -> _Triage:
@@ -110,20 +110,20 @@ def _triage(rows: DataFrame, known_versions: DataFrame | None = None) -> _Triage
     timed = rows.withColumns({"lateness": _slots_since_capture("load_dttm") - 1, "captured": _capture_time()})
     known = rows.where("false") if known_versions is None else known_versions
     known_early = known.where(_slots_since_capture("load_dttm") < 1).select("hash")
-    (late, counts), any_known_early, hot = side_by_side(
+    (late, counts), any_known_early = side_by_side(
         rows.sparkSession,
         lambda: materialize_counted(timed.where("lateness != 0"), early="lateness < 0"),
         lambda: known_versions is not None and not known_early.isEmpty(),
-        lambda: HotKeys.find_in(timed, ["captured"], ["id"], ["hash"]),
     )
-    in_time = timed.where("lateness = 0")
-    rivals = stage_changes(semi_join(timed.drop("hash"), late, ["captured"], hot=hot))
+    in_time, late_captures = timed.where("lateness = 0"), late.select("captured").distinct()
+    rivals = stage_changes(dictionary_join(timed.drop("hash"), late_captures, ["captured"], "left_semi"))
     if not (counts["early"] or any_known_early):
-        return _Triage(in_time, late, rivals, hot)
+        return _Triage(in_time, late, rivals, counts["rows"])
     early = materialize(late.where("lateness < 0").select("hash").union(known_early).distinct())
-    contested = materialize(dictionary_join(in_time, early, ["hash"], "left_semi"))
-    rivals = rivals.unionByName(anti_join(contested, late, ["captured"], hot=hot))
-    return _Triage(dictionary_join(in_time, early, ["hash"], "left_anti"), late.union(contested), rivals, hot)
+    contested, further = materialize_counted(dictionary_join(in_time, early, ["hash"], "left_semi"))
+    rivals = rivals.unionByName(dictionary_join(contested, late_captures, ["captured"], "left_anti"))
+    certain = dictionary_join(in_time, early, ["hash"], "left_anti")
+    return _Triage(certain, late.union(contested), rivals, counts["rows"] + further["rows"])
 
 
 def new_rows(
@@ -138,7 +138,8 @@ def new_rows(
     rows = with_load(stage)
     if known_versions is not None:
         known_versions = captured_with(known_versions, stage)
-    certain, doubtful, rivals, hot = _triage(rows, known_versions)
+    certain, doubtful, rivals, n_doubtful = _triage(rows, known_versions)
+    hot = HotKeys.find_in(doubtful, ["id"], ["hash"]) if n_doubtful >= hot_rows(rows.sparkSession) else NO_HOT_KEYS
     for key, among, known in (("id", rows, known_ids), ("hash", rivals, known_versions)):
         firsts = _first_loads(among, key)
         if known is not None:
@@ -156,8 +157,9 @@ def _first_loads(rows: DataFrame, key: str) -> DataFrame:
 def lost_changes(stage: DataFrame) -> DataFrame:
     """The changes that ``new_rows`` never admits, with the account whose fingerprint masks them."""
     stage = with_load(stage)
-    _, _, rivals, hot = _triage(stage)
+    rivals = _triage(stage).rivals
     pairs = materialize(rivals.groupBy("id", "hash").agg(*exprs("min(load_dttm) AS load_dttm", "count(*) AS log_rows")))
+    hot = HotKeys.find_in(pairs, ["id"], ["hash"])
     masks = pairs.groupBy("hash").agg(F.expr("min(struct(load_dttm, id)) AS mask"))
     masked = lookup_join(pairs, masks, ["hash"], "inner", hot=hot, condition="load_dttm > mask.load_dttm")
     lost = lookup_join(masked, _first_loads(stage, "id"), ["id"], "inner", hot=hot).where("load_dttm > first_id_load")
