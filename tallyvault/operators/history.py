@@ -12,7 +12,7 @@ from tallyvault.functions.clock import OPEN_END_TIME, instant
 from tallyvault.functions.columns import exprs
 from tallyvault.operators.delta import HASHED_COLUMNS, with_load
 from tallyvault.operators.ordered import KeyedOrder, following
-from tallyvault.operators.skew import HotKeys, lookup_join
+from tallyvault.operators.skew import dictionary_join
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 
@@ -40,13 +40,13 @@ def ending_loads(delta: DataFrame) -> DataFrame:
     return delta.where(ENDS_VERSIONS).groupBy("id").agg(F.expr("max(load_dttm) AS ending_load"))
 
 
-def expire_versions(history: DataFrame, endings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def expire_versions(history: DataFrame, endings: DataFrame) -> DataFrame:
     """End the versions that are older than their account's ``ending_loads``, one second before that load.
 
     Versions that had ended already are ended anew, so old periods overlap; see ``without_overlaps``.
     """
     valid_to = F.expr("IF(ending_load > valid_from_dttm, ending_load - INTERVAL 1 SECOND, valid_to_dttm)")
-    return lookup_join(history, endings, ["id"], hot=hot).withColumn("valid_to_dttm", valid_to).drop("ending_load")
+    return dictionary_join(history, endings, ["id"]).withColumn("valid_to_dttm", valid_to).drop("ending_load")
 
 
 def apply_history(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def as_open(versions: DataFrame, *further_columns: str) -> DataFrame:
 def with_validity(versions: DataFrame, *further_columns: str) -> DataFrame:
     """History as its readers see it, from all stored versions.
 
-    The endings are stored first: knowing their size, Spark leaves the wide versions unshuffled if it can.
+    The endings are stored first: if their size allows a broadcast, the wide versions are not shuffled.
     """
     return expire_versions(as_open(versions, *further_columns), materialize(ending_loads(versions)))
 

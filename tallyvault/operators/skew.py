@@ -26,6 +26,9 @@ MAX_SALTS = 4096
 
 MAX_DICTIONARY_BYTES = 16 * 1024 * 1024
 
+# Stored bytes that are worth a task of their own, and those per core from which a scan keeps all cores busy.
+MIN_TASK_BYTES, BUSY_CORE_BYTES = 128 * 1024, 4 * 1024 * 1024
+
 # How many of its rows a barely hot key is expected to have in the sample.
 _SAMPLED_ROWS = 50
 
@@ -160,9 +163,24 @@ def _with_salt(rows: DataFrame, salts: Column, bunched: bool) -> DataFrame:
     return rows.withColumn("_salt", (place % salts).cast("int"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def over_idle_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out the rows of a small scan before costly work on each. A large scan is left as it is.
+
+    One task reads a whole Parquet row group, so the few files of an increment would leave most cores idle.
+    If the rows come out of a join, whose size is unknown, pass the ``scan`` that they are a part of.
+    """
+    size, cores = _estimated_bytes(rows if scan is None else scan), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
+
+
 def dictionary_join(rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table of codes, which is broadcast if its size allows and salted otherwise."""
-    if dictionary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_DICTIONARY_BYTES:
+    if _estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES:
         return lookup_join(rows, F.broadcast(dictionary), keys, how, hot=NO_HOT_KEYS)
     return lookup_join(rows, dictionary, keys, how)
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyvault.functions.columns import as_text
 from tallyvault.operators import calendar, delta, history, reports
 from tallyvault.operators.quality import require_primary_key
-from tallyvault.operators.skew import HotKeys
 from tallyvault.plans.inputs import read_log
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
@@ -123,12 +122,10 @@ class Reports:
 
         The report requires an operation, so versions without one are set aside.
         """
-        endings, hot = side_by_side(
-            self.spark, lambda: materialize(history.ending_loads(versions)), lambda: HotKeys.find(versions.select("id"))
-        )
+        endings = materialize(history.ending_loads(versions))
 
         def store(table: SnapshotTable, condition: str) -> DataFrame:
-            still_open = reports.current_records(history.expire_versions(versions.where(condition), endings, hot))
+            still_open = reports.current_records(history.expire_versions(versions.where(condition), endings))
             return table.replace(still_open if untouched is None else still_open.union(untouched.where(condition)), run)
 
         report, _ = side_by_side(
@@ -160,7 +157,9 @@ def date_dimension(spark: SparkSession, source: str, target: str | None = None)
 @stores_result
 def current_records_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the versions that are still open after the latest load, tombstones included."""
-    versions = materialize(reports.current_records(_versions(spark, source)))
+    # Fingerprints would be most of the stored bytes, and only the open versions need theirs.
+    new = materialize(_versions(spark, source).select(schemas.DELTA.names).drop("hash"))
+    versions = reports.current_records(history.open_versions(delta.stage_changes(new)))
     return as_text(_reports(spark, target).store_current(versions), "valid_to_dttm")
 
 

@@ -18,6 +18,7 @@ from tallyvault.functions.clock import instant, load_mark, run_timestamp
 from tallyvault.functions.columns import as_text
 from tallyvault.operators import delta, history
 from tallyvault.operators.calendar import count_each
+from tallyvault.operators.skew import over_idle_cores
 from tallyvault.plans.defaults import DUMP_TIME, END_OF_LOG
 from tallyvault.plans.inputs import growing_log, read_log
 from tallyvault.plans.intake import Log, due_rows
@@ -60,10 +61,8 @@ class Warehouse:
         with exclusive_run(self.spark, self.folder) as lease, temporary_steps(self.spark):
             if self.stage.latest() > self.journal.latest():
                 logger.warning("Resuming run %d", self.stage.latest())
-                self.load_history()
                 self.complete_run(lease)
             if self.stage_due_rows(log, run_timestamp(run_time)):
-                self.load_history()
                 self.complete_run(lease)
 
     def stage_due_rows(self, log: Log, run_time: datetime) -> int:
@@ -71,32 +70,35 @@ class Warehouse:
         if not (due := due_rows(log, self.stage, run_time, self.stage.read)):
             return 0
         counts = Observation()
-        rows = delta.stage_changes(due.rows).observe(counts, F.expr("count_if(recovered) AS recovered"))
-        staged = self.stage.write(rows, None, due.note)
+        rows = delta.stage_changes(over_idle_cores(due.rows))
+        staged = self.stage.write(rows.observe(counts, F.expr("count_if(recovered) AS recovered")), None, due.note)
         logger.info("%d rows staged, %d of them recovered after their load had passed", staged, counts.get["recovered"])
         return staged
 
-    def load_history(self) -> None:
-        """Find the delta of the run under way and add it to history."""
+    def new_versions(self) -> DataFrame:
+        """The versions that the run under way adds, after storing its delta unless that is there already."""
         run = self.stage.latest()
         if not self.delta.has(run):
             staged = self.stage.part(run)
             known = (self.reports.status_tally.of(staged, run - 1), self.versions.read(run - 1)) if run > 1 else ()
             self.delta.write(delta.new_rows(staged, *known), run)
-        self.versions.write(delta.by_capture_date(history.open_versions(self.delta.read(run))), run)
+        return history.open_versions(self.delta.read(run))
+
+    def load_history(self) -> None:
+        """Add the versions of the run under way to history, unless they are there already."""
+        self.versions.write(delta.by_capture_date(self.new_versions()), self.stage.latest())
 
     def complete_run(self, lease: Lease) -> None:
-        """Replace calendar and reports, then record the run's loads, which shows the run to readers."""
-        run = self.stage.latest()
+        """Bring history, calendar and reports up to the stage, then record the loads, which shows them to readers."""
+        run, added = self.stage.latest(), self.new_versions()
 
         def journal() -> DataFrame:
             totals = self.journal.part(run - 1).selectExpr("max(staged_rows)", "max(history_rows)")
-            added = self.delta.read(run)
             known_ids = self.reports.status_tally.of(added, run - 1)
             loads = history.load_journal(self.stage.part(run), added, known_ids, *(totals.first() if run > 1 else ()))
             return materialize(loads)
 
-        _, loads = side_by_side(self.spark, lambda: self.reports.refresh(self.versions.part(run), run), journal)
+        *_, loads = side_by_side(self.spark, self.load_history, lambda: self.reports.refresh(added, run), journal)
         lease.confirm()
         self.journal.write(loads, run)
 
@@ -147,7 +149,7 @@ def warehouse_restart(
 
 def stage_change_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reload a stage table with the whole change log and each row's fingerprint."""
-    stage = delta.stage_changes(read_log(spark, source))
+    stage = delta.stage_changes(over_idle_cores(read_log(spark, source)))
     return publish(stage, target, "staged_log", schemas.STAGE)
 
 
@@ -173,18 +175,22 @@ class HistoryTable:
 
     def merge(self, log: Log, run_time: datetime) -> int:
         """Add the versions of the log rows that are due and were not taken yet. Returns how many there are."""
-        if not (due := due_rows(log, self.versions, run_time)):
+        due, known = side_by_side(self.spark, lambda: due_rows(log, self.versions, run_time), self._known)
+        if not due:
             return 0
         with temporary_steps(self.spark):
-            known = (self._known_ids(), self.versions.read()) if self.versions.latest() else ()
-            added = history.open_versions(delta.new_rows(delta.stage_changes(due.rows), *known))
+            # Most rows are admitted without a look at their fingerprint, so it is worked out only for the write.
+            new = delta.new_rows(delta.stage_changes(due.rows), *known).drop("hash")
+            added = history.open_versions(delta.stage_changes(over_idle_cores(new, due.rows)))
             return self.versions.write(delta.by_capture_date(added), None, due.note)
 
-    def _known_ids(self) -> DataFrame:
-        """All ids in history, after listing those that its newest parts brought."""
+    def _known(self) -> tuple[DataFrame, ...]:
+        """History's ids and versions, if there are any, after listing the ids that its newest parts brought."""
+        if not self.versions.latest():
+            return ()
         recent = self.versions.read(after=self.ids.latest()).select("id").distinct()
         self.ids.write(recent.join(self.ids.read(), "id", "left_anti"), self.versions.latest())
-        return self.ids.read()
+        return self.ids.read(), self.versions.read()
 
 
 def account_history_load(

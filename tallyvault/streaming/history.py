@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs, packed
 from tallyvault.operators import delta, history
-from tallyvault.operators.skew import dictionary_join
+from tallyvault.operators.skew import dictionary_join, over_idle_cores
 from tallyvault.plans.reports import Reports, Revision
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
@@ -44,7 +44,7 @@ class HistorySink(StreamSink):
     def _new_versions(self, batch: DataFrame, number: int) -> DataFrame:
         copy = packed(["landed_dttm", *delta.HASHED_COLUMNS]).alias("copy")
         stored = delta.captured_with(self.versions.read(number - 1), batch).select("id", "hash", copy, "batch_no")
-        arrived = delta.stage_changes(batch).select("id", "hash", copy, F.lit(number))
+        arrived = delta.stage_changes(over_idle_cores(batch)).select("id", "hash", copy, F.lit(number))
         replaced = f"max(nullif(batch_no, {number})) AS replaces_batch_no"
         earliest = (
             stored.union(arrived)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyvault.operators import ordered
-from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join
+from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join, over_idle_cores
 from tests.build import frame
 from tests.compare import assert_same_rows
 
@@ -100,6 +100,15 @@ def test_sliced_scans_equal_plain_windows(spark, hot_keys, keys, nulls_last):
     assert_same_rows(scanned, expected)
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
+    tiny, small, large = (spark.range(rows, numPartitions=1) for rows in (100, 200_000, 10**12))
+    assert over_idle_cores(tiny) is tiny and over_idle_cores(large) is large
+    assert over_idle_cores(small, scan=large) is small
+    dealt = over_idle_cores(small)
+    assert dealt.count() == dealt.distinct().count() == 200_000
+    assert largest_task_share(dealt) < 1.1 / min(spark.sparkContext.defaultParallelism, 12)
+
+
 def test_a_sliced_scan_spreads_a_hot_key(spark, shuffles_as_on_a_cluster):
     rows = spark.range(300_000).selectExpr("IF(id % 10 = 0, id, 7) AS key", "id")
     scanned = ordered.KeyedOrder(rows, ["key"], ["id"]).scan(rows, number=ordered.position())
