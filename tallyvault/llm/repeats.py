@@ -17,15 +17,14 @@ distinct rows are searched, and their results are joined back.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.llm.documents import document_key
@@ -35,6 +34,9 @@ from tallyvault.sources.folders import materialize
 
 CHUNK_BYTES = 8 << 20
 
+# A chunk takes seconds, so a Python worker that is silent for this long has stalled.
+STALLED_SECONDS = 120
+
 _TAG_BITS = 29
 _IS_BLOCK, _RECURS = 1, 2
 _NO_ID = np.iinfo(np.int64).max
@@ -85,8 +87,7 @@ def _search(texts: DataFrame, min_words: int, min_chunks: int) -> DataFrame:
         return _send_probes(min_words, count, chunk)
 
     probes = chunked.applyInArrow(send_probes, _TAGS)
-    with _shuffles_freed(spark):
-        hits = materialize(probes.groupBy("address").applyInArrow(_answer_probes, _TAGS))
+    hits = _stored(probes.groupBy("address").applyInArrow(_answer_probes, _TAGS))
 
     def with_mail(mail: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         return chunked.cogroup(mail.groupBy("address")).applyInArrow(step, schema)
@@ -94,24 +95,33 @@ def _search(texts: DataFrame, min_words: int, min_chunks: int) -> DataFrame:
     extensions = with_mail(hits, partial(_send_extensions, min_words, count), _EXTENSIONS)
     sources = extensions.groupBy("address").applyInArrow(_answer_extensions, _EXTENSIONS)
     answers = hits.unionByName(sources, allowMissingColumns=True)
-    with _shuffles_freed(spark):
-        claims = materialize(with_mail(answers, partial(_claim_repeats, min_words, count), _CLAIMS))
+    claims = _stored(with_mail(answers, partial(_claim_repeats, min_words, count), _CLAIMS))
     place = ["holder", "source_at", "n_words"]
     wanted = claims.select(place).distinct().withColumn("address", F.col("holder"))
     compared = lookup_join(claims, with_mail(wanted, _quote_sources, _FINDINGS), place, "inner")
     return with_mail(compared.where("passage = standing").drop("passage", "standing"), _cut_repeats, _RESULT)
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _stored(step: DataFrame) -> DataFrame:
+    """Materialize a step, with these settings unless the session has its own.
+
+    Shuffle files are freed when the step ends, rather than at some later garbage collection. A stalled worker is
+    killed, so that Spark runs its task again instead of waiting for ever.
+    """
+    conf = step.sparkSession.conf
+    wanted = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": str(STALLED_SECONDS),
+        "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+    }
+    unset = wanted.keys() - conf.getAll.keys()
     try:
-        yield
+        for name in unset:
+            conf.set(name, wanted[name])
+        return materialize(step)
     finally:
-        spark.conf.set(setting, before)
+        for name in unset:
+            conf.unset(name)
 
 
 class _Texts:

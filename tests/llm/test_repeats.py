@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,5 +95,17 @@ def test_a_crowd_of_repeated_rows_is_searched_once(spark, monkeypatch, hot_keys)
     assert searched == [4]
 
 
+def test_a_stalled_worker_fails_its_task(spark, monkeypatch):
+    def stall(batches):
+        time.sleep(60)
+        yield from batches
+
+    monkeypatch.setattr(repeats, "STALLED_SECONDS", 3)
+    settings = spark.conf.getAll
+    with pytest.raises(Exception, match="Python worker"):
+        repeats._stored(spark.range(1, numPartitions=1).mapInArrow(stall, "id long"))
+    assert spark.conf.getAll == settings
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
