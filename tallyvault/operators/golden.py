@@ -74,8 +74,8 @@ def _same_name(allow_missing: str) -> str:
 def _proven_edges(records: DataFrame, values: DataFrame) -> DataFrame:
     """Ties the records with a common proof, a name clue alone or with a contact, if their whole names agree.
 
-    Each is compared with the first and the last name that has the proof, never with all. A word may be missing
-    only if a contact is shared and there is no third spelling, which might be that of a relative.
+    A word may be missing only if a contact is shared and there is no third spelling, which might be that of a
+    relative. Two spellings are compared directly, and any greater number meet by their ``_slip_keys``.
     """
     names = name_clues(records.withColumn("one", F.expr(_NAMED)), "src_cd", "one")
     personal = values.where("is_personal").select(PARTY, "value").distinct()
@@ -98,8 +98,45 @@ def _proven_edges(records: DataFrame, values: DataFrame) -> DataFrame:
     )
     met = materialize(lookup_join(proofs, conclusive, ["proof"], "inner"))
     contested = met.where("one.words NOT IN (first.words, last.words)").selectExpr("proof", "true AS contested")
-    pairs = lookup_join(met, contested.distinct(), ["proof"]).selectExpr("*", "stack(2, first, last) AS other")
-    return pairs.where(_same_name("has_contact AND contested IS NULL")).selectExpr("one.node", "other.node AS other")
+    marked = materialize(lookup_join(met, contested.distinct(), ["proof"]))
+    pairs = marked.where("contested IS NULL").selectExpr("*", "stack(2, first, last) AS other")
+    edges = pairs.where(_same_name("has_contact")).selectExpr("one.node", "other.node AS other")
+    return edges.union(_slip_edges(marked.where("contested").select("proof", "one.*")))
+
+
+def _slip_edges(named: DataFrame) -> DataFrame:
+    """Connects all records of a ``proof`` whose names agree with no word missing.
+
+    Each record is tied to the first with its spelling, and each spelling to the first with one of its keys. All
+    names with a key agree with each other, so this connects the same records as comparing every pair would.
+    """
+    spellings = materialize(named.groupBy("proof", "words", "letters").agg(F.expr("min(node) AS least")))
+    copies = lookup_join(named, spellings.drop("letters"), ["proof", "words"], "inner").select("node", "least")
+    keys = materialize(_slip_keys(spellings.select("words", "letters").distinct()))
+    shared = keys.join(keys.groupBy("slip").count().where("count > 1"), "slip", "left_semi")
+    keyed = lookup_join(spellings, shared, ["words"], "inner")
+    keyed = materialize(keyed.selectExpr("proof", "slip", "struct(words, letters, least AS node) AS one"))
+    firsts = keyed.groupBy("proof", "slip").agg(F.expr("min(one) AS other"))
+    pairs = keyed.join(firsts, ["proof", "slip"]).where("one.node != other.node").where(_same_name("false"))
+    return pairs.selectExpr("one.node", "other.node AS other").union(copies)
+
+
+def _slip_keys(spellings: DataFrame) -> DataFrame:
+    """For each of the ``words``, hashes of which two names share a ``slip`` just if they agree with no word missing.
+
+    They stand for its letters, for its set of words, and for that set with a gap in one word, either in place of a
+    letter or beside one. Two letters must remain around the gap, since initials have to match.
+    """
+    split = spellings.selectExpr("words", "letters", "array_distinct(split(words, ' ')) AS parts")
+    gapped = (
+        split.selectExpr("words", "parts", "explode(parts) AS word")
+        .selectExpr("words", "word", "xxhash64(array_remove(parts, word)) AS rest")
+        .selectExpr("*", "explode(sequence(0, length(word))) AS place")
+        .selectExpr("*", "explode(array(0, 1)) AS width")
+        .where("place + width <= length(word) AND length(word) - width >= 2")
+        .selectExpr("words", "xxhash64(rest, left(word, place), substr(word, place + width + 1))")
+    )
+    return split.selectExpr("words", "explode(array(letters, xxhash64(size(parts), parts))) AS slip").union(gapped)
 
 
 def _linked_edges(records: DataFrame, links: DataFrame) -> DataFrame:

@@ -132,3 +132,21 @@ def test_members_are_paired_exactly_as_the_true_persons(spark, tmp_path):
     true = pairs({key: person for key, (person, *_) in records})
     assert not found - true, "different people were merged"
     assert not true - found, "a person was split"
+
+
+def test_slips_are_found_wherever_they_sort_in_a_household(spark, tmp_path, either_way):
+    since, audit = day("2020-01-01"), ("etl", False, RUN_TIME)
+    # A made-up household on one phone. Each list has the spellings of one person's first name.
+    persons = [["Abel"], ["Dara", "Daria"], ["Fenn", "Fenn", "Fnen"], ["Gil", "Gil Gil"], ["Ia"], ["Io"]]
+    persons += [["Lein", "Leyn", "Leyna"], ["Tavi"]]
+    records = list(enumerate((person, name) for person, names in enumerate(persons) for name in names))
+    source = write_tables(
+        tmp_path,
+        counterparty=[(key, f"Zorvant {name} Mikor", 1, since, OPEN, *audit, "MDMP") for key, (_, name) in records],
+        counterparty_contact=[
+            (key, since, OPEN, "HomePhone", "+9992001112233", True, "GOOD", "MDMP", RUN_TIME) for key, _ in records
+        ],
+    )
+    least = {person: key for key, (person, _) in reversed(records)}
+    members = master_data.golden_party_members(spark, source).select("counterparty_rk", "golden_rk")
+    assert dict(members.collect()) == {key: least[person] for key, (person, _) in records}
