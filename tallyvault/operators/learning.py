@@ -1,6 +1,6 @@
 """Models learned from the warehouse's own tables: contact quality, account closure and daily volume."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -39,7 +39,14 @@ def fit_regression(regression: LogisticRegression, examples: DataFrame) -> Logis
 def with_probability(
     rows: DataFrame, examples: DataFrame, features: Collection[str], label: str, name: str
 ) -> DataFrame:
-    """Add the probability that the boolean ``label`` is true, by a logistic regression on ``examples``.
+    """Add the probability that the boolean ``label`` is true, by a logistic regression on ``examples``."""
+    return fit_probability(examples, features, label, name)(rows)
+
+
+def fit_probability(
+    examples: DataFrame, features: Collection[str], label: str, name: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that does ``with_probability`` to any rows, by a model that is fitted once.
 
     Text and boolean features are categories, all of which are hashed into the model's inputs. Numeric ones
     should be coarse, because examples are first counted per combination of values, so that the solver's
@@ -48,11 +55,12 @@ def with_probability(
     counted = materialize(examples.groupBy(*features, F.col(label).cast("double").alias("label")).count())
     total, positive = counted.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
     if positive in (0, total):
-        return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
+        return lambda rows: rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(weightCol="count", regParam=SHRINKAGE / total, standardization=False)
-    scored = fit_regression(regression, hasher.transform(counted)).transform(hasher.transform(rows))
-    return scored.select(*map(quoted, rows.columns), vector_to_array("probability")[1].alias(name))
+    model = fit_regression(regression, hasher.transform(counted))
+    probability = vector_to_array("probability")[1].alias(name)
+    return lambda rows: model.transform(hasher.transform(rows)).select(*map(quoted, rows.columns), probability)
 
 
 def rate_contacts(contacts: DataFrame, as_of: date | datetime) -> DataFrame:

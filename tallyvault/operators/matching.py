@@ -1,25 +1,28 @@
 """Learning from the bridge which master a source-system party belongs to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs
 from tallyvault.operators.clues import PARTY, contact_values, name_clues, spell_names
-from tallyvault.operators.learning import HELD_OUT_ONE_IN, with_probability
+from tallyvault.operators.learning import HELD_OUT_ONE_IN, fit_probability
 from tallyvault.operators.linkage import master_rows, source_rows
 from tallyvault.operators.masters import CUSTOMER, MasterData
-from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join
+from tallyvault.operators.skew import HotKeys, lookup_join
 from tallyvault.operators.versions import START, greatest_version
 from tallyvault.sources.folders import materialize
 
 # Names that need more edits than this are simply different.
 NEAR_EDITS = 4
 
-# A block with more masters than this is split by the next attribute, until each master has a block that is small.
+# A clue of more masters than this is common. That bounds the wrong masters that the model is shown in training,
+# and decides how the holders are searched, but never which of them can be proposed.
 SMALL_BLOCK = 16
 
-# The lengths in days of the ever shorter periods by which a block is split.
-PERIODS = (2048, 512, 128, 32, 8, 1)
+# The holders of a common clue are dealt out to tasks in tiles of about this many.
+TILE = 256
 
 CLUE_KINDS = ("name", "pair", "contact", "name_and_contact")
 
@@ -29,6 +32,9 @@ FEATURES = {kind: f"round(least({kind}, 3) * 4) / 4" for kind in CLUE_KINDS} | {
     "master_lead": "CAST(sign(days_after_master) * ceil(log(4, abs(days_after_master) + 1)) AS STRING)",
 }
 
+# A clue of n masters is worth 1/n.
+_EVIDENCE = [f"sum(IF(kind = '{kind}', CAST(1 / holders AS DECIMAL(9, 8)), 0)) AS {kind}" for kind in CLUE_KINDS]
+
 
 def propose_masters(master_data: MasterData, contacts: DataFrame) -> DataFrame:
     """Propose a master for each unlinked source party, and for the linked ones that are held out as a test.
@@ -36,6 +42,9 @@ def propose_masters(master_data: MasterData, contacts: DataFrame) -> DataFrame:
     The other linked parties teach a model which candidate the bridge would choose. Masters are known to it only
     by their ``profile``, a hash of all their attributes, so no key affects a score. Of masters that nothing
     tells apart, the least key is proposed.
+
+    The proposal has the best score of all masters that share a clue with the party, however common the clue and
+    however old the master. The likely ones are scored first, and then all others that could still match that score.
     """
     records = materialize(_current_records(master_data))
     clues = materialize(_clues(master_data.parties, contacts, records))
@@ -56,16 +65,28 @@ def propose_masters(master_data: MasterData, contacts: DataFrame) -> DataFrame:
     sources = records.where("NOT is_master").join(links.drop("profile").distinct(), PARTY, "left")
     sources = materialize(sources.selectExpr(PARTY, "words", "known_since", "clues", "profile AS own_profile", role))
 
-    described = materialize(
-        _compared_pairs(sources, profiles, clues)
-        .join(links, [PARTY, "profile"], "left")
-        .withColumn("is_linked", F.isnotnull("is_linked"))
-        .withColumn("days_after_master", F.datediff("known_since", "master_since"))
-        .withColumns({name: F.expr(sql) for name, sql in FEATURES.items()})
-        .select(PARTY, "master", "profile", "row_role", "is_linked", *FEATURES)
-    )
+    held, weighed = _weighed_clues(clues, profiles)
+    seekers, bearers = _with_common_clues(sources, profiles, weighed)
+
+    def described(candidates: DataFrame) -> DataFrame:
+        return (
+            _compared_pairs(materialize(candidates), sources, profiles, weighed)
+            .withColumn("days_after_master", F.datediff("known_since", "master_since"))
+            .withColumns({name: F.expr(sql) for name, sql in FEATURES.items()})
+            .select(PARTY, "master", "profile", "row_role", *FEATURES)
+        )
+
     is_example = F.col("row_role") == "train"
-    scored = with_probability(described.where(~is_example), described.where(is_example), FEATURES, "is_linked", "score")
+    taught = lookup_join(links.join(sources.where(is_example), PARTY, "left_semi"), profiles, ["profile"], "inner")
+    likely = _block_mates(sources, weighed, held).union(_namesakes(seekers, bearers))
+    pairs = described(likely.union(taught.select(PARTY, "master")).distinct())
+    pairs = materialize(pairs.join(links, [PARTY, "profile"], "left").withColumn("is_linked", F.isnotnull("is_linked")))
+    with_score = fit_probability(pairs.where(is_example), FEATURES, "is_linked", "score")
+
+    ranked = (PARTY, "score", "profile", "master")
+    scored = materialize(with_score(pairs.where(~is_example)).select(*ranked))
+    rivals = _rivals(_unsettled(seekers.where(~is_example), scored, with_score), bearers)
+    scored = scored.union(with_score(described(rivals)).select(*ranked))
     best = scored.groupBy(PARTY).agg(F.expr("max(struct(score, profile, master)) AS best"))
     proposals = sources.where(~is_example).join(best, PARTY, "left")
     return proposals.selectExpr(PARTY, "row_role", "best.master AS proposed_rk", "best.score AS match_score")
@@ -95,19 +116,30 @@ def _clues(parties: DataFrame, contacts: DataFrame, records: DataFrame) -> DataF
     return stacked.where("kind IS NOT NULL").distinct()
 
 
-def _compared_pairs(sources: DataFrame, profiles: DataFrame, clues: DataFrame) -> DataFrame:
-    """Each source party beside each of its candidates, with the evidence of every clue that the two share.
-
-    A clue of n masters is worth 1/n. A pair's clues are looked up from the side that has fewer.
-    """
+def _weighed_clues(clues: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clues of the profiles, and those of all records that some master has, with their number of ``holders``."""
     hot = HotKeys.find_in(clues, [PARTY], ["clue"])
-    held = lookup_join(clues.withColumnRenamed(PARTY, "master"), profiles, ["master"], "inner", hot=hot)
+    masters = profiles.select("master", "profile", "twins")
+    held = lookup_join(clues.withColumnRenamed(PARTY, "master"), masters, ["master"], "inner", hot=hot)
     holders = held.groupBy("clue").agg(F.expr("sum(twins) AS holders"))
     held = materialize(lookup_join(held, holders, ["clue"], "inner", hot=hot))
     holders = held.select("clue", "holders").distinct()
-    weighed = materialize(lookup_join(clues, holders, ["clue"], "inner", hot=hot))
-    candidates = materialize(_candidates(lookup_join(weighed, sources, [PARTY], "inner", hot=hot), held))
+    return held, materialize(lookup_join(clues, holders, ["clue"], "inner", hot=hot))
+
+
+def _with_common_clues(sources: DataFrame, profiles: DataFrame, weighed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The source parties and the profiles that have ``common`` clues, the former with the evidence of them all."""
+    owners = weighed.where(f"holders > {SMALL_BLOCK}").groupBy(PARTY)
+    common = materialize(owners.agg(*exprs("sort_array(collect_set(struct(clue, holders))) AS common", *_EVIDENCE)))
+    of_masters = common.selectExpr(f"{PARTY} AS master", "common AS master_common", "common.clue AS offered")
+    return sources.join(common.withColumn("sought", F.col("common.clue")), PARTY), profiles.join(of_masters, "master")
+
+
+def _compared_pairs(candidates: DataFrame, sources: DataFrame, profiles: DataFrame, weighed: DataFrame) -> DataFrame:
+    """Each source party beside each of its candidates, with the evidence of every clue that the two share.
 
+    A pair's clues are looked up from the side that has fewer.
+    """
     hot = HotKeys.find_in(candidates, [PARTY], ["master"])
     pairs = lookup_join(candidates, profiles, ["master"], "inner", hot=hot)
     pairs = materialize(lookup_join(pairs, sources, [PARTY], "inner", hot=hot))
@@ -119,31 +151,77 @@ def _compared_pairs(sources: DataFrame, profiles: DataFrame, clues: DataFrame) -
     )
     offered = lookup_join(sides, weighed.withColumnRenamed(PARTY, "sparser"), ["sparser"], "inner", hot=hot)
     shared = offered.join(weighed.withColumnRenamed(PARTY, "richer"), ["richer", "clue"], "left_semi")
-    evidence = (f"sum(IF(kind = '{kind}', CAST(1 / holders AS DECIMAL(9, 8)), 0)) AS {kind}" for kind in CLUE_KINDS)
-    return pairs.join(shared.groupBy(PARTY, "master").agg(*exprs(*evidence)), [PARTY, "master"])
+    return pairs.join(shared.groupBy(PARTY, "master").agg(*exprs(*_EVIDENCE)), [PARTY, "master"])
+
+
+def _block_mates(sources: DataFrame, weighed: DataFrame, held: DataFrame) -> DataFrame:
+    """Each source party with all holders of its rare clues, and with those of its common ones that draw its lot.
+
+    The latter are about one per clue, and show the model what a chance meeting looks like.
+    """
+    block = f"IF(holders > {SMALL_BLOCK}, xxhash64(clue, pmod(xxhash64(clue, profile), holders)), clue) AS block"
+    sought = lookup_join(weighed, sources.selectExpr(PARTY, "own_profile AS profile"), [PARTY], "inner")
+    hot = HotKeys.find(weighed.where(f"holders <= {SMALL_BLOCK}").select("clue"))
+    met = lookup_join(sought.selectExpr(PARTY, block), held.selectExpr("master", block), ["block"], "inner", hot=hot)
+    return met.select(PARTY, "master")
+
+
+def _namesakes(seekers: DataFrame, bearers: DataFrame) -> DataFrame:
+    """The candidates among the masters of any age that have a party's whole name and one of its common clues."""
+    named = bearers.withColumn("words", F.col("master_words"))
+    met = lookup_join(seekers, named, ["words"], "inner", condition="arrays_overlap(sought, offered)")
+    return _best_of_equals(met.withColumn("days_after_master", F.datediff("known_since", "master_since")))
 
 
-def _candidates(sought: DataFrame, held: DataFrame) -> DataFrame:
-    """The pairs of a source party and a master that meet in a block.
+def _unsettled(seekers: DataFrame, scored: DataFrame, with_score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The parties whose best score a master not yet ``compared`` might reach, and the ``leads`` at which it might.
 
-    A rare clue is one block. A common one is split by ever shorter periods of the record's first day, then by
-    name, and at last by profile, and each holder is filed under the first of its blocks that is small. A source
-    record is opened about when its master is or later, so it looks into its own periods and those before them.
+    Such a master has another name and shares only common clues. The score is monotonic in each kind of evidence, so
+    it is greatest with either none or all of what the party's common clues of that kind are worth.
     """
+    seekers = seekers.withColumn("reach", F.struct(*(F.expr(FEATURES[kind]).alias(kind) for kind in CLUE_KINDS)))
+    day_of_each_lead = [0, *(sign * 2 * 4**power for sign in (1, -1) for power in range(15))]
+    possible = {kind: f"array_distinct(array(0, reach.{kind}))" for kind in CLUE_KINDS} | {
+        "edits": f"CAST(array(NULL, -1) || sequence(1, {NEAR_EDITS}) AS ARRAY<STRING>)",
+        "days_after_master": f"array({', '.join(map(str, day_of_each_lead))})",
+    }
+    cases = seekers.select("reach").distinct()
+    for name, values in possible.items():
+        cases = cases.withColumn(name, F.explode(F.expr(values)))
+    ceilings = (
+        with_score(cases.withColumn("master_lead", F.expr(FEATURES["master_lead"])))
+        .groupBy("reach", "master_lead")
+        .agg(F.expr("max(score) AS score"))
+        .groupBy("reach")
+        .agg(F.expr("collect_list(struct(master_lead, score)) AS ceilings"))
+    )
+    so_far = scored.groupBy(PARTY).agg(*exprs("max(score) AS best", "collect_list(master) AS compared"))
+    leads = F.expr("filter(ceilings, ceiling -> ceiling.score >= coalesce(best, 0)).master_lead")
+    rated = seekers.join(F.broadcast(ceilings), "reach").join(so_far, PARTY, "left").withColumn("leads", leads)
+    return rated.where("size(leads) > 0").select(PARTY, "words", "known_since", "common", "sought", "compared", "leads")
+
+
+def _rivals(unsettled: DataFrame, bearers: DataFrame) -> DataFrame:
+    """The candidates among all holders of the unsettled parties' common clues.
+
+    The pairs are spread over tasks by tile, and thinned out as they arise, so they are never stored or shuffled.
+    """
+    spark = bearers.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    probes = materialize(unsettled).selectExpr("*", "inline(common)")
+    probes = probes.withColumn("tile", F.expr(f"explode(sequence(0, holders DIV {TILE}))"))
+    tiled = bearers.selectExpr("*", "inline(master_common)")
+    tiled = tiled.withColumn("tile", F.expr(f"pmod(profile, holders DIV {TILE} + 1)"))
+    keys = ["clue", "tile"]
+    met = probes.repartition(tasks, *keys).join(tiled.repartition(tasks, *keys).hint("merge"), keys)
+    return _best_of_equals(
+        met.withColumn("days_after_master", F.datediff("known_since", "master_since"))
+        .where(f"array_contains(leads, {FEATURES['master_lead']})")
+        .where("array_contains(compared, master) IS NOT TRUE")
+    )
+
 
-    def blocks(first_day: str, words: str, steps_back: int = 0) -> list[str]:
-        day = f"unix_date({first_day})"
-        by_time = [f"xxhash64(clue, {days}, floor({day} / {days}) - {steps_back})" for days in PERIODS]
-        return [*by_time, f"xxhash64({by_time[-1]}, {words})"]
-
-    def when_common(split: list[str]) -> str:
-        return f"IF(holders > {SMALL_BLOCK}, array({', '.join(split)}), array(clue))"
-
-    nested = when_common([*blocks("master_since", "master_words"), "profile"])
-    placed = held.selectExpr("master", "clue", f"posexplode({nested}) AS (depth, block)")
-    sizes = placed.groupBy("block").agg(F.expr("count(DISTINCT master) AS masters"))
-    small = dictionary_join(placed, materialize(sizes.where(f"masters > {SMALL_BLOCK}")), ["block"], "left_anti")
-    filed = small.groupBy("master", "clue").agg(F.expr("min_by(block, depth) AS block")).drop("clue").distinct()
-    searched = when_common([*blocks("known_since", "words"), *blocks("known_since", "words", 1), "own_profile"])
-    probes = sought.selectExpr(PARTY, f"explode({searched}) AS block")
-    return lookup_join(probes, filed, ["block"], "inner").select(PARTY, "master").distinct()
+def _best_of_equals(pairs: DataFrame) -> DataFrame:
+    """Of a party's masters that are alike in shared common clues, edits and lead, the one that would win their tie."""
+    features = exprs("xxhash64(array_intersect(sought, offered))", FEATURES["edits"], FEATURES["master_lead"])
+    return pairs.groupBy(PARTY, *features).agg(F.expr("max_by(master, profile) AS master")).select(PARTY, "master")

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +48,38 @@ def test_the_order_of_keys_changes_no_score(spark, small_source, monkeypatch):
     assert after == pytest.approx(before, abs=1e-6)
 
 
+@pytest.mark.parametrize("small_block", [2, 10**9])
+def test_old_masters_are_found_by_common_clues(spark, tmp_path, monkeypatch, small_block):
+    monkeypatch.setattr(matching, "SMALL_BLOCK", small_block)
+    early, late, audit = day("2012-01-01"), day("2024-12-01"), ("etl", False, RUN_TIME)
+    # Made-up names. A mistyped surname leaves each party one clue, which four masters have.
+    words = ["Zorvant", "Quillmer", "Wystrupp", "Yablenko"], ["Leyn", "Abel", "Dara"], ["Mikor", "Ostrel"]
+    masters = dict(enumerate(product(*words), 1))
+    links = {100 * master + number: master for master in masters for number in range(5)}
+    source = write_tables(
+        tmp_path,
+        counterparty=[
+            *((key, " ".join(name), 1, early, OPEN, *audit, "MDMP") for key, name in masters.items()),
+            *((key, "{}a {} {}".format(*masters[links[key]]), 1, late, OPEN, *audit, "WAYN") for key in links),
+        ],
+        counterparty_x_uniq_counterparty=[(*link, late, OPEN) for link in links.items()],
+    )
+    proposals = master_data.master_match_model(spark, source).select("counterparty_rk", "proposed_rk")
+    assert dict(proposals.collect()) == {100 * master: master for master in masters}
+
+
+def test_the_search_proposes_what_scoring_every_pair_would(spark, small_source, monkeypatch):
+    # Fixed weights, some of them perverse, so that the best master is often not among the likely ones.
+    margin = "name - pair + 2 * contact - name_and_contact + hash(edits) % 7 / 4 + hash(master_lead) % 5 / 4"
+    score = F.expr(f"1 / (1 + exp(-({margin})))")
+    monkeypatch.setattr(matching, "fit_probability", lambda *_: lambda rows: rows.withColumn("score", score))
+    monkeypatch.setattr(matching, "TILE", 4)
+    monkeypatch.setattr(matching, "SMALL_BLOCK", 10**9)
+    of_every_pair = master_data.master_match_model(spark, small_source).collect()
+    monkeypatch.setattr(matching, "SMALL_BLOCK", 2)
+    assert_same_rows(master_data.master_match_model(spark, small_source), of_every_pair)
+
+
 def test_proposals_are_well_formed_on_awkward_rows(spark, awkward_source, hot_keys):
     proposals = master_data.master_match_model(spark, awkward_source).collect()
     assert len({row.counterparty_rk for row in proposals}) == len(proposals) > 0
