@@ -2,7 +2,8 @@
 
 A multinomial logistic regression on sparse word unigrams and bigrams names the licence family of a paragraph, or
 ``unknown``. Held-out paragraphs calibrate its probabilities and the threshold of the unknown class. A prediction
-is confirmed only if the paragraph also contains most of one of that family's templates.
+is confirmed only if the paragraph also contains most of one of that family's templates. Lines that follow each
+other are also judged together, so that a notice is found however it is wrapped.
 
 Null and empty texts have no paragraphs, and long ones are scanned whole. Ties go to the family that comes first
 by name. Null ids are ids like any other, and rows that repeat an id and its text count once. No rows give no
@@ -30,7 +31,7 @@ from tallyvault.llm.text import TERM, WORD, let, shingles, words
 from tallyvault.operators.learning import fit_regression
 from tallyvault.sources.folders import materialize
 
-# Paragraphs are lines by default. Text with hard line breaks is better split at blank lines.
+# Paragraphs are lines by default, and then each run of lines between blank ones is judged as well.
 LINE_BREAK, BLANK_LINE = r"\n", r"\n\s*\n"
 MIN_SIMILARITY = 0.7
 
@@ -113,11 +114,15 @@ def classify_paragraphs(
 
     That is its ``family`` and the ``probability`` of it, its ``similarity`` (the greatest share of the n-grams of
     one of that family's templates that it holds), and whether this has ``confirmed`` it. A document without
-    paragraphs has one row, in which the paragraph is null.
+    paragraphs has one row, in which the paragraph is null. Where paragraphs are lines, each run of several has a
+    further row, which is ``wrapped``, has the position of its first line, and does not count in ``n_paragraphs``.
     """
-    split = docs.select(document_key(), F.explode(F.array(_paragraphs(separator))).alias("paragraphs"))
-    paragraphs = split.withColumn("n_paragraphs", F.size("paragraphs").cast("long")).select(
-        "key", "n_paragraphs", F.posexplode_outer("paragraphs").alias("position", "paragraph")
+    split = docs.select(document_key(), F.explode(F.array(_numbered_paragraphs(separator))).alias("pieces"))
+    passages = F.transform("pieces", lambda piece, position: _passage(position, piece.text, wrapped=False))
+    if separator == LINE_BREAK:
+        passages = F.concat(passages, _wrapped_passages(F.col("pieces")))
+    paragraphs = split.withColumn("n_paragraphs", F.size("pieces").cast("long")).select(
+        "key", "n_paragraphs", F.inline_outer(passages)
     )
     scored = _scored(model.classifier, paragraphs.withColumn("grams", _grams("paragraph")))
     named = scored.select(*paragraphs.columns, F.inline(F.array(let(F.col("scores"), lambda s: _verdict(s, model)))))
@@ -129,13 +134,20 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, **options) -> DataFrame:
     """One row per document; ``options`` are those of ``classify_paragraphs``.
 
     ``license`` is the family of its most probable confirmed notice, or ``unknown``, with that notice's
-    ``probability``, ``similarity`` and ``position``. ``families`` lists all confirmed ones, and ``unconfirmed``
-    those that were predicted for a paragraph which no template bears out.
+    ``probability``, ``similarity`` and ``position``; a run of lines stands for a family only if no single line does.
+    ``families`` lists all confirmed ones, and ``unconfirmed`` those that were predicted but nowhere borne out.
     """
-    best = "min(struct(-probability, family, position, probability, similarity)) FILTER (WHERE confirmed) AS best"
+    notice = "min(struct(wrapped, -probability AS doubt, position, probability, similarity)) FILTER (WHERE confirmed)"
+    ranked = "struct(notice.doubt, family, notice.position, notice.probability, notice.similarity)"
+    best = f"min({ranked}) FILTER (WHERE confirmed) AS best"
     listed = "array_join(sort_array(collect_set(family) FILTER (WHERE {})), ',') AS {}".format
     verdicts = classify_paragraphs(docs, model, **options).where(f"family != '{UNKNOWN}' OR coalesce(position, 0) = 0")
-    summaries = verdicts.groupBy("key", "n_paragraphs").agg(
+    # The threshold is calibrated on single paragraphs, so a longer run counts only if a template bears it out.
+    verdicts = verdicts.where("confirmed OR wrapped IS NOT TRUE")
+    per_family = verdicts.groupBy("key", "n_paragraphs", "family").agg(
+        *exprs(f"{notice} AS notice", "bool_or(confirmed) AS confirmed")
+    )
+    summaries = per_family.groupBy("key", "n_paragraphs").agg(
         *exprs(best, listed("confirmed", "families"), listed(f"NOT confirmed AND family != '{UNKNOWN}'", "unconfirmed"))
     )
     return summaries.selectExpr(
@@ -154,6 +166,36 @@ def _paragraphs(separator: str) -> Column:
     return F.filter(F.split(F.coalesce("text", F.lit("")), separator), lambda paragraph: paragraph.rlike(WORD))
 
 
+def _numbered_paragraphs(separator: str) -> Column:
+    """The ``text`` of each paragraph, with a ``number`` that counts the blank ones too."""
+    pieces = F.split(F.coalesce("text", F.lit("")), separator)
+    numbered = F.transform(pieces, lambda text, number: F.struct(text.alias("text"), number.alias("number")))
+    return F.filter(numbered, lambda piece: piece.text.rlike(WORD))
+
+
+def _passage(position: Column, text: Column, wrapped: bool) -> Column:
+    return F.struct(position.alias("position"), text.alias("paragraph"), F.lit(wrapped).alias("wrapped"))
+
+
+def _wrapped_passages(lines: Column) -> Column:
+    """Each run of several numbered lines. A blank line ends it, and so does one without terms, like a bare ``#``."""
+
+    def start(line: Column, position: Column) -> Column:
+        before = F.get(lines, position - 1)
+        continues = (before.number == line.number - 1) & before.text.rlike(TERM) & line.text.rlike(TERM)
+        return F.when((position == 0) | ~continues, position)
+
+    def runs(starts: Column) -> Column:
+        def run(first: Column, number: Column) -> Column:
+            length = F.coalesce(F.get(starts, number + 1), F.size(lines)) - first
+            text = F.array_join(F.slice(lines, first + 1, length).text, "\n")
+            return F.when(length > 1, _passage(first, text, wrapped=True))
+
+        return F.filter(F.transform(starts, run), F.isnotnull)
+
+    return let(F.filter(F.transform(lines, start), F.isnotnull), runs)
+
+
 def _one_paragraph(separator: str) -> Column:
     short = F.filter(_paragraphs(separator), lambda paragraph: F.length(paragraph) <= _LONGEST_ORDINARY_EXAMPLE)
     return let(short, lambda found: F.get(found, F.pmod(F.hash("text"), F.greatest(F.size(found), F.lit(1)))))

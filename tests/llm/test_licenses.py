@@ -1,5 +1,7 @@
 """The licence scan on paragraphs that it was not trained on. The documents are made up for the tests."""
 
+import textwrap
+
 import pytest
 
 from tallyvault.llm import licenses
@@ -25,6 +27,13 @@ MENTIONS = [
     "All the seats on the right were reserved.",
     "The general public saw a gnu.",
 ]
+STANDARD_TEXTS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+    "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:",
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +65,19 @@ def test_several_notices_are_listed_and_templates_must_confirm_them(spark, model
     assert_same_rows(doubted.select("license", "position", *columns), [("GPL", 2, "GPL", "MIT", 3)])
 
 
+@pytest.mark.parametrize(("width", "margin", "line_end"), [(80, "", "\n"), (30, "# ", "\r\n")], ids=["text", "comment"])
+def test_wrapped_notices_are_confirmed(spark, model, width, margin, line_end):
+    mit, bsd = (line_end.join(margin + line for line in textwrap.wrap(text, width)) for text in STANDARD_TEXTS.values())
+    gap = line_end + margin + line_end
+    texts = [mit, f"{prose(1, 50)}\n\n{bsd}", f"{prose(2, 50)}\n{mit}\n{prose(3, 50)}", mit + gap + bsd]
+    docs = documents(spark, [document(doc_id, text) for doc_id, text in enumerate(texts)])
+    scanned = sorted(licenses.scan_licenses(docs, model).collect())
+    assert [row.families for row in scanned] == ["MIT", "BSD", "MIT", "BSD,MIT"]
+    assert [(row.license, row.position, row.similarity) for row in scanned[:2]] == [("MIT", 0, 1), ("BSD", 1, 1)]
+    assert all(row.license not in row.unconfirmed for row in scanned)
+    assert scanned[0].n_paragraphs == len(mit.splitlines())
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_distinct_document_gets_a_row(spark, model, rows):
     scanned = licenses.scan_licenses(documents(spark, rows), model).select("doc_id", "license", "probability")
