@@ -19,8 +19,6 @@ from tallyvault.sources.folders import materialize
 # The columns of a golden record's contacts, and the kind of contact that each is chosen from.
 SURVIVING_CONTACTS = {"phone": "phone", "email": "Email", "postal_address": "PostalAddress"}
 
-_NAMED = f"struct(words, letters, {PARTY} AS node)"
-
 
 def golden_records(
     master_data: MasterData, contacts: DataFrame, placeholders: Collection[str] = ()
@@ -34,9 +32,9 @@ def golden_records(
     """
     records = materialize(_newest_records(master_data))
     values = materialize(_rated_values(contacts, master_data.as_of, placeholders))
-    edges = _proven_edges(records, values).union(_linked_edges(records, master_data.links()))
-    clusters = connected_components(edges).withColumnRenamed("node", PARTY)
-    members = materialize(records.join(clusters, PARTY, "left").withColumn("golden_rk", F.coalesce("component", PARTY)))
+    clusters = connected_components(_edges(records, values, master_data.links())).withColumnRenamed("node", PARTY)
+    members = records.drop("words", "letters", "pairs").join(clusters, PARTY, "left")
+    members = materialize(members.withColumn("golden_rk", F.coalesce("component", PARTY)).drop("component"))
     return _survivors(members, values), members.select(PARTY, "src_cd", "counterparty_name", "golden_rk")
 
 
@@ -67,86 +65,117 @@ def _rated_values(contacts: DataFrame, as_of: date | datetime, placeholders: Col
     return values.select(PARTY, "kind", "value", is_personal.alias("is_personal"), merit.alias("merit"))
 
 
-def _same_name(allow_missing: str) -> str:
-    return f"one.letters = other.letters OR {names_agree('one.words', 'other.words', allow_missing)}"
+def _edges(records: DataFrame, values: DataFrame, links: DataFrame) -> DataFrame:
+    """Ties the records with a link or a common proof, a name clue alone or with a contact, if their names agree.
+
+    A record has many proofs, so they carry only its key, the ``node``, and a hash of its words, the ``spelling``.
+    Records of one spelling are tied to the least of them, and only that one is compared with other spellings.
+    """
+    named = records.where("words != ''").withColumn("spelling", F.xxhash64("words"))
+    sole = materialize(_sole_bearers(named))
+    copies, with_contact = _contact_sharers(named, values)
+    alone = sole.where("node = least AND is_varied").selectExpr("proof", "spelling", "node", "false AS has_contact")
+    spellings = materialize(alone.union(with_contact.withColumn("has_contact", F.lit(True))))
+    pairs = _spelling_pairs(spellings, named).union(links.withColumn("allow_missing", F.lit(True)))
+    return _agreeing(pairs, named).union(copies).union(sole.select("node", "least"))
 
 
-def _proven_edges(records: DataFrame, values: DataFrame) -> DataFrame:
-    """Ties the records with a common proof, a name clue alone or with a contact, if their whole names agree.
+def _sole_bearers(named: DataFrame) -> DataFrame:
+    """The records with a name clue that no system knows two bearers of, each with the ``least`` of its spelling.
 
-    A word may be missing only if a contact is shared and there is no third spelling, which might be that of a
-    relative. Two spellings are compared directly, and any greater number meet by their ``_slip_keys``.
+    Such a group has at most one record per system. Clues with the same bearers make one ``proof``.
     """
-    names = name_clues(records.withColumn("one", F.expr(_NAMED)), "src_cd", "one")
-    personal = values.where("is_personal").select(PARTY, "value").distinct()
-    with_contact = lookup_join(personal, names, [PARTY], "inner", hot=HotKeys.find(values.select(PARTY)))
-    proofs = materialize(
-        names.selectExpr("one", "src_cd", "clue AS proof", "false AS has_contact").union(
-            with_contact.selectExpr("one", "src_cd", "xxhash64(clue, value)", "true")
-        )
+    per_system = name_clues(named, "src_cd", "spelling").groupBy("clue", "src_cd")
+    groups = (
+        per_system.agg(*exprs("count(*) AS bearers", "min(spelling) AS spelling", f"min({PARTY}) AS node"))
+        .groupBy("clue")
+        .agg(*exprs("max(bearers) AS most", "sort_array(collect_list(struct(spelling, node))) AS members"))
+        .where("most = 1 AND size(members) > 1")
     )
-    per_system = proofs.groupBy("proof", "has_contact", "src_cd").agg(
-        *exprs("min(one) AS first", "max(one) AS last", "count(*) AS bearers")
+    bearers = groups.select("members").distinct().selectExpr("members", "inline(members)")
+    return bearers.selectExpr(
+        "xxhash64(members) AS proof",
+        "spelling",
+        "node",
+        "array_min(filter(members, member -> member.spelling = spelling).node) AS least",
+        "array_min(members.spelling) != array_max(members.spelling) AS is_varied",
     )
-    conclusive = (
-        per_system.groupBy("proof")
-        .agg(
-            *exprs("min(first) AS first", "max(last) AS last"),
-            F.expr("sum(bearers) > 1 AND bool_and(has_contact OR bearers = 1) AS connects"),
-        )
-        .where("connects")
+
+
+def _contact_sharers(named: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges between the holders of a contact who are spelled alike, and a record for each proof and spelling.
+
+    Only a contact that is held under several spellings is combined with its holders' name clues into proofs.
+    """
+    hot = HotKeys.find(values.select(PARTY), values.where("is_personal").select(F.xxhash64("value")))
+    personal = values.where("is_personal").selectExpr(PARTY, "xxhash64(value) AS contact").distinct()
+    held = materialize(lookup_join(personal, named.select(PARTY, "spelling"), [PARTY], "inner", hot=hot))
+    alike = held.selectExpr(PARTY, "xxhash64(contact, spelling) AS likeness")
+    firsts = alike.groupBy("likeness").agg(*exprs(f"min({PARTY}) AS least", "count(*) AS holders"))
+    copies = lookup_join(alike, firsts.where("holders > 1"), ["likeness"], "inner").select(PARTY, "least")
+
+    contacts = held.groupBy("contact").agg(F.expr("min(spelling) != max(spelling) AS is_varied"))
+    varied = lookup_join(held.drop("spelling"), contacts.where("is_varied"), ["contact"], "left_semi", hot=hot)
+    clues = name_clues(lookup_join(varied, named, [PARTY], "inner", hot=hot), "contact", "spelling")
+    proofs = clues.groupBy(F.expr("xxhash64(clue, contact) AS proof"), "spelling")
+    return copies, proofs.agg(F.expr(f"min({PARTY}) AS node"))
+
+
+def _spelling_pairs(spellings: DataFrame, named: DataFrame) -> DataFrame:
+    """The records to compare: a proof's two spellings directly, while any greater number meet by their ``_slip_keys``.
+
+    A word may be missing only if a contact is shared and there is no third spelling, which might be that of a relative.
+    """
+    proofs = spellings.groupBy("proof", "has_contact").agg(
+        *exprs("count(*) AS spellings", "min(node) AS node", "max(node) AS other")
     )
-    met = materialize(lookup_join(proofs, conclusive, ["proof"], "inner"))
-    contested = met.where("one.words NOT IN (first.words, last.words)").selectExpr("proof", "true AS contested")
-    marked = materialize(lookup_join(met, contested.distinct(), ["proof"]))
-    pairs = marked.where("contested IS NULL").selectExpr("*", "stack(2, first, last) AS other")
-    edges = pairs.where(_same_name("has_contact")).selectExpr("one.node", "other.node AS other")
-    return edges.union(_slip_edges(marked.where("contested").select("proof", "one.*")))
+    proofs = materialize(proofs.where("spellings > 1"))
+    contested = materialize(lookup_join(spellings, proofs.where("spellings > 2"), ["proof"], "left_semi"))
+    direct = proofs.where("spellings = 2").selectExpr("node", "other", "has_contact AS allow_missing")
+    return direct.union(_slip_pairs(contested, named).withColumn("allow_missing", F.lit(False)))
 
 
-def _slip_edges(named: DataFrame) -> DataFrame:
-    """Connects all records of a ``proof`` whose names agree with no word missing.
+def _slip_pairs(spellings: DataFrame, named: DataFrame) -> DataFrame:
+    """Pairs that connect all spellings of a ``proof`` which agree with no word missing.
 
-    Each record is tied to the first with its spelling, and each spelling to the first with one of its keys. All
-    names with a key agree with each other, so this connects the same records as comparing every pair would.
+    Each spelling is paired with the first that has one of its keys. All names with a key agree with each other,
+    so this connects the same records as comparing every pair would.
     """
-    spellings = materialize(named.groupBy("proof", "words", "letters").agg(F.expr("min(node) AS least")))
-    copies = lookup_join(named, spellings.drop("letters"), ["proof", "words"], "inner").select("node", "least")
-    keys = materialize(_slip_keys(spellings.select("words", "letters").distinct()))
+    examples = spellings.groupBy("spelling").agg(F.min("node").alias(PARTY))
+    keys = materialize(_slip_keys(named.join(examples, PARTY, "left_semi")))
     shared = keys.join(keys.groupBy("slip").count().where("count > 1"), "slip", "left_semi")
-    keyed = lookup_join(spellings, shared, ["words"], "inner")
-    keyed = materialize(keyed.selectExpr("proof", "slip", "struct(words, letters, least AS node) AS one"))
-    firsts = keyed.groupBy("proof", "slip").agg(F.expr("min(one) AS other"))
-    pairs = keyed.join(firsts, ["proof", "slip"]).where("one.node != other.node").where(_same_name("false"))
-    return pairs.selectExpr("one.node", "other.node AS other").union(copies)
+    keyed = materialize(lookup_join(spellings, shared, ["spelling"], "inner").select("proof", "slip", "node"))
+    firsts = keyed.groupBy("proof", "slip").agg(F.expr("min(node) AS least"))
+    return keyed.join(firsts, ["proof", "slip"]).where("node != least").select("least", "node")
 
 
 def _slip_keys(spellings: DataFrame) -> DataFrame:
-    """For each of the ``words``, hashes of which two names share a ``slip`` just if they agree with no word missing.
+    """For each ``spelling``, hashes of which two names share a ``slip`` just if they agree with no word missing.
 
     They stand for its letters, for its set of words, and for that set with a gap in one word, either in place of a
     letter or beside one. Two letters must remain around the gap, since initials have to match.
     """
-    split = spellings.selectExpr("words", "letters", "array_distinct(split(words, ' ')) AS parts")
+    split = spellings.selectExpr("spelling", "letters", "array_distinct(split(words, ' ')) AS parts")
     gapped = (
-        split.selectExpr("words", "parts", "explode(parts) AS word")
-        .selectExpr("words", "word", "xxhash64(array_remove(parts, word)) AS rest")
+        split.selectExpr("spelling", "parts", "explode(parts) AS word")
+        .selectExpr("spelling", "word", "xxhash64(array_remove(parts, word)) AS rest")
         .selectExpr("*", "explode(sequence(0, length(word))) AS place")
         .selectExpr("*", "explode(array(0, 1)) AS width")
         .where("place + width <= length(word) AND length(word) - width >= 2")
-        .selectExpr("words", "xxhash64(rest, left(word, place), substr(word, place + width + 1))")
+        .selectExpr("spelling", "xxhash64(rest, left(word, place), substr(word, place + width + 1))")
     )
-    return split.selectExpr("words", "explode(array(letters, xxhash64(size(parts), parts))) AS slip").union(gapped)
-
-
-def _linked_edges(records: DataFrame, links: DataFrame) -> DataFrame:
-    """The links of the bridge at whose two ends the names agree."""
-    links = links.toDF("one_key", "other_key")
-    hot = HotKeys.find_in(links, ["one_key"], ["other_key"])
-    named = records.where("words != ''").selectExpr(PARTY, _NAMED)
-    for end in ("one", "other"):
-        links = lookup_join(links, named.toDF(f"{end}_key", end), [f"{end}_key"], "inner", hot=hot)
-    return links.where(_same_name("true")).selectExpr("one.node", "other.node AS other")
+    return split.selectExpr("spelling", "explode(array(letters, xxhash64(size(parts), parts))) AS slip").union(gapped)
+
+
+def _agreeing(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """The pairs of a ``node`` and an ``other`` whose whole names agree. Each is compared once."""
+    pairs = materialize(pairs.groupBy("node", "other").agg(F.expr("bool_or(allow_missing) AS allow_missing")))
+    hot = HotKeys.find_in(pairs, ["node"], ["other"])
+    names = named.selectExpr(PARTY, "struct(words, letters)")
+    for end in ("node", "other"):
+        pairs = lookup_join(pairs, names.toDF(end, f"{end}_name"), [end], "inner", hot=hot)
+    but_for_a_slip = names_agree("node_name.words", "other_name.words", "allow_missing")
+    return pairs.where(f"node_name.letters = other_name.letters OR {but_for_a_slip}").select("node", "other")
 
 
 def _survivors(members: DataFrame, values: DataFrame) -> DataFrame:
