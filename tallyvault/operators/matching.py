@@ -24,6 +24,10 @@ SMALL_BLOCK = 16
 # The holders of a common clue are dealt out to tasks in tiles of about this many.
 TILE = 256
 
+# More holders than this, as a placeholder number has, are a crowd, which is searched by name and by age. For each
+# block of days so many leaders are kept at hand. Neither number affects which master is proposed.
+CROWD, LEADERS = 1024, 8
+
 CLUE_KINDS = ("name", "pair", "contact", "name_and_contact")
 
 # What the model knows about a party and a candidate master.
@@ -204,20 +208,118 @@ def _unsettled(seekers: DataFrame, scored: DataFrame, with_score: Callable[[Data
 def _rivals(unsettled: DataFrame, bearers: DataFrame) -> DataFrame:
     """The candidates among all holders of the unsettled parties' common clues.
 
+    A party's *faint* clues are together worth less than a ninth, which rounds to no evidence. Masters who share
+    nothing else differ only in edits and lead. So of a crowd, only those with a near name and the best stranger of
+    each lead can win. Where the leaders leave that stranger open, all holders are searched, as for any other clue.
+    """
+    telling = F.expr("filter(common, own -> own.holders <= 9 * size(common)).clue")
+    probes = materialize(unsettled.withColumn("telling", telling)).selectExpr("*", "inline(common)").drop("common")
+    holders = bearers.selectExpr("*", "inline(master_common)").drop("master_common")
+    is_crowd = F.expr(f"holders > {CROWD} AND NOT array_contains(telling, clue)")
+    in_crowd = probes.where(is_crowd)
+    if in_crowd.isEmpty():
+        return _best_of_equals(_in_reach(_all_holders(probes, holders)))
+    crowds = materialize(holders.where(f"holders > {CROWD}"))
+    strangers = materialize(_best_strangers(in_crowd, crowds))
+    undecided = in_crowd.join(strangers.where("is_open"), [PARTY, "clue"], "left_semi")
+    searched = _all_holders(probes.where(~is_crowd).unionByName(undecided), holders)
+    found = _best_of_equals(_in_reach(searched.unionByName(_near_names(in_crowd, crowds))))
+    return found.union(strangers.select(PARTY, "master").dropna()).distinct()
+
+
+def _in_reach(pairs: DataFrame) -> DataFrame:
+    """The pairs that have no score yet and whose lead leaves room for the best one."""
+    return (
+        pairs.withColumn("days_after_master", F.datediff("known_since", "master_since"))
+        .where(f"array_contains(leads, {FEATURES['master_lead']})")
+        .where("array_contains(compared, master) IS NOT TRUE")
+    )
+
+
+def _all_holders(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each party beside every holder of its ``clue``.
+
     The pairs are spread over tasks by tile, and thinned out as they arise, so they are never stored or shuffled.
     """
-    spark = bearers.sparkSession
+    spark = holders.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probes = materialize(unsettled).selectExpr("*", "inline(common)")
     probes = probes.withColumn("tile", F.expr(f"explode(sequence(0, holders DIV {TILE}))"))
-    tiled = bearers.selectExpr("*", "inline(master_common)")
-    tiled = tiled.withColumn("tile", F.expr(f"pmod(profile, holders DIV {TILE} + 1)"))
+    tiled = holders.withColumn("tile", F.expr(f"pmod(profile, holders DIV {TILE} + 1)"))
     keys = ["clue", "tile"]
-    met = probes.repartition(tasks, *keys).join(tiled.repartition(tasks, *keys).hint("merge"), keys)
-    return _best_of_equals(
-        met.withColumn("days_after_master", F.datediff("known_since", "master_since"))
-        .where(f"array_contains(leads, {FEATURES['master_lead']})")
-        .where("array_contains(compared, master) IS NOT TRUE")
+    tiled = tiled.drop("holders").repartition(tasks, *keys)
+    return probes.repartition(tasks, *keys).join(tiled.hint("merge"), keys).drop("tile")
+
+
+def _near_names(probes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each party beside the holders of its ``clue`` whose names are near its own, some of them more than once.
+
+    A master's name is cut into one piece more than there may be edits. Then some piece is unharmed and has no more
+    edits on either side than it has pieces there, which bounds how far it can have shifted.
+    """
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(NEAR_EDITS)))
+    start, end = (f"CAST({piece} * size DIV {NEAR_EDITS + 1} AS INT)" for piece in ("piece", "(piece + 1)"))
+
+    def key(name: str, shift: str) -> str:
+        return f"xxhash64(clue, size, piece, substr({name}, {start} + {shift} + 1, {end} - {start})) AS piece_key"
+
+    cut = crowds.where("master_words IS NOT NULL").withColumns({"size": F.length("master_words"), "piece": pieces})
+    shifts = f"explode(sequence(-{NEAR_EDITS}, {NEAR_EDITS}))"
+    tried = (
+        probes.withColumn("piece", pieces)
+        .selectExpr("*", f"{shifts} AS shift")
+        .selectExpr("*", f"{shifts} AS growth")
+        .withColumn("size", F.expr("length(words) - growth"))
+        .where(f"size >= 0 AND abs(shift) <= piece AND abs(growth - shift) <= {NEAR_EDITS} - piece")
+    )
+    return lookup_join(
+        cut.selectExpr(*crowds.drop("clue", "holders").columns, key("master_words", "0")),
+        tried.selectExpr(*probes.columns, key("words", "shift")).hint("merge"),
+        ["piece_key"],
+        "inner",
+        condition=f"levenshtein(words, master_words, {NEAR_EDITS}) >= 0",
+    ).drop("piece_key")
+
+
+def _best_strangers(probes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Per party, ``clue`` and lead, the holder who wins the tie among those with a far name and no evidence.
+
+    Days are the leaves of a binary tree of blocks, so a few blocks make up the days of a lead. A block's leaders are
+    its greatest profiles. The answer ``is_open`` if a block may have further masters and no leader is a stranger.
+    """
+    first, last = crowds.selectExpr("unix_date(min(master_since))", "unix_date(max(master_since))").first()
+    height = (last - first + 1).bit_length()
+    levels, offset = f"explode(sequence(0, {height - 1})) AS level", (1 << height) - first
+
+    def leading(masters: DataFrame) -> DataFrame:
+        place = F.expr("row_number() OVER (PARTITION BY clue, is_named, block ORDER BY profile DESC)")
+        return masters.withColumn("place", place).where(f"place <= {LEADERS}")
+
+    leaf = f"unix_date(master_since) + {offset}L AS block"
+    daily = leading(crowds.selectExpr("*", "master_words IS NOT NULL AS is_named", leaf))
+    blocks = (
+        leading(daily.selectExpr("*", levels).withColumn("block", F.expr("shiftright(block, level)")))
+        .groupBy("clue", "is_named", "block")
+        .agg(F.expr("sort_array(collect_list(struct(profile, master, master_words, offered)), false) AS leaders"))
+    )
+    near, far = "BIGINT(sign(lead) * pow(4, abs(lead) - 1))", "BIGINT(sign(lead) * (pow(4, abs(lead)) - 1))"
+    earliest = f"greatest(unix_date(known_since) - greatest({near}, {far}), {first}) + {offset}"
+    latest = f"least(unix_date(known_since) - least({near}, {far}), {last}) + {offset}"
+    covering = (
+        probes.selectExpr("*", "explode(CAST(leads AS ARRAY<DOUBLE>)) AS lead")
+        .selectExpr("*", levels)
+        .selectExpr("*", f"shiftright({earliest} - 1, level) + 1 AS low")
+        .selectExpr("*", f"shiftright({latest} + 1, level) - 1 AS high")
+        .where("low <= high")
+        .selectExpr("*", "stack(2, IF(low % 2 = 1, low, NULL), IF(high % 2 = 0, high, NULL)) AS block")
+        .where("block IS NOT NULL")
+    )
+    is_stranger = f"""array_contains(compared, one.master) IS NOT TRUE AND NOT arrays_overlap(telling, one.offered)
+        AND coalesce(levenshtein(words, one.master_words, {NEAR_EDITS}), -1) < 0"""
+    stranger = f"aggregate(leaders, get(leaders, -1), (best, one) -> coalesce(best, IF({is_stranger}, one, NULL)))"
+    met = lookup_join(covering, blocks, ["clue", "block"], "inner").withColumn("stranger", F.expr(stranger))
+    return met.groupBy(PARTY, "clue", "lead", "is_named").agg(
+        F.expr("max_by(stranger.master, stranger.profile) AS master"),
+        F.expr(f"bool_or(stranger IS NULL AND size(leaders) = {LEADERS}) AS is_open"),
     )
 
 

@@ -2,7 +2,9 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 from itertools import combinations, product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +82,27 @@ def test_the_search_proposes_what_scoring_every_pair_would(spark, small_source,
     assert_same_rows(master_data.master_match_model(spark, small_source), of_every_pair)
 
 
+@pytest.mark.parametrize(("leaders", "by_edits"), [(1, "IF(edits = '-1', 9, 0)"), (8, "hash(edits) % 7 / 4")])
+def test_crowds_yield_the_masters_that_scoring_every_pair_would(spark, tmp_path, monkeypatch, leaders, by_edits):
+    # Made-up names of few letters, so that many are near each other, and three numbers that all of them share.
+    random, audit, parties, contacts = Random(leaders), ("etl", False, RUN_TIME), [], []
+    for key in range(500):
+        name = "k" + "".join(random.choices(["a", "b", "c", "д", " ab"], k=random.randrange(14)))
+        name = {0: None, 1: ""}.get(key % 23, name)
+        since, system = day("2012-01-01") + timedelta(random.randrange(4 ** (key % 7))), ("MDMP", "WAYN")[key % 2]
+        parties.append((key, name, 1, since, OPEN, *audit, system))
+        for number in (random.randrange(3), random.randrange(60)):
+            contacts.append((key, since, OPEN, "HomePhone", f"+9992{number:09d}", True, "GOOD", system, RUN_TIME))
+    source = write_tables(tmp_path, counterparty=parties, counterparty_contact=contacts)
+    score = F.expr(f"1 / (1 + exp(-(name - contact + {by_edits} + hash(master_lead) % 11 / 4)))")
+    monkeypatch.setattr(matching, "fit_probability", lambda *_: lambda rows: rows.withColumn("score", score))
+    monkeypatch.setattr(matching, "SMALL_BLOCK", 10**9)
+    of_every_pair = master_data.master_match_model(spark, source).collect()
+    for name, value in {"SMALL_BLOCK": 2, "CROWD": 2, "LEADERS": leaders}.items():
+        monkeypatch.setattr(matching, name, value)
+    assert_same_rows(master_data.master_match_model(spark, source), of_every_pair)
+
+
 def test_proposals_are_well_formed_on_awkward_rows(spark, awkward_source, hot_keys):
     proposals = master_data.master_match_model(spark, awkward_source).collect()
     assert len({row.counterparty_rk for row in proposals}) == len(proposals) > 0

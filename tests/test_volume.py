@@ -5,6 +5,7 @@ All names, numbers and fingerprints here are made up.
 
 from hashlib import shake_128
 
+from tallyvault.operators import matching
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import RUN_TIME
 from tests.build import OPEN, day, write_tables
@@ -34,3 +35,17 @@ def test_names_are_not_shuffled_with_each_of_their_proofs(spark, tmp_path, targe
     parties = [(name, system, numbers) for system in ("MDMP", "WAYN") for name, numbers in persons]
     source = write_parties(tmp_path / "source", parties)
     assert shuffled_bytes(spark, lambda: master_data.golden_party_records(spark, source, target)) < 3000 * len(parties)
+
+
+def test_the_holders_of_a_placeholder_are_not_all_paired(spark, tmp_path, monkeypatch):
+    masters, seekers, examined, best_of_equals = 1200, 40, [], matching._best_of_equals
+    parties = [(made_up_name(key, 10), "MDMP" if key < masters else "WAYN", [0]) for key in range(masters + seekers)]
+
+    def counting(pairs):
+        examined.append(pairs.count())
+        return best_of_equals(pairs)
+
+    monkeypatch.setattr(matching, "_best_of_equals", counting)
+    proposals = master_data.master_match_model(spark, write_parties(tmp_path, parties))
+    assert proposals.where("proposed_rk IS NOT NULL").count() == seekers
+    assert sum(examined) < masters
