@@ -49,3 +49,13 @@ def test_the_holders_of_a_placeholder_are_not_all_paired(spark, tmp_path, monkey
     proposals = master_data.master_match_model(spark, write_parties(tmp_path, parties))
     assert proposals.where("proposed_rk IS NOT NULL").count() == seekers
     assert sum(examined) < masters
+
+
+def test_names_with_slips_are_not_shuffled_with_each_of_their_proofs(spark, tmp_path):
+    persons = [(made_up_name(person, 100), range(10 * person + 1, 10 * person + 9)) for person in range(500)]
+    slips = {"MDMP": "", "WAYN": "x"}
+    parties = [(name + slip, system, numbers) for system, slip in slips.items() for name, numbers in persons]
+    source, members = write_parties(tmp_path, parties), []
+    moved = shuffled_bytes(spark, lambda: members.extend(master_data.golden_party_members(spark, source).collect()))
+    assert {row.counterparty_rk: row.golden_rk for row in members} == {key: key % 500 for key in range(1000)}
+    assert moved < 6000 * len(parties)
