@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyvault.functions.clock import epoch_text, instant
+from tallyvault.functions.columns import quoted
 
 # What is hashed in place of null text and of a null time. Stored fingerprints depend on both.
 NULL_TEXT = "#$%^&"
@@ -26,3 +27,16 @@ def row_fingerprint(schema: StructType, columns: Sequence[str]) -> Column:
     digest = F.sha2(F.concat(*(hashed_text(schema[name]) for name in columns)), 256)
     # Unless Spark can see that the digest is never null, a join on it hashes every row once more to check.
     return F.coalesce(digest, F.lit(""))
+
+
+def pack_fingerprint(name: str) -> Column:
+    """A fingerprint in half the bytes, to join or group by. Other text is marked and kept whole; null is empty."""
+    text = quoted(name)
+    marked = f"IF(lower(hex(unhex({text}))) = {text}, X'00' || unhex({text}), X'01' || CAST({text} AS BINARY))"
+    return F.expr(f"coalesce({marked}, X'')")
+
+
+def unpack_fingerprint(name: str) -> Column:
+    """The text that ``pack_fingerprint`` was given."""
+    mark, rest = f"substr({quoted(name)}, 1, 1)", f"substr({quoted(name)}, 2)"
+    return F.expr(f"CASE {mark} WHEN X'00' THEN lower(hex({rest})) WHEN X'01' THEN CAST({rest} AS STRING) END")

@@ -1,5 +1,6 @@
 """Staging the change log, and finding the *delta*: the staged rows that history doesn't hold yet."""
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import Literal, NamedTuple
 
@@ -8,8 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant, load_mark, slot_number
 from tallyvault.functions.columns import exprs
-from tallyvault.functions.fingerprint import NULL_TIME, row_fingerprint
-from tallyvault.operators.skew import NO_HOT_KEYS, HotKeys, anti_join, dictionary_join, hot_rows, lookup_join
+from tallyvault.functions.fingerprint import NULL_TIME, pack_fingerprint, row_fingerprint, unpack_fingerprint
+from tallyvault.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    anti_join,
+    dictionary_join,
+    hot_rows,
+    lookup_join,
+    sparse_join,
+)
 from tallyvault.session import side_by_side
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize, materialize_counted
@@ -23,6 +32,25 @@ def stage_changes(log: DataFrame) -> DataFrame:
     return log.withColumn("hash", row_fingerprint(schemas.CHANGE, HASHED_COLUMNS))
 
 
+def sparing_fingerprints(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that shuffles rows, but neither reads their ``hash`` nor changes the hashed columns.
+
+    Fingerprints don't compress and would be two thirds of the bytes, so they are worked out again afterwards.
+    Only one that doesn't follow from its row travels along. If the rows lack a hashed column, all travel packed.
+    """
+    if "hash" not in rows.columns:
+        return step(rows)
+    if not set(HASHED_COLUMNS) <= set(rows.columns):
+        return step(_packed(rows)).withColumn("hash", unpack_fingerprint("hash"))
+    derived = row_fingerprint(schemas.CHANGE, HASHED_COLUMNS)
+    moved = step(rows.withColumn("hash", F.when(~F.col("hash").eqNullSafe(derived), F.struct("hash"))))
+    return moved.withColumn("hash", F.when(F.isnull("hash"), derived).otherwise(F.col("hash.hash")))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash", pack_fingerprint("hash"))
+
+
 def with_load(stage: DataFrame) -> DataFrame:
     """Add ``load_dttm``, the scheduled load that first sees each row, unless the rows have their load already."""
     return stage if "load_dttm" in stage.columns else stage.withColumn("load_dttm", load_mark("landed_dttm"))
@@ -78,16 +106,17 @@ def detect_new_changes(
     With ``apart``, id and hash are looked up separately, so a known account's change is taken for loaded
     if any account has loaded the same fingerprint. With ``pair``, both must stand on one history row.
     """
+    stage, same_days = _packed(stage), _packed(captured_with(history, stage).where("hash IS NOT NULL"))
     hot = HotKeys.find_in(stage, ["id"], ["hash"], ["id", "hash"])
-    same_days = captured_with(history, stage)
     if match == "pair":
         delta = anti_join(stage, same_days, ["id", "hash"], hot=hot)
     else:
-        delta = stage
-        for key, known in (("id", history), ("hash", same_days)):
-            delta = lookup_join(delta, known.selectExpr(key, f"true AS known_{key}").distinct(), [key], hot=hot)
-        delta = delta.where("known_id IS NULL OR known_hash IS NULL")
-    return delta.withColumn("load_dttm", instant(load_time)).selectExpr(*schemas.DELTA.names)
+        new_ids = materialize(anti_join(stage.select("id").distinct(), history, ["id"], hot=NO_HOT_KEYS))
+        delta = sparse_join(stage, new_ids.selectExpr("id", "true AS new_id"), ["id"], hot=hot)
+        known = same_days.select("hash").distinct().selectExpr("hash", "true AS known_hash")
+        delta = lookup_join(delta, known, ["hash"], hot=hot).where("id IS NULL OR new_id OR known_hash IS NULL")
+    stamped = delta.withColumns({"hash": unpack_fingerprint("hash"), "load_dttm": instant(load_time)})
+    return stamped.selectExpr(*schemas.DELTA.names)
 
 
 class _Triage(NamedTuple):
@@ -116,7 +145,7 @@ def _triage(rows: DataFrame, known_versions: DataFrame | None = None) -> _Triage
         lambda: known_versions is not None and not known_early.isEmpty(),
     )
     in_time, late_captures = timed.where("lateness = 0"), late.select("captured").distinct()
-    rivals = stage_changes(dictionary_join(timed.drop("hash"), late_captures, ["captured"], "left_semi"))
+    rivals = stage_changes(sparse_join(timed.drop("hash"), late_captures, ["captured"], "left_semi"))
     if not (counts["early"] or any_known_early):
         return _Triage(in_time, late, rivals, counts["rows"])
     early = materialize(late.where("lateness < 0").select("hash").union(known_early).distinct())
@@ -139,13 +168,15 @@ def new_rows(
     if known_versions is not None:
         known_versions = captured_with(known_versions, stage)
     certain, doubtful, rivals, n_doubtful = _triage(rows, known_versions)
+    doubtful, known_hashes = _packed(doubtful), None if known_versions is None else _packed(known_versions)
     hot = HotKeys.find_in(doubtful, ["id"], ["hash"]) if n_doubtful >= hot_rows(rows.sparkSession) else NO_HOT_KEYS
-    for key, among, known in (("id", rows, known_ids), ("hash", rivals, known_versions)):
+    for key, among, known in (("id", rows, known_ids), ("hash", _packed(rivals), known_hashes)):
         firsts = _first_loads(among, key)
         if known is not None:
             firsts = firsts.join(known.select(key).distinct(), key, "left_anti")
         doubtful = lookup_join(doubtful, firsts, [key], hot=hot)
     admitted = doubtful.where("load_dttm IN (first_id_load, first_hash_load)")
+    admitted = admitted.withColumn("hash", unpack_fingerprint("hash"))
     columns = [name for name in (*schemas.DELTA.names, "recovered") if name in rows.columns]
     return certain.selectExpr(*columns).union(admitted.selectExpr(*columns))
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import OPEN_END_TIME, instant
 from tallyvault.functions.columns import exprs
-from tallyvault.operators.delta import HASHED_COLUMNS, with_load
+from tallyvault.operators.delta import HASHED_COLUMNS, sparing_fingerprints, with_load
 from tallyvault.operators.ordered import KeyedOrder, following
-from tallyvault.operators.skew import dictionary_join
+from tallyvault.operators.skew import dictionary_join, fits_broadcast
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 
@@ -40,18 +40,31 @@ def ending_loads(delta: DataFrame) -> DataFrame:
     return delta.where(ENDS_VERSIONS).groupBy("id").agg(F.expr("max(load_dttm) AS ending_load"))
 
 
-def expire_versions(history: DataFrame, endings: DataFrame) -> DataFrame:
+def expire_versions(history: DataFrame, endings: DataFrame, pending: DataFrame | None = None) -> DataFrame:
     """End the versions that are older than their account's ``ending_loads``, one second before that load.
 
     Versions that had ended already are ended anew, so old periods overlap; see ``without_overlaps``.
+    Earlier endings that are still ``pending`` are applied first, in the same pass, to the versions marked ``is_old``.
     """
-    valid_to = F.expr("IF(ending_load > valid_from_dttm, ending_load - INTERVAL 1 SECOND, valid_to_dttm)")
-    return dictionary_join(history, endings, ["id"]).withColumn("valid_to_dttm", valid_to).drop("ending_load")
+    ends, helpers = "WHEN ending_load > valid_from_dttm THEN ending_load", ["ending_load"]
+    if pending is not None:
+        endings = materialize(endings.join(pending.withColumnRenamed("ending_load", "pending_load"), "id", "full"))
+        ends += " WHEN is_old AND pending_load > valid_from_dttm THEN pending_load"
+        helpers += ["pending_load", "is_old"]
+    valid_to = F.expr(f"coalesce(CASE {ends} END - INTERVAL 1 SECOND, valid_to_dttm)")
 
+    def ended(versions: DataFrame) -> DataFrame:
+        return dictionary_join(versions, endings, ["id"]).withColumn("valid_to_dttm", valid_to).drop(*helpers)
 
-def apply_history(history: DataFrame, delta: DataFrame) -> DataFrame:
-    """History after the delta of one or more loads."""
-    return expire_versions(history.unionByName(open_versions(delta).select(*history.columns)), ending_loads(delta))
+    return ended(history) if fits_broadcast(endings) else sparing_fingerprints(history, ended)
+
+
+def apply_history(history: DataFrame, delta: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+    """History after the delta of one or more loads. ``pending`` are ``ending_loads`` that it doesn't show yet."""
+    added = open_versions(delta).select(*history.columns)
+    if pending is not None:
+        history, added = history.withColumn("is_old", F.lit(True)), added.withColumn("is_old", F.lit(False))
+    return expire_versions(history.unionByName(added), ending_loads(delta), pending)
 
 
 def as_open(versions: DataFrame, *further_columns: str) -> DataFrame:
@@ -60,12 +73,13 @@ def as_open(versions: DataFrame, *further_columns: str) -> DataFrame:
     return opened.selectExpr(*schemas.HISTORY.names, *further_columns)
 
 
-def with_validity(versions: DataFrame, *further_columns: str) -> DataFrame:
-    """History as its readers see it, from all stored versions.
+def with_validity(versions: DataFrame, *further_columns: str, delta: DataFrame | None = None) -> DataFrame:
+    """History as its readers see it, from all stored versions, and after a further ``delta`` if one is given.
 
     The endings are stored first: if their size allows a broadcast, the wide versions are not shuffled.
     """
-    return expire_versions(as_open(versions, *further_columns), materialize(ending_loads(versions)))
+    history, endings = as_open(versions, *further_columns), materialize(ending_loads(versions))
+    return expire_versions(history, endings) if delta is None else apply_history(history, delta, endings)
 
 
 def without_overlaps(history: DataFrame) -> DataFrame:

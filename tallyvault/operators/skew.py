@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs, quoted
+from tallyvault.sources.folders import materialize
 
 HOT_ROWS_SETTING = "spark.tallyvault.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -26,6 +27,10 @@ MAX_SALTS = 4096
 
 MAX_DICTIONARY_BYTES = 16 * 1024 * 1024
 
+# The 64-bit words of the Bloom filter that is broadcast in place of a larger table. It suits ten million keys;
+# with more it lets more rows through to the exact join.
+FILTER_WORDS = 1 << 20
+
 # Stored bytes that are worth a task of their own, and those per core from which a scan keeps all cores busy.
 MIN_TASK_BYTES, BUSY_CORE_BYTES = 128 * 1024, 4 * 1024 * 1024
 
@@ -178,13 +183,42 @@ def over_idle_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame
     return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough to be sent to every executor."""
+    return _estimated_bytes(table) <= MAX_DICTIONARY_BYTES
+
+
 def dictionary_join(rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table of codes, which is broadcast if its size allows and salted otherwise."""
-    if _estimated_bytes(dictionary) <= MAX_DICTIONARY_BYTES:
+    if fits_broadcast(dictionary):
         return lookup_join(rows, F.broadcast(dictionary), keys, how, hot=NO_HOT_KEYS)
     return lookup_join(rows, dictionary, keys, how)
 
 
+def flag_possible(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Flag all rows whose key occurs in ``others``, and a few more, by a Bloom filter. The rows are not shuffled."""
+    hashed, types = key_hash(keys), dict(rows.dtypes)
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {shift}) & 63 AS INT))" for shift in (40, 46, 52))
+    listed = others.select(*(F.col(quoted(key)).try_cast(types[key]).alias(key) for key in keys))
+    words = materialize(listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    probed = rows.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    return probed.withColumn(flag, F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")).drop("_word", "_bits")
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, hot: HotKeys | None = None, **options
+) -> DataFrame:
+    """A ``lookup_join`` to a stored table in which most rows find no partner. Those are spared the shuffle."""
+    if fits_broadcast(lookup):
+        return lookup_join(rows, F.broadcast(lookup), keys, how, hot=NO_HOT_KEYS, **options)
+    flagged = flag_possible(rows, lookup, keys, "_possible")
+    joined = lookup_join(flagged.where("_possible").drop("_possible"), lookup, keys, how, hot=hot, **options)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(flagged.where("NOT _possible").drop("_possible"), allowMissingColumns=True)
+
+
 def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], **options) -> DataFrame:
     """The rows whose key occurs in ``others``. A key may be hot on either side."""
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi", **options)

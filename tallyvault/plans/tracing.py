@@ -89,9 +89,9 @@ def fingerprint_inputs(spark: SparkSession, source: str) -> DataFrame:
     return stage.select("id", *texts, "hash")
 
 
-def _initial_history(stage: DataFrame, loaded_until: datetime) -> DataFrame:
+def _initial_versions(stage: DataFrame, loaded_until: datetime) -> DataFrame:
     versions = history.open_versions(delta.new_rows(stage.where(F.col("landed_dttm") < instant(loaded_until))))
-    return history.with_validity(materialize(versions))
+    return materialize(versions, compact=True)
 
 
 def catch_up_history(
@@ -99,9 +99,9 @@ def catch_up_history(
 ) -> DataFrame:
     """Show history as it would be if the schedule had paused and one load then took the whole backlog."""
     stage = _staged(spark, source).where(F.col("landed_dttm") < instant(run_time))
-    loaded = _initial_history(stage, loaded_until)
-    backlog = materialize(delta.detect_new_changes(stage, loaded, run_time))
-    return as_text(history.apply_history(loaded, backlog), "valid_to_dttm")
+    loaded = _initial_versions(stage, loaded_until)
+    backlog = materialize(delta.detect_new_changes(stage, loaded, run_time), compact=True)
+    return as_text(history.with_validity(loaded, delta=backlog), "valid_to_dttm")
 
 
 def chained_history(spark: SparkSession, source: str) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Hex fingerprints are most of the warehouse's bytes. Zstandard halves them, while Snappy leaves them as they are.
+# Version 2 of Parquet stores times and keys by their differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -97,14 +101,15 @@ def count_affected(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.expr("count(*) AS rows")), observation
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
     This cuts the lineage, outlives lost executors, and gives later joins the table's true size.
+    Wide tables are best stored ``compact``; for one that may be broadcast, that would understate its size.
     """
     spark, folder = rows.sparkSession, _step_folder.get()
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**(COMPACT_PARQUET if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,11 +5,19 @@ All names, numbers and fingerprints here are made up.
 
 from hashlib import shake_128
 
-from tallyvault.operators import matching
+import pytest
+
+from tallyvault.functions.clock import instant
+from tallyvault.operators import delta, history, matching
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import RUN_TIME
-from tests.build import OPEN, day, write_tables
-from tests.volume import shuffled_bytes
+from tallyvault.plans.tracing import catch_up_history
+from tallyvault.sources import schemas
+from tallyvault.sources.folders import materialize
+from tests.build import OPEN, day, frame, time, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.stated_jobs import STATED_JOBS
+from tests.volume import LOG_ROWS, as_if_large, made_up_log, shuffled_bytes
 
 
 def made_up_name(number, word_length):
@@ -59,3 +67,42 @@ def test_names_with_slips_are_not_shuffled_with_each_of_their_proofs(spark, tmp_
     moved = shuffled_bytes(spark, lambda: members.extend(master_data.golden_party_members(spark, source).collect()))
     assert {row.counterparty_rk: row.golden_rk for row in members} == {key: key % 500 for key in range(1000)}
     assert moved < 6000 * len(parties)
+
+
+@pytest.fixture(scope="module")
+def log(spark):
+    return made_up_log(spark)
+
+
+@pytest.fixture(scope="module")
+def versions(log):
+    return materialize(history.as_open(history.open_versions(delta.with_load(delta.stage_changes(log)))))
+
+
+def test_the_stage_is_shuffled_once_to_find_a_delta(spark, log, versions):
+    moved = shuffled_bytes(spark, lambda: delta.detect_new_changes(delta.stage_changes(log), versions, RUN_TIME))
+    assert moved < 130 * LOG_ROWS
+
+
+def test_null_keys_and_foreign_fingerprints_are_compared_as_they_are(spark):
+    def changes(*keys):
+        rows = [(key, "opened", None, None, "U", None, text, RUN_TIME) for key, text in keys]
+        return frame(spark, rows, schemas.DELTA)
+
+    known, new = [(1, "ab"), (1, "no hex"), (1, "")], [(1, "AB"), (1, "0ab"), (1, None), (2, "ab"), (None, "ab")]
+    with as_if_large(spark):
+        found = delta.detect_new_changes(changes(*known, *new), changes(*known, (None, None)), RUN_TIME)
+        assert_same_rows(found.select("id", "hash"), new)
+
+
+@pytest.mark.parametrize("load_time", [time("2025-01-12 00:00"), RUN_TIME])
+def test_pending_endings_count_as_if_they_were_applied_first(versions, load_time):
+    stored = versions.where("id < 20")
+    added = stored.where("id < 10").select(schemas.DELTA.names).withColumn("load_dttm", instant(load_time))
+    in_turn = history.apply_history(history.with_validity(stored), added)
+    assert_same_rows(history.with_validity(stored, delta=added), in_turn)
+
+
+def test_a_catch_up_is_the_same_without_broadcasts(spark, awkward_source, hot_keys):
+    with as_if_large(spark):
+        assert_matches_sql(catch_up_history(spark, awkward_source), STATED_JOBS[catch_up_history], awkward_source)
