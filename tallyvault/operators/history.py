@@ -12,7 +12,7 @@ from tallyvault.functions.clock import OPEN_END_TIME, instant
 from tallyvault.functions.columns import exprs
 from tallyvault.operators.delta import HASHED_COLUMNS, sparing_fingerprints, with_load
 from tallyvault.operators.ordered import KeyedOrder, following
-from tallyvault.operators.skew import dictionary_join, fits_broadcast
+from tallyvault.operators.skew import dictionary_join, fits_broadcast, flag_possible
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 
@@ -59,6 +59,18 @@ def expire_versions(history: DataFrame, endings: DataFrame, pending: DataFrame |
     return ended(history) if fits_broadcast(endings) else sparing_fingerprints(history, ended)
 
 
+def possibly_open(versions: DataFrame, endings: DataFrame) -> DataFrame:
+    """The versions without most of those that are ended, given ``ending_loads`` that cover them all.
+
+    An update or delete stays open only in its account's ending load, so the others need not be shuffled to find out.
+    """
+    if fits_broadcast(endings):
+        return versions
+    last_loads = endings.withColumnRenamed("ending_load", "load_dttm")
+    flagged = flag_possible(versions, last_loads, ["id", "load_dttm"], "is_last")
+    return flagged.where(f"is_last OR ({ENDS_VERSIONS} AND valid_from_dttm <= load_dttm) IS NOT TRUE").drop("is_last")
+
+
 def apply_history(history: DataFrame, delta: DataFrame, pending: DataFrame | None = None) -> DataFrame:
     """History after the delta of one or more loads. ``pending`` are ``ending_loads`` that it doesn't show yet."""
     added = open_versions(delta).select(*history.columns)

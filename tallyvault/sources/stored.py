@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyvault.functions.columns import quoted
-from tallyvault.sources.folders import count_affected, exists, list_folder, read_bytes, scratch_folder, write_bytes
+from tallyvault.sources.folders import (
+    COMPACT_PARQUET,
+    count_affected,
+    exists,
+    list_folder,
+    read_bytes,
+    scratch_folder,
+    write_bytes,
+)
 from tallyvault.sources.raw import conform_schema
 
 logger = logging.getLogger(__name__)
@@ -121,7 +129,7 @@ class PartedTable:
         if note:
             write_bytes(self.spark, f"{folder}/_note.json", json.dumps(note).encode())
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=self.partition_by or None)
+        writer.options(**COMPACT_PARQUET).parquet(folder, partitionBy=self.partition_by or None)
 
 
 class SnapshotTable(PartedTable):

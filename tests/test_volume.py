@@ -10,14 +10,15 @@ import pytest
 from tallyvault.functions.clock import instant
 from tallyvault.operators import delta, history, matching
 from tallyvault.plans import master_data
-from tallyvault.plans.defaults import RUN_TIME
+from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
 from tallyvault.plans.tracing import catch_up_history
+from tallyvault.plans.warehouse import Warehouse
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 from tests.build import OPEN, day, frame, time, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED_JOBS
-from tests.volume import LOG_ROWS, as_if_large, made_up_log, shuffled_bytes
+from tests.volume import LOG_ROWS, as_if_large, made_up_log, shuffled_bytes, stored_bytes
 
 
 def made_up_name(number, word_length):
@@ -106,3 +107,12 @@ def test_pending_endings_count_as_if_they_were_applied_first(versions, load_time
 def test_a_catch_up_is_the_same_without_broadcasts(spark, awkward_source, hot_keys):
     with as_if_large(spark):
         assert_matches_sql(catch_up_history(spark, awkward_source), STATED_JOBS[catch_up_history], awkward_source)
+
+
+def test_a_layer_stores_a_row_in_less_than_the_text_of_its_fingerprint(spark, log, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.stage_due_rows(log, END_OF_LOG)
+    warehouse.load_history()
+    for layer in (warehouse.stage, warehouse.delta, warehouse.versions):
+        assert layer.read().where("length(hash) = 64").count() == LOG_ROWS
+        assert stored_bytes(layer.path) < 64 * LOG_ROWS
