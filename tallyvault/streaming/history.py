@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs, packed
+from tallyvault.functions.fingerprint import pack_fingerprint, unpack_fingerprint
 from tallyvault.operators import delta, history
 from tallyvault.operators.skew import dictionary_join, over_idle_cores
 from tallyvault.plans.reports import Reports, Revision
@@ -48,10 +49,11 @@ class HistorySink(StreamSink):
         replaced = f"max(nullif(batch_no, {number})) AS replaces_batch_no"
         earliest = (
             stored.union(arrived)
-            .groupBy("id", "hash")
+            .groupBy("id", pack_fingerprint("hash").alias("hash"))
             .agg(*exprs("min(struct(copy, batch_no)) AS first", replaced))
             .where(f"first.batch_no = {number}")
             .select("id", "hash", "first.copy.*", "first.batch_no", "replaces_batch_no")
+            .withColumn("hash", unpack_fingerprint("hash"))
         )
         return delta.by_capture_date(history.open_versions(delta.with_load(earliest)))
 

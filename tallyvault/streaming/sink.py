@@ -49,7 +49,7 @@ class Deliveries(PartedTable):
             (cuts,) = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
             passed = (F.col(arrival) > F.lit(cut).cast(table.schema[arrival].dataType) for cut in cuts or ())
             batch = sum((is_past.cast("int") for is_past in passed), F.lit(0))
-            self.write(rows.withColumn("batch", batch).hint("rebalance", "batch"), None, {"files": sorted(files)})
+            self.write(rows.withColumn("batch", batch), None, {"files": sorted(files)})
 
     def hand_over(self) -> Iterator[None]:
         """Move the waiting batches to the inbox, pausing after each."""

@@ -8,13 +8,16 @@ from hashlib import shake_128
 import pytest
 
 from tallyvault.functions.clock import instant
-from tallyvault.operators import delta, history, matching
+from tallyvault.operators import delta, history, matching, skew
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
 from tallyvault.plans.tracing import catch_up_history
 from tallyvault.plans.warehouse import Warehouse
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
+from tallyvault.sources.growing import GrowingTable
+from tallyvault.streaming.history import HistorySink
+from tallyvault.streaming.sink import Deliveries
 from tests.build import OPEN, day, frame, time, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED_JOBS
@@ -116,3 +119,14 @@ def test_a_layer_stores_a_row_in_less_than_the_text_of_its_fingerprint(spark, lo
     for layer in (warehouse.stage, warehouse.delta, warehouse.versions):
         assert layer.read().where("length(hash) = 64").count() == LOG_ROWS
         assert stored_bytes(layer.path) < 64 * LOG_ROWS
+
+
+def test_batches_are_cut_without_a_shuffle(spark, log, tmp_path, target):
+    log.write.parquet(str(tmp_path / "account_data_changes.parquet"))
+    table = GrowingTable.raw(spark, str(tmp_path), "account_data_changes")
+    assert shuffled_bytes(spark, lambda: Deliveries(spark, target).prepare(table, "landed_dttm", 3)) < LOG_ROWS
+
+
+def test_a_batch_is_grouped_by_packed_fingerprints(spark, log, target, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_CORE_BYTES", 0)
+    assert shuffled_bytes(spark, lambda: HistorySink(spark, target)._new_versions(log, 1)) < 80 * LOG_ROWS
