@@ -6,6 +6,7 @@ All names, numbers and fingerprints here are made up.
 from hashlib import shake_128
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant
 from tallyvault.operators import delta, history, matching, skew
@@ -130,3 +131,11 @@ def test_batches_are_cut_without_a_shuffle(spark, log, tmp_path, target):
 def test_a_batch_is_grouped_by_packed_fingerprints(spark, log, target, monkeypatch):
     monkeypatch.setattr(skew, "BUSY_CORE_BYTES", 0)
     assert shuffled_bytes(spark, lambda: HistorySink(spark, target)._new_versions(log, 1)) < 80 * LOG_ROWS
+
+
+def test_versions_are_ended_without_shuffling_their_fingerprints(spark, versions):
+    mixed = versions.withColumn("hash", F.expr("CASE id WHEN 1 THEN 'foreign' WHEN 2 THEN NULL ELSE hash END"))
+    assert shuffled_bytes(spark, lambda: history.with_validity(mixed)) < 64 * LOG_ROWS
+    expected = history.with_validity(mixed).where("id < 20").collect()
+    with as_if_large(spark):
+        assert_same_rows(history.with_validity(mixed).where("id < 20"), expected)
