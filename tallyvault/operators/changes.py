@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyvault.functions.clock import OPEN_END_TIME, instant
 from tallyvault.functions.columns import packed
 from tallyvault.operators.ordered import KeyedOrder, following, running_sum
-from tallyvault.operators.skew import lookup_join
+from tallyvault.operators.skew import HotKeys, in_bounded_tasks, key_hash, lookup_join
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 
@@ -35,9 +35,19 @@ def non_changes(log: DataFrame) -> DataFrame:
     return log.where(f"NOT ({IS_CHANGE})").selectExpr("*", reason)
 
 
-def distinct_changes(log: DataFrame) -> DataFrame:
-    """Each change once."""
-    return change_rows(log).selectExpr(*CHANGE_COLUMNS, "operation_no").distinct()
+def distinct_changes(log: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Each change once.
+
+    With ``rows_per_task`` they come in tasks of about that size, and an account's changes lie together unless it
+    is hot. An aggregate per account then shrinks them before its own shuffle.
+    """
+    changes = change_rows(log).selectExpr(*CHANGE_COLUMNS, "operation_no")
+    if rows_per_task is None:
+        return changes.distinct()
+    hot = HotKeys.find(changes.select("id"))
+    is_hot = hot.contain(key_hash(["id"])) if hot else F.lit(False)
+    dealt = changes.withColumn("_lot", F.hash("id", F.when(is_hot, F.col("updated_dttm"))))
+    return in_bounded_tasks(dealt, ["_lot"], changes.count(), rows_per_task).distinct().drop("_lot")
 
 
 def change_order(log: DataFrame) -> KeyedOrder:

@@ -25,6 +25,9 @@ SHRINKAGE = 5
 
 CLOSURE_HORIZON = timedelta(days=14)
 
+# A task of the closure model sorts its changes once for each cutoff.
+CHANGES_PER_TASK = 200_000
+
 # In the trend of daily volume, a day counts half as much as one that is this many weeks more recent.
 TREND_HALF_LIFE = 4
 
@@ -99,7 +102,7 @@ def predict_closures(log: DataFrame, cutoff: datetime, horizon: timedelta = CLOS
     cutoffs = [f"TIMESTAMP_NTZ '{cutoff - back * horizon}'" for back in range(3)]
     span = f"INTERVAL {int(horizon.total_seconds())} SECONDS"
     standings = materialize(
-        distinct_changes(log)
+        distinct_changes(log, CHANGES_PER_TASK)
         .withColumn("change", packed([*CHANGE_ORDER, "operation_type"]))
         .selectExpr("*", f"explode(array({', '.join(cutoffs)})) AS cutoff")
         .where(f"updated_dttm < cutoff + {span}")

@@ -183,6 +183,15 @@ def over_idle_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame
     return rows.repartition(tasks) if tasks > 1 and size < cores * BUSY_CORE_BYTES else rows
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_task: int) -> DataFrame:
+    """Shuffle rows by key to as many tasks as their number calls for, and to all cores at least.
+
+    Spark sizes tasks by compressed bytes, which says little if several sorts and aggregates follow in the same task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / rows_per_task)), *keys)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough to be sent to every executor."""
     return _estimated_bytes(table) <= MAX_DICTIONARY_BYTES

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant
-from tallyvault.operators import delta, history, matching, skew
+from tallyvault.operators import delta, history, learning, matching, skew
+from tallyvault.operators.changes import distinct_changes
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
 from tallyvault.plans.tracing import catch_up_history
@@ -139,3 +140,20 @@ def test_versions_are_ended_without_shuffling_their_fingerprints(spark, versions
     expected = history.with_validity(mixed).where("id < 20").collect()
     with as_if_large(spark):
         assert_same_rows(history.with_validity(mixed).where("id < 20"), expected)
+
+
+def test_the_tasks_of_the_closure_model_do_not_grow_with_the_log(spark, log, monkeypatch):
+    sizes = []
+
+    def measured(*given):
+        changes = distinct_changes(*given)
+        sizes.extend(size for _, size in changes.groupBy(F.spark_partition_id()).count().collect())
+        return changes
+
+    monkeypatch.setattr(learning, "distinct_changes", measured)
+    monkeypatch.setattr(learning, "CHANGES_PER_TASK", 1000)
+    monkeypatch.setattr(skew, "DEFAULT_HOT_ROWS", 1000)
+    crowded = log.withColumn("id", F.expr("IF(id % 4 = 0, 0, id)"))
+    learning.predict_closures(crowded.union(crowded), time("2025-01-15 00:00"))
+    assert sum(sizes) == LOG_ROWS
+    assert max(sizes) < 1000
