@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant
-from tallyvault.operators import delta, history, learning, matching, skew
+from tallyvault.operators import delta, history, learning, matching, reports, skew
 from tallyvault.operators.changes import distinct_changes
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
+from tallyvault.plans.reports import Reports
 from tallyvault.plans.tracing import catch_up_history
 from tallyvault.plans.warehouse import Warehouse
 from tallyvault.sources import schemas
@@ -157,3 +158,12 @@ def test_the_tasks_of_the_closure_model_do_not_grow_with_the_log(spark, log, mon
     learning.predict_closures(crowded.union(crowded), time("2025-01-15 00:00"))
     assert sum(sizes) == LOG_ROWS
     assert max(sizes) < 1000
+
+
+def test_a_run_does_not_shuffle_the_open_records_of_other_accounts(spark, versions, target):
+    stored = Reports(spark, target)
+    stored.refresh(materialize(delta.stage_changes(versions.withColumn("operation_type", F.lit("I")))), 1)
+    added = versions.where("id = 1").withColumns(dict.fromkeys(["load_dttm", "valid_from_dttm"], instant(RUN_TIME)))
+    assert shuffled_bytes(spark, lambda: stored.refresh(added, 2)) < 20 * LOG_ROWS
+    assert stored.current.read().count() == LOG_ROWS
+    assert_same_rows(stored.current.read().where("id = 1"), reports.current_records(added))
