@@ -13,6 +13,7 @@ from tallyvault.operators import delta, history, learning, matching, reports, sk
 from tallyvault.operators.changes import distinct_changes
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
+from tallyvault.plans.operational import AccountTable
 from tallyvault.plans.reports import Reports
 from tallyvault.plans.tracing import catch_up_history
 from tallyvault.plans.warehouse import Warehouse
@@ -167,3 +168,10 @@ def test_a_run_does_not_shuffle_the_open_records_of_other_accounts(spark, versio
     assert shuffled_bytes(spark, lambda: stored.refresh(added, 2)) < 20 * LOG_ROWS
     assert stored.current.read().count() == LOG_ROWS
     assert_same_rows(stored.current.read().where("id = 1"), reports.current_records(added))
+
+
+def test_change_records_are_stored_compactly(spark, log, target):
+    table = AccountTable(spark, target)
+    table.commit(log.select(schemas.ACCOUNT_DATA.names).where("id = 1"), log, "taken over")
+    assert_same_rows(table.records.read(), log)
+    assert stored_bytes(table.records.path) < 15 * LOG_ROWS
