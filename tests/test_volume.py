@@ -175,3 +175,7 @@ def test_change_records_are_stored_compactly(spark, log, target):
     table.commit(log.select(schemas.ACCOUNT_DATA.names).where("id = 1"), log, "taken over")
     assert_same_rows(table.records.read(), log)
     assert stored_bytes(table.records.path) < 15 * LOG_ROWS
+
+
+def test_rows_that_land_in_time_are_not_shuffled_to_find_the_new_ones(spark, log):
+    assert shuffled_bytes(spark, lambda: delta.new_rows(delta.stage_changes(log))) < 15 * LOG_ROWS
