@@ -101,7 +101,8 @@ def without_overlaps(history: DataFrame) -> DataFrame:
     """
     versions = as_open(history)
     order = KeyedOrder(versions, ["id"], ["load_dttm", "updated_dttm", "hash", *HASHED_COLUMNS[:-1]])
-    chained = order.scan(versions.distinct(), next=following("valid_from_dttm"))
+    distinct = sparing_fingerprints(versions, lambda rows: rows.distinct())
+    chained = order.scan(distinct, next=following("valid_from_dttm"))
     valid_to = F.expr("coalesce(next.valid_from_dttm - INTERVAL 1 SECOND, valid_to_dttm)")
     return chained.withColumn("valid_to_dttm", valid_to).drop("next")
 

@@ -106,7 +106,7 @@ def catch_up_history(
 
 def chained_history(spark: SparkSession, source: str) -> DataFrame:
     """Show history as it would be if each version ended at its successor, so that periods don't overlap."""
-    versions = materialize(history.open_versions(delta.new_rows(_staged(spark, source))))
+    versions = materialize(history.open_versions(delta.new_rows(_staged(spark, source))), compact=True)
     return as_text(history.without_overlaps(versions), "valid_to_dttm")
 
 

@@ -179,3 +179,7 @@ def test_change_records_are_stored_compactly(spark, log, target):
 
 def test_rows_that_land_in_time_are_not_shuffled_to_find_the_new_ones(spark, log):
     assert shuffled_bytes(spark, lambda: delta.new_rows(delta.stage_changes(log))) < 15 * LOG_ROWS
+
+
+def test_chaining_shuffles_fingerprints_only_once(spark, versions):
+    assert shuffled_bytes(spark, lambda: history.without_overlaps(versions)) < 150 * LOG_ROWS
