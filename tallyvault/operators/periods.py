@@ -11,12 +11,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyvault.operators.skew import HotKeys, lookup_join
+from tallyvault.operators.skew import HotKeys, in_bounded_tasks, lookup_join
 from tallyvault.sources.folders import materialize_counted
 
 # A key with more periods than this is searched through calendar blocks instead of period by period.
 FEW_PERIODS = 64
 
+# A timeline's task holds each period beside every turning day of its key, which takes a few kilobytes.
+PERIODS_PER_TASK = 50_000
+
 # Days are the leaves of a binary tree of blocks, numbered as in a heap. 23 levels span the years 1 to 9999.
 _LEVELS = 23
 _EPOCH_LEAF = 3 << (_LEVELS - 1)
@@ -111,7 +114,7 @@ def timeline(periods: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
 
     few, many, _ = _split_crowded(periods, keys)
     # These keys are known to be small, so one shuffle by key can serve all steps.
-    few = few.repartition(*keys)
+    few = in_bounded_tasks(few, keys, periods.count(), PERIODS_PER_TASK)
     parts = [_best_by_comparison(turning_days(few), few, keys, "max")]
     if many is not None:
         parts.append(_best_by_blocks(turning_days(many), many, keys, "max"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant
-from tallyvault.operators import delta, history, learning, matching, reports, skew
+from tallyvault.operators import delta, history, learning, matching, periods, reports, skew
 from tallyvault.operators.changes import distinct_changes
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
@@ -183,3 +183,12 @@ def test_rows_that_land_in_time_are_not_shuffled_to_find_the_new_ones(spark, log
 
 def test_chaining_shuffles_fingerprints_only_once(spark, versions):
     assert shuffled_bytes(spark, lambda: history.without_overlaps(versions)) < 150 * LOG_ROWS
+
+
+def test_a_timeline_takes_more_tasks_for_more_periods(spark, monkeypatch):
+    monkeypatch.setattr(periods, "PERIODS_PER_TASK", 2)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = [(key, day("2020-01-01"), OPEN, key) for key in range(2 * tasks)]
+    runs = periods.timeline(frame(spark, rows, "key int, start_date date, end_date date, value int"), ["key"], "value")
+    assert runs.rdd.getNumPartitions() == tasks
+    assert_same_rows(runs, rows)
