@@ -14,7 +14,7 @@ from tallyvault.operators.changes import distinct_changes
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
 from tallyvault.plans.operational import AccountTable
-from tallyvault.plans.reports import Reports
+from tallyvault.plans.reports import Reports, current_records_report
 from tallyvault.plans.tracing import catch_up_history
 from tallyvault.plans.warehouse import Warehouse
 from tallyvault.sources import schemas
@@ -192,3 +192,14 @@ def test_a_timeline_takes_more_tasks_for_more_periods(spark, monkeypatch):
     runs = periods.timeline(frame(spark, rows, "key int, start_date date, end_date date, value int"), ["key"], "value")
     assert runs.rdd.getNumPartitions() == tasks
     assert_same_rows(runs, rows)
+
+
+def test_superseded_updates_are_not_shuffled_for_the_current_records(spark, versions, target):
+    moved = shuffled_bytes(spark, lambda: Reports(spark, target).store_current(reports.current_records(versions)))
+    assert moved < 20 * LOG_ROWS
+
+
+def test_current_records_are_the_same_without_broadcasts(spark, awkward_source, hot_keys):
+    with as_if_large(spark):
+        report = current_records_report(spark, awkward_source)
+    assert_matches_sql(report, STATED_JOBS[current_records_report], awkward_source)
