@@ -229,10 +229,19 @@ def sparse_join(
 
 
 def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], **options) -> DataFrame:
-    """The rows whose key occurs in ``others``. A key may be hot on either side."""
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi", **options)
+    """The rows whose key occurs in ``others``. A key may be hot on either side. Pass ``sparse`` if few do."""
+    return _key_join(rows, others, keys, "left_semi", **options)
 
 
 def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], **options) -> DataFrame:
-    """The rows whose key does not occur in ``others``. A key may be hot on either side."""
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti", **options)
+    """The rows whose key is not in ``others``. A key may be hot on either side. Pass ``sparse`` if most stay."""
+    return _key_join(rows, others, keys, "left_anti", **options)
+
+
+def _key_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, sparse: bool = False, **options
+) -> DataFrame:
+    listed = others.select(*keys).distinct()
+    if sparse:
+        return sparse_join(rows, materialize(listed), keys, how, **options)
+    return lookup_join(rows, listed, keys, how, **options)

@@ -56,16 +56,16 @@ class PhoneMart:
         old_mart, stored, part = self.mart.read(), self.contacts.read(self.mart.latest()), self._next_part()
         hot = HotKeys.find(contacts.select("contact_desc"), stored.select(CUSTOMER))
         numbers = arrivals.selectExpr("contact_desc", "contact_desc AS phone_num")
-        touched = semi_join(contacts, numbers, ["contact_desc"], hot=hot, nulls_match=True)
+        touched = semi_join(contacts, numbers, ["contact_desc"], sparse=True, hot=hot, nulls_match=True)
         weighted = weighted_contacts(materialize(touched), master_data)
-        untouched = anti_join(stored, numbers, ["phone_num"], hot=hot, nulls_match=True)
+        untouched = anti_join(stored, numbers, ["phone_num"], sparse=True, hot=hot, nulls_match=True)
         flagged = self.contacts.replace(untouched.unionByName(survivorship.flag_duplicates(weighted)), part)
 
-        of_holders = materialize(semi_join(flagged, weighted, [CUSTOMER]))
+        of_holders = materialize(semi_join(flagged, weighted, [CUSTOMER], sparse=True))
         rebuilt = materialize(survivorship.mart_versions(survivorship.flag_best(of_holders)))
-        outdated = semi_join(old_mart, weighted, [CUSTOMER], hot=hot)
+        outdated = semi_join(old_mart, weighted, [CUSTOMER], sparse=True, hot=hot)
         difference = self.changes.replace(survivorship.net_difference(outdated, rebuilt), part)
-        self.mart.write(anti_join(old_mart, weighted, [CUSTOMER], hot=hot).unionByName(rebuilt), part)
+        self.mart.write(anti_join(old_mart, weighted, [CUSTOMER], sparse=True, hot=hot).unionByName(rebuilt), part)
         return difference
 
 

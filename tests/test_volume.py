@@ -203,3 +203,19 @@ def test_current_records_are_the_same_without_broadcasts(spark, awkward_source,
     with as_if_large(spark):
         report = current_records_report(spark, awkward_source)
     assert_matches_sql(report, STATED_JOBS[current_records_report], awkward_source)
+
+
+@pytest.mark.parametrize("join", [skew.semi_join, skew.anti_join])
+def test_a_sparse_join_shuffles_only_likely_partners(spark, versions, join):
+    assert shuffled_bytes(spark, lambda: join(versions, spark.range(20), ["id"], sparse=True)) < 5 * LOG_ROWS
+
+
+@pytest.mark.parametrize("join", [skew.semi_join, skew.anti_join])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_sparse_join_is_exact_even_with_an_overfull_filter(spark, monkeypatch, join, nulls_match):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 2)
+    rows = frame(spark, [(key,) for key in [None, *range(200)] * 2], "key bigint")
+    others = frame(spark, [(key,) for key in [None, *range(0, 200, 5)] * 2], "key int")
+    expected = join(rows, others, ["key"], nulls_match=nulls_match).collect()
+    with as_if_large(spark):
+        assert_same_rows(join(rows, others, ["key"], sparse=True, nulls_match=nulls_match), expected)
