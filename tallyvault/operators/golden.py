@@ -1,6 +1,6 @@
 """Golden records: the party records of all systems clustered into persons, each with what survives of them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,15 @@ from tallyvault.functions.text import quality_flag
 from tallyvault.operators.clues import PARTY, PLACEHOLDER, contact_values, name_clues, names_agree, spell_names
 from tallyvault.operators.graph import connected_components
 from tallyvault.operators.masters import MasterData
-from tallyvault.operators.skew import HotKeys, dictionary_join, lookup_join
+from tallyvault.operators.skew import (
+    HotKeys,
+    dictionary_join,
+    in_bounded_tasks,
+    key_hash,
+    lookup_join,
+    possible_partners,
+    semi_join,
+)
 from tallyvault.operators.survivorship import SOURCE_POINTS, TYPE_POINTS
 from tallyvault.operators.versions import START, greatest_version, is_valid_at
 from tallyvault.sources.folders import materialize
@@ -19,6 +27,8 @@ from tallyvault.sources.folders import materialize
 # The columns of a golden record's contacts, and the kind of contact that each is chosen from.
 SURVIVING_CONTACTS = {"phone": "phone", "email": "Email", "postal_address": "PostalAddress"}
 
+CLUES_PER_TASK = 500_000
+
 
 def golden_records(
     master_data: MasterData, contacts: DataFrame, placeholders: Collection[str] = ()
@@ -30,11 +40,12 @@ def golden_records(
     bridge links them. So a household stays apart, and so do the parties linked to the walk-in customer.
     A value proves nothing if it has the form of a placeholder or is among ``placeholders``, in its plain form.
     """
-    records = materialize(_newest_records(master_data))
-    values = materialize(_rated_values(contacts, master_data.as_of, placeholders))
+    records = materialize(_newest_records(master_data), compact=True)
+    values = materialize(_rated_values(contacts, master_data.as_of, placeholders), compact=True)
     clusters = connected_components(_edges(records, values, master_data.links())).withColumnRenamed("node", PARTY)
     members = records.drop("words", "letters", "pairs").join(clusters, PARTY, "left")
-    members = materialize(members.withColumn("golden_rk", F.coalesce("component", PARTY)).drop("component"))
+    members = members.withColumn("golden_rk", F.coalesce("component", PARTY)).drop("component")
+    members = materialize(members, compact=True)
     return _survivors(members, values), members.select(PARTY, "src_cd", "counterparty_name", "golden_rk")
 
 
@@ -80,18 +91,33 @@ def _edges(records: DataFrame, values: DataFrame, links: DataFrame) -> DataFrame
     return _agreeing(pairs, named).union(copies).union(sole.select("node", "least"))
 
 
+def _by_key(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step of several aggregates within a key after a single shuffle.
+
+    The rows of hot keys are left where they are, so that the first aggregate shrinks them before they meet.
+    """
+    hot = HotKeys.find(rows.select(key))
+    is_hot = hot.contain(key_hash([key])) if hot else F.lit(False)
+    dealt = in_bounded_tasks(rows.where(~is_hot), [key], rows.count(), CLUES_PER_TASK)
+    return step(dealt).union(step(rows.where(is_hot)))
+
+
 def _sole_bearers(named: DataFrame) -> DataFrame:
     """The records with a name clue that no system knows two bearers of, each with the ``least`` of its spelling.
 
     Such a group has at most one record per system. Clues with the same bearers make one ``proof``.
     """
-    per_system = name_clues(named, "src_cd", "spelling").groupBy("clue", "src_cd")
-    groups = (
-        per_system.agg(*exprs("count(*) AS bearers", "min(spelling) AS spelling", f"min({PARTY}) AS node"))
-        .groupBy("clue")
-        .agg(*exprs("max(bearers) AS most", "sort_array(collect_list(struct(spelling, node))) AS members"))
-        .where("most = 1 AND size(members) > 1")
-    )
+
+    def sole(clues: DataFrame) -> DataFrame:
+        return (
+            clues.groupBy("clue", "src_cd")
+            .agg(*exprs("count(*) AS bearers", "min(spelling) AS spelling", f"min({PARTY}) AS node"))
+            .groupBy("clue")
+            .agg(*exprs("max(bearers) AS most", "sort_array(collect_list(struct(spelling, node))) AS members"))
+            .where("most = 1 AND size(members) > 1")
+        )
+
+    groups = _by_key(name_clues(named, "src_cd", "spelling").drop("kind"), "clue", sole)
     bearers = groups.select("members").distinct().selectExpr("members", "inline(members)")
     return bearers.selectExpr(
         "xxhash64(members) AS proof",
@@ -116,7 +142,9 @@ def _contact_sharers(named: DataFrame, values: DataFrame) -> tuple[DataFrame, Da
 
     contacts = held.groupBy("contact").agg(F.expr("min(spelling) != max(spelling) AS is_varied"))
     varied = lookup_join(held.drop("spelling"), contacts.where("is_varied"), ["contact"], "left_semi", hot=hot)
-    clues = name_clues(lookup_join(varied, named, [PARTY], "inner", hot=hot), "contact", "spelling")
+    varied = materialize(varied)
+    holders = possible_partners(named, varied, [PARTY])
+    clues = name_clues(lookup_join(varied, holders, [PARTY], "inner", hot=hot), "contact", "spelling")
     proofs = clues.groupBy(F.expr("xxhash64(clue, contact) AS proof"), "spelling")
     return copies, proofs.agg(F.expr(f"min({PARTY}) AS node"))
 
@@ -130,7 +158,7 @@ def _spelling_pairs(spellings: DataFrame, named: DataFrame) -> DataFrame:
         *exprs("count(*) AS spellings", "min(node) AS node", "max(node) AS other")
     )
     proofs = materialize(proofs.where("spellings > 1"))
-    contested = materialize(lookup_join(spellings, proofs.where("spellings > 2"), ["proof"], "left_semi"))
+    contested = materialize(semi_join(spellings, proofs.where("spellings > 2"), ["proof"], sparse=True))
     direct = proofs.where("spellings = 2").selectExpr("node", "other", "has_contact AS allow_missing")
     return direct.union(_slip_pairs(contested, named).withColumn("allow_missing", F.lit(False)))
 
@@ -142,7 +170,7 @@ def _slip_pairs(spellings: DataFrame, named: DataFrame) -> DataFrame:
     so this connects the same records as comparing every pair would.
     """
     examples = spellings.groupBy("spelling").agg(F.min("node").alias(PARTY))
-    keys = materialize(_slip_keys(named.join(examples, PARTY, "left_semi")))
+    keys = materialize(_slip_keys(semi_join(named, examples, [PARTY], sparse=True)))
     shared = keys.join(keys.groupBy("slip").count().where("count > 1"), "slip", "left_semi")
     keyed = materialize(lookup_join(spellings, shared, ["spelling"], "inner").select("proof", "slip", "node"))
     firsts = keyed.groupBy("proof", "slip").agg(F.expr("min(node) AS least"))
@@ -168,14 +196,25 @@ def _slip_keys(spellings: DataFrame) -> DataFrame:
 
 
 def _agreeing(pairs: DataFrame, named: DataFrame) -> DataFrame:
-    """The pairs of a ``node`` and an ``other`` whose whole names agree. Each is compared once."""
+    """The pairs of a ``node`` and an ``other`` whose whole names agree. Each is compared once.
+
+    Most have the same letters, so words are fetched only for the others.
+    """
     pairs = materialize(pairs.groupBy("node", "other").agg(F.expr("bool_or(allow_missing) AS allow_missing")))
     hot = HotKeys.find_in(pairs, ["node"], ["other"])
-    names = named.selectExpr(PARTY, "struct(words, letters)")
-    for end in ("node", "other"):
-        pairs = lookup_join(pairs, names.toDF(end, f"{end}_name"), [end], "inner", hot=hot)
-    but_for_a_slip = names_agree("node_name.words", "other_name.words", "allow_missing")
-    return pairs.where(f"node_name.letters = other_name.letters OR {but_for_a_slip}").select("node", "other")
+
+    def at_both_ends(rows: DataFrame, names: DataFrame, form: str) -> DataFrame:
+        for end in ("node", "other"):
+            rows = lookup_join(rows, names.select(PARTY, form).toDF(end, f"{end}_{form}"), [end], "inner", hot=hot)
+        return rows
+
+    lettered = at_both_ends(pairs, named, "letters")
+    lettered = materialize(lettered.selectExpr(*pairs.columns, "node_letters = other_letters AS is_alike"))
+    unlike = lettered.where("NOT is_alike")
+    wanted = materialize(unlike.selectExpr(f"stack(2, node, other) AS {PARTY}"))
+    worded = at_both_ends(unlike, possible_partners(named, wanted, [PARTY]), "words")
+    slipped = worded.where(names_agree("node_words", "other_words", "allow_missing"))
+    return lettered.where("is_alike").select("node", "other").union(slipped.select("node", "other"))
 
 
 def _survivors(members: DataFrame, values: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvault.functions.columns import exprs
-from tallyvault.operators.skew import NO_HOT_KEYS, HotKeys, hot_rows, lookup_join
-from tallyvault.sources.folders import materialize_counted
+from tallyvault.operators.skew import NO_HOT_KEYS, HotKeys, fits_broadcast, hot_rows, lookup_join, sparse_join
+from tallyvault.sources.folders import materialize, materialize_counted
 
 # In a step of a search, the membership of a node just reached in a group not yet entered.
 _IS_EXIT = "seed IS NOT NULL AND distance IS NULL"
@@ -55,13 +55,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). Edges always point from the greater node to the lesser and never grow in number. They are
-    re-hung towards local minima until each component is a star.
+    re-hung towards local minima until each component is a star. In a large graph, finished stars leave the passes.
     """
     edges = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     edges, counts = materialize_counted(edges.distinct())
-    while not _all_stars(edges):
+    finished = []
+    while not _unsettled(edges).isEmpty():
         hot = _hot_keys(edges.selectExpr("stack(2, node, other) AS node"), counts["rows"])
         edges, counts = materialize_counted(_small_star(_large_star(edges, hot), hot))
+        if not fits_broadcast(edges):
+            stars, tangles = _split_off_stars(edges)
+            finished.append(stars)
+            edges, counts = materialize_counted(tangles)
+    edges = reduce(DataFrame.union, finished, edges)
     centres = edges.selectExpr("other AS node", "other AS component").distinct()
     return edges.withColumnRenamed("other", "component").unionByName(centres)
 
@@ -82,11 +88,19 @@ def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     return joined.selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct()
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other edge."""
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that point somewhere and have another edge. A component without any is a star."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points)")
     degrees = ends.groupBy("node").agg(*exprs("count(*) AS degree", "bool_or(points) AS points"))
-    return degrees.where("points AND degree > 1").isEmpty()
+    return degrees.where("points AND degree > 1").select("node")
+
+
+def _split_off_stars(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of the stars, and the rest: those that point to an unsettled node or to where one points."""
+    unsettled = materialize(_unsettled(edges))
+    targets = sparse_join(edges, unsettled, ["node"], "left_semi").select("other")
+    tangled = materialize(targets.union(unsettled).distinct())
+    return sparse_join(edges, tangled, ["other"], "left_anti"), sparse_join(edges, tangled, ["other"], "left_semi")
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:

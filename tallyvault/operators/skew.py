@@ -215,6 +215,13 @@ def flag_possible(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return probed.withColumn(flag, F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")).drop("_word", "_bits")
 
 
+def possible_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a stored table and, if that is large, a few more. The rows are not shuffled."""
+    if fits_broadcast(others):
+        return dictionary_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return flag_possible(rows, others, keys, "_possible").where("_possible").drop("_possible")
+
+
 def sparse_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, hot: HotKeys | None = None, **options
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyvault.functions.clock import instant
-from tallyvault.operators import delta, history, learning, matching, periods, reports, skew
+from tallyvault.operators import delta, golden, graph, history, learning, matching, periods, reports, skew
 from tallyvault.operators.changes import distinct_changes
 from tallyvault.plans import master_data
 from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
@@ -219,3 +219,26 @@ def test_a_sparse_join_is_exact_even_with_an_overfull_filter(spark, monkeypatch,
     expected = join(rows, others, ["key"], nulls_match=nulls_match).collect()
     with as_if_large(spark):
         assert_same_rows(join(rows, others, ["key"], sparse=True, nulls_match=nulls_match), expected)
+
+
+def test_names_with_the_same_letters_agree_without_being_shuffled(spark):
+    names = [(key, made_up_name(key // 2, 400), key // 2) for key in range(1000)]
+    named = frame(spark, names, "counterparty_rk bigint, words string, letters bigint")
+    pairs, agreeing = spark.range(0, 1000, 2).selectExpr("id AS node", "id + 1 AS other", "true AS allow_missing"), []
+    assert shuffled_bytes(spark, lambda: agreeing.extend(golden._agreeing(pairs, named).collect())) < 200 * len(names)
+    assert_same_rows(pairs.drop("allow_missing"), agreeing)
+
+
+def test_finished_components_do_not_wait_for_a_long_chain(spark, monkeypatch):
+    couples, passes, large_star = spark.range(100, 1100, 2).selectExpr("id + 1", "id"), [], graph._large_star
+
+    def counting(edges, hot):
+        passes.append(edges.count())
+        return large_star(edges, hot)
+
+    monkeypatch.setattr(graph, "_large_star", counting)
+    edges = couples.union(spark.range(8).selectExpr("id + 1", "id")).toDF("node", "other")
+    expected = [(node, 0) for node in range(9)] + [(node, node - node % 2) for node in range(100, 1100)]
+    with as_if_large(spark):
+        assert_same_rows(graph.connected_components(edges), expected)
+    assert max(passes[1:]) <= 8
