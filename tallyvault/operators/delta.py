@@ -17,6 +17,7 @@ from tallyvault.operators.skew import (
     dictionary_join,
     hot_rows,
     lookup_join,
+    possible_partners,
     sparse_join,
 )
 from tallyvault.session import side_by_side
@@ -141,18 +142,21 @@ def _triage(rows: DataFrame, known_versions: DataFrame | None = None) -> _Triage
     known_early = known.where(_slots_since_capture("load_dttm") < 1).select("hash")
     (late, counts), any_known_early = side_by_side(
         rows.sparkSession,
-        lambda: materialize_counted(timed.where("lateness != 0"), early="lateness < 0"),
+        lambda: materialize_counted(timed.where("lateness != 0").drop("hash"), early="lateness < 0"),
         lambda: known_versions is not None and not known_early.isEmpty(),
     )
-    in_time, late_captures = timed.where("lateness = 0"), late.select("captured").distinct()
-    rivals = stage_changes(sparse_join(timed.drop("hash"), late_captures, ["captured"], "left_semi"))
+    in_time, captures, late = timed.where("lateness = 0"), late, stage_changes(late).select(timed.columns)
+
+    def rivals(doubtful: DataFrame) -> DataFrame:
+        return stage_changes(possible_partners(timed.drop("hash"), doubtful, ["captured"]))
+
     if not (counts["early"] or any_known_early):
-        return _Triage(in_time, late, rivals, counts["rows"])
+        return _Triage(in_time, late, rivals(captures), counts["rows"])
     early = materialize(late.where("lateness < 0").select("hash").union(known_early).distinct())
     contested, further = materialize_counted(dictionary_join(in_time, early, ["hash"], "left_semi"))
-    rivals = rivals.unionByName(dictionary_join(contested, late_captures, ["captured"], "left_anti"))
+    captures = captures.unionByName(contested.drop("hash"))
     certain = dictionary_join(in_time, early, ["hash"], "left_anti")
-    return _Triage(certain, late.union(contested), rivals, counts["rows"] + further["rows"])
+    return _Triage(certain, late.union(contested), rivals(captures), counts["rows"] + further["rows"])
 
 
 def new_rows(
@@ -168,19 +172,31 @@ def new_rows(
     if known_versions is not None:
         known_versions = captured_with(known_versions, stage)
     certain, doubtful, rivals, n_doubtful = _triage(rows, known_versions)
-    doubtful, known_hashes = _packed(doubtful), None if known_versions is None else _packed(known_versions)
-    hot = HotKeys.find_in(doubtful, ["id"], ["hash"]) if n_doubtful >= hot_rows(rows.sparkSession) else NO_HOT_KEYS
-    for key, among, known in (("id", rows, known_ids), ("hash", _packed(rivals), known_hashes)):
-        firsts = _first_loads(among, key)
-        if known is not None:
-            firsts = firsts.join(known.select(key).distinct(), key, "left_anti")
-        doubtful = lookup_join(doubtful, firsts, [key], hot=hot)
-    admitted = doubtful.where("load_dttm IN (first_id_load, first_hash_load)")
-    admitted = admitted.withColumn("hash", unpack_fingerprint("hash"))
+    hot = NO_HOT_KEYS
+    if n_doubtful >= hot_rows(rows.sparkSession):
+        hot = HotKeys.find_in(_packed(doubtful), ["id"], ["hash"])
+    repeated = materialize(_repeated_fingerprints(doubtful, rivals, known_versions))
+    judged = sparse_join(_packed(doubtful), repeated, ["hash"], hot=hot).drop("hash")
+    firsts = _first_loads(rows, "id")
+    if known_ids is not None:
+        firsts = firsts.join(known_ids.select("id").distinct(), "id", "left_anti")
+    is_new = "load_dttm IN (first_id_load, IF(is_known, NULL, coalesce(first_hash_load, load_dttm)))"
+    admitted = stage_changes(lookup_join(judged, firsts, ["id"], hot=hot).where(is_new))
     columns = [name for name in (*schemas.DELTA.names, "recovered") if name in rows.columns]
     return certain.selectExpr(*columns).union(admitted.selectExpr(*columns))
 
 
+def _repeated_fingerprints(doubtful: DataFrame, rivals: DataFrame, known_versions: DataFrame | None) -> DataFrame:
+    """The rivals' packed fingerprints that come in several loads or are known already. Any other is new anyway."""
+    loads = rivals.selectExpr("hash", "load_dttm", "false AS is_known")
+    if known_versions is not None:
+        known, wanted = (rows.withColumn("digest", F.xxhash64("hash")) for rows in (known_versions, doubtful))
+        loads = loads.union(possible_partners(known, wanted, ["digest"]).selectExpr("hash", "NULL", "true"))
+    spans = exprs("min(load_dttm) AS first_hash_load", "max(load_dttm) AS last_load", "bool_or(is_known) AS is_known")
+    is_repeated = "last_load IS NOT NULL AND (is_known OR first_hash_load < last_load)"
+    return _packed(loads).groupBy("hash").agg(*spans).where(is_repeated).drop("last_load")
+
+
 def _first_loads(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.expr(f"min(load_dttm) AS first_{key}_load"))
 

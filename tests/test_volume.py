@@ -242,3 +242,19 @@ def test_finished_components_do_not_wait_for_a_long_chain(spark, monkeypatch):
     with as_if_large(spark):
         assert_same_rows(graph.connected_components(edges), expected)
     assert max(passes[1:]) <= 8
+
+
+def test_late_rows_travel_without_their_fingerprints(spark, log):
+    late = delta.stage_changes(log.withColumn("landed_dttm", F.expr("landed_dttm + INTERVAL 1 HOUR")))
+    assert shuffled_bytes(spark, lambda: delta.new_rows(late)) < 110 * LOG_ROWS
+
+
+def test_redelivered_rows_stay_out_of_history_without_broadcasts(spark, log, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 2)
+    first = delta.stage_changes(log.where("id < 20"))
+    again = first.withColumn("landed_dttm", F.expr("landed_dttm + INTERVAL 30 DAYS"))
+    twins = again.where("operation_type = 'I'").withColumn("id", F.expr("id + 100"))
+    known, fresh = delta.with_load(first.where("id < 10")), first.where("id >= 10").union(twins)
+    with as_if_large(spark):
+        found = delta.new_rows(fresh.union(again), known, known)
+        assert_same_rows(found, delta.with_load(fresh).select(schemas.DELTA.names))
