@@ -125,18 +125,22 @@ def load_journal(
     """What each load did, with running totals that go on from the given ones.
 
     An id's first load always gives it new rows, so an id is *expired* by any ending row that is not in its
-    first load. The windows hold at most one row per ten-minute load.
+    first load. An id's ending loads travel as one set, in a single shuffle. Such a set and the windows hold at
+    most one entry per ten-minute load.
     """
     landed = with_load(stage).groupBy("load_dttm").agg(F.expr("count(*) AS landed_rows"))
-    loaded = (
-        delta.groupBy("id", "load_dttm")
-        .agg(*exprs("count(*) AS new_rows", f"bool_or({ENDS_VERSIONS}) AS ends"))
-        .selectExpr("*", "load_dttm > min(load_dttm) OVER (PARTITION BY id) AS is_later")
-        .join(known_ids.selectExpr("id", "true AS is_known").distinct(), "id", "left")
+    loaded = delta.groupBy("load_dttm").agg(F.expr("count(*) AS new_rows"))
+    expired = (
+        delta.selectExpr("id", "load_dttm", f"IF({ENDS_VERSIONS}, load_dttm, NULL) AS ending", "false AS is_known")
+        .union(known_ids.selectExpr("id", "NULL", "NULL", "id IS NOT NULL"))
+        .groupBy("id")
+        .agg(*exprs("min(load_dttm) AS first_load", "collect_set(ending) AS endings", "bool_or(is_known) AS is_known"))
+        .selectExpr("explode(IF(is_known, endings, array_remove(endings, first_load))) AS load_dttm")
         .groupBy("load_dttm")
-        .agg(*exprs("sum(new_rows) AS new_rows", "count_if(ends AND (is_later OR is_known)) AS expired_ids"))
+        .agg(F.expr("count(*) AS expired_ids"))
     )
-    return landed.join(loaded, "load_dttm", "left").selectExpr(
+    loads = landed.join(loaded, "load_dttm", "left").join(expired, "load_dttm", "left")
+    return loads.selectExpr(
         "load_dttm",
         "landed_rows",
         f"{staged_before} + sum(landed_rows) OVER (ORDER BY load_dttm) AS staged_rows",

@@ -258,3 +258,12 @@ def test_redelivered_rows_stay_out_of_history_without_broadcasts(spark, log, mon
     with as_if_large(spark):
         found = delta.new_rows(fresh.union(again), known, known)
         assert_same_rows(found, delta.with_load(fresh).select(schemas.DELTA.names))
+
+
+def test_the_journal_shuffles_the_loads_of_an_account_once(spark, versions):
+    daily, loads = versions.withColumn("load_dttm", F.expr("CAST(to_date(load_dttm) AS TIMESTAMP_NTZ)")), []
+    moved = shuffled_bytes(spark, lambda: loads.extend(history.load_journal(daily, daily, spark.range(0)).collect()))
+    assert sum(load.new_rows for load in loads) == LOG_ROWS
+    later_loads = daily.select("id", "load_dttm").distinct().count() - daily.select("id").distinct().count()
+    assert sum(load.expired_ids for load in loads) == later_loads
+    assert moved < 6 * LOG_ROWS
