@@ -131,15 +131,13 @@ class Reports:
                 flagged = flag_possible(earlier, endings, ["id"], "may_end")
                 earlier, untouched = (flagged.where(test).drop("may_end") for test in ("may_end", "NOT may_end"))
             candidates = candidates.union(earlier)
-
-        def store(table: SnapshotTable, condition: str) -> DataFrame:
-            still_open = reports.current_records(history.expire_versions(candidates.where(condition), endings))
-            return table.replace(still_open if untouched is None else still_open.union(untouched.where(condition)), run)
-
+        still_open = reports.current_records(history.left_open(candidates, endings))
+        if untouched is not None:
+            still_open = still_open.union(untouched)
         report, _ = side_by_side(
             self.spark,
-            lambda: store(self.current, "operation_type IS NOT NULL"),
-            lambda: store(self.set_aside, "operation_type IS NULL"),
+            lambda: self.current.replace(still_open.where("operation_type IS NOT NULL"), run),
+            lambda: self.set_aside.replace(still_open.where("operation_type IS NULL"), run),
         )
         return report
 

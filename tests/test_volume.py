@@ -267,3 +267,18 @@ def test_the_journal_shuffles_the_loads_of_an_account_once(spark, versions):
     later_loads = daily.select("id", "load_dttm").distinct().count() - daily.select("id").distinct().count()
     assert sum(load.expired_ids for load in loads) == later_loads
     assert moved < 6 * LOG_ROWS
+
+
+def test_records_that_stay_open_are_judged_by_their_keys_alone(spark, versions, target):
+    stored, sole = Reports(spark, target), versions.withColumn("id", F.monotonically_increasing_id())
+    records = materialize(reports.current_records(sole))
+    assert shuffled_bytes(spark, lambda: stored.store_current(records)) < 75 * LOG_ROWS
+    assert_same_rows(stored.current.read(), records)
+
+
+def test_open_versions_are_found_exactly_even_with_an_overfull_filter(spark, versions, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 2)
+    twice = versions.union(versions).where("id < 50")
+    expected = history.with_validity(twice).where("year(valid_to_dttm) = 2999").collect()
+    with as_if_large(spark):
+        assert_same_rows(history.left_open(twice, history.ending_loads(twice)), expected)
