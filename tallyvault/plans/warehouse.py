@@ -180,9 +180,10 @@ class HistoryTable:
             return 0
         with temporary_steps(self.spark):
             # Most rows are admitted without a look at their fingerprint, so it is worked out only for the write.
+            # That is after the sort, in which it would double each row and make a task spill.
             new = delta.new_rows(delta.stage_changes(due.rows), *known).drop("hash")
-            added = history.open_versions(delta.stage_changes(over_idle_cores(new, due.rows)))
-            return self.versions.write(delta.by_capture_date(added), None, due.note)
+            ordered = delta.by_capture_date(over_idle_cores(new, due.rows))
+            return self.versions.write(history.open_versions(delta.stage_changes(ordered)), None, due.note)
 
     def _known(self) -> tuple[DataFrame, ...]:
         """History's ids and versions, if there are any, after listing the ids that its newest parts brought."""

@@ -16,7 +16,7 @@ from tallyvault.plans.defaults import END_OF_LOG, RUN_TIME
 from tallyvault.plans.operational import AccountTable
 from tallyvault.plans.reports import Reports, current_records_report
 from tallyvault.plans.tracing import catch_up_history
-from tallyvault.plans.warehouse import Warehouse
+from tallyvault.plans.warehouse import HistoryTable, Warehouse
 from tallyvault.sources import schemas
 from tallyvault.sources.folders import materialize
 from tallyvault.sources.growing import GrowingTable
@@ -282,3 +282,20 @@ def test_open_versions_are_found_exactly_even_with_an_overfull_filter(spark, ver
     expected = history.with_validity(twice).where("year(valid_to_dttm) = 2999").collect()
     with as_if_large(spark):
         assert_same_rows(history.left_open(twice, history.ending_loads(twice)), expected)
+
+
+def test_history_is_sorted_before_its_rows_are_widened(spark, log, target, monkeypatch):
+    table, sorted_columns, by_capture_date = HistoryTable(spark, target), set(), delta.by_capture_date
+
+    def noting(rows):
+        sorted_columns.update(rows.columns)
+        return by_capture_date(rows)
+
+    monkeypatch.setattr(delta, "by_capture_date", noting)
+    assert table.merge(materialize(log.sortWithinPartitions("id")), END_OF_LOG) == LOG_ROWS
+    assert sorted_columns and not sorted_columns & {"hash", "valid_from_dttm", "deleted_dttm"}
+    stored = table.versions.read()
+    assert_same_rows(stored, delta.stage_changes(stored))
+    for file in stored.inputFiles():
+        days = spark.read.parquet(file).select("capture_date").collect()
+        assert days == sorted(days)
