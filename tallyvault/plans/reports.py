@@ -164,7 +164,7 @@ def date_dimension(spark: SparkSession, source: str, target: str | None = None)
 def current_records_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the versions that are still open after the latest load, tombstones included."""
     # Fingerprints would be most of the stored bytes, and only the open versions need theirs.
-    new = materialize(_versions(spark, source).select(schemas.DELTA.names).drop("hash"))
+    new = materialize(_versions(spark, source).select(schemas.DELTA.names).drop("hash"), compact=True)
     versions = reports.current_records(history.open_versions(delta.stage_changes(new)))
     return as_text(_reports(spark, target).store_current(versions), "valid_to_dttm")
 

@@ -4,6 +4,8 @@ All names, numbers and fingerprints here are made up.
 """
 
 from hashlib import shake_128
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -299,3 +301,16 @@ def test_history_is_sorted_before_its_rows_are_widened(spark, log, target, monke
     for file in stored.inputFiles():
         days = spark.read.parquet(file).select("capture_date").collect()
         assert days == sorted(days)
+
+
+def test_the_versions_behind_the_current_records_are_stored_compactly(spark, log, tmp_path, monkeypatch):
+    sizes, store_current = [], Reports.store_current
+
+    def measured(stored, versions):
+        sizes.extend(Path(urlparse(file).path).stat().st_size for file in versions.inputFiles())
+        return store_current(stored, versions)
+
+    monkeypatch.setattr(Reports, "store_current", measured)
+    log.write.parquet(str(tmp_path / "account_data_changes.parquet"))
+    assert current_records_report(spark, str(tmp_path)).count() == LOG_ROWS // 10
+    assert 0 < sum(sizes) < 15 * LOG_ROWS
